@@ -1,0 +1,97 @@
+"""DuckDB SQL stating what the batch jobs return, used to test them.
+
+Each constant is one SELECT over the source tables registered as views under
+their own names (``news_topic``, ``country_changes``, ``lookup_rules``).
+The news parsing rules are spelled once in :data:`NEWS_PARSED` and shared.
+"""
+
+from __future__ import annotations
+
+#: ISO-8601 date-time with a zone designator (RE2 syntax).
+_ISO = "[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,9})?(Z|[+-][0-9]{2}:?[0-9]{2})"
+
+
+def _whole(path: str, typ: str = "BIGINT") -> str:
+    return (f"CASE WHEN json_type(j, '{path}') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(j, '{path}') AS {typ}) "
+            f"WHEN json_type(j, '{path}') = 'VARCHAR' AND regexp_full_match(json_extract_string(j, '{path}'), '[0-9]+') "
+            f"THEN TRY_CAST(json_extract_string(j, '{path}') AS {typ}) END")
+
+
+def _string(path: str) -> str:
+    return f"CASE WHEN json_type(j, '{path}') = 'VARCHAR' THEN json_extract_string(j, '{path}') END"
+
+
+_ISO_MS = (f"CASE WHEN json_type(j, '$.ts') = 'VARCHAR' AND regexp_full_match(json_extract_string(j, '$.ts'), '{_ISO}') "
+           f"THEN epoch_us(TRY_CAST(json_extract_string(j, '$.ts') AS TIMESTAMPTZ)) // 1000 END")
+
+#: One row per topic position with the typed news fields; ``j`` is the value when it is a JSON object.
+NEWS_PARSED = f"""
+news_once AS (SELECT DISTINCT topic_partition, topic_offset, broker_ts, value FROM news_topic),
+news_docs AS (
+  SELECT *, CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' ELSE false END AS is_object
+  FROM news_once),
+news_obj AS (SELECT *, CASE WHEN is_object THEN value END AS j FROM news_docs),
+parsed AS (
+  SELECT topic_partition, topic_offset, broker_ts, value, is_object,
+         {_string('$.news_entry_id')} AS news_entry_id,
+         {_string('$.country')} AS country,
+         {_string('$.language')} AS language,
+         {_string('$.device')} AS device,
+         {_string('$.channel')} AS channel,
+         {_whole('$.impression')} AS impression,
+         {_whole('$.click')} AS click,
+         {_whole('$.impression', 'INTEGER')} AS impression32,
+         {_whole('$.click', 'INTEGER')} AS click32,
+         {_whole('$.ts')} AS ts,
+         coalesce({_whole('$.ts')}, {_ISO_MS}) AS event_ms
+  FROM news_obj)"""
+
+_EPOCH_USED = """
+used AS (
+  SELECT topic_partition, topic_offset, broker_ts, news_entry_id,
+         (ts - ((ts % 1000) + 1000) % 1000) AS event_ms
+  FROM parsed WHERE is_object AND news_entry_id IS NOT NULL AND ts IS NOT NULL)"""
+
+_MS_USED = """
+used AS (
+  SELECT topic_partition, topic_offset, broker_ts, news_entry_id, event_ms
+  FROM parsed WHERE is_object AND news_entry_id IS NOT NULL AND event_ms IS NOT NULL)"""
+
+_MARKED = """
+marked AS (
+  SELECT *, event_ms - ((event_ms % 10000) + 10000) % 10000 AS ws,
+         max(event_ms) OVER (ORDER BY broker_ts, topic_partition, topic_offset
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 5000 AS wm
+  FROM used)"""
+
+_CLOSED_COUNTS = """
+SELECT {extra} news_entry_id, CAST(hour(make_timestamp(ws * 1000)) AS INTEGER) AS hr, count(*) AS cnt
+FROM marked WHERE wm IS NULL OR ws + 10000 > wm
+GROUP BY news_entry_id, ws
+HAVING ws + 10000 <= (SELECT max(event_ms) - 5000 FROM used)"""
+
+EPOCH_WINDOW_COUNTS_SQL = ("WITH " + NEWS_PARSED + "," + _EPOCH_USED + "," + _MARKED
+                           + _CLOSED_COUNTS.format(extra=""))
+
+TIMESTAMP_WINDOW_COUNTS_SQL = ("WITH " + NEWS_PARSED + "," + _MS_USED + "," + _MARKED
+                               + _CLOSED_COUNTS.format(extra="true AS is_add,"))
+
+LATE_ROWS_SQL = ("WITH " + NEWS_PARSED + "," + _EPOCH_USED + "," + _MARKED + """
+SELECT topic_partition, topic_offset, news_entry_id,
+       make_timestamp(event_ms * 1000) AS event_time, make_timestamp(wm * 1000) AS watermark
+FROM marked WHERE ws + 10000 <= wm""")
+
+WINDOW_COUNTS_BACKFILL_SQL = ("WITH " + NEWS_PARSED + "," + _EPOCH_USED + """
+SELECT news_entry_id, make_timestamp((event_ms - ((event_ms % 10000) + 10000) % 10000) * 1000) AS window_start,
+       count(*) AS cnt
+FROM used GROUP BY ALL""")
+
+ARRIVAL_WINDOW_COUNTS_SQL = ("WITH " + NEWS_PARSED + """,
+used AS (SELECT news_entry_id, epoch_us(broker_ts) - epoch_us(broker_ts) % 10000000 AS ws
+         FROM parsed WHERE is_object)
+SELECT true AS is_add, news_entry_id, CAST(hour(make_timestamp(ws)) AS INTEGER) AS hr, count(*) AS cnt
+FROM used GROUP BY news_entry_id, ws
+HAVING ws + 10000000 <= (SELECT max(epoch_us(broker_ts)) FROM parsed)""")
+
+RUNNING_IMPRESSION_COUNT_SQL = ("WITH " + NEWS_PARSED + """
+SELECT news_entry_id, count(impression) AS cnt FROM parsed WHERE is_object GROUP BY news_entry_id""")
