@@ -1,42 +1,85 @@
-"""Running maxima in a total order, computed without a single-task window.
-
-A window function ordered over a whole table puts every row in one task.
-Instead the rows are range-partitioned on the order (sampled bounds keep the
-partitions even however skewed the keys are) and written once with a
-reliable checkpoint, so that both passes below see the same partitions even
-if executors are lost.  Each partition computes its local running maximum,
-and the maximum of all earlier partitions is carried in through a table with
-one row per partition, small enough to broadcast.
+"""Order-dependent scans that stay spread out however skewed the keys are.
+
+A window ordered over a whole table, or over one hot key, puts all of its rows
+in one task.  Instead the rows are range-partitioned on (keys, order): sampled
+bounds keep partitions even, so a key holding a third of the rows spans many
+partitions.  The ranged rows are written once with a reliable checkpoint, so
+both passes below see the same partitions even if executors are lost.
+
+Each partition scans its own rows with a window over (partition, key).  What
+earlier partitions contribute to a key is carried in from a table with one row
+per (partition, key) present; a key's run of partitions is contiguous, so that
+table has at most as many rows as keys plus partitions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_PART = "_part"
+
+
+def _ranged(df: DataFrame, keys: list[str], order: list[str], partitions: int | None) -> DataFrame:
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (df.repartitionByRange(n, *keys, *order)
+            .withColumn(_PART, F.spark_partition_id())
+            .checkpoint(eager=True))
+
+
+def _join_carry(ranged: DataFrame, carry: DataFrame, keys: list[str]) -> DataFrame:
+    renamed = carry.select(F.col(_PART).alias("_c_part"), *[F.col(k).alias(f"_c_key{i}") for i, k in enumerate(keys)],
+                           "_carry")
+    cond = [F.col(_PART) == F.col("_c_part")] + [F.col(k).eqNullSafe(F.col(f"_c_key{i}")) for i, k in enumerate(keys)]
+    # Without keys the carry table has one row per partition and is always broadcast.
+    joined = ranged.join(renamed if keys else F.broadcast(renamed), cond, "left")
+    return joined.drop("_c_part", *[f"_c_key{i}" for i in range(len(keys))])
+
 
 def prior_running_max(df: DataFrame, order: list[str], value: str, out: str,
-                      partitions: int | None = None) -> DataFrame:
-    """Add ``out``: the largest ``value`` among rows strictly earlier in ``order``.
+                      keys: list[str] | None = None, partitions: int | None = None) -> DataFrame:
+    """Add ``out``: the largest ``value`` among earlier rows (same ``keys``), null for the first.
+
+    ``keys + order`` must identify rows uniquely.  Runs one job to checkpoint
+    the ranged rows to ``spark.checkpoint.dir``; keep ``df`` narrow.
+    """
+    keys = list(keys or [])
+    ranged = _ranged(df, keys, order, partitions)
+    per_part = ranged.groupBy(_PART, *keys).agg(F.max(value).alias("_pmax"))
+    earlier = Window.partitionBy(*keys).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_part.select(_PART, *keys, F.max("_pmax").over(earlier).alias("_carry"))
+    local = Window.partitionBy(_PART, *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    scanned = _join_carry(ranged.withColumn("_local", F.max(value).over(local)), carry, keys)
+    return scanned.withColumn(out, F.greatest("_local", "_carry")).drop(_PART, "_local", "_carry")
+
+
+def prior_running_sum(df: DataFrame, order: list[str], value: str, out: str,
+                      keys: list[str] | None = None, partitions: int | None = None) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over earlier rows with the same ``keys`` (0 for the first)."""
+    keys = list(keys or [])
+    ranged = _ranged(df, keys, order, partitions)
+    per_part = ranged.groupBy(_PART, *keys).agg(F.sum(value).alias("_psum"))
+    earlier = Window.partitionBy(*keys).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_part.select(_PART, *keys, F.sum("_psum").over(earlier).alias("_carry"))
+    local = Window.partitionBy(_PART, *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    scanned = _join_carry(ranged.withColumn("_local", F.sum(value).over(local)), carry, keys)
+    total = F.coalesce(F.col("_local"), F.lit(0)) + F.coalesce(F.col("_carry"), F.lit(0))
+    return scanned.withColumn(out, total).drop(_PART, "_local", "_carry")
+
+
+def previous_row(df: DataFrame, keys: list[str], order: list[str], columns: list[str], out: str,
+                 partitions: int | None = None) -> DataFrame:
+    """Add ``out``: a struct of ``columns`` from the previous row with the same ``keys``.
 
-    ``order`` must identify rows uniquely.  The first row gets null.  Work is
-    spread over ``partitions`` range partitions (default: the session's
-    shuffle partition count).  Runs one job to checkpoint the ranged rows to
-    ``spark.checkpoint.dir``; keep ``df`` narrow.
+    Null when the row is the first of its key.  Null values inside the
+    previous row are kept as they were.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, *order)
-              .withColumn("_part", F.spark_partition_id())
-              .checkpoint(eager=True))
-
-    # One row per partition: bounded by the partition count, not the data.
-    carried = (ranged.groupBy("_part").agg(F.max(value).alias("_part_max"))
-               .select("_part", F.max("_part_max").over(
-                   Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)).alias("_carry")))
-
-    local = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    with_local = ranged.withColumn("_local", F.max(value).over(local))
-    return (with_local.join(F.broadcast(carried), "_part", "left")
-            .withColumn(out, F.greatest("_local", "_carry"))
-            .drop("_part", "_local", "_carry"))
+    ranged = _ranged(df, keys, order, partitions)
+    packed: Column = F.struct(*[F.col(c) for c in columns])
+    order_key = F.struct(*[F.col(c) for c in order])
+    per_part = ranged.groupBy(_PART, *keys).agg(F.max_by(packed, order_key).alias("_plast"))
+    earlier = Window.partitionBy(*keys).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_part.select(_PART, *keys, F.last("_plast", ignorenulls=True).over(earlier).alias("_carry"))
+    local = Window.partitionBy(_PART, *keys).orderBy(*order)
+    scanned = _join_carry(ranged.withColumn("_local", F.lag(packed, 1).over(local)), carry, keys)
+    return scanned.withColumn(out, F.coalesce("_local", "_carry")).drop(_PART, "_local", "_carry")

@@ -95,3 +95,59 @@ HAVING ws + 10000000 <= (SELECT max(epoch_us(broker_ts)) FROM parsed)""")
 
 RUNNING_IMPRESSION_COUNT_SQL = ("WITH " + NEWS_PARSED + """
 SELECT news_entry_id, count(impression) AS cnt FROM parsed WHERE is_object GROUP BY news_entry_id""")
+
+#: The change feed once per log position.
+_CHANGES = "ch AS (SELECT DISTINCT * FROM country_changes)"
+
+_LAST_CHANGE = """
+last AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY row_id ORDER BY log_pos DESC) AS rn FROM ch)
+         WHERE rn = 1)"""
+
+CDC_COUNT_SQL = ("WITH " + _CHANGES + "," + _LAST_CHANGE + """
+SELECT after.country AS country, count(*) AS cnt FROM last WHERE op <> 'd' GROUP BY 1""")
+
+CDC_REPLICA_SQL = ("WITH " + _CHANGES + "," + _LAST_CHANGE + """
+SELECT row_id AS id, after.country AS country, log_pos AS last_log_pos, commit_ts AS last_commit_ts
+FROM last WHERE op <> 'd'""")
+
+CDC_RETRACT_SQL = ("WITH " + _CHANGES + """,
+img AS (
+  SELECT log_pos, 0 AS image_no, 1 AS weight, after.country AS country FROM ch WHERE op IN ('r', 'c')
+  UNION ALL SELECT log_pos, 0, -1, before.country FROM ch WHERE op IN ('u', 'd')
+  UNION ALL SELECT log_pos, 1, 1, after.country FROM ch WHERE op = 'u'),
+run AS (
+  SELECT *, coalesce(sum(weight) OVER (PARTITION BY country ORDER BY log_pos, image_no
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before_cnt
+  FROM img),
+emitted AS (
+  SELECT log_pos, image_no, 0 AS kind, false AS is_add, country, before_cnt AS cnt FROM run WHERE before_cnt > 0
+  UNION ALL
+  SELECT log_pos, image_no, 1, true, country, before_cnt + weight FROM run WHERE before_cnt + weight > 0)
+SELECT log_pos, CAST(row_number() OVER (PARTITION BY log_pos ORDER BY image_no, kind) AS INTEGER) AS step,
+       is_add, country, CAST(cnt AS BIGINT) AS cnt
+FROM emitted""")
+
+CDC_INTEGRITY_SQL = ("WITH " + _CHANGES + """,
+st AS (SELECT *, lag(op) OVER w AS prev_op, lag(after) OVER w AS prev_after
+       FROM ch WINDOW w AS (PARTITION BY row_id ORDER BY log_pos)),
+p AS (SELECT *, coalesce(prev_op <> 'd', false) AS prev_present FROM st),
+checked AS (
+  SELECT log_pos, row_id, op, CASE
+    WHEN (before.id IS NOT NULL AND before.id <> row_id) OR (after.id IS NOT NULL AND after.id <> row_id)
+      THEN 'id_mismatch'
+    WHEN op IN ('r', 'c') AND prev_present THEN 'present_on_insert'
+    WHEN op IN ('u', 'd') AND NOT prev_present THEN 'absent_on_change'
+    WHEN op IN ('u', 'd') AND before.country IS DISTINCT FROM (CASE WHEN prev_present THEN prev_after.country END)
+      THEN 'before_mismatch' END AS problem
+  FROM p)
+SELECT * FROM checked WHERE problem IS NOT NULL""")
+
+CDC_HISTORY_SQL = ("WITH " + _CHANGES + """,
+hu AS (SELECT epoch_us(commit_ts) - epoch_us(commit_ts) % 3600000000 AS h FROM ch),
+hours AS (SELECT unnest(range(min(h), max(h) + 3600000000, 3600000000)) AS h FROM hu),
+as_of AS (
+  SELECT h, op, after.country AS country,
+         row_number() OVER (PARTITION BY h, row_id ORDER BY commit_ts DESC, log_pos DESC) AS rn
+  FROM hours JOIN ch ON epoch_us(ch.commit_ts) < h + 3600000000)
+SELECT make_timestamp(h + 3600000000) AS hour_end, country, count(*) AS cnt
+FROM as_of WHERE rn = 1 AND op <> 'd' GROUP BY h, country""")
