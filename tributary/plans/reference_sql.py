@@ -151,3 +151,97 @@ as_of AS (
   FROM hours JOIN ch ON epoch_us(ch.commit_ts) < h + 3600000000)
 SELECT make_timestamp(h + 3600000000) AS hour_end, country, count(*) AS cnt
 FROM as_of WHERE rn = 1 AND op <> 'd' GROUP BY h, country""")
+
+
+def _floor_us(expr_us: str, step_us: int) -> str:
+    return f"make_timestamp(({expr_us}) - ((({expr_us}) % {step_us}) + {step_us}) % {step_us})"
+
+
+_ROLLUP_SUMS = """CAST(sum(coalesce(impression, 0)) AS BIGINT) AS impression_cnt,
+       CAST(sum(coalesce(click, 0)) AS BIGINT) AS click_cnt, count(*) AS count"""
+
+MINUTE_ROLLUP_SQL = ("WITH " + NEWS_PARSED + f"""
+SELECT {_floor_us('epoch_us(broker_ts)', 60_000_000)} AS minute, news_entry_id, country, language,
+       {_ROLLUP_SUMS}
+FROM parsed WHERE is_object GROUP BY ALL""")
+
+HOUR_REGRAIN_SQL = ("WITH " + NEWS_PARSED + f"""
+SELECT {_floor_us('epoch_us(broker_ts)', 3_600_000_000)} AS bucket, news_entry_id, country, language,
+       {_ROLLUP_SUMS}
+FROM parsed WHERE is_object GROUP BY ALL""")
+
+_REASON = """CASE WHEN event_ms IS NULL THEN 'no_time'
+            WHEN event_ms * 1000 < epoch_us(broker_ts) - 60000000 THEN 'too_old'
+            WHEN event_ms * 1000 > epoch_us(broker_ts) + 60000000 THEN 'too_new' END"""
+
+ACCEPTANCE_SQL = ("WITH " + NEWS_PARSED + f"""
+SELECT topic_partition, topic_offset, reason IS NULL AS accepted, reason
+FROM (SELECT topic_partition, topic_offset, {_REASON} AS reason FROM parsed)""")
+
+EVENT_TIME_ROLLUP_SQL = ("WITH " + NEWS_PARSED + f"""
+SELECT {_floor_us('event_ms * 1000', 60_000_000)} AS minute, news_entry_id, country, language,
+       {_ROLLUP_SUMS}
+FROM parsed WHERE is_object AND ({_REASON}) IS NULL GROUP BY ALL""")
+
+QUARANTINE_SQL = ("WITH " + NEWS_PARSED + """
+SELECT topic_partition, topic_offset,
+       CASE WHEN value IS NULL THEN 'null_value' WHEN NOT json_valid(value) THEN 'not_json'
+            WHEN NOT is_object THEN 'not_object' WHEN news_entry_id IS NULL THEN 'missing_id'
+            WHEN ts IS NULL THEN 'bad_ts' END AS reason,
+       value AS raw
+FROM parsed""")
+
+FIELD_DRIFT_SQL = ("WITH " + NEWS_PARSED + """,
+f AS (SELECT broker_ts, value, unnest(json_keys(value)) AS field FROM parsed WHERE is_object)
+SELECT field, count(*) AS n_messages, min(broker_ts) AS first_seen, max(broker_ts) AS last_seen
+FROM f WHERE json_type(json_extract(value, '$."' || field || '"')) <> 'NULL' GROUP BY field""")
+
+TOP_ENTRIES_SQL = ("WITH " + NEWS_PARSED + f""",
+c AS (SELECT {_floor_us('epoch_us(broker_ts)', 3_600_000_000)} AS hour, news_entry_id, count(*) AS est
+      FROM parsed WHERE is_object AND news_entry_id IS NOT NULL GROUP BY ALL)
+SELECT hour, CAST(top_rank AS INTEGER) AS top_rank, news_entry_id, est
+FROM (SELECT *, row_number() OVER (PARTITION BY hour ORDER BY est DESC, news_entry_id) AS top_rank FROM c)
+WHERE top_rank <= 10""")
+
+_RULES = """
+rules AS (SELECT DISTINCT rule_key, rule_value, version, updated_at FROM lookup_rules),
+latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY rule_key ORDER BY version DESC) AS rn FROM rules)
+           WHERE rn = 1)"""
+
+RULES_CURRENT_SQL = ("WITH " + _RULES + """
+SELECT rule_key, rule_value, version, updated_at FROM latest""")
+
+RULE_ENRICHMENT_SQL = ("WITH " + NEWS_PARSED + "," + _RULES + """
+SELECT p.topic_partition, p.topic_offset, p.news_entry_id, r.rule_value IS NOT NULL AS hit, r.rule_value
+FROM parsed p LEFT JOIN (SELECT rule_key, rule_value FROM latest WHERE rule_value IS NOT NULL) r
+  ON p.news_entry_id = r.rule_key""")
+
+CATEGORY_HOURLY_SQL = ("WITH " + NEWS_PARSED + "," + _RULES + f""",
+m AS (SELECT * FROM parsed WHERE is_object AND news_entry_id IS NOT NULL),
+cand AS (
+  SELECT m.topic_partition, m.topic_offset, r.rule_value,
+         row_number() OVER (PARTITION BY m.topic_partition, m.topic_offset ORDER BY r.version DESC) AS rn
+  FROM m JOIN rules r ON r.rule_key = m.news_entry_id AND r.updated_at <= m.broker_ts),
+v AS (SELECT m.*, c.rule_value FROM m LEFT JOIN cand c
+        ON c.topic_partition = m.topic_partition AND c.topic_offset = m.topic_offset AND c.rn = 1)
+SELECT {_floor_us('epoch_us(broker_ts)', 3_600_000_000)} AS hour, rule_value,
+       CAST(sum(coalesce(impression, 0)) AS BIGINT) AS impressions,
+       CAST(sum(coalesce(click, 0)) AS BIGINT) AS clicks, count(*) AS messages
+FROM v GROUP BY ALL""")
+
+RULE_RETRY_SQL = ("WITH " + NEWS_PARSED + "," + _RULES + """,
+att AS (SELECT p.topic_partition, p.topic_offset, p.broker_ts, p.news_entry_id, t.k
+        FROM parsed p, range(0, 4) t(k)),
+st AS (
+  SELECT a.topic_partition, a.topic_offset, a.k, r.rule_value,
+         row_number() OVER (PARTITION BY a.topic_partition, a.topic_offset, a.k ORDER BY r.version DESC) AS rn
+  FROM att a JOIN rules r ON r.rule_key = a.news_entry_id AND r.updated_at <= a.broker_ts + to_seconds(a.k * 60)),
+first_hit AS (
+  SELECT topic_partition, topic_offset, min(k) AS k FROM st WHERE rn = 1 AND rule_value IS NOT NULL GROUP BY ALL)
+SELECT p.topic_partition, p.topic_offset, p.news_entry_id,
+       CASE WHEN h.k IS NULL THEN 'dead' ELSE 'hit' END AS status, s.rule_value,
+       CAST(coalesce(h.k + 1, 4) AS INTEGER) AS attempts
+FROM parsed p
+LEFT JOIN first_hit h ON h.topic_partition = p.topic_partition AND h.topic_offset = p.topic_offset
+LEFT JOIN st s ON s.topic_partition = h.topic_partition AND s.topic_offset = h.topic_offset AND s.k = h.k
+  AND s.rn = 1""")
