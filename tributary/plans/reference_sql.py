@@ -245,3 +245,37 @@ FROM parsed p
 LEFT JOIN first_hit h ON h.topic_partition = p.topic_partition AND h.topic_offset = p.topic_offset
 LEFT JOIN st s ON s.topic_partition = h.topic_partition AND s.topic_offset = h.topic_offset AND s.k = h.k
   AND s.rn = 1""")
+
+_EPOCH_RECORDS = """
+records AS (SELECT news_entry_id, ts, make_timestamp((ts - ((ts % 1000) + 1000) % 1000) * 1000) AS ts1
+            FROM parsed WHERE is_object AND ts IS NOT NULL)"""
+
+UDF_BY_NAME_TEXT_SQL = ("WITH " + NEWS_PARSED + "," + _EPOCH_RECORDS + """
+SELECT concat_ws(',', coalesce(news_entry_id, 'null'), '124', CAST(ts AS VARCHAR), strftime(ts1, '%Y-%m-%dT%H:%M:%S'))
+       AS line
+FROM records""")
+
+_OBJECTS = "objs AS (SELECT * FROM parsed WHERE is_object)"
+
+UDF_JOIN_VALUES_SQL = ("WITH " + NEWS_PARSED + "," + _OBJECTS + """
+SELECT topic_partition, topic_offset,
+       coalesce(CAST(impression32 AS VARCHAR), 'null') || ' and ' || coalesce(CAST(click32 AS VARCHAR), 'null')
+       || ' and ' || coalesce(CAST(ts AS VARCHAR), 'null') AS out
+FROM objs""")
+
+UDF_APPEND_PRODUCT_SQL = ("WITH " + NEWS_PARSED + "," + _OBJECTS + """
+SELECT topic_partition, topic_offset,
+       CASE WHEN impression32 IS NOT NULL AND click32 IS NOT NULL THEN
+         coalesce(news_entry_id, 'null') ||
+         CAST(((CAST(impression32 AS HUGEINT) * click32 + 2147483648) % 4294967296 + 4294967296) % 4294967296
+              - 2147483648 AS VARCHAR) END AS out
+FROM objs""")
+
+UDF_OVERLOADED_SQL = ("WITH " + NEWS_PARSED + "," + _OBJECTS + """
+SELECT topic_partition, topic_offset, 2 AS n_args, news_entry_id AS same FROM objs""")
+
+UDF_WITH_SETUP_SQL = ("WITH " + NEWS_PARSED + "," + _OBJECTS + """
+SELECT topic_partition, topic_offset, '$' || coalesce(country, 'null') AS out FROM objs""")
+
+UDAF_OVER_WINDOW_SQL = ("WITH " + NEWS_PARSED + "," + _OBJECTS + """
+SELECT topic_partition, topic_offset, CAST(1 AS BIGINT) AS agg FROM objs""")
