@@ -279,3 +279,30 @@ SELECT topic_partition, topic_offset, '$' || coalesce(country, 'null') AS out FR
 
 UDAF_OVER_WINDOW_SQL = ("WITH " + NEWS_PARSED + "," + _OBJECTS + """
 SELECT topic_partition, topic_offset, CAST(1 AS BIGINT) AS agg FROM objs""")
+
+RECORD_INSERT_SQL = ("WITH " + NEWS_PARSED + """
+SELECT news_entry_id AS id, ts FROM parsed WHERE is_object AND news_entry_id IS NOT NULL AND ts IS NOT NULL""")
+
+ACCEPTED_RECORDS_SQL = ("WITH " + NEWS_PARSED + """
+SELECT news_entry_id AS id, ts FROM parsed WHERE is_object AND ts IS NOT NULL""")
+
+PARQUET_HOURLY_SQL = ("WITH " + NEWS_PARSED + """
+SELECT news_entry_id AS id, ts, strftime(make_timestamp(ts * 1000), '%Y%m%d') AS dt,
+       strftime(make_timestamp(ts * 1000), '%H') AS hr
+FROM parsed WHERE is_object AND news_entry_id IS NOT NULL AND ts IS NOT NULL""")
+
+TYPED_RECORDS_SQL = ("WITH " + NEWS_PARSED + """
+SELECT news_entry_id, country, language, impression, click, ts FROM parsed WHERE is_object""")
+
+RAW_ARCHIVE_SQL = ("WITH " + NEWS_PARSED + """
+SELECT strftime(make_timestamp(ts * 1000), '%Y%m%d') AS dt, strftime(make_timestamp(ts * 1000), '%H') AS hr,
+       value AS line
+FROM parsed WHERE is_object AND ts IS NOT NULL""")
+
+ARCHIVE_HOUR_COUNTS_SQL = ("WITH " + NEWS_PARSED + """
+SELECT strftime(make_timestamp(ts * 1000), '%Y%m%d') AS dt, strftime(make_timestamp(ts * 1000), '%H') AS hr,
+       count(*) AS lines
+FROM parsed WHERE is_object AND ts IS NOT NULL GROUP BY ALL""")
+
+TOPIC_FROM_START_SQL = """
+SELECT DISTINCT topic_partition, topic_offset, value FROM news_topic"""
