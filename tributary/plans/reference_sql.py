@@ -306,3 +306,24 @@ FROM parsed WHERE is_object AND ts IS NOT NULL GROUP BY ALL""")
 
 TOPIC_FROM_START_SQL = """
 SELECT DISTINCT topic_partition, topic_offset, value FROM news_topic"""
+
+EVOLVING_EVENTS_SQL = ("WITH " + NEWS_PARSED + """
+SELECT news_entry_id, country, language, impression, click, ts, device, channel FROM parsed WHERE is_object""")
+
+COUNT_BUFFERED_SQL = """
+WITH t AS (SELECT DISTINCT topic_partition, topic_offset FROM news_topic),
+i AS (SELECT *, row_number() OVER (PARTITION BY topic_partition ORDER BY topic_offset) - 1 AS i,
+             count(*) OVER (PARTITION BY topic_partition) AS n
+      FROM t)
+SELECT topic_partition, topic_offset, CAST(i // 1000 AS BIGINT) AS flush_no FROM i WHERE i // 1000 < n // 1000"""
+
+_CSV = '''^(?:"((?:[^"]|"")*)"|([^",][^,]*)?),(-?[0-9]+)?$'''
+
+CSV_CATALOG_SQL = f"""
+WITH t AS (SELECT DISTINCT topic_partition, topic_offset, value FROM profile_topic),
+m AS (SELECT value, regexp_extract(value, '{_CSV}', 1) AS quoted, regexp_extract(value, '{_CSV}', 2) AS plain,
+             regexp_extract(value, '{_CSV}', 3) AS age_text
+      FROM t WHERE value IS NOT NULL AND regexp_matches(value, '{_CSV}'))
+SELECT CASE WHEN starts_with(value, '"') THEN replace(quoted, '""', '"') ELSE plain END AS name,
+       TRY_CAST(NULLIF(age_text, '') AS INTEGER) AS age
+FROM m WHERE age_text = '' OR TRY_CAST(age_text AS INTEGER) IS NOT NULL"""
