@@ -1,14 +1,19 @@
 """Typed reads of top-level JSON fields, evaluated in the JVM.
 
 Messages are parsed once into a VARIANT with ``try_parse_json`` (null for
-text that is not JSON).  Field helpers then look at the JSON type of a member
-before converting it, so a number is never mistaken for a string and a quoted
-number is accepted only where the contract of the field allows it.
+text that is not JSON).  The members a query needs are then extracted once
+each, their JSON type is read once each, and only then converted, so a
+number is never mistaken for a string and a quoted number is accepted only
+where a field allows it.  :func:`typed_fields` builds these steps as
+separate projections, which Catalyst keeps apart because each intermediate
+value is used more than once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Variant type names of JSON integers (``schema_of_variant`` spelling).
@@ -16,7 +21,7 @@ _INTEGER_TYPES = "('TINYINT', 'SMALLINT', 'INT', 'BIGINT')"
 #: ISO-8601 date-time with a zone designator, at most nanosecond digits.
 ISO_WITH_ZONE = "^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,9})?(Z|[+-][0-9]{2}:?[0-9]{2})$"
 #: Text accepted as a quoted whole number.
-DIGITS = r"^[0-9]+$"
+DIGITS = "^[0-9]+$"
 
 
 def parse_json(value: str | Column) -> Column:
@@ -24,67 +29,48 @@ def parse_json(value: str | Column) -> Column:
     return F.try_parse_json(F.col(value) if isinstance(value, str) else value)
 
 
-def _path(name: str) -> str:
-    return "$." + name if name.isidentifier() else "$['" + name.replace("'", "\\'") + "']"
-
+def is_object(doc: str, text: str = "value") -> Column:
+    """True when the text parsed as JSON and is an object (its first token is ``{``)."""
+    return F.expr(f"{doc} IS NOT NULL AND coalesce(TRIM(LEADING ' \\t\\r\\n' FROM {text}) LIKE '{{%', false)")
 
-def _sql(doc: str, name: str) -> tuple[str, str]:
-    path = _path(name)
-    member = f"variant_get({doc}, '{path}', 'variant')"
-    return member, f"schema_of_variant({member})"
 
+def member(doc: str, name: str) -> Column:
+    """The member ``name`` of an object as a VARIANT (null when absent)."""
+    path = "$." + name if name.isidentifier() else "$['" + name.replace("'", "\\'") + "']"
+    return F.expr(f"variant_get({doc}, '{path}', 'variant')")
 
-def is_object(doc: str) -> Column:
-    """True when the parsed document is a JSON object."""
-    return F.expr(f"coalesce(schema_of_variant({doc}) LIKE 'OBJECT%', false)")
 
-
-def json_type(doc: str, name: str) -> Column:
+def member_type(m: str) -> Column:
     """Variant type name of a member (``STRING``, ``BIGINT``, ``VOID`` ...), null when absent."""
-    return F.expr(_sql(doc, name)[1])
+    return F.expr(f"schema_of_variant({m})")
 
 
-def string_field(doc: str, name: str) -> Column:
+def string_value(m: str, t: str) -> Column:
     """The member when it is a JSON string, else null (numbers are not strings)."""
-    member, typ = _sql(doc, name)
-    return F.expr(f"CASE WHEN {typ} = 'STRING' THEN try_variant_get({doc}, '{_path(name)}', 'string') END")
+    return F.expr(f"CASE WHEN {t} = 'STRING' THEN try_variant_get({m}, '$', 'string') END")
 
 
-def whole_field(doc: str, name: str, sql_type: str = "bigint") -> Column:
+def whole_value(m: str, t: str, sql_type: str = "bigint") -> Column:
     """A JSON integer, or a string of digits, as ``sql_type``; null otherwise or out of range."""
-    member, typ = _sql(doc, name)
-    path = _path(name)
     return F.expr(
-        f"CASE WHEN {typ} IN {_INTEGER_TYPES} OR {typ} RLIKE '^DECIMAL\\\\([0-9]+,0\\\\)$' "
-        f"THEN try_variant_get({doc}, '{path}', '{sql_type}') "
-        f"WHEN {typ} = 'STRING' AND try_variant_get({doc}, '{path}', 'string') RLIKE '{DIGITS}' "
-        f"THEN try_cast(try_variant_get({doc}, '{path}', 'string') AS {sql_type}) END")
-
-
-def event_millis(doc: str, name: str = "ts") -> Column:
-    """Event time in epoch milliseconds: a whole number, quoted digits, or ISO-8601 text with a zone.
-
-    ISO text is cut to the millisecond.  Null when the member is missing or unreadable.
-    """
-    path = _path(name)
-    text = f"try_variant_get({doc}, '{path}', 'string')"
-    iso = (f"CASE WHEN {json_type_sql(doc, name)} = 'STRING' AND {text} RLIKE '{ISO_WITH_ZONE}' "
-           f"THEN unix_millis(try_cast({text} AS TIMESTAMP)) END")
-    return F.coalesce(whole_field(doc, name), F.expr(iso))
-
+        f"CASE WHEN {t} IN {_INTEGER_TYPES} OR {t} RLIKE '^DECIMAL\\\\([0-9]+,0\\\\)$' "
+        f"THEN try_variant_get({m}, '$', '{sql_type}') "
+        f"WHEN {t} = 'STRING' AND try_variant_get({m}, '$', 'string') RLIKE '{DIGITS}' "
+        f"THEN try_cast(try_variant_get({m}, '$', 'string') AS {sql_type}) END")
 
-def json_type_sql(doc: str, name: str) -> str:
-    return _sql(doc, name)[1]
 
+def event_millis_value(m: str, t: str) -> Column:
+    """Event time in epoch ms: a whole number, quoted digits, or ISO-8601 text with a zone (cut to the ms)."""
+    text = f"try_variant_get({m}, '$', 'string')"
+    iso = F.expr(f"CASE WHEN {t} = 'STRING' AND {text} RLIKE '{ISO_WITH_ZONE}' "
+                 f"THEN unix_millis(try_cast({text} AS TIMESTAMP)) END")
+    return F.coalesce(whole_value(m, t), iso)
 
-def array_field(doc: str, name: str, element_type: str) -> Column:
-    """A JSON array as ``ARRAY<element_type>``; null when missing, null or not an array.
 
-    Elements that are not of the type become null.
-    """
-    member, typ = _sql(doc, name)
-    return F.expr(f"CASE WHEN {typ} LIKE 'ARRAY%' THEN "
-                  f"transform(try_variant_get({doc}, '{_path(name)}', 'array<variant>'), "
+def array_value(m: str, t: str, element_type: str) -> Column:
+    """A JSON array as ``ARRAY<element_type>``; null when missing, null or not an array."""
+    return F.expr(f"CASE WHEN {t} LIKE 'ARRAY%' THEN "
+                  f"transform(try_variant_get({m}, '$', 'array<variant>'), "
                   f"x -> try_variant_get(x, '$', '{element_type}')) END")
 
 
@@ -93,3 +79,36 @@ def top_level_fields(doc: str) -> Column:
     return F.expr(
         f"map_keys(map_filter(try_variant_get({doc}, '$', 'map<string,variant>'), "
         f"(k, x) -> NOT is_variant_null(x)))")
+
+
+#: A typed field: the JSON members it reads and how it is built from (member, type) column names.
+FieldSpec = tuple[tuple[str, ...], Callable[..., Column]]
+
+
+def typed_fields(df: DataFrame, text: str, specs: dict[str, FieldSpec | str]) -> DataFrame:
+    """Add typed fields parsed from the JSON column ``text``, parsing each row once.
+
+    ``specs`` maps an output name to either ``(members, build)``, where
+    ``build(m1, t1, ...)`` receives the column names of each member and its
+    type, or to one of the whole-document fields ``"is_json"``,
+    ``"is_object"`` and ``"fields"``.
+    """
+    keep = df.columns
+    members = sorted({m for s in specs.values() if not isinstance(s, str) for m in s[0]})
+    mcol = {m: f"_m_{i}" for i, m in enumerate(members)}
+    tcol = {m: f"_t_{i}" for i, m in enumerate(members)}
+    docs = df.select(*keep, parse_json(text).alias("_doc"))
+    picked = docs.select(*keep, "_doc", *[member("_doc", m).alias(mcol[m]) for m in members])
+    typed = picked.select(*keep, "_doc", *mcol.values(), *[member_type(mcol[m]).alias(tcol[m]) for m in members])
+    out = []
+    for name, spec in specs.items():
+        if spec == "is_object":
+            out.append(is_object("_doc", text).alias(name))
+        elif spec == "is_json":
+            out.append(F.col("_doc").isNotNull().alias(name))
+        elif spec == "fields":
+            out.append(top_level_fields("_doc").alias(name))
+        else:
+            args = [x for m in spec[0] for x in (mcol[m], tcol[m])]
+            out.append(spec[1](*args).alias(name))
+    return typed.select(*keep, *out)

@@ -9,6 +9,7 @@ from tributary.functions.time import floor_timestamp
 from tributary.operators import enrich as E
 from tributary.plans import table_path
 from tributary.plans.news_windows import news
+from tributary.sources.news import keep_rows
 from tributary.sources.rules import rule_feed
 from tributary.sources.topics import POSITION, once_per_position
 
@@ -24,10 +25,12 @@ def rules_current_table(spark: SparkSession, source_dir: str,
     return E.latest_rules(rules).select("rule_key", "rule_value", "version", "updated_at")
 
 
-def _messages(spark: SparkSession, source_dir: str, fields: list[str]) -> DataFrame:
+def _messages(spark: SparkSession, source_dir: str, fields: list[str], with_id_only: bool = False) -> DataFrame:
+    """Messages once per position; ``news_entry_id`` is null unless the value is a JSON object."""
     parsed = news(spark, source_dir, ["is_object", "news_entry_id", *fields])
-    once = once_per_position(parsed.select(*POSITION, "broker_ts", "value", "is_object", "news_entry_id", *fields))
-    return once.withColumn("news_entry_id", F.when(F.col("is_object"), F.col("news_entry_id")))
+    entry = F.when(F.col("is_object"), F.col("news_entry_id"))
+    keep = entry.isNotNull() if with_id_only else F.lit(True)
+    return once_per_position(keep_rows(parsed, keep, [*POSITION, "broker_ts", entry.alias("news_entry_id"), *fields]))
 
 
 def rule_enrichment_batch(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -48,7 +51,7 @@ def rule_misses(enriched: DataFrame, messages: DataFrame) -> DataFrame:
 
 def category_hourly_impressions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Impressions, clicks and messages per arrival hour and the rule value each entry had on arrival."""
-    messages = _messages(spark, source_dir, ["impression", "click"]).where(F.col("news_entry_id").isNotNull())
+    messages = _messages(spark, source_dir, ["impression", "click"], with_id_only=True)
     intervals = E.rule_intervals(rule_feed(spark, table_path(source_dir, "lookup_rules")))
     valued = E.value_at(messages, intervals, "news_entry_id", "broker_ts")
     return (valued.groupBy(floor_timestamp("broker_ts", 3600).alias("hour"), "rule_value")

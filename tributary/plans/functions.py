@@ -10,12 +10,13 @@ from tributary.functions.registry import dollar_prefix, over_window_one, registe
 from tributary.functions.time import epoch_second, local_wall_clock
 from tributary.plans.news_windows import news
 from tributary.session import fresh_dir
+from tributary.sources.news import keep_rows
 from tributary.sources.topics import POSITION, once_per_position
 
 
 def _objects(spark: SparkSession, source_dir: str, fields: list[str]) -> DataFrame:
     parsed = news(spark, source_dir, ["is_object", *fields])
-    return once_per_position(parsed.select(*POSITION, "is_object", *fields)).where("is_object").drop("is_object")
+    return once_per_position(keep_rows(parsed, F.col("is_object"), [*POSITION, *fields]))
 
 
 def epoch_records_view(spark: SparkSession, source_dir: str, view: str = "news_records") -> DataFrame:

@@ -10,7 +10,7 @@ from tributary.plans import table_path
 from tributary.session import fresh_dir
 from tributary.sinks import files as FS
 from tributary.sources.catalog import TableDefinition, load_definition, open_table, save_definition
-from tributary.sources.news import parse_news
+from tributary.sources.news import keep_rows, parse_news
 from tributary.sources.topics import POSITION, once_per_position, read_table
 from tributary.streaming import buffering
 from tributary.streaming.runner import run_batches, topic_stream
@@ -70,9 +70,9 @@ def evolving_parquet_events(spark: SparkSession, source_dir: str, output: str |
     path = output or fresh_dir(spark, "evolving") + "/table"
     parsed = parse_news(read_table(spark, table_path(source_dir, "news_topic")),
                         ["is_object", *SHARD_COLUMNS, *ADDED_STRING_COLUMNS])
-    records = (once_per_position(parsed.select(*POSITION, "broker_ts", "is_object", *SHARD_COLUMNS,
-                                               *ADDED_STRING_COLUMNS))
-               .where("is_object").withColumn("_hour", floor_timestamp("broker_ts", 3600)).persist())
+    records = (once_per_position(keep_rows(parsed, F.col("is_object"),
+                                           [*POSITION, "broker_ts", *SHARD_COLUMNS, *ADDED_STRING_COLUMNS]))
+               .withColumn("_hour", floor_timestamp("broker_ts", 3600)).persist())
     # One row per arrival hour: the batches and the columns each one introduces.
     plan = (records.groupBy("_hour")
             .agg(*[F.max(F.col(c).isNotNull()).alias(c) for c in ADDED_STRING_COLUMNS])
@@ -132,7 +132,7 @@ def topic_replay_backfill(spark: SparkSession, source_dir: str, copies: int = 10
     them read back.
     """
     parsed = parse_news(read_table(spark, table_path(source_dir, "news_topic")), ["is_object"])
-    lines = once_per_position(parsed.select(*POSITION, "value", "is_object")).where("is_object")
+    lines = once_per_position(keep_rows(parsed, F.col("is_object"), [*POSITION, "value"]))
     n = spread or int(spark.conf.get("spark.sql.shuffle.partitions"))
     compact = lines.select(compact_json(F.col("value")).alias("value")).repartition(n)
     published = compact.select(F.col("value").alias("key"), "value",

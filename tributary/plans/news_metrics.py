@@ -10,6 +10,7 @@ from tributary.operators import quality as Q
 from tributary.operators import rollup as R
 from tributary.operators import sketches as S
 from tributary.plans.news_windows import news
+from tributary.sources.news import keep_rows
 from tributary.sources.topics import POSITION, once_per_position
 
 HOUR = 3600
@@ -18,8 +19,7 @@ HOUR = 3600
 def _objects(spark: SparkSession, source_dir: str, fields: list[str], extra: list[str] = ()) -> DataFrame:
     """JSON-object messages once per position with the given fields (filtered after deduplication)."""
     parsed = news(spark, source_dir, ["is_object", *fields])
-    once = once_per_position(parsed.select(*POSITION, "broker_ts", *extra, "is_object", *fields))
-    return once.where("is_object").drop("is_object")
+    return once_per_position(keep_rows(parsed, F.col("is_object"), [*POSITION, "broker_ts", *extra, *fields]))
 
 
 def minute_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -62,12 +62,10 @@ def event_time_minute_rollup(spark: SparkSession, source_dir: str, period_second
 
 def message_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every message with the first reason it cannot become an (id, ts) record, and its raw value."""
-    parsed = news(spark, source_dir, ["is_object", "news_entry_id", "ts"])
-    checked = parsed.select(*POSITION, "value",
-                            F.try_parse_json("value").isNotNull().alias("_json"), "is_object", "news_entry_id", "ts")
-    once = once_per_position(checked)
-    return once.select(*POSITION, Q.record_problem("value", "_json", "is_object", "news_entry_id", "ts")
-                       .alias("reason"), F.col("value").alias("raw"))
+    parsed = news(spark, source_dir, ["is_json", "is_object", "news_entry_id", "ts"])
+    checked = parsed.select(*POSITION, Q.record_problem("value", "is_json", "is_object", "news_entry_id", "ts")
+                            .alias("reason"), F.col("value").alias("raw"))
+    return once_per_position(checked)
 
 
 def json_field_drift(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tributary.functions.time import epoch_second, tumble_start
 from tributary.operators import windows as W
 from tributary.plans import table_path
-from tributary.sources.news import parse_news
+from tributary.sources.news import keep_rows, parse_news
 from tributary.sources.topics import once_per_position, read_table
 
 
@@ -20,20 +20,18 @@ def news(spark: SparkSession, source_dir: str, fields: list[str]) -> DataFrame:
 def epoch_second_events(spark: SparkSession, source_dir: str) -> DataFrame:
     """Messages with a string id and a whole-number ``ts``, at whole-second event time."""
     parsed = news(spark, source_dir, ["is_object", "news_entry_id", "ts"])
-    once = once_per_position(parsed.select(
-        "topic_partition", "topic_offset", "broker_ts", "is_object", "news_entry_id",
-        (epoch_second("ts") * F.lit(1000)).alias("event_ms")))
-    return (once.where(F.col("is_object") & F.col("news_entry_id").isNotNull() & F.col("event_ms").isNotNull())
-            .drop("is_object"))
+    used = keep_rows(parsed, F.col("is_object") & F.col("news_entry_id").isNotNull() & F.col("ts").isNotNull(),
+                     ["topic_partition", "topic_offset", "broker_ts", "news_entry_id",
+                      (epoch_second("ts") * F.lit(1000)).alias("event_ms")])
+    return once_per_position(used)
 
 
 def millisecond_events(spark: SparkSession, source_dir: str) -> DataFrame:
     """Messages with a string id and a readable ``ts`` (epoch ms or ISO text), to the millisecond."""
     parsed = news(spark, source_dir, ["is_object", "news_entry_id", "event_ms"])
-    once = once_per_position(parsed.select(
-        "topic_partition", "topic_offset", "broker_ts", "is_object", "news_entry_id", "event_ms"))
-    return (once.where(F.col("is_object") & F.col("news_entry_id").isNotNull() & F.col("event_ms").isNotNull())
-            .drop("is_object"))
+    used = keep_rows(parsed, F.col("is_object") & F.col("news_entry_id").isNotNull() & F.col("event_ms").isNotNull(),
+                     ["topic_partition", "topic_offset", "broker_ts", "news_entry_id", "event_ms"])
+    return once_per_position(used)
 
 
 def epoch_window_counts_job(spark: SparkSession, source_dir: str, tz: str = "UTC") -> DataFrame:
@@ -68,15 +66,16 @@ def window_counts_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
 def arrival_window_counts_job(spark: SparkSession, source_dir: str, tz: str = "UTC") -> DataFrame:
     """Per entry (null included), 10 s windows of arrival time, as the final add-only retract stream."""
     parsed = news(spark, source_dir, ["is_object", "news_entry_id"])
-    once = once_per_position(parsed.select(
-        "topic_partition", "topic_offset", "broker_ts", "is_object", "news_entry_id"))
-    counts = W.arrival_window_counts(once.where("is_object"), tz=tz, clock=once)
+    used = once_per_position(keep_rows(parsed, F.col("is_object"),
+                                       ["topic_partition", "topic_offset", "broker_ts", "news_entry_id"]))
+    clock = parsed.select("broker_ts")
+    counts = W.arrival_window_counts(used, tz=tz, clock=clock)
     return counts.select(F.lit(True).alias("is_add"), "news_entry_id", "hr", "cnt")
 
 
 def running_impression_count(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per entry (null included), how many messages carry a whole-number impression."""
     parsed = news(spark, source_dir, ["is_object", "news_entry_id", "impression"])
-    used = once_per_position(parsed.select(
-        "topic_partition", "topic_offset", "is_object", "news_entry_id", "impression")).where("is_object")
+    used = once_per_position(keep_rows(parsed, F.col("is_object"),
+                                       ["topic_partition", "topic_offset", "news_entry_id", "impression"]))
     return used.groupBy("news_entry_id").agg(F.count("impression").alias("cnt"))

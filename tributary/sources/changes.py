@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 
 def once_per_change(changes: DataFrame) -> DataFrame:
-    """One row per log position."""
-    return changes.dropDuplicates(["log_pos"])
+    """One row per log position (repeated deliveries are identical rows)."""
+    return changes.distinct()
 
 
 def signed_images(changes: DataFrame, column: str = "country") -> DataFrame:

@@ -6,49 +6,55 @@ optionally ``device``, ``channel``, ``slots`` and ``tags``.  Values are dirty:
 any field may be missing or null, numbers may be quoted, ``ts`` may be ISO
 text, and some values are not JSON objects at all.
 
-:func:`parse_news` parses each value once and exposes the fields requested;
-Catalyst drops the expressions a query does not use.
+:func:`parse_news` parses each value once and exposes the fields requested.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tributary.functions import json as J
 
-DOC = "_doc"
-
-#: Field name -> expression over the parsed document.
-NEWS_FIELDS: dict[str, Callable[[str], Column]] = {
-    "is_object": J.is_object,
-    "news_entry_id": lambda d: J.string_field(d, "news_entry_id"),
-    "country": lambda d: J.string_field(d, "country"),
-    "language": lambda d: J.string_field(d, "language"),
-    "device": lambda d: J.string_field(d, "device"),
-    "channel": lambda d: J.string_field(d, "channel"),
-    "impression": lambda d: J.whole_field(d, "impression"),
-    "click": lambda d: J.whole_field(d, "click"),
-    "impression32": lambda d: J.whole_field(d, "impression", "int"),
-    "click32": lambda d: J.whole_field(d, "click", "int"),
-    "ts": lambda d: J.whole_field(d, "ts"),
-    "event_ms": lambda d: J.event_millis(d, "ts"),
-    "slots": lambda d: J.array_field(d, "slots", "int"),
-    "tags": lambda d: J.array_field(d, "tags", "string"),
-    "fields": J.top_level_fields,
+#: Field name -> JSON members read and how the typed value is built.
+NEWS_FIELDS: dict[str, J.FieldSpec | str] = {
+    "is_json": "is_json",
+    "is_object": "is_object",
+    "fields": "fields",
+    "news_entry_id": (("news_entry_id",), J.string_value),
+    "country": (("country",), J.string_value),
+    "language": (("language",), J.string_value),
+    "device": (("device",), J.string_value),
+    "channel": (("channel",), J.string_value),
+    "impression": (("impression",), J.whole_value),
+    "click": (("click",), J.whole_value),
+    "impression32": (("impression",), lambda m, t: J.whole_value(m, t, "int")),
+    "click32": (("click",), lambda m, t: J.whole_value(m, t, "int")),
+    "ts": (("ts",), J.whole_value),
+    "event_ms": (("ts",), J.event_millis_value),
+    "slots": (("slots",), lambda m, t: J.array_value(m, t, "int")),
+    "tags": (("tags",), lambda m, t: J.array_value(m, t, "string")),
 }
 
 
 def parse_news(df: DataFrame, fields: Iterable[str]) -> DataFrame:
-    """Add the named typed fields to a topic DataFrame.
-
-    The input keeps all its columns; the JSON text is parsed once per row.
-    """
+    """Add the named typed fields to a topic DataFrame; its ``value`` is parsed once per row."""
     fields = list(fields)
     unknown = [f for f in fields if f not in NEWS_FIELDS]
     if unknown:
         raise ValueError(f"unknown news fields: {unknown}")
-    parsed = df.select("*", J.parse_json("value").alias(DOC))
-    return parsed.select(*df.columns, *[NEWS_FIELDS[f](DOC).alias(f) for f in fields])
+    return J.typed_fields(df, "value", {f: NEWS_FIELDS[f] for f in fields})
+
+
+def keep_rows(df: DataFrame, condition, columns: list) -> DataFrame:
+    """Rows meeting ``condition``, projected to ``columns``, evaluating the condition once per row.
+
+    A plain filter on parsed fields would be pushed below the parsing
+    projections and re-parse the JSON for every field it tests; emitting each
+    kept row from a generator (zero or one element) keeps the parse single.
+    """
+    from pyspark.sql import functions as F
+
+    cols = [F.col(c) if isinstance(c, str) else c for c in columns]
+    return df.select(F.inline(F.when(condition, F.array(F.struct(*cols)))))

@@ -22,8 +22,8 @@ def seed_rules(spark: SparkSession, pairs: list[tuple[str, str]]) -> DataFrame:
 
 
 def rule_feed(spark: SparkSession, path: str, seed: list[tuple[str, str]] | None = None) -> DataFrame:
-    """Published rule versions once each, after the optional seed rules."""
+    """Published rule versions once each (repeats are identical rows), after the optional seed rules."""
     rules = read_table(spark, path).select("rule_key", "rule_value", "version", "updated_at")
     if seed:
         rules = seed_rules(spark, seed).unionByName(rules)
-    return rules.dropDuplicates(["rule_key", "version"])
+    return rules.distinct()

@@ -39,14 +39,16 @@ def stream_table(spark: SparkSession, path: str, max_files_per_trigger: int | No
     return reader.parquet(path)
 
 
-def once_per_position(df: DataFrame, extra_keys: list[str] | None = None) -> DataFrame:
+def once_per_position(df: DataFrame) -> DataFrame:
     """Keep one row per (topic_partition, topic_offset).
 
-    Copies of a position are identical rows, so any representative is right.
-    On a stream, pass the watermarked event-time column in ``extra_keys`` so
-    that deduplication state is evicted with the watermark.
+    Copies of a position are identical rows, so any projection of them that
+    keeps the position columns is identical too, and ``distinct`` gives one
+    row per position.  Apply it to the narrow projection a job needs: every
+    column is then a grouping key, which Spark aggregates with a hash table
+    (pre-aggregated map-side) instead of sorting variable-width buffers.
     """
-    return df.dropDuplicates(POSITION + list(extra_keys or []))
+    return df.distinct()
 
 
 def from_committed_positions(df: DataFrame, committed: dict[int, int] | None = None,
