@@ -18,7 +18,7 @@ from tributary.streaming.runner import run_batches, topic_stream
 SHARD_COLUMNS = ["news_entry_id", "country", "language", "impression", "click", "ts"]
 ADDED_STRING_COLUMNS = ["device", "channel"]
 #: Matches a JSON string literal (kept as written) or a run of whitespace outside strings.
-JSON_STRING_OR_SPACE = r'("(?:[^"\\]|\\.)*")|\s+'
+JSON_STRING_OR_SPACE = r'("[^"\\]*+(?:\\.[^"\\]*+)*+")|\s+'
 
 
 def shard_of(key: str, shards: int) -> F.Column:
