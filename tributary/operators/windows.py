@@ -52,7 +52,8 @@ def closed_window_counts(used: DataFrame, key: str = "news_entry_id", event_ms:
     """
     marked = with_arrival_watermark(with_windows(used, event_ms, size_ms), event_ms, delay_ms)
     kept = marked.where(F.col("watermark_ms").isNull() | (F.col("window_end_ms") > F.col("watermark_ms")))
-    final_watermark = used.select(F.max(event_ms) - F.lit(delay_ms)).scalar()
+    # Taken from the scanned rows, which read the checkpoint, rather than re-parsing the input.
+    final_watermark = marked.select(F.max(event_ms) - F.lit(delay_ms)).scalar()
     counts = kept.groupBy(key, "window_start_ms", "window_end_ms").agg(F.count(F.lit(1)).alias("cnt"))
     return (counts.where(F.col("window_end_ms") <= final_watermark)
             .select(key, "window_start_ms",
