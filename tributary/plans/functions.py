@@ -44,7 +44,7 @@ def udf_by_name_text_job(spark: SparkSession, source_dir: str, output: str | Non
     line = F.concat_ws(",", *[F.coalesce(c, F.lit("null")) for c in
                               (F.col("news_entry_id"), F.col("f").cast("string"), F.col("ts").cast("string"), stamp)])
     path = output or fresh_dir(spark, "udf-text")
-    rows.select(line.alias("line")).write.mode("overwrite").text(path)
+    rows.select(line.alias("line")).write.mode("errorifexists").text(path)
     return spark.read.text(path).select(F.col("value").alias("line"))
 
 

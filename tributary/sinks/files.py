@@ -1,9 +1,11 @@
 """File tables and time-bucketed folders.
 
 A *batch table* is a folder with one sub-folder per micro-batch
-(``_batch=<id>``).  Writing a batch overwrites only its own sub-folder, so a
-batch replayed after a failure replaces what it wrote before and never adds
-rows twice.  Readers see the union of all batches.
+(``_batch=<id>``).  A batch whose folder already holds Spark's ``_SUCCESS``
+marker has landed, so a replay after a failure skips it and adds no rows.  A
+crashed attempt leaves only the committer's hidden ``_temporary`` files, which
+readers ignore, so nothing ever needs deleting.  Readers see the union of all
+batches.
 """
 
 from __future__ import annotations
@@ -19,13 +21,23 @@ def batch_folder(table: str, batch_id: int) -> str:
     return f"{table.rstrip('/')}/_batch={int(batch_id):012d}"
 
 
+def is_committed(spark: SparkSession, folder: str) -> bool:
+    """Whether a Spark write to ``folder`` completed (its ``_SUCCESS`` marker exists)."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(folder.rstrip("/") + "/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
 def append_batch(df: DataFrame, table: str, batch_id: int, fmt: str = "parquet",
                  max_records_per_file: int | None = None, **options: str) -> None:
-    """Write one micro-batch into its own folder of ``table``; replaying the batch replaces it."""
-    writer = df.write.mode("overwrite").format(fmt).options(**options)
+    """Write one micro-batch into its own folder of ``table``; a replay of a landed batch writes nothing."""
+    folder = batch_folder(table, batch_id)
+    if is_committed(df.sparkSession, folder):
+        return
+    writer = df.write.mode("append").format(fmt).options(**options)
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", int(max_records_per_file))
-    writer.save(batch_folder(table, batch_id))
+    writer.save(folder)
 
 
 def read_batches(spark: SparkSession, table: str, fmt: str = "parquet", schema: str | None = None,

@@ -29,10 +29,10 @@ class TableDefinition:
 
 
 def save_definition(spark: SparkSession, catalog: str, definition: TableDefinition) -> str:
-    """Store a definition; returns its folder."""
+    """Store a new definition; returns its folder.  An existing table of the same name is an error."""
     path = f"{catalog.rstrip('/')}/{definition.database}/{definition.name}"
     spark.createDataFrame([(json.dumps(asdict(definition)),)], "value string").coalesce(1) \
-        .write.mode("overwrite").text(path)
+        .write.mode("errorifexists").text(path)
     return path
 
 
