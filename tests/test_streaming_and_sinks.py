@@ -5,6 +5,7 @@ import json
 import os
 import tempfile
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows, duckdb_rows, multiset
@@ -194,3 +195,58 @@ def test_streaming_country_upsert_matches_batch(spark, sf_small):
     SJ.run_cdc_country_count_upsert(spark, os.path.join(base, "feed", "*"), f"{base}/ckpt", f"{base}/target",
                                     f"{base}/replica", max_files_per_trigger=1)
     assert_same_rows(SJ.latest_version(spark, f"{base}/target"), R.CDC_COUNT_SQL, sf_small)
+
+
+def _last_adds(rows, keys):
+    last = {}
+    for r in rows:
+        last[tuple(r[k] for k in keys)] = r
+    return last
+
+
+def test_streaming_running_count_retracts(spark, sf_small):
+    folder, topic_dir, chunk_files = _split_topic(spark, sf_small, parts=3)
+    for i, f in enumerate(chunk_files):
+        os.link(f, os.path.join(topic_dir, f"part-{i}.parquet"))
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    SJ.run_running_impression_count(spark, topic_dir, f"{base}/ckpt", f"{base}/out", f"{base}/state",
+                                    max_files_per_trigger=1)
+    out = spark.read.parquet(f"{base}/out").orderBy("_batch").collect()
+    finals = {}
+    for r in out:
+        if r.is_add:
+            finals[r.news_entry_id] = r.cnt
+        else:
+            assert finals.get(r.news_entry_id) == r.cnt  # a withdrawal names the count last added
+    _, expected = duckdb_rows(R.RUNNING_IMPRESSION_COUNT_SQL, sf_small)
+    assert finals == {k: v for k, v in expected}
+
+
+def test_streaming_change_retractions_carry_counts(spark, sf_small):
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    changes = spark.read.parquet(os.path.join(sf_small, "country_changes.parquet"))
+    ordered = changes.withColumn("_third", F.ntile(3).over(Window.orderBy("log_pos")))
+    for i in (1, 2, 3):
+        ordered.where(F.col("_third") == i).drop("_third").coalesce(1).write.parquet(f"{base}/feed/c{i}")
+    SJ.run_cdc_retract_changelog(spark, f"{base}/feed/*", f"{base}/ckpt", f"{base}/out", f"{base}/state",
+                                 max_files_per_trigger=1)
+    streamed = spark.read.parquet(f"{base}/out").drop("_batch")
+    assert_same_rows(streamed.select("log_pos", "step", "is_add", "country", "cnt"), R.CDC_RETRACT_SQL, sf_small)
+
+
+def test_streaming_lookup_retries_match_batch(spark, sf_small):
+    from tributary.plans import enrichment as EN
+    from tributary.streaming import lookup as LK
+
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    paths = LK.run_rule_lookup(spark, os.path.join(sf_small, "news_topic.parquet"),
+                               os.path.join(sf_small, "lookup_rules.parquet"), base)
+    outcome = {(r.topic_partition, r.topic_offset): (r.status, r.rule_value, r.attempts)
+               for r in LK.lookup_outcome(spark, paths).collect()}
+    batch = EN.rule_lookup_retry_job(spark, sf_small).collect()
+    assert len(outcome) == len(batch)
+    for r in batch:
+        status, value, attempts = outcome[(r.topic_partition, r.topic_offset)]
+        assert status == r.status and value == r.rule_value
+        if status == "hit":
+            assert attempts == r.attempts

@@ -25,14 +25,20 @@ def signed_count_per_value(changes: DataFrame, column: str = "country") -> DataF
             .agg(F.sum("weight").cast("bigint").alias("cnt")))
 
 
-def retract_changelog(changes: DataFrame, column: str = "country") -> DataFrame:
+def retract_changelog(changes: DataFrame, column: str = "country", initial: DataFrame | None = None) -> DataFrame:
     """Per change, the withdrawal of each touched value's old count and the addition of its new one.
 
     Returns ``log_pos, step, is_add, <column>, cnt``.  A count of zero is
-    never added and a count that was zero is never withdrawn.
+    never added and a count that was zero is never withdrawn.  ``initial``
+    (``<column>, cnt``) gives counts that stood before the first change.
     """
     images = signed_images(changes, column).select("log_pos", "image_no", "weight", column)
     counted = prior_running_sum(images, ["log_pos", "image_no"], "weight", "_before", keys=[column])
+    if initial is not None:
+        start = initial.select(F.col(column).alias("_k"), F.col("cnt").alias("_start"))
+        counted = (counted.join(start, F.col(column).eqNullSafe(F.col("_k")), "left")
+                   .withColumn("_before", F.col("_before") + F.coalesce(F.col("_start"), F.lit(0)))
+                   .drop("_k", "_start"))
     rows = F.array(
         F.struct(F.lit(0).alias("kind"), F.lit(False).alias("is_add"), F.col("_before").alias("cnt")),
         F.struct(F.lit(1).alias("kind"), F.lit(True).alias("is_add"),

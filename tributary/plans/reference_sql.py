@@ -3,6 +3,8 @@
 Each constant is one SELECT over the source tables registered as views under
 their own names (``news_topic``, ``country_changes``, ``lookup_rules``).
 The news parsing rules are spelled once in :data:`NEWS_PARSED` and shared.
+Timestamps are returned as UTC wall-clock TIMESTAMPs built from epoch values,
+so results do not depend on the DuckDB session time zone.
 """
 
 from __future__ import annotations
@@ -107,7 +109,8 @@ CDC_COUNT_SQL = ("WITH " + _CHANGES + "," + _LAST_CHANGE + """
 SELECT after.country AS country, count(*) AS cnt FROM last WHERE op <> 'd' GROUP BY 1""")
 
 CDC_REPLICA_SQL = ("WITH " + _CHANGES + "," + _LAST_CHANGE + """
-SELECT row_id AS id, after.country AS country, log_pos AS last_log_pos, commit_ts AS last_commit_ts
+SELECT row_id AS id, after.country AS country, log_pos AS last_log_pos,
+       make_timestamp(epoch_us(commit_ts)) AS last_commit_ts
 FROM last WHERE op <> 'd'""")
 
 CDC_RETRACT_SQL = ("WITH " + _CHANGES + """,
@@ -193,7 +196,8 @@ FROM parsed""")
 
 FIELD_DRIFT_SQL = ("WITH " + NEWS_PARSED + """,
 f AS (SELECT broker_ts, value, unnest(json_keys(value)) AS field FROM parsed WHERE is_object)
-SELECT field, count(*) AS n_messages, min(broker_ts) AS first_seen, max(broker_ts) AS last_seen
+SELECT field, count(*) AS n_messages, make_timestamp(epoch_us(min(broker_ts))) AS first_seen,
+       make_timestamp(epoch_us(max(broker_ts))) AS last_seen
 FROM f WHERE json_type(json_extract(value, '$."' || field || '"')) <> 'NULL' GROUP BY field""")
 
 TOP_ENTRIES_SQL = ("WITH " + NEWS_PARSED + f""",
@@ -209,7 +213,7 @@ latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY rule_key ORD
            WHERE rn = 1)"""
 
 RULES_CURRENT_SQL = ("WITH " + _RULES + """
-SELECT rule_key, rule_value, version, updated_at FROM latest""")
+SELECT rule_key, rule_value, version, make_timestamp(epoch_us(updated_at)) AS updated_at FROM latest""")
 
 RULE_ENRICHMENT_SQL = ("WITH " + NEWS_PARSED + "," + _RULES + """
 SELECT p.topic_partition, p.topic_offset, p.news_entry_id, r.rule_value IS NOT NULL AS hit, r.rule_value
