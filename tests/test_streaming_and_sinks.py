@@ -250,3 +250,40 @@ def test_streaming_lookup_retries_match_batch(spark, sf_small):
         assert status == r.status and value == r.rule_value
         if status == "hit":
             assert attempts == r.attempts
+
+
+def test_streaming_window_count_restart_equals_uninterrupted(spark, sf_small):
+    # A stop adds no batch boundary of its own once no-data batches are off, so the restarted run sees the
+    # same micro-batches as the uninterrupted one and must restore state and offsets exactly.
+    spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
+    try:
+        _restart_check(spark, sf_small)
+    finally:
+        spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "true")
+
+
+def _restart_check(spark, sf_small):
+    folder, topic_dir, chunk_files = _split_topic(spark, sf_small, parts=2)
+    whole = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    both = os.path.join(whole, "topic")
+    os.makedirs(both)
+    for i, f in enumerate(chunk_files):
+        os.link(f, os.path.join(both, f"part-{i}.parquet"))
+    SJ.run_epoch_window_counts(spark, both, f"{whole}/ckpt", f"{whole}/out", max_files_per_trigger=1)
+
+    split = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    os.link(chunk_files[0], os.path.join(topic_dir, "part-0.parquet"))
+    SJ.run_epoch_window_counts(spark, topic_dir, f"{split}/ckpt", f"{split}/out", max_files_per_trigger=1)
+    os.link(chunk_files[1], os.path.join(topic_dir, "part-1.parquet"))
+    SJ.run_epoch_window_counts(spark, topic_dir, f"{split}/ckpt", f"{split}/out", max_files_per_trigger=1)
+
+    uninterrupted = FS.read_batches(spark, f"{whole}/out").collect()
+    restarted = FS.read_batches(spark, f"{split}/out").collect()
+    assert multiset(restarted) == multiset(uninterrupted)
+    assert len(uninterrupted) > 0
+
+
+def test_profile_reasons_agree_with_catalog_table(spark, odd_dir):
+    accepted = LD.csv_topic_catalog_job(spark, odd_dir).count()
+    clean = LD.profile_quarantine(spark, odd_dir).where("reason IS NULL").count()
+    assert accepted == clean

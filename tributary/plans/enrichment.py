@@ -84,3 +84,13 @@ def rule_lookup_retry_job(spark: SparkSession, source_dir: str, max_retries: int
         F.when(hit, F.lit("hit")).otherwise(F.lit("dead")).alias("status"),
         F.when(hit, F.col("_hit.rule_value")).alias("rule_value"),
         F.when(hit, F.col("_hit.k") + 1).otherwise(F.lit(max_retries + 1)).cast("int").alias("attempts"))
+
+
+def rule_coverage_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per arrival hour: messages with an entry id, how many had a rule value on arrival, and their share."""
+    messages = _messages(spark, source_dir, [], with_id_only=True)
+    intervals = E.rule_intervals(rule_feed(spark, table_path(source_dir, "lookup_rules")))
+    valued = E.value_at(messages, intervals, "news_entry_id", "broker_ts")
+    counts = (valued.groupBy(floor_timestamp("broker_ts", 3600).alias("hour"))
+              .agg(F.count(F.lit(1)).alias("messages"), F.count("rule_value").alias("with_rule")))
+    return counts.withColumn("coverage", F.col("with_rule") / F.col("messages"))

@@ -9,7 +9,7 @@ from tributary.functions.time import floor_timestamp
 from tributary.plans import table_path
 from tributary.session import fresh_dir
 from tributary.sinks import files as FS
-from tributary.sources.catalog import TableDefinition, load_definition, open_table, save_definition
+from tributary.sources.catalog import TableDefinition, csv_problem, load_definition, open_table, save_definition
 from tributary.sources.news import keep_rows, parse_news
 from tributary.sources.topics import POSITION, once_per_position, read_table
 from tributary.streaming import buffering
@@ -140,3 +140,9 @@ def topic_replay_backfill(spark: SparkSession, source_dir: str, copies: int = 10
     path = output or fresh_dir(spark, "replay")
     published.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def profile_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every profile message with the first reason it is not a ``(name, age)`` record (null when it is)."""
+    topic = once_per_position(read_table(spark, table_path(source_dir, "profile_topic")).select(*POSITION, "value"))
+    return topic.select(*POSITION, csv_problem("value").alias("reason"), F.col("value").alias("raw"))

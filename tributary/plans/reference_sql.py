@@ -331,3 +331,27 @@ m AS (SELECT value, regexp_extract(value, '{_CSV}', 1) AS quoted, regexp_extract
 SELECT CASE WHEN starts_with(value, '"') THEN replace(quoted, '""', '"') ELSE plain END AS name,
        TRY_CAST(NULLIF(age_text, '') AS INTEGER) AS age
 FROM m WHERE age_text = '' OR TRY_CAST(age_text AS INTEGER) IS NOT NULL"""
+
+PROFILE_QUARANTINE_SQL = """
+WITH t AS (SELECT DISTINCT topic_partition, topic_offset, value FROM profile_topic),
+a AS (SELECT *, regexp_extract(value, ',([^,]*)$', 1) AS age_text FROM t)
+SELECT topic_partition, topic_offset,
+       CASE WHEN value IS NULL THEN 'null_value'
+            WHEN value = '' THEN 'empty_line'
+            WHEN NOT regexp_matches(value, '^(?:"(?:[^"]|"")*"|[^",][^,]*|),[^,]*$') THEN 'not_two_fields'
+            WHEN NOT regexp_matches(age_text, '^(-?[0-9]+)?$') THEN 'bad_age'
+            WHEN age_text <> '' AND TRY_CAST(age_text AS INTEGER) IS NULL THEN 'age_out_of_range' END AS reason,
+       value AS raw
+FROM a"""
+
+RULE_COVERAGE_SQL = ("WITH " + NEWS_PARSED + "," + _RULES + f""",
+m AS (SELECT * FROM parsed WHERE is_object AND news_entry_id IS NOT NULL),
+cand AS (
+  SELECT m.topic_partition, m.topic_offset, r.rule_value,
+         row_number() OVER (PARTITION BY m.topic_partition, m.topic_offset ORDER BY r.version DESC) AS rn
+  FROM m JOIN rules r ON r.rule_key = m.news_entry_id AND r.updated_at <= m.broker_ts),
+v AS (SELECT m.*, c.rule_value FROM m LEFT JOIN cand c
+        ON c.topic_partition = m.topic_partition AND c.topic_offset = m.topic_offset AND c.rn = 1)
+SELECT {_floor_us('epoch_us(broker_ts)', 3_600_000_000)} AS hour, count(*) AS messages,
+       count(rule_value) AS with_rule, count(rule_value) / count(*) AS coverage
+FROM v GROUP BY ALL""")

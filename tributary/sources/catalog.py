@@ -62,6 +62,21 @@ def parse_name_age_csv(topic: DataFrame) -> tuple[DataFrame, DataFrame]:
     return typed.where(ok).select("name", "age"), typed.where(~ok).drop("_ok", "name", "age", "_age")
 
 
+#: Two comma-separated fields, the first plain or double-quoted, the second without a comma.
+CSV_TWO_FIELDS = '^(?:"(?:[^"]|"")*"|[^",][^,]*|),[^,]*$'
+
+
+def csv_problem(value: str = "value") -> F.Column:
+    """First reason a profile line is not a ``(name, age)`` record, or null when it is one."""
+    line = F.col(value)
+    age_text = F.regexp_extract(line, ",([^,]*)$", 1)
+    return (F.when(line.isNull(), F.lit("null_value"))
+            .when(line == "", F.lit("empty_line"))
+            .when(~line.rlike(CSV_TWO_FIELDS), F.lit("not_two_fields"))
+            .when(~age_text.rlike("^(-?[0-9]+)?$"), F.lit("bad_age"))
+            .when((age_text != "") & age_text.try_cast("int").isNull(), F.lit("age_out_of_range")))
+
+
 def open_table(spark: SparkSession, definition: TableDefinition) -> DataFrame:
     """The typed rows of a catalog table, registered as a temporary view under its name."""
     if definition.value_format != "csv" or definition.columns != "name STRING, age INT":
