@@ -287,3 +287,23 @@ def test_profile_reasons_agree_with_catalog_table(spark, odd_dir):
     accepted = LD.csv_topic_catalog_job(spark, odd_dir).count()
     clean = LD.profile_quarantine(spark, odd_dir).where("reason IS NULL").count()
     assert accepted == clean
+
+
+def test_batch_jobs_write_their_tables(spark, sf_small):
+    from tributary.plans import enrichment as EN
+    from tributary.plans import news_metrics as NM
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    enriched = EN.rule_enrichment_batch(spark, sf_small, side_table=f"{root}/misses")
+    misses = spark.read.parquet(f"{root}/misses")
+    assert misses.count() == enriched.where("NOT hit").count()
+    assert misses.where("value IS NULL").count() <= enriched.where("NOT hit AND news_entry_id IS NULL").count()
+    assert_same_rows(NM.rollup_regrain(spark, sf_small, output=f"{root}/hours"), R.HOUR_REGRAIN_SQL, sf_small)
+    assert_same_rows(NM.event_time_minute_rollup(spark, sf_small, output=f"{root}/minutes", rejects=f"{root}/rej"),
+                     R.EVENT_TIME_ROLLUP_SQL, sf_small)
+    reasons = {r[0] for r in spark.read.parquet(f"{root}/rej").select("reason").distinct().collect()}
+    assert reasons <= {"no_time", "too_old", "too_new"} and reasons
+    quarantined = NM.message_quarantine(spark, sf_small, quarantine=f"{root}/q")
+    assert spark.read.parquet(f"{root}/q").count() == quarantined.where("reason IS NOT NULL").count()
+    segments = {os.path.basename(p) for p in glob.glob(f"{root}/hours/segment=*")}
+    assert segments and all(len(s) == len("segment=202603020000") for s in segments)

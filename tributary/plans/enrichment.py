@@ -25,28 +25,35 @@ def rules_current_table(spark: SparkSession, source_dir: str,
     return E.latest_rules(rules).select("rule_key", "rule_value", "version", "updated_at")
 
 
-def _messages(spark: SparkSession, source_dir: str, fields: list[str], with_id_only: bool = False) -> DataFrame:
+def _messages(spark: SparkSession, source_dir: str, fields: list[str], with_id_only: bool = False,
+              keep_value: bool = False) -> DataFrame:
     """Messages once per position; ``news_entry_id`` is null unless the value is a JSON object."""
     parsed = news(spark, source_dir, ["is_object", "news_entry_id", *fields])
     entry = F.when(F.col("is_object"), F.col("news_entry_id"))
     keep = entry.isNotNull() if with_id_only else F.lit(True)
-    return once_per_position(keep_rows(parsed, keep, [*POSITION, "broker_ts", entry.alias("news_entry_id"), *fields]))
+    columns = [*POSITION, "broker_ts", entry.alias("news_entry_id"), *fields] + (["value"] if keep_value else [])
+    return once_per_position(keep_rows(parsed, keep, columns))
 
 
-def rule_enrichment_batch(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every message with the final rule value of its entry; misses are the rows with ``hit`` false."""
+def rule_enrichment_batch(spark: SparkSession, source_dir: str, side_table: str | None = None) -> DataFrame:
+    """Every message with the final rule value of its entry; misses are the rows with ``hit`` false.
+
+    With ``side_table`` the misses are also written there with their raw value.
+    """
     rules = E.latest_rules(rule_feed(spark, table_path(source_dir, "lookup_rules")))
     final = rules.where(F.col("rule_value").isNotNull()).select(
         F.col("rule_key").alias("_k"), F.col("rule_value").alias("_v"))
-    joined = _messages(spark, source_dir, []).join(
+    fields = ["value"] if side_table is not None else []
+    joined = _messages(spark, source_dir, [], keep_value=side_table is not None).join(
         E.bounded_broadcast(final), F.col("news_entry_id") == F.col("_k"), "left")
-    return joined.select(*POSITION, "news_entry_id", F.col("_v").isNotNull().alias("hit"),
-                         F.col("_v").alias("rule_value"))
-
-
-def rule_misses(enriched: DataFrame, messages: DataFrame) -> DataFrame:
-    """The side output of :func:`rule_enrichment_batch`: missed messages with their raw value."""
-    return enriched.where(~F.col("hit")).join(messages.select(*POSITION, "value"), POSITION)
+    enriched = joined.select(*POSITION, "news_entry_id", F.col("_v").isNotNull().alias("hit"),
+                             F.col("_v").alias("rule_value"), *fields)
+    if side_table is None:
+        return enriched
+    enriched = enriched.persist()
+    enriched.where(~F.col("hit")).select(*POSITION, "news_entry_id", "value") \
+        .write.mode("errorifexists").parquet(side_table)
+    return enriched.drop("value")
 
 
 def category_hourly_impressions(spark: SparkSession, source_dir: str) -> DataFrame:

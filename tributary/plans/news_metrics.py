@@ -9,6 +9,7 @@ from tributary.functions.time import floor_timestamp
 from tributary.operators import quality as Q
 from tributary.operators import rollup as R
 from tributary.operators import sketches as S
+from tributary.sinks import files as FS
 from tributary.plans.news_windows import news
 from tributary.sources.news import keep_rows
 from tributary.sources.topics import POSITION, once_per_position
@@ -35,12 +36,38 @@ def news_minute_rollup_load_job(spark: SparkSession, source_dir: str) -> DataFra
         "minute", "news_entry_id", "country", "language", "impression_cnt", "click_cnt", "count")
 
 
-def rollup_regrain(spark: SparkSession, source_dir: str, grain: str = "hour") -> DataFrame:
-    """Minute rollup segments merged into ``grain`` buckets (10 minutes, hour or day)."""
+def rollup_regrain(spark: SparkSession, source_dir: str, grain: str = "hour", output: str | None = None,
+                   minute_segments: str | None = None) -> DataFrame:
+    """Minute rollup segments merged into ``grain`` buckets (10 minutes, hour or day).
+
+    ``minute_segments`` reads a segment table written by
+    :func:`write_segments` (default: roll the topic up first).  With
+    ``output`` the coarser segments are written partitioned by bucket and
+    read back.
+    """
     if grain not in ("10 minutes", "hour", "day"):
         raise ValueError("grain must be '10 minutes', 'hour' or 'day'")
-    return R.regrain(minute_rollup(spark, source_dir), "minute", grain, out="bucket").select(
+    minutes = read_segments(spark, minute_segments, "minute") if minute_segments else minute_rollup(spark, source_dir)
+    coarse = R.regrain(minutes, "minute", grain, out="bucket").select(
         "bucket", "news_entry_id", "country", "language", "impression_cnt", "click_cnt", "count")
+    if output is None:
+        return coarse
+    write_segments(coarse, output, "bucket")
+    return read_segments(spark, output, "bucket")
+
+
+def write_segments(rolled: DataFrame, path: str, time_col: str) -> None:
+    """A rollup as Parquet partitioned by segment start (``segment=yyyyMMddHHmm``), one task per segment."""
+    segment = F.date_format(time_col, "yyyyMMddHHmm")
+    (rolled.withColumn("segment", segment).repartition("segment")
+     .write.mode("append").partitionBy("segment").parquet(path))
+
+
+def read_segments(spark: SparkSession, path: str, time_col: str) -> DataFrame:
+    """Rollup segments merged back to one row per key: every metric, ``count`` included, is summed."""
+    rows = spark.read.parquet(path).drop("segment", "_batch")
+    return R.regrain(rows, time_col, 1, out=time_col).select(
+        time_col, "news_entry_id", "country", "language", "impression_cnt", "click_cnt", "count")
 
 
 def acceptance_window_split(spark: SparkSession, source_dir: str, period_seconds: float = 60) -> DataFrame:
@@ -51,21 +78,40 @@ def acceptance_window_split(spark: SparkSession, source_dir: str, period_seconds
     return once.select(*POSITION, accepted, reason)
 
 
-def event_time_minute_rollup(spark: SparkSession, source_dir: str, period_seconds: float = 60) -> DataFrame:
-    """Minute rollup on event time of the messages accepted within ``period_seconds`` of arrival."""
+def event_time_minute_rollup(spark: SparkSession, source_dir: str, period_seconds: float = 60,
+                             output: str | None = None, rejects: str | None = None) -> DataFrame:
+    """Minute rollup on event time of the messages accepted within ``period_seconds`` of arrival.
+
+    With ``rejects`` the refused messages are written there with their
+    reason; with ``output`` the rollup is written partitioned by segment
+    start and read back.
+    """
     events = _objects(spark, source_dir, ["news_entry_id", "country", "language", "impression", "click", "event_ms"])
-    accepted, _ = R.acceptance("event_ms", "broker_ts", period_seconds)
+    accepted, reason = R.acceptance("event_ms", "broker_ts", period_seconds)
+    if rejects is not None:
+        refused = events.select(*POSITION, "broker_ts", "event_ms", reason).where(F.col("reason").isNotNull())
+        refused.write.mode("errorifexists").parquet(rejects)
     kept = events.where(accepted).withColumn("event_time", F.timestamp_millis("event_ms"))
-    return R.rollup(kept, "event_time", "minute", out="minute").select(
+    rolled = R.rollup(kept, "event_time", "minute", out="minute").select(
         "minute", "news_entry_id", "country", "language", "impression_cnt", "click_cnt", "count")
+    if output is None:
+        return rolled
+    write_segments(rolled, output, "minute")
+    return read_segments(spark, output, "minute")
+
 
+def message_quarantine(spark: SparkSession, source_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Every message with the first reason it cannot become an (id, ts) record, and its raw value.
 
-def message_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every message with the first reason it cannot become an (id, ts) record, and its raw value."""
+    With ``quarantine`` the invalid messages are also written there.
+    """
     parsed = news(spark, source_dir, ["is_json", "is_object", "news_entry_id", "ts"])
     checked = parsed.select(*POSITION, Q.record_problem("value", "is_json", "is_object", "news_entry_id", "ts")
                             .alias("reason"), F.col("value").alias("raw"))
-    return once_per_position(checked)
+    once = once_per_position(checked)
+    if quarantine is not None:
+        once.where(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(quarantine)
+    return once
 
 
 def json_field_drift(spark: SparkSession, source_dir: str) -> DataFrame:
