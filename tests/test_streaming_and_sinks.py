@@ -307,3 +307,52 @@ def test_batch_jobs_write_their_tables(spark, sf_small):
     assert spark.read.parquet(f"{root}/q").count() == quarantined.where("reason IS NOT NULL").count()
     segments = {os.path.basename(p) for p in glob.glob(f"{root}/hours/segment=*")}
     assert segments and all(len(s) == len("segment=202603020000") for s in segments)
+
+
+def test_streaming_rollup_segments_merge_to_batch(spark, sf_small):
+    from tributary.plans import news_metrics as NM
+
+    folder, topic_dir, chunk_files = _split_topic(spark, sf_small, parts=2)
+    for i, f in enumerate(chunk_files):
+        os.link(f, os.path.join(topic_dir, f"part-{i}.parquet"))
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    SJ.run_news_minute_rollup(spark, topic_dir, f"{base}/ckpt", f"{base}/segments", f"{base}/rejects",
+                              max_files_per_trigger=1)
+    merged = NM.read_segments(spark, f"{base}/segments", "minute")
+    assert_same_rows(merged, R.MINUTE_ROLLUP_SQL, sf_small)
+    assert spark.read.parquet(f"{base}/rejects").count() == 0
+
+
+def test_streaming_sql_with_registered_function(spark, sf_small):
+    from tributary.functions import library as L
+    from tributary.functions.registry import register_instance
+    from tributary.plans import functions as FN
+
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    register_instance(spark, "hashCode", L.hash_code(10))
+    SJ.run_sql_over_news(spark, os.path.join(sf_small, "news_topic.parquet"),
+                         "SELECT news_entry_id, hashCode(news_entry_id) AS hash, ts, ts1 FROM news_records",
+                         f"{base}/ckpt", f"{base}/out")
+    streamed = FS.read_batches(spark, f"{base}/out")
+    assert multiset(streamed.collect()) == multiset(FN.udf_hash_code_job(spark, sf_small).collect())
+
+
+def test_streaming_rules_table_and_change_print(spark, sf_small):
+    from tributary.plans import changes as CH
+    from tributary.plans import enrichment as EN
+
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rules = spark.read.parquet(os.path.join(sf_small, "lookup_rules.parquet"))
+    for i, chunk in enumerate(rules.randomSplit([1.0, 1.0], seed=5)):
+        chunk.coalesce(1).write.parquet(f"{base}/rules/r{i}")
+    SJ.run_rules_current(spark, f"{base}/rules/*", f"{base}/ckpt", f"{base}/table",
+                         seed=[("made-up-key", "seed_value")], max_files_per_trigger=1)
+    current = SJ.latest_version(spark, f"{base}/table")
+    expected = EN.rules_current_table(spark, sf_small, seed=[("made-up-key", "seed_value")])
+    assert multiset(current.collect()) == multiset(expected.collect())
+
+    SJ.run_change_print(spark, os.path.join(sf_small, "country_changes.parquet"), f"{base}/pckpt",
+                        f"{base}/printed", console=False)
+    printed = FS.read_batches(spark, f"{base}/printed")
+    assert multiset(printed.collect()) == multiset(CH.cdc_database_change_print_job(spark, sf_small).collect())
+    assert printed.select("line").distinct().count() == printed.count()

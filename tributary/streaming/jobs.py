@@ -25,7 +25,7 @@ from tributary.sources.changes import latest_change_per_row
 from tributary.sources.news import keep_rows, parse_news
 from tributary.sources.topics import POSITION, stream_table
 from tributary.streaming.retract import run_change_retractions, run_retracting_count
-from tributary.streaming.runner import topic_stream
+from tributary.streaming.runner import run_batches, topic_stream
 
 
 def _sink(output: str, console: bool):
@@ -146,3 +146,90 @@ def run_cdc_retract_changelog(spark: SparkSession, source: str, checkpoint: str,
     """Retract stream of the per-country row count over a change stream."""
     changes = stream_table(spark, source, max_files_per_trigger).dropDuplicates(["log_pos"])
     return run_change_retractions(changes, output, state, checkpoint, available_now=available_now)
+
+
+def run_news_minute_rollup(spark: SparkSession, source: str, checkpoint: str, segments: str, rejects: str,
+                           period_seconds: float = 60, wall_clock: bool = False, available_now: bool = True,
+                           max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Minute rollup of arrival-stamped messages, written per micro-batch as partial segments.
+
+    Each message is stamped with its arrival time (or the batch's wall clock)
+    cut to the millisecond; messages whose stamp falls outside ``period_seconds``
+    of the processing clock are kept apart as rejects.  Partial rollups of
+    different batches merge by summing (:func:`tributary.plans.news_metrics.read_segments`).
+    """
+    from tributary.operators.rollup import acceptance, rollup
+    from tributary.plans.news_metrics import write_segments
+
+    fields = ["is_object", "news_entry_id", "country", "language", "impression", "click"]
+    parsed = parse_news(topic_stream(spark, source, max_files_per_trigger), fields)
+    clock = F.current_timestamp() if wall_clock else F.col("broker_ts")
+    stamped = keep_rows(parsed, F.col("is_object"),
+                        [*POSITION, *fields[1:], F.date_trunc("millisecond", clock).alias("stamp"),
+                         F.col("broker_ts")])
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        accepted, reason = acceptance(F.unix_millis("stamp"), "broker_ts", period_seconds)
+        FS.append_batch(batch.where(~accepted).select(*POSITION, "stamp", reason), rejects, batch_id)
+        folder = FS.batch_folder(segments, batch_id)
+        if not FS.is_committed(spark, folder):
+            write_segments(rollup(batch.where(accepted), "stamp", "minute", out="minute"), folder, "minute")
+        batch.unpersist()
+
+    return run_batches(stamped, handle, checkpoint, available_now=available_now, processing_time="1 minute")
+
+
+def run_change_print(spark: SparkSession, source: str, checkpoint: str, output: str, db: str = "newsdb",
+                     console: bool = True, available_now: bool = True,
+                     max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Every change of every table in ``db`` as a text record, printed per micro-batch in log order."""
+    changes = stream_table(spark, source, max_files_per_trigger).where(F.col("source_db") == db) \
+        .dropDuplicates(["log_pos"])
+    record = F.to_json(F.struct("log_pos", "op", "before", "after", "source_db", "source_table"),
+                       {"ignoreNullFields": "false"})
+    lines = changes.select("log_pos", "op", "source_db", "source_table", record.alias("line"))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        FS.append_batch(batch, output, batch_id)
+        if console:
+            batch.orderBy("log_pos").show(truncate=False)
+
+    return run_batches(lines, handle, checkpoint, available_now=available_now)
+
+
+def run_sql_over_news(spark: SparkSession, source: str, sql: str, checkpoint: str, output: str,
+                      view: str = "news_records", console: bool = False, available_now: bool = True,
+                      max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """A SQL query over the news records stream (``news_entry_id, ts, ts1``), appended to ``output``.
+
+    Functions registered with :mod:`tributary.functions.registry` can be
+    called in ``sql``; the view holds the messages with a whole-number ``ts``.
+    """
+    parsed = parse_news(topic_stream(spark, source, max_files_per_trigger), ["is_object", "news_entry_id", "ts"])
+    records = keep_rows(parsed, F.col("is_object") & F.col("ts").isNotNull(),
+                        ["news_entry_id", "ts", F.timestamp_seconds(epoch_second("ts")).alias("ts1")])
+    records.createOrReplaceTempView(view)
+    return _start(spark.sql(sql), output, checkpoint, console, available_now)
+
+
+def run_rules_current(spark: SparkSession, source: str, checkpoint: str, table: str,
+                      seed: list[tuple[str, str]] | None = None, available_now: bool = True,
+                      max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Keep the current rule per key from a rule stream; the highest version wins, nothing is deleted.
+
+    The table starts from ``seed`` rules (version 0) and every micro-batch
+    writes the next version of it.
+    """
+    from tributary.operators.enrich import latest_rules
+    from tributary.sources.rules import RULE_SCHEMA, seed_rules
+
+    updates = stream_table(spark, source, max_files_per_trigger).select(
+        "rule_key", "rule_value", "version", "updated_at")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        previous = (spark.read.schema(RULE_SCHEMA).parquet(FS.batch_folder(table, batch_id - 1)) if batch_id > 0
+                    else seed_rules(spark, seed or []))
+        FS.append_batch(latest_rules(previous.unionByName(batch.distinct())), table, batch_id)
+
+    return run_batches(updates, handle, checkpoint, available_now=available_now)
