@@ -356,3 +356,31 @@ def test_streaming_rules_table_and_change_print(spark, sf_small):
     printed = FS.read_batches(spark, f"{base}/printed")
     assert multiset(printed.collect()) == multiset(CH.cdc_database_change_print_job(spark, sf_small).collect())
     assert printed.select("line").distinct().count() == printed.count()
+
+
+def test_signed_weights_equal_recount(spark, sf_mid):
+    from tributary.operators import changelog as C
+    from tributary.plans import changes as CH
+
+    feed = CH.change_feed(spark, sf_mid)
+    assert CH.cdc_feed_integrity(spark, sf_mid).count() == 0  # a consistent feed
+    signed = {(r.country, r.cnt) for r in C.signed_count_per_value(feed).where("cnt <> 0").collect()}
+    recount = {(r.country, r.cnt) for r in C.count_per_value(feed).collect()}
+    assert signed == recount
+
+
+def test_streaming_timestamp_and_arrival_counts(spark, sf_small):
+    folder, topic_dir, chunk_files = _split_topic(spark, sf_small, parts=1)
+    os.link(chunk_files[0], os.path.join(topic_dir, "part-0.parquet"))
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    SJ.run_timestamp_window_counts(spark, topic_dir, f"{base}/c1", f"{base}/ts")
+    rows = FS.read_batches(spark, f"{base}/ts").collect()
+    assert rows and all(r.is_add for r in rows)
+    SJ.run_arrival_window_counts(spark, topic_dir, f"{base}/c2", f"{base}/arr", f"{base}/state")
+    arrivals = FS.read_batches(spark, f"{base}/arr")
+    # One micro-batch: every (entry, window) is added once with its full count.
+    sql = ("WITH " + R.NEWS_PARSED + """
+    SELECT true AS is_add, news_entry_id, make_timestamp(epoch_us(broker_ts) - epoch_us(broker_ts) % 10000000)
+           AS window_start, CAST(hour(make_timestamp(epoch_us(broker_ts))) AS INTEGER) AS hr, count(*) AS cnt
+    FROM parsed WHERE is_object GROUP BY ALL""")
+    assert_same_rows(arrivals, sql, sf_small)

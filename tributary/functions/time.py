@@ -76,10 +76,3 @@ def bucket_folder(ms: str | Column, pattern: str = "yyyyMMdd/HH", tz: str = "UTC
     """
     date_part, _, hour_part = pattern.partition("/")
     return format_local(ms, date_part, tz), format_local(ms, hour_part or "HH", tz)
-
-
-def timestamp_from_text_or_millis(text: str | Column) -> Column:
-    """Record time from text holding either epoch milliseconds or ISO-8601."""
-    c = _c(text)
-    return F.coalesce(F.timestamp_millis(c.try_cast("bigint")),
-                      F.try_to_timestamp(c))

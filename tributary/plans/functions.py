@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tributary.functions import library as L
 from tributary.functions.registry import dollar_prefix, over_window_one, register_by_name, register_instance
-from tributary.functions.time import epoch_second, local_wall_clock
+from tributary.functions.time import event_time_from_millis, local_wall_clock
 from tributary.plans.news_windows import news
 from tributary.session import fresh_dir
 from tributary.sources.news import keep_rows
@@ -22,7 +22,7 @@ def _objects(spark: SparkSession, source_dir: str, fields: list[str]) -> DataFra
 def epoch_records_view(spark: SparkSession, source_dir: str, view: str = "news_records") -> DataFrame:
     """Messages with a whole-number ``ts`` as a temp view: ``news_entry_id, ts, ts1``."""
     records = _objects(spark, source_dir, ["news_entry_id", "ts"]).where(F.col("ts").isNotNull())
-    records = records.withColumn("ts1", F.timestamp_seconds(epoch_second("ts")))
+    records = records.withColumn("ts1", event_time_from_millis("ts"))
     records.createOrReplaceTempView(view)
     return records
 

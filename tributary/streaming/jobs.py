@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tributary.functions.time import epoch_second
+from tributary.functions.time import event_time_from_millis
 from tributary.operators.windows import streaming_window_counts
 from tributary.sinks import files as FS
 from tributary.sources.changes import latest_change_per_row
@@ -53,7 +53,7 @@ def run_epoch_window_counts(spark: SparkSession, source: str, checkpoint: str, o
     """10 s windows of whole-second event time with a 5 s watermark; closed windows appended."""
     parsed = parse_news(stream_table(spark, source, max_files_per_trigger), ["is_object", "news_entry_id", "ts"])
     used = keep_rows(parsed, F.col("is_object") & F.col("news_entry_id").isNotNull() & F.col("ts").isNotNull(),
-                     [*POSITION, "news_entry_id", F.timestamp_seconds(epoch_second("ts")).alias("ts1")])
+                     [*POSITION, "news_entry_id", event_time_from_millis("ts").alias("ts1")])
     counts = streaming_window_counts(used, "news_entry_id", "ts1", tz=tz)
     return _start(counts, output, checkpoint, console, available_now)
 
@@ -208,7 +208,7 @@ def run_sql_over_news(spark: SparkSession, source: str, sql: str, checkpoint: st
     """
     parsed = parse_news(topic_stream(spark, source, max_files_per_trigger), ["is_object", "news_entry_id", "ts"])
     records = keep_rows(parsed, F.col("is_object") & F.col("ts").isNotNull(),
-                        ["news_entry_id", "ts", F.timestamp_seconds(epoch_second("ts")).alias("ts1")])
+                        ["news_entry_id", "ts", event_time_from_millis("ts").alias("ts1")])
     records.createOrReplaceTempView(view)
     return _start(spark.sql(sql), output, checkpoint, console, available_now)
 
