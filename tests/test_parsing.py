@@ -50,3 +50,24 @@ def test_name_age_csv(spark):
         ("Ana", 30), ("Doe, Jane", 41), (" Spaced ", 7), ("Émile", None), ('Say "hi"', 5), ("Neg", -3),
         ('Q"x', 3), ("", 9)])
     assert bad.count() == 6
+
+
+def test_required_fields_fail_the_job(spark):
+    from pyspark.errors import PySparkException
+
+    from tributary.sources.news import require_fields
+
+    # Made-up messages for the test: the second lacks ts.
+    df = spark.createDataFrame([(0, 1, '{"news_entry_id":"a","ts":1}'), (0, 2, '{"news_entry_id":"b"}')],
+                               "topic_partition int, topic_offset bigint, value string")
+    parsed = parse_news(df, ["news_entry_id", "ts"])
+    assert require_fields(parsed.where("topic_offset = 1"), ["news_entry_id", "ts"]).count() == 1
+    with pytest.raises(PySparkException, match="required field ts is missing in message at 0/2"):
+        require_fields(parsed, ["news_entry_id", "ts"]).collect()
+
+
+def test_print_batch_label(spark, capsys):
+    from tributary.streaming.runner import print_batch
+
+    print_batch(spark.createDataFrame([("e1", None)], "a string, b int"), "news")
+    assert capsys.readouterr().out.strip() == "news> e1,null"

@@ -58,3 +58,20 @@ def keep_rows(df: DataFrame, condition, columns: list) -> DataFrame:
 
     cols = [F.col(c) if isinstance(c, str) else c for c in columns]
     return df.select(F.inline(F.when(condition, F.array(F.struct(*cols)))))
+
+
+def require_fields(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Fail the job on the first row where a required field is null (strict parsing).
+
+    The check is a JVM expression (``raise_error``), evaluated with the rest of
+    the projection; use a quarantine instead to keep going past bad messages.
+    """
+    from pyspark.sql import functions as F
+
+    checked = []
+    for name in columns:
+        message = F.concat(F.lit(f"required field {name} is missing in message at "),
+                           F.col("topic_partition").cast("string"), F.lit("/"), F.col("topic_offset").cast("string"))
+        checked.append(F.when(F.col(name).isNull(), F.raise_error(message)).otherwise(F.col(name)).alias(name))
+    others = [c for c in df.columns if c not in columns]
+    return df.select(*others, *checked).select(*df.columns)

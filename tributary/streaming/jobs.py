@@ -25,14 +25,14 @@ from tributary.sources.changes import latest_change_per_row
 from tributary.sources.news import keep_rows, parse_news
 from tributary.sources.topics import POSITION, stream_table
 from tributary.streaming.retract import run_change_retractions, run_retracting_count
-from tributary.streaming.runner import run_batches, topic_stream
+from tributary.streaming.runner import print_batch, run_batches, topic_stream
 
 
 def _sink(output: str, console: bool):
     def handle(batch: DataFrame, batch_id: int) -> None:
         FS.append_batch(batch, output, batch_id)
         if console:
-            batch.show(truncate=False)
+            print_batch(batch)
     return handle
 
 
@@ -193,7 +193,7 @@ def run_change_print(spark: SparkSession, source: str, checkpoint: str, output:
     def handle(batch: DataFrame, batch_id: int) -> None:
         FS.append_batch(batch, output, batch_id)
         if console:
-            batch.orderBy("log_pos").show(truncate=False)
+            print_batch(batch.orderBy("log_pos"), label="changes")
 
     return run_batches(lines, handle, checkpoint, available_now=available_now)
 

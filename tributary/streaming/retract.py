@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tributary.operators.changelog import retract_changelog
 from tributary.sinks import files as FS
 from tributary.sources.changes import signed_images
+from tributary.streaming.runner import print_batch
 
 
 def _previous_state(spark: SparkSession, state: str, batch_id: int, schema: str) -> DataFrame:
@@ -65,7 +66,7 @@ def run_retracting_count(stream: DataFrame, keys: list[str], delta: Column, key_
         FS.append_batch(merged, state, batch_id)
         FS.append_batch(emitted, output, batch_id)
         if console:
-            emitted.show(truncate=False)
+            print_batch(emitted, label="retract")
 
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")

@@ -14,6 +14,7 @@ import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tributary.sources.topics import POSITION, stream_table
@@ -70,3 +71,11 @@ def with_retries(action: Callable[[], None], attempts: int = 3) -> None:
         except Exception:
             if attempt == attempts:
                 raise
+
+
+def print_batch(batch: DataFrame, label: str | None = None, rows: int = 20) -> None:
+    """Print a micro-batch on the console, each line prefixed with ``label>`` when given."""
+    shown = batch.select(F.concat_ws(",", *[F.coalesce(F.col(c).cast("string"), F.lit("null"))
+                                             for c in batch.columns]).alias("row"))
+    for row in shown.take(rows):
+        print(f"{label}> {row.row}" if label else row.row)
