@@ -29,28 +29,35 @@ def with_windows(df: DataFrame, event_ms: str, size_ms: int) -> DataFrame:
 
 
 def with_arrival_watermark(df: DataFrame, event_ms: str, delay_ms: int,
-                           order: list[str] | None = None) -> DataFrame:
-    """Add ``watermark_ms``: largest earlier-arriving event time minus ``delay_ms`` (null first)."""
-    scanned = prior_running_max(df, order or ARRIVAL_ORDER, event_ms, "_prior_max")
+                           order: list[str] | None = None, deduplicate: bool = False) -> DataFrame:
+    """Add ``watermark_ms``: largest earlier-arriving event time minus ``delay_ms`` (null first).
+
+    With ``deduplicate``, identical rows (copies of one message) count once.
+    """
+    scanned = prior_running_max(df, order or ARRIVAL_ORDER, event_ms, "_prior_max", deduplicate=deduplicate)
     return scanned.withColumn("watermark_ms", F.col("_prior_max") - F.lit(delay_ms)).drop("_prior_max")
 
 
 def late_rows(used: DataFrame, event_ms: str = "event_ms", size_ms: int = 10_000,
-              delay_ms: int = 5_000) -> DataFrame:
+              delay_ms: int = 5_000, deduplicate: bool = False) -> DataFrame:
     """Rows the window count drops: window end at or before the row's watermark."""
-    marked = with_arrival_watermark(with_windows(used, event_ms, size_ms), event_ms, delay_ms)
+    marked = with_arrival_watermark(with_windows(used, event_ms, size_ms), event_ms, delay_ms,
+                                    deduplicate=deduplicate)
     return marked.where(F.col("window_end_ms") <= F.col("watermark_ms"))
 
 
 def closed_window_counts(used: DataFrame, key: str = "news_entry_id", event_ms: str = "event_ms",
-                         size_ms: int = 10_000, delay_ms: int = 5_000, tz: str = "UTC") -> DataFrame:
+                         size_ms: int = 10_000, delay_ms: int = 5_000, tz: str = "UTC",
+                         deduplicate: bool = False) -> DataFrame:
     """Counts per key and closed window, late rows dropped.
 
-    ``used`` holds one row per message with ``key``, ``event_ms`` and the
-    arrival-order columns.  Returns ``key, window_start_ms, hr, cnt`` for the
-    windows whose end is at or before the final watermark.
+    ``used`` holds one row per message (or copies of it, with
+    ``deduplicate``) with ``key``, ``event_ms`` and the arrival-order columns.
+    Returns ``key, window_start_ms, hr, cnt`` for the windows whose end is at
+    or before the final watermark.
     """
-    marked = with_arrival_watermark(with_windows(used, event_ms, size_ms), event_ms, delay_ms)
+    marked = with_arrival_watermark(with_windows(used, event_ms, size_ms), event_ms, delay_ms,
+                                    deduplicate=deduplicate)
     kept = marked.where(F.col("watermark_ms").isNull() | (F.col("window_end_ms") > F.col("watermark_ms")))
     # Taken from the scanned rows, which read the checkpoint, rather than re-parsing the input.
     final_watermark = marked.select(F.max(event_ms) - F.lit(delay_ms)).scalar()

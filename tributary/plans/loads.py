@@ -65,23 +65,27 @@ def sharded_olap_load_job(spark: SparkSession, source_dir: str, shards: int = 2,
 def evolving_parquet_events(spark: SparkSession, source_dir: str, output: str | None = None) -> DataFrame:
     """Typed records appended to one Parquet table per arrival hour, adding string columns as they appear.
 
-    Earlier files keep their schema; reading merges the schemas of all files.
+    The records are first written once to a staging table partitioned by
+    arrival hour, so each hourly append reads only its own folder.  Earlier
+    files keep their schema; reading merges the schemas of all files.
     """
-    path = output or fresh_dir(spark, "evolving") + "/table"
+    root = fresh_dir(spark, "evolving")
+    path = output or root + "/table"
     parsed = parse_news(read_table(spark, table_path(source_dir, "news_topic")),
                         ["is_object", *SHARD_COLUMNS, *ADDED_STRING_COLUMNS])
     records = (once_per_position(keep_rows(parsed, F.col("is_object"),
                                            [*POSITION, "broker_ts", *SHARD_COLUMNS, *ADDED_STRING_COLUMNS]))
-               .withColumn("_hour", floor_timestamp("broker_ts", 3600)).persist())
+               .withColumn("_hour", F.date_format(floor_timestamp("broker_ts", 3600), "yyyyMMddHH")))
+    records.repartition("_hour").write.mode("errorifexists").partitionBy("_hour").parquet(root + "/staging")
+    staged = spark.read.parquet(root + "/staging")
     # One row per arrival hour: the batches and the columns each one introduces.
-    plan = (records.groupBy("_hour")
+    plan = (staged.groupBy("_hour")
             .agg(*[F.max(F.col(c).isNotNull()).alias(c) for c in ADDED_STRING_COLUMNS])
             .orderBy("_hour").collect())
     columns = list(SHARD_COLUMNS)
     for batch in plan:
         columns += [c for c in ADDED_STRING_COLUMNS if batch[c] and c not in columns]
-        records.where(F.col("_hour") == batch["_hour"]).select(*columns).write.mode("append").parquet(path)
-    records.unpersist()
+        staged.where(F.col("_hour") == batch["_hour"]).select(*columns).write.mode("append").parquet(path)
     table = spark.read.option("mergeSchema", "true").parquet(path)
     for column in ADDED_STRING_COLUMNS:
         if column not in table.columns:

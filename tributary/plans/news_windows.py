@@ -17,21 +17,25 @@ def news(spark: SparkSession, source_dir: str, fields: list[str]) -> DataFrame:
     return parse_news(read_table(spark, table_path(source_dir, "news_topic")), fields)
 
 
-def epoch_second_events(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Messages with a string id and a whole-number ``ts``, at whole-second event time."""
+def epoch_second_events(spark: SparkSession, source_dir: str, deduplicated: bool = True) -> DataFrame:
+    """Messages with a string id and a whole-number ``ts``, at whole-second event time.
+
+    With ``deduplicated=False`` copies of a position are left in, for scans
+    that drop them inside their own range partitioning.
+    """
     parsed = news(spark, source_dir, ["is_object", "news_entry_id", "ts"])
     used = keep_rows(parsed, F.col("is_object") & F.col("news_entry_id").isNotNull() & F.col("ts").isNotNull(),
                      ["topic_partition", "topic_offset", "broker_ts", "news_entry_id",
                       (epoch_second("ts") * F.lit(1000)).alias("event_ms")])
-    return once_per_position(used)
+    return once_per_position(used) if deduplicated else used
 
 
-def millisecond_events(spark: SparkSession, source_dir: str) -> DataFrame:
+def millisecond_events(spark: SparkSession, source_dir: str, deduplicated: bool = True) -> DataFrame:
     """Messages with a string id and a readable ``ts`` (epoch ms or ISO text), to the millisecond."""
     parsed = news(spark, source_dir, ["is_object", "news_entry_id", "event_ms"])
     used = keep_rows(parsed, F.col("is_object") & F.col("news_entry_id").isNotNull() & F.col("event_ms").isNotNull(),
                      ["topic_partition", "topic_offset", "broker_ts", "news_entry_id", "event_ms"])
-    return once_per_position(used)
+    return once_per_position(used) if deduplicated else used
 
 
 def epoch_window_counts_job(spark: SparkSession, source_dir: str, tz: str = "UTC") -> DataFrame:
@@ -39,19 +43,21 @@ def epoch_window_counts_job(spark: SparkSession, source_dir: str, tz: str = "UTC
 
     Columns ``news_entry_id, hr, cnt``; ``hr`` is the hour of the window start in ``tz``.
     """
-    counts = W.closed_window_counts(epoch_second_events(spark, source_dir), tz=tz)
+    counts = W.closed_window_counts(epoch_second_events(spark, source_dir, deduplicated=False), tz=tz,
+                                    deduplicate=True)
     return counts.select("news_entry_id", "hr", "cnt")
 
 
 def timestamp_window_counts_job(spark: SparkSession, source_dir: str, tz: str = "UTC") -> DataFrame:
     """As :func:`epoch_window_counts_job` on millisecond event time, as an add-only retract stream."""
-    counts = W.closed_window_counts(millisecond_events(spark, source_dir), tz=tz)
+    counts = W.closed_window_counts(millisecond_events(spark, source_dir, deduplicated=False), tz=tz,
+                                    deduplicate=True)
     return counts.select(F.lit(True).alias("is_add"), "news_entry_id", "hr", "cnt")
 
 
 def late_rows_dropped(spark: SparkSession, source_dir: str) -> DataFrame:
     """Messages the whole-second window count drops as late, with the watermark each one saw."""
-    late = W.late_rows(epoch_second_events(spark, source_dir))
+    late = W.late_rows(epoch_second_events(spark, source_dir, deduplicated=False), deduplicate=True)
     return late.select("topic_partition", "topic_offset", "news_entry_id",
                        F.timestamp_millis("event_ms").alias("event_time"),
                        F.timestamp_millis("watermark_ms").alias("watermark"))
