@@ -6,6 +6,10 @@ bounds keep partitions even, so a key holding a third of the rows spans many
 partitions.  The ranged rows are written once with a reliable checkpoint, so
 both passes below see the same partitions even if executors are lost.
 
+The input should be deduplicated and narrow before it arrives: the range
+partitioner samples its input in a separate pass, which then reads the
+preceding shuffle's output instead of recomputing parsing.
+
 Each partition scans its own rows with a window over (partition, key).  What
 earlier partitions contribute to a key is carried in from a table with one row
 per (partition, key) present; a key's run of partitions is contiguous, so that
@@ -20,15 +24,11 @@ from pyspark.sql import functions as F
 _PART = "_part"
 
 
-def _ranged(df: DataFrame, keys: list[str], order: list[str], partitions: int | None,
-            deduplicate: bool = False) -> DataFrame:
+def _ranged(df: DataFrame, keys: list[str], order: list[str], partitions: int | None) -> DataFrame:
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *keys, *order)
-    if deduplicate:
-        # Copies agree on every column, the ordering ones included, so they share a range partition:
-        # distinct runs inside it without a shuffle of its own.
-        ranged = ranged.distinct()
-    return ranged.withColumn(_PART, F.spark_partition_id()).checkpoint(eager=True)
+    return (df.repartitionByRange(n, *keys, *order)
+            .withColumn(_PART, F.spark_partition_id())
+            .checkpoint(eager=True))
 
 
 def _join_carry(ranged: DataFrame, carry: DataFrame, keys: list[str]) -> DataFrame:
@@ -41,16 +41,14 @@ def _join_carry(ranged: DataFrame, carry: DataFrame, keys: list[str]) -> DataFra
 
 
 def prior_running_max(df: DataFrame, order: list[str], value: str, out: str,
-                      keys: list[str] | None = None, partitions: int | None = None,
-                      deduplicate: bool = False) -> DataFrame:
+                      keys: list[str] | None = None, partitions: int | None = None) -> DataFrame:
     """Add ``out``: the largest ``value`` among earlier rows (same ``keys``), null for the first.
 
-    ``keys + order`` must identify rows uniquely, after dropping identical
-    rows when ``deduplicate`` is set.  Runs one job to checkpoint the ranged
-    rows to ``spark.checkpoint.dir``; keep ``df`` narrow.
+    ``keys + order`` must identify rows uniquely.  Runs one job to checkpoint
+    the ranged rows to ``spark.checkpoint.dir``; keep ``df`` narrow.
     """
     keys = list(keys or [])
-    ranged = _ranged(df, keys, order, partitions, deduplicate)
+    ranged = _ranged(df, keys, order, partitions)
     per_part = ranged.groupBy(_PART, *keys).agg(F.max(value).alias("_pmax"))
     earlier = Window.partitionBy(*keys).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     carry = per_part.select(_PART, *keys, F.max("_pmax").over(earlier).alias("_carry"))
