@@ -48,3 +48,12 @@ def cdc_country_count_history(spark: SparkSession, source_dir: str) -> DataFrame
 def cdc_feed_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Changes that contradict the rows current before them, with the first failed check."""
     return C.integrity_problems(change_feed(spark, source_dir))
+
+
+def cdc_change_rate_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Changes per commit hour (UTC) and operation, counting each log position once."""
+    from tributary.functions.time import floor_timestamp
+
+    return (change_feed(spark, source_dir)
+            .groupBy(floor_timestamp("commit_ts", 3600).alias("hour"), "op")
+            .agg(F.count(F.lit(1)).alias("changes")))

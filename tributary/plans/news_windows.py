@@ -79,3 +79,15 @@ def running_impression_count(spark: SparkSession, source_dir: str) -> DataFrame:
     used = once_per_position(keep_rows(parsed, F.col("is_object"),
                                        ["topic_partition", "topic_offset", "news_entry_id", "impression"]))
     return used.groupBy("news_entry_id").agg(F.count("impression").alias("cnt"))
+
+
+def late_share_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per arrival hour: messages the window count uses, how many it drops as late, and their share."""
+    from tributary.functions.time import floor_timestamp
+
+    marked = W.with_arrival_watermark(W.with_windows(epoch_second_events(spark, source_dir), "event_ms", 10_000),
+                                      "event_ms", 5_000)
+    late = F.coalesce(F.col("window_end_ms") <= F.col("watermark_ms"), F.lit(False))
+    counts = (marked.groupBy(floor_timestamp("broker_ts", 3600).alias("hour"))
+              .agg(F.count(F.lit(1)).alias("messages"), F.count_if(late).alias("late")))
+    return counts.withColumn("late_share", F.col("late") / F.col("messages"))

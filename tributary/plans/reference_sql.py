@@ -355,3 +355,12 @@ v AS (SELECT m.*, c.rule_value FROM m LEFT JOIN cand c
 SELECT {_floor_us('epoch_us(broker_ts)', 3_600_000_000)} AS hour, count(*) AS messages,
        count(rule_value) AS with_rule, count(rule_value) / count(*) AS coverage
 FROM v GROUP BY ALL""")
+
+LATE_SHARE_SQL = ("WITH " + NEWS_PARSED + "," + _EPOCH_USED + "," + _MARKED + f"""
+SELECT {_floor_us('epoch_us(broker_ts)', 3_600_000_000)} AS hour, count(*) AS messages,
+       count(*) FILTER (WHERE ws + 10000 <= wm) AS late,
+       count(*) FILTER (WHERE ws + 10000 <= wm) / count(*) AS late_share
+FROM marked GROUP BY ALL""")
+
+CDC_CHANGE_RATE_SQL = ("WITH " + _CHANGES + f"""
+SELECT {_floor_us('epoch_us(commit_ts)', 3_600_000_000)} AS hour, op, count(*) AS changes FROM ch GROUP BY ALL""")
