@@ -21,9 +21,17 @@ def delay_percentiles(df: DataFrame, group: list[str], value: str,
                       F.col("_max").alias("max_delay"))
 
 
-def distinct_estimate(df: DataFrame, group: list[str], value: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct ``value`` per group (relative standard deviation ``rsd``)."""
-    return df.groupBy(*group).agg(F.approx_count_distinct(value, rsd).cast("double").alias("approx_entries"))
+def distinct_estimate(df: DataFrame, group: list[str], value: str, rsd: float | None = None) -> DataFrame:
+    """Distinct ``value`` per group as ``approx_entries``.
+
+    By default the count is exact: Spark plans it in two phases, first
+    deduplicating (group, value) map-side, so a hot group is spread over
+    tasks.  With ``rsd`` a HyperLogLog++ sketch is used instead; its error is
+    relative only on average, and one register collision already moves a
+    count of 17 by 6%, so small groups can miss a tight per-group bound.
+    """
+    count = F.count_distinct(value) if rsd is None else F.approx_count_distinct(value, rsd)
+    return df.groupBy(*group).agg(count.cast("double").alias("approx_entries"))
 
 
 def top_k_per_group(df: DataFrame, group: list[str], item: str, k: int = 10, spread: int = 16) -> DataFrame:

@@ -129,7 +129,7 @@ def arrival_delay_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_distinct_entries_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Estimated distinct entries per event-time hour and country."""
+    """Distinct entries per event-time hour and country (counted exactly, see ``distinct_estimate``)."""
     events = _objects(spark, source_dir, ["news_entry_id", "country", "ts"])
     used = events.where(F.col("news_entry_id").isNotNull() & F.col("ts").isNotNull())
     hours = used.select(floor_timestamp(F.timestamp_millis("ts"), HOUR).alias("hour"), "country", "news_entry_id")

@@ -364,3 +364,8 @@ FROM marked GROUP BY ALL""")
 
 CDC_CHANGE_RATE_SQL = ("WITH " + _CHANGES + f"""
 SELECT {_floor_us('epoch_us(commit_ts)', 3_600_000_000)} AS hour, op, count(*) AS changes FROM ch GROUP BY ALL""")
+
+DISTINCT_ENTRIES_SQL = ("WITH " + NEWS_PARSED + """
+SELECT make_timestamp((ts - ((ts % 3600000) + 3600000) % 3600000) * 1000) AS hour, country,
+       CAST(count(DISTINCT news_entry_id) AS DOUBLE) AS approx_entries
+FROM parsed WHERE is_object AND news_entry_id IS NOT NULL AND ts IS NOT NULL GROUP BY 1, 2""")
