@@ -7,7 +7,7 @@ from compare import duckdb_rows
 from tributary.plans import changes as CH
 from tributary.plans import functions as FN
 from tributary.plans import news_metrics as NM
-from tributary.plans import reference_sql as R
+from tributary.plans import expected_sql as R
 
 _HOUR = "make_timestamp(epoch_us(broker_ts) - epoch_us(broker_ts) % 3600000000)"
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from compare import assert_same_rows, duckdb_rows, multiset
 from tributary.plans import loads as LD
 from tributary.plans import records as RC
-from tributary.plans import reference_sql as R
+from tributary.plans import expected_sql as R
 from tributary.sinks import files as FS
 from tributary.sources.catalog import TableDefinition, load_definition, save_definition
 from tributary.sources.topics import from_committed_positions
