@@ -384,3 +384,14 @@ def test_streaming_timestamp_and_arrival_counts(spark, sf_small):
            AS window_start, CAST(hour(make_timestamp(epoch_us(broker_ts))) AS INTEGER) AS hr, count(*) AS cnt
     FROM parsed WHERE is_object GROUP BY ALL""")
     assert_same_rows(arrivals, sql, sf_small)
+
+
+def test_bounded_dedupe_window_keeps_one_row_per_position(spark, sf_small):
+    from tributary.streaming.runner import run_batches, topic_stream
+
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    stream = topic_stream(spark, os.path.join(sf_small, "news_topic.parquet"), dedupe_window="1 hour")
+    run_batches(stream.select("topic_partition", "topic_offset"),
+                lambda b, i: FS.append_batch(b, f"{base}/out", i), f"{base}/ckpt")
+    _, expected = duckdb_rows("SELECT DISTINCT topic_partition, topic_offset FROM news_topic", sf_small)
+    assert multiset(FS.read_batches(spark, f"{base}/out").collect()) == multiset(expected)

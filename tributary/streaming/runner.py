@@ -20,13 +20,21 @@ from pyspark.sql.streaming import StreamingQuery
 from tributary.sources.topics import POSITION, stream_table
 
 
-def topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                 dedupe_window: str | None = None) -> DataFrame:
     """A topic export as a stream, one row per position.
 
-    Deduplication keeps every position seen in the state store (use the
-    RocksDB provider for large topics); positions are never dropped as late.
+    By default deduplication keeps every position seen in the state store
+    (use the RocksDB provider for large topics) and never drops a row as late.
+    With ``dedupe_window`` (e.g. ``"1 hour"``) the state is bounded instead:
+    copies are recognised only within that much arrival time, and rows whose
+    ``broker_ts`` falls behind the arrival watermark are dropped, so use it
+    for sources that deliver in arrival order, such as a Kafka topic.
     """
-    return stream_table(spark, path, max_files_per_trigger).dropDuplicates(POSITION)
+    stream = stream_table(spark, path, max_files_per_trigger)
+    if dedupe_window:
+        return stream.withWatermark("broker_ts", dedupe_window).dropDuplicatesWithinWatermark(POSITION)
+    return stream.dropDuplicates(POSITION)
 
 
 def kafka_topic_stream(spark: SparkSession, servers: str, topic: str,
