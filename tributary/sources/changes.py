@@ -30,10 +30,10 @@ def signed_images(changes: DataFrame, column: str = "country") -> DataFrame:
                            F.col("after")[column].alias(column))
     after_second = F.struct(F.lit(1).alias("image_no"), F.lit(1).alias("weight"),
                             F.col("after")[column].alias(column))
+    # An unknown op yields no image (inline of null emits no rows).
     images = (F.when(F.col("op").isin("r", "c"), F.array(after_first))
               .when(F.col("op") == "u", F.array(before, after_second))
-              .when(F.col("op") == "d", F.array(before))
-              .otherwise(F.array().cast("array<struct<image_no:int,weight:int,%s:string>>" % column)))
+              .when(F.col("op") == "d", F.array(before)))
     return changes.select(*changes.columns, F.inline(images))
 
 
