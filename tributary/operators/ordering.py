@@ -32,8 +32,9 @@ def _ranged(df: DataFrame, keys: list[str], order: list[str], partitions: int |
 
 
 def _join_carry(ranged: DataFrame, carry: DataFrame, keys: list[str]) -> DataFrame:
+    extra = [c for c in carry.columns if c not in (_PART, "_carry", *keys)]
     renamed = carry.select(F.col(_PART).alias("_c_part"), *[F.col(k).alias(f"_c_key{i}") for i, k in enumerate(keys)],
-                           "_carry")
+                           "_carry", *extra)
     cond = [F.col(_PART) == F.col("_c_part")] + [F.col(k).eqNullSafe(F.col(f"_c_key{i}")) for i, k in enumerate(keys)]
     # Without keys the carry table has one row per partition and is always broadcast.
     joined = ranged.join(renamed if keys else F.broadcast(renamed), cond, "left")
@@ -41,17 +42,23 @@ def _join_carry(ranged: DataFrame, carry: DataFrame, keys: list[str]) -> DataFra
 
 
 def prior_running_max(df: DataFrame, order: list[str], value: str, out: str,
-                      keys: list[str] | None = None, partitions: int | None = None) -> DataFrame:
+                      keys: list[str] | None = None, partitions: int | None = None,
+                      total_out: str | None = None) -> DataFrame:
     """Add ``out``: the largest ``value`` among earlier rows (same ``keys``), null for the first.
 
-    ``keys + order`` must identify rows uniquely.  Runs one job to checkpoint
-    the ranged rows to ``spark.checkpoint.dir``; keep ``df`` narrow.
+    ``keys + order`` must identify rows uniquely.  With ``total_out`` (no
+    keys), every row also gets the largest ``value`` of all rows, taken from
+    the per-partition table rather than another pass.  Runs one job to
+    checkpoint the ranged rows to ``spark.checkpoint.dir``; keep ``df`` narrow.
     """
     keys = list(keys or [])
+    if total_out and keys:
+        raise ValueError("total_out is only available without keys")
     ranged = _ranged(df, keys, order, partitions)
     per_part = ranged.groupBy(_PART, *keys).agg(F.max(value).alias("_pmax"))
     earlier = Window.partitionBy(*keys).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_part.select(_PART, *keys, F.max("_pmax").over(earlier).alias("_carry"))
+    totals = [F.max("_pmax").over(Window.partitionBy()).alias(total_out)] if total_out else []
+    carry = per_part.select(_PART, *keys, F.max("_pmax").over(earlier).alias("_carry"), *totals)
     local = Window.partitionBy(_PART, *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     scanned = _join_carry(ranged.withColumn("_local", F.max(value).over(local)), carry, keys)
     return scanned.withColumn(out, F.greatest("_local", "_carry")).drop(_PART, "_local", "_carry")

@@ -29,10 +29,17 @@ def with_windows(df: DataFrame, event_ms: str, size_ms: int) -> DataFrame:
 
 
 def with_arrival_watermark(df: DataFrame, event_ms: str, delay_ms: int,
-                           order: list[str] | None = None) -> DataFrame:
-    """Add ``watermark_ms``: largest earlier-arriving event time minus ``delay_ms`` (null first)."""
-    scanned = prior_running_max(df, order or ARRIVAL_ORDER, event_ms, "_prior_max")
-    return scanned.withColumn("watermark_ms", F.col("_prior_max") - F.lit(delay_ms)).drop("_prior_max")
+                           order: list[str] | None = None, final: bool = False) -> DataFrame:
+    """Add ``watermark_ms``: largest earlier-arriving event time minus ``delay_ms`` (null first).
+
+    With ``final`` also add ``final_watermark_ms``, the watermark after the last row.
+    """
+    scanned = prior_running_max(df, order or ARRIVAL_ORDER, event_ms, "_prior_max",
+                                total_out="_total_max" if final else None)
+    marked = scanned.withColumn("watermark_ms", F.col("_prior_max") - F.lit(delay_ms)).drop("_prior_max")
+    if final:
+        marked = marked.withColumn("final_watermark_ms", F.col("_total_max") - F.lit(delay_ms)).drop("_total_max")
+    return marked
 
 
 def late_rows(used: DataFrame, event_ms: str = "event_ms", size_ms: int = 10_000,
@@ -50,12 +57,11 @@ def closed_window_counts(used: DataFrame, key: str = "news_entry_id", event_ms:
     arrival-order columns.  Returns ``key, window_start_ms, hr, cnt`` for the
     windows whose end is at or before the final watermark.
     """
-    marked = with_arrival_watermark(with_windows(used, event_ms, size_ms), event_ms, delay_ms)
+    marked = with_arrival_watermark(with_windows(used, event_ms, size_ms), event_ms, delay_ms, final=True)
     kept = marked.where(F.col("watermark_ms").isNull() | (F.col("window_end_ms") > F.col("watermark_ms")))
-    # Taken from the scanned rows, which read the checkpoint, rather than re-parsing the input.
-    final_watermark = marked.select(F.max(event_ms) - F.lit(delay_ms)).scalar()
-    counts = kept.groupBy(key, "window_start_ms", "window_end_ms").agg(F.count(F.lit(1)).alias("cnt"))
-    return (counts.where(F.col("window_end_ms") <= final_watermark)
+    counts = (kept.groupBy(key, "window_start_ms", "window_end_ms")
+              .agg(F.count(F.lit(1)).alias("cnt"), F.max("final_watermark_ms").alias("_final")))
+    return (counts.where(F.col("window_end_ms") <= F.col("_final"))
             .select(key, "window_start_ms",
                     local_hour(F.floor(F.col("window_start_ms") / 1000), tz).alias("hr"), "cnt"))
 
