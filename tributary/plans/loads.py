@@ -76,7 +76,8 @@ def evolving_parquet_events(spark: SparkSession, source_dir: str, output: str |
     records = (once_per_position(keep_rows(parsed, F.col("is_object"),
                                            [*POSITION, "broker_ts", *SHARD_COLUMNS, *ADDED_STRING_COLUMNS]))
                .withColumn("_hour", F.date_format(floor_timestamp("broker_ts", 3600), "yyyyMMddHH")))
-    records.repartition("_hour").write.mode("errorifexists").partitionBy("_hour").parquet(root + "/staging")
+    FS.spread_by_folder(records, ["_hour"], POSITION).write.mode("errorifexists") \
+        .partitionBy("_hour").parquet(root + "/staging")
     staged = spark.read.parquet(root + "/staging")
     # One row per arrival hour: the batches and the columns each one introduces.
     plan = (staged.groupBy("_hour")

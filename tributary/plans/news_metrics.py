@@ -57,10 +57,11 @@ def rollup_regrain(spark: SparkSession, source_dir: str, grain: str = "hour", ou
 
 
 def write_segments(rolled: DataFrame, path: str, time_col: str) -> None:
-    """A rollup as Parquet partitioned by segment start (``segment=yyyyMMddHHmm``), one task per segment."""
+    """A rollup as Parquet partitioned by segment start (``segment=yyyyMMddHHmm``)."""
     segment = F.date_format(time_col, "yyyyMMddHHmm")
-    (rolled.withColumn("segment", segment).repartition("segment")
-     .write.mode("append").partitionBy("segment").parquet(path))
+    spread = FS.spread_by_folder(rolled.withColumn("segment", segment), ["segment"],
+                                 ["news_entry_id", "country", "language"])
+    spread.write.mode("append").partitionBy("segment").parquet(path)
 
 
 def read_segments(spark: SparkSession, path: str, time_col: str) -> DataFrame:

@@ -64,6 +64,19 @@ def write_parquet(df: DataFrame, path: str, codec: str = "snappy", partition_by:
     writer.parquet(path)
 
 
+def spread_by_folder(df: DataFrame, folders: list[str], tiebreak: list[str],
+                     partitions: int | None = None) -> DataFrame:
+    """Arrange rows for a folder-partitioned write without piling a hot folder onto one task.
+
+    Range partitioning on the folder columns followed by ``tiebreak`` columns
+    keeps each task on a contiguous run of folders, so most folders get one
+    file, while a folder holding a large share of the rows is split over as
+    many tasks as its size calls for.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(n, *folders, *tiebreak)
+
+
 def rows_per_file(byte_limit: int, average_row_bytes: float) -> int:
     """Records per part file that keep a file near ``byte_limit`` bytes."""
     return max(1, int(byte_limit // max(1.0, average_row_bytes)))
