@@ -395,3 +395,16 @@ def test_bounded_dedupe_window_keeps_one_row_per_position(spark, sf_small):
                 lambda b, i: FS.append_batch(b, f"{base}/out", i), f"{base}/ckpt")
     _, expected = duckdb_rows("SELECT DISTINCT topic_partition, topic_offset FROM news_topic", sf_small)
     assert multiset(FS.read_batches(spark, f"{base}/out").collect()) == multiset(expected)
+
+
+def test_reader_resumes_from_its_positions(spark, sf_small):
+    folder, topic_dir, chunk_files = _split_topic(spark, sf_small, parts=2)
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    committed = {0: 0, 3: 10**12}  # partition 3 starts past its last offset; others from the start
+    os.link(chunk_files[0], os.path.join(topic_dir, "part-0.parquet"))
+    RC.run_topic_from_positions(spark, topic_dir, f"{base}/out", f"{base}/ckpt", committed)
+    os.link(chunk_files[1], os.path.join(topic_dir, "part-1.parquet"))
+    got = RC.run_topic_from_positions(spark, topic_dir, f"{base}/out", f"{base}/ckpt", committed)
+    _, expected = duckdb_rows("SELECT DISTINCT topic_partition, topic_offset, value FROM news_topic "
+                              "WHERE topic_partition <> 3", sf_small)
+    assert multiset(got.collect()) == multiset(expected)

@@ -33,13 +33,14 @@ def _shard_rows(batch: DataFrame) -> DataFrame:
 
 
 def sharded_olap_load_job(spark: SparkSession, source_dir: str, shards: int = 2, output: str | None = None,
-                          checkpoint: str | None = None, flush_rows: int = 10_000) -> DataFrame:
+                          checkpoint: str | None = None, flush_rows: int = 10_000, continuous: bool = False):
     """Typed records spread over ``shards`` tables by a hash of the entry id; returns their union.
 
     Each shard table is created on its first write.  A batch writes the six
     base columns plus ``device`` and ``channel`` once any record carries
     them; readers merge the schemas, so later columns append after the last.
     Null strings of the first three columns are written as the text null.
+    Files hold at most ``flush_rows`` rows; a continuous run flushes every 4 s.
     """
     root = fresh_dir(spark, "sharded") if output is None or checkpoint is None else None
     output = output or f"{root}/shards"
@@ -54,7 +55,10 @@ def sharded_olap_load_job(spark: SparkSession, source_dir: str, shards: int = 2,
             FS.append_batch(part, f"{output}/shard={shard}", batch_id, max_records_per_file=flush_rows)
         rows.unpersist()
 
-    run_batches(topic_stream(spark, table_path(source_dir, "news_topic")), handle, checkpoint)
+    query = run_batches(topic_stream(spark, table_path(source_dir, "news_topic")), handle, checkpoint,
+                        available_now=not continuous, processing_time="4 seconds")
+    if continuous:
+        return query
     loaded = spark.read.option("mergeSchema", "true").parquet(output)
     for column in ADDED_STRING_COLUMNS:
         if column not in loaded.columns:
