@@ -22,13 +22,15 @@ def data_root() -> str:
 def spark():
     from tributary.session import build_session
 
+    from tributary.session import checkpoint_root
+
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     session = build_session(
         "tributary-tests", master="local[4]",
         conf={"spark.sql.shuffle.partitions": "8", "spark.ui.enabled": "false",
-              "spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
               "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse")})
     session.sparkContext.setLogLevel("ERROR")
+    checkpoint_root(session)  # the configured folder, or a fresh one where none is set
     yield session
     session.stop()
 

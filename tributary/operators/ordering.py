@@ -21,11 +21,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tributary.session import checkpoint_root
+
 _PART = "_part"
 
 
 def _ranged(df: DataFrame, keys: list[str], order: list[str], partitions: int | None) -> DataFrame:
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    checkpoint_root(df.sparkSession)  # the checkpoint below needs the shared folder
     return (df.repartitionByRange(n, *keys, *order)
             .withColumn(_PART, F.spark_partition_id())
             .checkpoint(eager=True))
