@@ -14,9 +14,13 @@ import uuid
 from pyspark.sql import SparkSession
 
 #: Settings every job relies on: UTC session time, adaptive execution with
-#: skew splitting, and Arrow for the few pandas-backed steps.
+#: skew splitting, Arrow for the few pandas-backed steps, and the RocksDB state
+#: store, which keeps large streaming state (one entry per topic position) off
+#: the JVM heap.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
