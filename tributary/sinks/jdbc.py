@@ -88,16 +88,23 @@ class JdbcTable:
         stage = f"{self.table}_stage"
         (df.write.format("jdbc").mode("overwrite").option("url", self.url).option("dbtable", stage)
          .option("batchsize", self.batch_size).options(**self.properties).save())
-        on = " AND ".join(f"t.{k} = s.{k}" for k in keys)
-        cols = df.columns
-        sets = ", ".join(f"{c} = s.{c}" for c in cols if c not in keys)
-        delete = f"WHEN MATCHED AND ({delete_when}) THEN DELETE " if delete_when else ""
-        insert_guard = f"AND NOT ({delete_when}) " if delete_when else ""
-        self._execute(df.sparkSession,
-                      f"MERGE INTO {self.table} t USING {stage} s ON {on} {delete}"
-                      f"WHEN MATCHED THEN UPDATE SET {sets} "
-                      f"WHEN NOT MATCHED {insert_guard}THEN INSERT ({', '.join(cols)}) "
-                      f"VALUES ({', '.join('s.' + c for c in cols)})")
+        self._execute(df.sparkSession, merge_statement(self.table, stage, df.columns, keys, delete_when))
+
+
+def merge_statement(table: str, stage: str, columns: list[str], keys: list[str],
+                    delete_when: str | None = None) -> str:
+    """SQL MERGE applying staged rows to ``table`` by ``keys`` (null keys match null keys).
+
+    Staged rows matching ``delete_when`` delete their key and are never inserted.
+    """
+    on = " AND ".join(f"(t.{k} = s.{k} OR (t.{k} IS NULL AND s.{k} IS NULL))" for k in keys)
+    sets = ", ".join(f"{c} = s.{c}" for c in columns if c not in keys)
+    delete = f"WHEN MATCHED AND ({delete_when}) THEN DELETE " if delete_when else ""
+    insert_guard = f"AND NOT ({delete_when}) " if delete_when else ""
+    update = f"WHEN MATCHED THEN UPDATE SET {sets} " if sets else ""
+    return (f"MERGE INTO {table} t USING {stage} s ON {on} {delete}{update}"
+            f"WHEN NOT MATCHED {insert_guard}THEN INSERT ({', '.join(columns)}) "
+            f"VALUES ({', '.join('s.' + c for c in columns)})")
 
 
 def sharded_append(df: DataFrame, targets: list[JdbcTable], key: str, batch_id: int) -> None:
