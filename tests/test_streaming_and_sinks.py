@@ -408,3 +408,26 @@ def test_reader_resumes_from_its_positions(spark, sf_small):
     _, expected = duckdb_rows("SELECT DISTINCT topic_partition, topic_offset, value FROM news_topic "
                               "WHERE topic_partition <> 3", sf_small)
     assert multiset(got.collect()) == multiset(expected)
+
+
+def test_exact_window_stream_equals_batch_however_cut(spark, sf_small):
+    from tributary.plans import news_windows as NW
+    from tributary.streaming import arrival_order as AO
+
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    topic = spark.read.parquet(os.path.join(sf_small, "news_topic.parquet"))
+    cut = topic.withColumn("_part", F.ntile(4).over(Window.orderBy("broker_ts", "topic_partition", "topic_offset")))
+    os.makedirs(f"{base}/topic")
+    for i in (1, 2, 3, 4):
+        cut.where(F.col("_part") == i).drop("_part").coalesce(1).write.parquet(f"{base}/chunks/{i}")
+    files = [glob.glob(f"{base}/chunks/{i}/*.parquet")[0] for i in (1, 2, 3, 4)]
+    for i, f in enumerate(files[:2]):
+        os.link(f, f"{base}/topic/part-{i}.parquet")
+    AO.run_epoch_window_counts_exact(spark, f"{base}/topic", f"{base}/ckpt", f"{base}/out", f"{base}/state",
+                                     max_files_per_trigger=1)
+    for i, f in enumerate(files[2:], start=2):  # a restart, then two more arrival-ordered batches
+        os.link(f, f"{base}/topic/part-{i}.parquet")
+    AO.run_epoch_window_counts_exact(spark, f"{base}/topic", f"{base}/ckpt", f"{base}/out", f"{base}/state",
+                                     max_files_per_trigger=1)
+    streamed = FS.read_batches(spark, f"{base}/out").select("news_entry_id", "hr", "cnt")
+    assert multiset(streamed.collect()) == multiset(NW.epoch_window_counts_job(spark, sf_small).collect())
