@@ -26,6 +26,8 @@ CASES = [
     ('"text"', dict(is_object=False)),
     ('{"news_entry_id":"nw1","ts":17', dict(is_object=False, ts=None)),
     ('', dict(is_object=False)),
+    ('{"news_entry_id":"nw1"} junk', dict(is_object=False)),
+    (' {"news_entry_id":"nw1"}\n', dict(is_object=True, news_entry_id="nw1")),
     (None, dict(is_object=False, news_entry_id=None)),
     ('{"slots":[1,null,"3"],"tags":["é","🔥hot",null]}', dict(is_object=True, slots=[1, None, 3], tags=["é", "🔥hot", None])),
     ('{"impression":2147483648,"click":-2147483648}', dict(impression32=None, click32=-2147483648,

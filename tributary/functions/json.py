@@ -30,8 +30,13 @@ def parse_json(value: str | Column) -> Column:
 
 
 def is_object(doc: str, text: str = "value") -> Column:
-    """True when the text parsed as JSON and is an object (its first token is ``{``)."""
-    return F.expr(f"{doc} IS NOT NULL AND coalesce(TRIM(LEADING ' \\t\\r\\n' FROM {text}) LIKE '{{%', false)")
+    """True when the text parsed as JSON and is an object: it starts with ``{`` and ends with ``}``.
+
+    The parser stops after the first complete value, so the closing brace
+    check also rejects an object followed by other text.
+    """
+    trimmed = f"TRIM(BOTH ' \\t\\r\\n' FROM {text})"
+    return F.expr(f"{doc} IS NOT NULL AND coalesce({trimmed} LIKE '{{%' AND {trimmed} LIKE '%}}', false)")
 
 
 def member(doc: str, name: str) -> Column:

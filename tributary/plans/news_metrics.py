@@ -73,8 +73,9 @@ def read_segments(spark: SparkSession, path: str, time_col: str) -> DataFrame:
 
 def acceptance_window_split(spark: SparkSession, source_dir: str, period_seconds: float = 60) -> DataFrame:
     """Every message, accepted when its event time lies within ``period_seconds`` of arrival, else a reason."""
-    parsed = news(spark, source_dir, ["event_ms"])
-    once = once_per_position(parsed.select(*POSITION, "broker_ts", "event_ms"))
+    parsed = news(spark, source_dir, ["is_object", "event_ms"])
+    event = F.when(F.col("is_object"), F.col("event_ms")).alias("event_ms")
+    once = once_per_position(parsed.select(*POSITION, "broker_ts", event))
     accepted, reason = R.acceptance("event_ms", "broker_ts", period_seconds)
     return once.select(*POSITION, accepted, reason)
 
