@@ -431,3 +431,20 @@ def test_exact_window_stream_equals_batch_however_cut(spark, sf_small):
                                      max_files_per_trigger=1)
     streamed = FS.read_batches(spark, f"{base}/out").select("news_entry_id", "hr", "cnt")
     assert multiset(streamed.collect()) == multiset(NW.epoch_window_counts_job(spark, sf_small).collect())
+
+
+def test_codec_and_schema_checks(spark, sf_small):
+    import pytest
+    from pyspark.errors import PySparkException
+
+    for codec in FS.PARQUET_CODECS:
+        out = RC.parquet_codec_write(spark, sf_small, codec=codec)
+        assert out.count() > 0
+    explicit = "ts BIGINT, click BIGINT, impression BIGINT, language STRING, country STRING, news_entry_id STRING"
+    assert RC.parquet_codec_write(spark, sf_small, schema=explicit).columns == [
+        "ts", "click", "impression", "language", "country", "news_entry_id"]
+    with pytest.raises(ValueError):
+        RC.parquet_codec_write(spark, sf_small, codec="brotli")
+    with pytest.raises((PySparkException, ValueError)):
+        RC.parquet_codec_write(spark, sf_small, schema="ts ARRAY<INT>, click BIGINT, impression BIGINT, "
+                                                       "language STRING, country STRING, news_entry_id STRING")
