@@ -448,3 +448,12 @@ def test_codec_and_schema_checks(spark, sf_small):
     with pytest.raises((PySparkException, ValueError)):
         RC.parquet_codec_write(spark, sf_small, schema="ts ARRAY<INT>, click BIGINT, impression BIGINT, "
                                                        "language STRING, country STRING, news_entry_id STRING")
+
+
+def test_change_envelopes_round_trip(spark, odd_dir):
+    from tributary.sources.changes import changes_from_envelopes, changes_to_envelopes
+
+    feed = spark.read.parquet(os.path.join(odd_dir, "country_changes.parquet"))
+    back = changes_from_envelopes(changes_to_envelopes(feed))
+    assert back.columns == feed.columns
+    assert multiset(back.collect()) == multiset(feed.collect())
