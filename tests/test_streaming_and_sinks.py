@@ -457,3 +457,15 @@ def test_change_envelopes_round_trip(spark, odd_dir):
     back = changes_from_envelopes(changes_to_envelopes(feed))
     assert back.columns == feed.columns
     assert multiset(back.collect()) == multiset(feed.collect())
+
+
+def test_catalog_view_matches_folder_definition(spark, odd_dir):
+    from tributary.sources.catalog import open_table, register_view
+
+    definition = TableDefinition("profiles_test", "mykafka", "name STRING, age INT",
+                                 os.path.join(odd_dir, "profile_topic.parquet"), "csv", {"topic": "profile_topic"})
+    name = register_view(spark, definition, location=tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/db")
+    fresh = spark.newSession()
+    props = {r.key: r.value for r in fresh.sql(f"SHOW TBLPROPERTIES {name}").collect()}
+    assert props["topic"] == "profile_topic" and props["format"] == "csv"
+    assert multiset(fresh.table(name).collect()) == multiset(open_table(fresh, definition).collect())

@@ -9,7 +9,8 @@ from tributary.functions.time import floor_timestamp
 from tributary.plans import table_path
 from tributary.session import fresh_dir
 from tributary.sinks import files as FS
-from tributary.sources.catalog import TableDefinition, csv_problem, load_definition, open_table, save_definition
+from tributary.sources.catalog import (TableDefinition, csv_problem, load_definition, open_table, register_view,
+                                      save_definition)
 from tributary.sources.news import keep_rows, parse_news
 from tributary.sources.topics import POSITION, once_per_position, read_table
 from tributary.streaming import buffering
@@ -116,14 +117,20 @@ def run_count_buffered(spark: SparkSession, source_path: str, output: str, check
 
 def csv_topic_catalog_job(spark: SparkSession, source_dir: str, catalog: str | None = None,
                           database: str = "newsdb") -> DataFrame:
-    """Store ``mykafka(name STRING, age INT)`` over the profile topic in a catalog, reopen it in a new session."""
+    """Store ``mykafka(name STRING, age INT)`` over the profile topic in a catalog, reopen it in a new session.
+
+    The definition is written to the catalog folder and registered as a view
+    with its properties in Spark's catalog; a new session opens the view by
+    name.  ``open_table`` rebuilds it from the folder in any later application.
+    """
     catalog = catalog or fresh_dir(spark, "catalog")
-    save_definition(spark, catalog, TableDefinition(
+    definition = TableDefinition(
         database=database, name="mykafka", columns="name STRING, age INT",
         topic_path=table_path(source_dir, "profile_topic"), value_format="csv",
-        properties={"topic": "profile_topic", "format": "csv"}))
-    fresh = spark.newSession()
-    return open_table(fresh, load_definition(fresh, catalog, database, "mykafka"))
+        properties={"topic": "profile_topic", "format": "csv"})
+    save_definition(spark, catalog, definition)
+    register_view(spark, load_definition(spark, catalog, database, "mykafka"), location=f"{catalog}/{database}.db")
+    return spark.newSession().table(f"{database}.mykafka")
 
 
 def compact_json(value: F.Column) -> F.Column:

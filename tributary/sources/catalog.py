@@ -44,22 +44,46 @@ def load_definition(spark: SparkSession, catalog: str, database: str, name: str)
     return TableDefinition(**json.loads(text[0]))
 
 
+#: SQL for the parts of a ``name,age`` line, shared by the DataFrame parser and the catalog view.
+_AGE_TEXT_SQL = f"regexp_extract(value, '{CSV_NAME_AGE}', 3)"
+NAME_SQL = (f"CASE WHEN value LIKE '\"%' THEN replace(regexp_extract(value, '{CSV_NAME_AGE}', 1), '\"\"', '\"') "
+            f"ELSE regexp_extract(value, '{CSV_NAME_AGE}', 2) END")
+AGE_SQL = f"CASE WHEN {_AGE_TEXT_SQL} <> '' THEN try_cast({_AGE_TEXT_SQL} AS INT) END"
+PARSES_SQL = (f"coalesce(value RLIKE '{CSV_NAME_AGE}', false) AND "
+              f"({_AGE_TEXT_SQL} = '' OR try_cast({_AGE_TEXT_SQL} AS INT) IS NOT NULL)")
+
+
 def parse_name_age_csv(topic: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Typed ``(name, age)`` rows and the unparsable messages of a CSV topic.
 
     A line parses when it holds exactly two fields and the age is empty or an
     optional minus sign and digits within 32 bits.
     """
-    line = F.col("value")
-    matched = F.coalesce(line.rlike(CSV_NAME_AGE), F.lit(False))
-    quoted = F.regexp_extract(line, CSV_NAME_AGE, 1)
-    plain = F.regexp_extract(line, CSV_NAME_AGE, 2)
-    age_text = F.regexp_extract(line, CSV_NAME_AGE, 3)
-    name = F.when(line.startswith('"'), F.regexp_replace(quoted, '""', '"')).otherwise(plain)
-    age = F.when(age_text != "", age_text.try_cast("int"))
-    typed = topic.select("*", matched.alias("_ok"), name.alias("name"), age.alias("age"), age_text.alias("_age"))
-    ok = F.col("_ok") & ((F.col("_age") == "") | F.col("age").isNotNull())
-    return typed.where(ok).select("name", "age"), typed.where(~ok).drop("_ok", "name", "age", "_age")
+    typed = topic.select("*", F.expr(PARSES_SQL).alias("_ok"), F.expr(NAME_SQL).alias("name"),
+                         F.expr(AGE_SQL).alias("age"))
+    return typed.where("_ok").select("name", "age"), typed.where("NOT _ok").drop("_ok", "name", "age")
+
+
+def register_view(spark: SparkSession, definition: TableDefinition, location: str | None = None) -> str:
+    """Create ``database.name`` in the session catalog as a view over the topic, with the definition's properties.
+
+    With a metastore-backed catalog the view outlives the application; with
+    Spark's in-memory catalog it is visible to every session of this one.
+    ``location`` places a newly created database's folder (default: the
+    warehouse).  Returns the qualified name.
+    """
+    if definition.value_format != "csv" or definition.columns != "name STRING, age INT":
+        raise ValueError("only the CSV (name STRING, age INT) layout is supported")
+    qualified = f"{definition.database}.{definition.name}"
+    props = {"topic_path": definition.topic_path, "format": definition.value_format, **definition.properties}
+    props_sql = ", ".join(f"'{k}' = '{v}'" for k, v in props.items())
+    where = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {definition.database}{where}")
+    spark.sql(f"""CREATE OR REPLACE VIEW {qualified} (name, age) TBLPROPERTIES ({props_sql}) AS
+        SELECT {NAME_SQL} AS name, {AGE_SQL} AS age
+        FROM (SELECT DISTINCT topic_partition, topic_offset, value FROM parquet.`{definition.topic_path}`)
+        WHERE {PARSES_SQL}""")
+    return qualified
 
 
 #: Two comma-separated fields, the first plain or double-quoted, the second without a comma.
