@@ -1,8 +1,7 @@
 """Typed reads of top-level JSON fields, evaluated in the JVM.
 
-Messages are parsed once into a VARIANT with ``try_parse_json`` (null for
-text that is not JSON).  The members a query needs are then extracted once
-each, their JSON type is read once each, and only then converted, so a
+Messages are parsed once with ``from_json`` into the VARIANT members a query
+needs.  Each member's JSON type is read once, and only then converted, so a
 number is never mistaken for a string and a quoted number is accepted only
 where a field allows it.  :func:`typed_fields` builds these steps as
 separate projections, which Catalyst keeps apart because each intermediate
@@ -29,14 +28,14 @@ def parse_json(value: str | Column) -> Column:
     return F.try_parse_json(F.col(value) if isinstance(value, str) else value)
 
 
-def is_object(doc: str, text: str = "value") -> Column:
-    """True when the text parsed as JSON and is an object: it starts with ``{`` and ends with ``}``.
+def is_object_text(parsed_ok: Column, text: str = "value") -> Column:
+    """True when the text parsed as a JSON object (``parsed_ok``) and starts with ``{`` and ends with ``}``.
 
     The parser stops after the first complete value, so the closing brace
     check also rejects an object followed by other text.
     """
-    trimmed = f"TRIM(BOTH ' \\t\\r\\n' FROM {text})"
-    return F.expr(f"{doc} IS NOT NULL AND coalesce({trimmed} LIKE '{{%' AND {trimmed} LIKE '%}}', false)")
+    trimmed = F.expr(f"TRIM(BOTH ' \\t\\r\\n' FROM {text})")
+    return F.coalesce(parsed_ok & trimmed.startswith("{") & trimmed.endswith("}"), F.lit(False))
 
 
 def member(doc: str, name: str) -> Column:
@@ -97,20 +96,33 @@ def typed_fields(df: DataFrame, text: str, specs: dict[str, FieldSpec | str]) ->
     ``build(m1, t1, ...)`` receives the column names of each member and its
     type, or to one of the whole-document fields ``"is_json"``,
     ``"is_object"`` and ``"fields"``.
+
+    Members are read with ``from_json`` into VARIANT fields: the parser still
+    checks the whole text but keeps only the members asked for, so long
+    unused fields are never copied.  Text that is not a JSON object lands in
+    the corrupt-record column; only those rare rows are parsed a second time,
+    to tell other JSON values from text that is not JSON at all.
     """
     keep = df.columns
     members = sorted({m for s in specs.values() if not isinstance(s, str) for m in s[0]})
     mcol = {m: f"_m_{i}" for i, m in enumerate(members)}
     tcol = {m: f"_t_{i}" for i, m in enumerate(members)}
-    docs = df.select(*keep, parse_json(text).alias("_doc"))
-    picked = docs.select(*keep, "_doc", *[member("_doc", m).alias(mcol[m]) for m in members])
-    typed = picked.select(*keep, "_doc", *mcol.values(), *[member_type(mcol[m]).alias(tcol[m]) for m in members])
+    schema = ", ".join([f"`{m.replace('`', '``')}` VARIANT" for m in members] + ["_corrupt STRING"])
+    parsed = F.from_json(F.col(text), schema, {"columnNameOfCorruptRecord": "_corrupt"})
+    wants_doc = any(spec == "fields" for spec in specs.values())
+    docs = df.select(*keep, parsed.alias("_j"), *([parse_json(text).alias("_doc")] if wants_doc else []))
+    doc_cols = ["_doc"] if wants_doc else []
+    picked = docs.select(*keep, "_j", *doc_cols, *[F.col("_j").getField(m).alias(mcol[m]) for m in members])
+    typed = picked.select(*keep, "_j", *doc_cols, *mcol.values(),
+                          *[member_type(mcol[m]).alias(tcol[m]) for m in members])
+    clean = F.col("_j").isNotNull() & F.col("_j._corrupt").isNull()
     out = []
     for name, spec in specs.items():
         if spec == "is_object":
-            out.append(is_object("_doc", text).alias(name))
+            out.append(is_object_text(clean, text).alias(name))
         elif spec == "is_json":
-            out.append(F.col("_doc").isNotNull().alias(name))
+            out.append(F.when(clean, F.lit(True))
+                       .otherwise(F.col(text).isNotNull() & parse_json(text).isNotNull()).alias(name))
         elif spec == "fields":
             out.append(top_level_fields("_doc").alias(name))
         else:
