@@ -76,7 +76,7 @@ def evolving_parquet_events(spark: SparkSession, source_dir: str, output: str |
     """
     root = fresh_dir(spark, "evolving")
     path = output or root + "/table"
-    parsed = parse_news(read_table(spark, table_path(source_dir, "news_topic")),
+    parsed = parse_news(read_table(spark, table_path(source_dir, "news_topic"), spread=True),
                         ["is_object", *SHARD_COLUMNS, *ADDED_STRING_COLUMNS])
     records = (once_per_position(keep_rows(parsed, F.col("is_object"),
                                            [*POSITION, "broker_ts", *SHARD_COLUMNS, *ADDED_STRING_COLUMNS]))
@@ -147,7 +147,7 @@ def topic_replay_backfill(spark: SparkSession, source_dir: str, copies: int = 10
     files (use the Kafka writer with the same columns to publish) and returns
     them read back.
     """
-    parsed = parse_news(read_table(spark, table_path(source_dir, "news_topic")), ["is_object"])
+    parsed = parse_news(read_table(spark, table_path(source_dir, "news_topic"), spread=True), ["is_object"])
     lines = once_per_position(keep_rows(parsed, F.col("is_object"), [*POSITION, "value"]))
     n = spread or int(spark.conf.get("spark.sql.shuffle.partitions"))
     compact = lines.select(compact_json(F.col("value")).alias("value")).repartition(n)
@@ -160,5 +160,5 @@ def topic_replay_backfill(spark: SparkSession, source_dir: str, copies: int = 10
 
 def profile_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every profile message with the first reason it is not a ``(name, age)`` record (null when it is)."""
-    topic = once_per_position(read_table(spark, table_path(source_dir, "profile_topic")).select(*POSITION, "value"))
+    topic = once_per_position(read_table(spark, table_path(source_dir, "profile_topic"), spread=True).select(*POSITION, "value"))
     return topic.select(*POSITION, csv_problem("value").alias("reason"), F.col("value").alias("raw"))

@@ -14,7 +14,7 @@ from tributary.sources.topics import once_per_position, read_table
 
 def news(spark: SparkSession, source_dir: str, fields: list[str]) -> DataFrame:
     """The news topic with typed fields, one row per topic position."""
-    return parse_news(read_table(spark, table_path(source_dir, "news_topic")), fields)
+    return parse_news(read_table(spark, table_path(source_dir, "news_topic"), spread=True), fields)
 
 
 def epoch_second_events(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -17,18 +17,18 @@ POSITION = ["topic_partition", "topic_offset"]
 ARRIVAL_ORDER = ["broker_ts", "topic_partition", "topic_offset"]
 
 
-def read_table(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
+def read_table(spark: SparkSession, path: str, spread: bool = False) -> DataFrame:
     """Batch read of an exported topic or feed (Parquet).
 
-    A small export can be a single Parquet row group, which one task would
-    read and parse alone.  When the scan yields fewer partitions than
-    ``min_partitions`` (default: the cluster's default parallelism), the raw
-    rows are spread round-robin first so parsing uses every core.  Large
-    inputs already split into many partitions and are left as they are.
+    With ``spread`` (for topics whose values are parsed next), a scan that
+    yields fewer partitions than the cluster's default parallelism, such as a
+    small export held in one Parquet row group, is spread round-robin first
+    so parsing uses every core.  Large inputs already split into many
+    partitions and are left as they are.
     """
     df = spark.read.parquet(path)
-    want = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
+    want = spark.sparkContext.defaultParallelism
+    if spread and df.rdd.getNumPartitions() < want:
         df = df.repartition(want)
     return df
 
