@@ -84,6 +84,7 @@ def udf_with_setup(spark: SparkSession, source_dir: str) -> DataFrame:
 def udaf_over_window(spark: SparkSession, source_dir: str) -> DataFrame:
     """The window-only aggregate over each entry's messages ordered by ts and position."""
     rows = _objects(spark, source_dir, ["news_entry_id", "ts", "click"])
+    # The value does not depend on the frame; over the whole partition Spark evaluates it once per entry.
     window = (Window.partitionBy("news_entry_id").orderBy("ts", *POSITION)
-              .rowsBetween(Window.currentRow, Window.currentRow))
+              .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     return rows.select(*POSITION, over_window_one.over(window, "ts", "click").alias("agg"))
