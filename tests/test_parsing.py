@@ -26,7 +26,13 @@ CASES = [
     ('"text"', dict(is_object=False)),
     ('{"news_entry_id":"nw1","ts":17', dict(is_object=False, ts=None)),
     ('', dict(is_object=False)),
-    ('{"news_entry_id":"nw1"} junk', dict(is_object=False)),
+    ('{"news_entry_id":"nw1"} junk', dict(is_json=False, is_object=False)),
+    ('[1] x', dict(is_json=False, is_object=False)),
+    (' [1, "a"] ', dict(is_json=True, is_object=False)),
+    ('12', dict(is_json=True, is_object=False)),
+    ('null', dict(is_json=True, is_object=False)),
+    ('{"a":1}', dict(is_json=True, is_object=True)),
+    ('nul', dict(is_json=False, is_object=False)),
     (' {"news_entry_id":"nw1"}\n', dict(is_object=True, news_entry_id="nw1")),
     (None, dict(is_object=False, news_entry_id=None)),
     ('{"slots":[1,null,"3"],"tags":["é","🔥hot",null]}', dict(is_object=True, slots=[1, None, 3], tags=["é", "🔥hot", None])),

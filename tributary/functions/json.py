@@ -121,8 +121,12 @@ def typed_fields(df: DataFrame, text: str, specs: dict[str, FieldSpec | str]) ->
         if spec == "is_object":
             out.append(is_object_text(clean, text).alias(name))
         elif spec == "is_json":
-            out.append(F.when(clean, F.lit(True))
-                       .otherwise(F.col(text).isNotNull() & parse_json(text).isNotNull()).alias(name))
+            # A JSON text ends with the last character of its value, so trailing junk is refused.
+            trimmed = F.expr(f"TRIM(BOTH ' \\t\\r\\n' FROM {text})")
+            ends_like_json = trimmed.rlike(r'[\]"0-9el}]$')
+            out.append(F.when(clean, ends_like_json)
+                       .otherwise(F.coalesce(parse_json(text).isNotNull() & ends_like_json, F.lit(False)))
+                       .alias(name))
         elif spec == "fields":
             out.append(top_level_fields("_doc").alias(name))
         else:
