@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontamination, exact_dedup, mixing
+from . import decontamination, exact_dedup, language_id, mixing, near_dedup, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -30,3 +30,31 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def _remainder(parts: int) -> Column:
+    """Documents are split into folds by the CRC-32 of their id; one without an id is in no fold."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts, F.lit(-1))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its group of near copies; the smallest id of a group is kept."""
+    found = near_dedup.near_copies(_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_shingles", "component_id",
+                        F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def toxic_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document, learned from the labels of two thirds of the ids."""
+    docs = _table(spark, folder, "documents")
+    model = toxicity.learn(docs, _table(spark, folder, "labels"), _remainder(3) != 1)
+    return toxicity.scores(docs, model).select(
+        "doc_id", (_remainder(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def text_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from four fifths of the ids."""
+    docs = _table(spark, folder, "documents")
+    model = language_id.learn(docs, _remainder(5) > 0)
+    return language_id.languages(docs, model).select(
+        "doc_id", (_remainder(5) == 0).alias("held_out"), "lang_pred", "score", "accepted")
