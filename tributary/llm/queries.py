@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontamination, exact_dedup, language_id, mixing, near_dedup, toxicity
+from . import (
+    decontamination, exact_dedup, html_text, language_id, mixing, near_dedup, personal_data, toxicity)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -58,3 +59,23 @@ def text_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language_id.learn(docs, _remainder(5) > 0)
     return language_id.languages(docs, model).select(
         "doc_id", (_remainder(5) == 0).alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page and its length in characters."""
+    texts = html_text.main_texts(_table(spark, folder, "pages"))
+    return texts.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def _is_kind(kind: str):
+    return lambda span: span["kind"] == kind
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts and places of the pattern spans, and all spans."""
+    docs = _table(spark, folder, "documents")
+    found = personal_data.personal_data(docs, personal_data.learn(docs))
+    listed = lambda spans: F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+    counts = [F.size(F.filter("base", _is_kind(kind))).cast("long").alias(f"n_{kind}")
+              for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))
