@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import (
-    decontamination, exact_dedup, html_text, language_id, mixing, near_dedup, personal_data, toxicity)
+    decontamination, exact_dedup, html_text, language_id, language_model, mixing, near_dedup, personal_data, toxicity)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -79,3 +79,10 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     counts = [F.size(F.filter("base", _is_kind(kind))).cast("long").alias(f"n_{kind}")
               for kind in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is under a language model learned from nine tenths of the ids."""
+    found = language_model.text_scores(_table(spark, folder, "documents"), _remainder(10) != 0)
+    return found.select("doc_id", (_remainder(10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                        "base_score", "score")

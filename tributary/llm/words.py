@@ -15,6 +15,8 @@ import pyarrow as pa
 
 #: Texts are worked on in blocks of about this many bytes; a longer text is a block of its own.
 BLOCK_BYTES = 1 << 20
+#: No block holds more texts than this.
+BLOCK_TEXTS = 1 << 13
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -62,6 +64,7 @@ def blocks(column: pa.Array, size: int = BLOCK_BYTES) -> Iterator[Block]:
     first = 0
     while first < len(column):
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + size, "right")) - 1)
+        last = min(last, first + BLOCK_TEXTS, len(column))
         yield Block(first, last, data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first])
         first = last
 
@@ -83,7 +86,7 @@ def words(block: Block, fold: bool = False, between: np.ndarray = _SPACE) -> Wor
     place = np.arange(at.size) - np.repeat(begin, length)
     value = _VALUES[(place % _PLACES) * 256 + data[at]]
     if length.max() > _PLACES:
-        turns = np.cumprod(np.full(length.max() // _PLACES + 1, _STRIDE))
+        turns = np.cumprod(np.append(np.uint64(1), np.full(length.max() // _PLACES, _STRIDE)))
         value *= turns[place // _PLACES]
     start = at[begin]
     return Words(np.add.reduceat(value, begin), start, at[begin + length - 1] + 1,
