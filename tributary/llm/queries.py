@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import (
-    decontamination, exact_dedup, html_text, language_id, language_model, mixing, near_dedup, personal_data, toxicity)
+    decontamination, exact_dedup, html_text, language_id, language_model, mixing, near_dedup, personal_data, substring_dedup,
+    toxicity)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -86,3 +87,9 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     found = language_model.text_scores(_table(spark, folder, "documents"), _remainder(10) != 0)
     return found.select("doc_id", (_remainder(10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                         "base_score", "score")
+
+
+def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words every document loses as repeated passages, and a hash of what is left."""
+    found = substring_dedup.without_repeats(_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
