@@ -160,6 +160,7 @@ def train(numbers: list[np.ndarray], toxic: np.ndarray, langs: list) -> Classifi
     keys, often = np.unique(np.concatenate([*map(np.unique, numbers), np.zeros(0, np.uint64)]), return_counts=True)
     keys = keys[often >= LEAST_TEXTS]
     ids = positions(keys, flat)
+    del flat, often
     if not len(toxic) or toxic.min() == toxic.max():
         share = (toxic.sum() + 0.5) / (len(toxic) + 1)
         blank = _start(keys, ids, bounds, toxic, rng)
@@ -173,7 +174,8 @@ def train(numbers: list[np.ndarray], toxic: np.ndarray, langs: list) -> Classifi
         order = rng.permutation(fitted)
         for part in np.array_split(order, max(1, len(order) // 64)):
             model = _step(model, *_gather(ids, bounds, part), toxic[part], memory, 0.05 / (1 + epoch))
-    return _calibrated(model, _logits(model, *_gather(ids, bounds, apart)), toxic[apart], [langs[i] for i in apart])
+    logits = [_logits(model, *_gather(ids, bounds, part)) for part in np.array_split(apart, len(apart) // 64 + 1) if len(part)]
+    return _calibrated(model, np.concatenate(logits), toxic[apart], [langs[i] for i in apart])
 
 
 def _hash_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
