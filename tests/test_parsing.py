@@ -79,3 +79,24 @@ def test_print_batch_label(spark, capsys):
 
     print_batch(spark.createDataFrame([("e1", None)], "a string, b int"), "news")
     assert capsys.readouterr().out.strip() == "news> e1,null"
+
+
+def test_print_batch_prints_every_row(spark, capsys):
+    from tributary.streaming.runner import print_batch
+
+    print_batch(spark.range(50).orderBy("id"))
+    assert capsys.readouterr().out.split() == [str(i) for i in range(50)]
+
+
+def test_write_is_retried_three_times():
+    from tributary.streaming.runner import with_retries
+
+    calls = []
+
+    def fails_three_times():
+        calls.append(1)
+        if len(calls) < 4:
+            raise OSError
+
+    with_retries(fails_three_times)
+    assert len(calls) == 4

@@ -386,17 +386,6 @@ def test_streaming_timestamp_and_arrival_counts(spark, sf_small):
     assert_same_rows(arrivals, sql, sf_small)
 
 
-def test_bounded_dedupe_window_keeps_one_row_per_position(spark, sf_small):
-    from tributary.streaming.runner import run_batches, topic_stream
-
-    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    stream = topic_stream(spark, os.path.join(sf_small, "news_topic.parquet"), dedupe_window="1 hour")
-    run_batches(stream.select("topic_partition", "topic_offset"),
-                lambda b, i: FS.append_batch(b, f"{base}/out", i), f"{base}/ckpt")
-    _, expected = duckdb_rows("SELECT DISTINCT topic_partition, topic_offset FROM news_topic", sf_small)
-    assert multiset(FS.read_batches(spark, f"{base}/out").collect()) == multiset(expected)
-
-
 def test_reader_resumes_from_its_positions(spark, sf_small):
     folder, topic_dir, chunk_files = _split_topic(spark, sf_small, parts=2)
     base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
@@ -469,3 +458,16 @@ def test_catalog_view_matches_folder_definition(spark, odd_dir):
     props = {r.key: r.value for r in fresh.sql(f"SHOW TBLPROPERTIES {name}").collect()}
     assert props["topic"] == "profile_topic" and props["format"] == "csv"
     assert multiset(fresh.table(name).collect()) == multiset(open_table(fresh, definition).collect())
+
+
+def test_second_run_with_only_a_target_adds_the_new_rows(spark, tmp_path):
+    """The messages are made up."""
+    from tributary.plans.records import record_db_insert_job
+
+    topic, target = str(tmp_path / "news_topic.parquet"), str(tmp_path / "records")
+    for offset, total in ((1, 1), (2, 2)):
+        (spark.createDataFrame([(0, offset, f"nw{offset}", f'{{"news_entry_id":"nw{offset}","ts":1772409600000}}')],
+                               "topic_partition int, topic_offset long, msg_key string, value string")
+         .selectExpr("topic_partition", "topic_offset", "timestamp'2026-03-02 00:00:00' AS broker_ts", "msg_key", "value")
+         .write.mode("append").parquet(topic))
+        assert record_db_insert_job(spark, str(tmp_path), target=target).count() == total

@@ -62,7 +62,7 @@ class JdbcTable:
         present = set(self.columns(spark))
         added = [c for c in wanted if c not in present]
         for column in added:
-            self._execute(spark, f"ALTER TABLE {self.table} ADD COLUMN {column} VARCHAR(1024)")
+            self._execute(spark, f"ALTER TABLE {self.table} ADD COLUMN {column} TEXT")
         return added
 
     def append_batch(self, df: DataFrame, batch_id: int) -> None:

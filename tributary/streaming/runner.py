@@ -20,20 +20,13 @@ from pyspark.sql.streaming import StreamingQuery
 from tributary.sources.topics import POSITION, stream_table
 
 
-def topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
-                 dedupe_window: str | None = None) -> DataFrame:
+def topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A topic export as a stream, one row per position.
 
-    By default deduplication keeps every position seen in the state store
-    (use the RocksDB provider for large topics) and never drops a row as late.
-    With ``dedupe_window`` (e.g. ``"1 hour"``) the state is bounded instead:
-    copies are recognised only within that much arrival time, and rows whose
-    ``broker_ts`` falls behind the arrival watermark are dropped, so use it
-    for sources that deliver in arrival order, such as a Kafka topic.
+    Deduplication keeps every position seen in the state store (use the RocksDB
+    provider for large topics) and never drops a row as late.
     """
     stream = stream_table(spark, path, max_files_per_trigger)
-    if dedupe_window:
-        return stream.withWatermark("broker_ts", dedupe_window).dropDuplicatesWithinWatermark(POSITION)
     return stream.dropDuplicates(POSITION)
 
 
@@ -70,20 +63,23 @@ def run_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None], ch
     return query
 
 
-def with_retries(action: Callable[[], None], attempts: int = 3) -> None:
-    """Run a replay-safe write, retrying it up to ``attempts`` times."""
-    for attempt in range(1, attempts + 1):
+def with_retries(action: Callable[[], None], retries: int = 3) -> None:
+    """Run a replay-safe write; after a failure, try again up to ``retries`` times."""
+    for left in range(retries, -1, -1):
         try:
             action()
             return
         except Exception:
-            if attempt == attempts:
+            if not left:
                 raise
 
 
-def print_batch(batch: DataFrame, label: str | None = None, rows: int = 20) -> None:
-    """Print a micro-batch on the console, each line prefixed with ``label>`` when given."""
+def print_batch(batch: DataFrame, label: str | None = None) -> None:
+    """Print every row of a micro-batch in order, each line prefixed with ``label>`` when given.
+
+    The rows come to the console one partition at a time.
+    """
     shown = batch.select(F.concat_ws(",", *[F.coalesce(F.col(c).cast("string"), F.lit("null"))
                                              for c in batch.columns]).alias("row"))
-    for row in shown.take(rows):
+    for row in shown.toLocalIterator():
         print(f"{label}> {row.row}" if label else row.row)
