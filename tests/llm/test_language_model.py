@@ -23,7 +23,7 @@ def made_up_rows():
     return rows + [(300, None), (301, ""), (10, rows[10][1]), (None, "a b c"), (302, "x" * 300 + " é")]
 
 
-@pytest.mark.parametrize("head_bits, shard", [(18, 8_000_000), (5, 500)])
+@pytest.mark.parametrize("head_bits, shard", [(18, 2_000_000), (5, 500)])
 def test_text_scores(spark, tmp_path, monkeypatch, head_bits, shard):
     monkeypatch.setattr(lm, "HEAD_BITS", head_bits)
     monkeypatch.setattr(lm, "SHARD_TOKENS", shard)

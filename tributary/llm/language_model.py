@@ -31,7 +31,7 @@ ADDED = 0.1
 #: Pairs up to this count are discounted.
 DISCOUNTED = 5
 #: Tokens for each shard of pairs.
-SHARD_TOKENS = 8_000_000
+SHARD_TOKENS = 2_000_000
 #: The token that ends each text.
 END = np.uint64(0x5851F42D4C957F2D)
 _IDS = HEAD_BITS + 1
