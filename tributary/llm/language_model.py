@@ -137,12 +137,13 @@ def discounts(counts: np.ndarray) -> np.ndarray:
 def _score_shard(vocabulary: Vocabulary):
     """Count the training pairs of a shard and score all of its pairs.
 
-    Rows of ``kind`` 0 carry a text's log probability, rows of kind 1 what the seen words after a context
-    have by pair counts (``value``) and by themselves (``other``), rows of kind 2 a text's unseen pairs by context.
+    Rows of ``kind`` 0 carry the log probabilities of a block's texts, rows of kind 1 what the seen words after a
+    context have by pair counts (``value``) and by themselves (``other``), rows of kind 2 a text's unseen pairs.
     """
     chances, contexts = vocabulary.chances(), vocabulary.contexts()
     schema = pa.schema([("kind", pa.int32()), ("row", pa.int64()), ("context", pa.int64()),
-                        ("value", pa.float64()), ("other", pa.float64())])
+                        ("value", pa.float64()), ("other", pa.float64()),
+                        ("texts", pa.list_(pa.int32())), ("scores", pa.list_(pa.float64()))])
 
     def score(table: pa.Table) -> pa.Table:
         lists = table["events"].combine_chunks()
@@ -157,18 +158,31 @@ def _score_shard(vocabulary: Vocabulary):
         word = pair & ((1 << _IDS) - 1)
         value = np.log10(np.where(seen, np.append(chance, 1)[at], chances[word]))
         rows, where = np.unique(row, return_inverse=True)
+        firsts = np.unique(table["first"].to_numpy())
+        block = np.searchsorted(firsts, rows, "right") - 1
+        bounds = np.searchsorted(block, np.arange(len(firsts) + 1)).astype(np.int32)
         context, inverse = np.unique(keys >> _IDS, return_inverse=True)
         mass = np.bincount(inverse, chance, len(context))
         own = np.bincount(inverse, chances[keys & ((1 << _IDS) - 1)], len(context))
-        parts = [(0, rows, rows * 0, np.bincount(where, value, len(rows)), rows * 0.0),
+        lists = [pa.ListArray.from_arrays(bounds, (rows - firsts[block]).astype(np.int32)),
+                 pa.ListArray.from_arrays(bounds, np.bincount(where, value, len(rows)))]
+        parts = [(0, firsts, firsts * 0, firsts * 0.0, firsts * 0.0),
                  (1, context * 0, context, mass, own),
                  (2, row[~seen], pair[~seen] >> _IDS, np.ones((~seen).sum()), np.zeros((~seen).sum()))]
         return pa.concat_tables([pa.Table.from_arrays(
-            [pa.array(np.full(len(r), kind, np.int32)), pa.array(r), pa.array(c), pa.array(v), pa.array(o)], schema=schema)
+            [pa.array(np.full(len(r), kind, np.int32)), pa.array(r), pa.array(c), pa.array(v), pa.array(o),
+             *(lists if kind == 0 else [pa.nulls(len(r), x.type) for x in lists])], schema=schema)
             for kind, r, c, v, o in parts])
     return score
 
 
+def _add_shards(table: pa.Table) -> pa.Table:
+    """The log probabilities of one block's texts, summed over the shards."""
+    text = table["texts"].combine_chunks().flatten().to_numpy()
+    total = np.bincount(text, table["scores"].combine_chunks().flatten().to_numpy())
+    return pa.table({"row": pa.array(table["row"][0].as_py() + np.arange(len(total))), "value": pa.array(total)})
+
+
 def _rare_batches(vocabulary: Vocabulary):
     """Each text's size and head words, and its other words one by one for lookup."""
     chances = np.log10(vocabulary.chances())
@@ -205,13 +219,16 @@ def text_scores(docs: DataFrame, training: Column) -> DataFrame:
     shards = vocabulary.tokens // SHARD_TOKENS + 1
     scored = saved(rows.mapInArrow(_pair_batches(vocabulary, shards), "shard long, first long, events array<long>")
                    .groupBy("shard").applyInArrow(
-                       _score_shard(vocabulary), "kind int, row long, context long, value double, other double"), "pair-scores")
+                       _score_shard(vocabulary), "kind int, row long, context long, value double, other double, "
+                       "texts array<int>, scores array<double>"), "pair-scores")
     left = (scored.where("kind = 1").groupBy("context").agg(F.sum("value").alias("seen"), F.sum("other").alias("own"))
             .select("context", F.log10(F.greatest(1 - F.col("seen"), F.lit(1e-12)) / F.greatest(1 - F.col("own"), F.lit(1e-12)))
                     .alias("backoff")))
     unseen = (scored.where("kind = 2").groupBy("row", "context").agg(F.sum("value").alias("n")).join(left, "context")
               .select("row", (F.col("n") * F.col("backoff")).alias("value")))
-    pairs = (scored.where("kind = 0").select("row", "value").unionByName(unseen)
+    seen = scored.where("kind = 0").select("row", "texts", "scores").groupBy("row").applyInArrow(
+        _add_shards, "row long, value double")
+    pairs = (seen.unionByName(unseen)
              .groupBy("row").agg(F.sum("value").alias("pair_score")))
 
     sizes = saved(rows.select("row", "text").mapInArrow(
