@@ -187,8 +187,10 @@ def train(texts: list[str]) -> np.ndarray:
 
 def learn(docs: DataFrame, sample: int = SAMPLE) -> np.ndarray:
     """Train on the lines with a digit or an at sign of at most ``sample`` texts, picked by a hash of the text."""
-    rows = (docs.where(F.col("text").rlike("[0-9@]")).select(F.xxhash64("text").alias("turn"), F.filter(
-        F.split("text", "\n"), lambda line: line.rlike("[0-9@]")).alias("lines")).orderBy("turn").limit(sample).collect())
+    marked = docs.where(F.col("text").rlike("[0-9@]")).select(F.xxhash64("text").alias("turn"), "text")
+    chosen = marked.select("turn").distinct().orderBy("turn").limit(sample)
+    rows = (marked.join(F.broadcast(chosen), "turn").dropDuplicates(["turn"]).orderBy("turn").select(F.filter(
+        F.split("text", "\n"), lambda line: line.rlike("[0-9@]")).alias("lines")).collect())
     return train([line for r in rows for line in r["lines"]])
 
 
