@@ -2,7 +2,7 @@
 
 import pytest
 
-from tributary.sources.catalog import parse_name_age_csv
+from tributary.sources.catalog import csv_problem, parse_name_age_csv
 from tributary.sources.news import parse_news
 
 # Made-up messages for the test.
@@ -36,6 +36,18 @@ CASES = [
     (' {"news_entry_id":"nw1"}\n', dict(is_object=True, news_entry_id="nw1")),
     (None, dict(is_object=False, news_entry_id=None)),
     ('{"slots":[1,null,"3"],"tags":["é","🔥hot",null]}', dict(is_object=True, slots=[1, None, 3], tags=["é", "🔥hot", None])),
+    ("{'ts':1}", dict(is_json=False, is_object=False, ts=None)),
+    ('{"ts":NaN}', dict(is_json=False, is_object=False)),
+    ('{"ts":1}{"ts":2}', dict(is_json=False, is_object=False)),
+    ('{"ts":1},{"ts":2}', dict(is_json=False, is_object=False)),
+    ('{"ts":1} junk}', dict(is_json=False, is_object=False)),
+    ('{"ts":1}]', dict(is_json=False, is_object=False)),
+    ('{"ts":1,}', dict(is_json=False, is_object=False)),
+    ('[1] 5', dict(is_json=False, is_object=False)),
+    ('{}', dict(is_json=True, is_object=True, fields=[])),
+    ('{"ts":1,"ts":2}', dict(is_object=True, ts=2, fields=["ts"])),
+    ('{"ts":1,"b":{"c":1,"c":2},"d":null}', dict(is_object=True, ts=1, fields=["ts", "b"])),
+    ('{"ts":"12\\n"}', dict(is_object=True, ts=None, event_ms=None)),
     ('{"impression":2147483648,"click":-2147483648}', dict(impression32=None, click32=-2147483648,
                                                            impression=2147483648)),
 ]
@@ -51,13 +63,16 @@ def test_news_field_typing(spark, value, expected):
 def test_name_age_csv(spark):
     # Made-up profile lines for the test.
     lines = ['Ana,30', '"Doe, Jane",41', ' Spaced ,7', 'Émile,', '"Say ""hi""",5', 'Neg,-3',
-             'Big,2147483648', 'Space, 30', 'Extra,1,2', 'NoComma 3', '', None, 'Q"x,3', ',9']
+             'Big,2147483648', 'Space, 30', 'Extra,1,2', 'NoComma 3', '', None, 'Q"x,3', ',9', 'Quoted,"12"', 'Break,12\n',
+             '"' + "long " * 4000 + '",8']
     df = spark.createDataFrame([(x,) for x in lines], "value string")
     ok, bad = parse_name_age_csv(df)
     assert sorted((r.name, r.age) for r in ok.collect()) == sorted([
         ("Ana", 30), ("Doe, Jane", 41), (" Spaced ", 7), ("Émile", None), ('Say "hi"', 5), ("Neg", -3),
-        ('Q"x', 3), ("", 9)])
-    assert bad.count() == 6
+        ('Q"x', 3), ("", 9), ("Quoted", 12), ("long " * 4000, 8)])
+    assert bad.count() == 7
+    reasons = [r.reason for r in df.select(csv_problem("value").alias("reason")).collect()]
+    assert sum(r is None for r in reasons) == ok.count()
 
 
 def test_required_fields_fail_the_job(spark):

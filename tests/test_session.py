@@ -3,7 +3,7 @@
 import os
 
 from tributary.session import checkpoint_root, fresh_dir
-from tributary.sources.topics import read_table
+from tributary.sources.topics import INPUT_PARTITIONS, read_table
 
 
 def test_fresh_dirs_are_new_and_under_the_checkpoint_root(spark):
@@ -14,10 +14,13 @@ def test_fresh_dirs_are_new_and_under_the_checkpoint_root(spark):
     assert spark.sparkContext.getCheckpointDir() is not None
 
 
-def test_small_exports_are_spread_before_parsing(spark, sf_small):
+def test_topics_are_dealt_to_the_partitions_the_session_names(spark, sf_small):
     path = os.path.join(sf_small, "news_topic.parquet")
-    cores = spark.sparkContext.defaultParallelism
-    assert read_table(spark, path).rdd.getNumPartitions() < cores  # one row group
-    spread = read_table(spark, path, spread=True)
-    assert spread.rdd.getNumPartitions() >= cores
-    assert spread.count() == read_table(spark, path).count()
+    assert read_table(spark, path, spread=True).rdd.getNumPartitions() == read_table(spark, path).rdd.getNumPartitions()
+    spark.conf.set(INPUT_PARTITIONS, "7")
+    try:
+        spread = read_table(spark, path, spread=True)
+        assert spread.rdd.getNumPartitions() == 7
+        assert spread.count() == read_table(spark, path).count()
+    finally:
+        spark.conf.unset(INPUT_PARTITIONS)

@@ -18,30 +18,28 @@ from pyspark.sql import functions as F
 #: Variant type names of JSON integers (``schema_of_variant`` spelling).
 _INTEGER_TYPES = "('TINYINT', 'SMALLINT', 'INT', 'BIGINT')"
 #: ISO-8601 date-time with a zone designator, at most nanosecond digits.
-ISO_WITH_ZONE = "^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,9})?(Z|[+-][0-9]{2}:?[0-9]{2})$"
+ISO_WITH_ZONE = "^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,9})?(Z|[+-][0-9]{2}:?[0-9]{2})\\\\z"
 #: Text accepted as a quoted whole number.
-DIGITS = "^[0-9]+$"
+DIGITS = "^[0-9]+\\\\z"
 
 
-def parse_json(value: str | Column) -> Column:
-    """VARIANT of the text, or null when the text is not JSON."""
-    return F.try_parse_json(F.col(value) if isinstance(value, str) else value)
+#: Parser options that accept JSON only as the standard defines it.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def is_object_text(parsed_ok: Column, text: str = "value") -> Column:
-    """True when the text parsed as a JSON object (``parsed_ok``) and starts with ``{`` and ends with ``}``.
+def _closed(text: str) -> Column:
+    """The text as the first of two array elements.
 
-    The parser stops after the first complete value, so the closing brace
-    check also rejects an object followed by other text.
+    The parser stops after the first complete value.  Only when the text is exactly one
+    JSON value does the array hold two elements, the second being the end mark.
     """
-    trimmed = F.expr(f"TRIM(BOTH ' \\t\\r\\n' FROM {text})")
-    return F.coalesce(parsed_ok & trimmed.startswith("{") & trimmed.endswith("}"), F.lit(False))
+    return F.concat(F.lit("["), F.col(text), F.lit(',{"_end":1}]'))
 
 
-def member(doc: str, name: str) -> Column:
-    """The member ``name`` of an object as a VARIANT (null when absent)."""
-    path = "$." + name if name.isidentifier() else "$['" + name.replace("'", "\\'") + "']"
-    return F.expr(f"variant_get({doc}, '{path}', 'variant')")
+def is_json_text(text: str) -> Column:
+    """Whether the text is exactly one JSON value, of any kind."""
+    parts = F.from_json(_closed(text), "array<string>", STRICT)
+    return F.coalesce((F.size(parts) == 2) & (F.get(parts, F.lit(1)) == '{"_end":1}'), F.lit(False))
 
 
 def member_type(m: str) -> Column:
@@ -78,11 +76,13 @@ def array_value(m: str, t: str, element_type: str) -> Column:
                   f"x -> try_variant_get(x, '$', '{element_type}')) END")
 
 
-def top_level_fields(doc: str) -> Column:
-    """Names of the top-level members whose value is not JSON null."""
-    return F.expr(
-        f"map_keys(map_filter(try_variant_get({doc}, '$', 'map<string,variant>'), "
-        f"(k, x) -> NOT is_variant_null(x)))")
+def top_level_fields(text: str) -> Column:
+    """Names of the top-level members of an object that hold a value other than JSON null.
+
+    Members are read as text, so an object that repeats a name, at any depth, is read too.
+    """
+    members = F.map_entries(F.from_json(F.col(text), "map<string,string>", STRICT))
+    return F.array_distinct(F.transform(F.filter(members, lambda m: m["value"].isNotNull()), lambda m: m["key"]))
 
 
 #: A typed field: the JSON members it reads and how it is built from (member, type) column names.
@@ -99,36 +99,28 @@ def typed_fields(df: DataFrame, text: str, specs: dict[str, FieldSpec | str]) ->
 
     Members are read with ``from_json`` into VARIANT fields: the parser still
     checks the whole text but keeps only the members asked for, so long
-    unused fields are never copied.  Text that is not a JSON object lands in
-    the corrupt-record column; only those rare rows are parsed a second time,
-    to tell other JSON values from text that is not JSON at all.
+    unused fields are never copied.  Only the rare rows that are not JSON
+    objects are parsed a second time, to tell other JSON values from text that
+    is not JSON at all.
     """
     keep = df.columns
     members = sorted({m for s in specs.values() if not isinstance(s, str) for m in s[0]})
     mcol = {m: f"_m_{i}" for i, m in enumerate(members)}
     tcol = {m: f"_t_{i}" for i, m in enumerate(members)}
-    schema = ", ".join([f"`{m.replace('`', '``')}` VARIANT" for m in members] + ["_corrupt STRING"])
-    parsed = F.from_json(F.col(text), schema, {"columnNameOfCorruptRecord": "_corrupt"})
-    wants_doc = any(spec == "fields" for spec in specs.values())
-    docs = df.select(*keep, parsed.alias("_j"), *([parse_json(text).alias("_doc")] if wants_doc else []))
-    doc_cols = ["_doc"] if wants_doc else []
-    picked = docs.select(*keep, "_j", *doc_cols, *[F.col("_j").getField(m).alias(mcol[m]) for m in members])
-    typed = picked.select(*keep, "_j", *doc_cols, *mcol.values(),
-                          *[member_type(mcol[m]).alias(tcol[m]) for m in members])
-    clean = F.col("_j").isNotNull() & F.col("_j._corrupt").isNull()
+    schema = ", ".join([f"`{m.replace('`', '``')}`: VARIANT" for m in members] + ["_end: INT"])
+    docs = df.select(*keep, F.from_json(_closed(text), f"array<struct<{schema}>>", STRICT).alias("_a"))
+    first, end = F.get("_a", F.lit(0)), F.get("_a", F.lit(1))
+    is_object = F.coalesce((F.size("_a") == 2) & (end["_end"] == 1) & first.isNotNull(), F.lit(False))
+    picked = docs.select(*keep, is_object.alias("_object"), *[first.getField(m).alias(mcol[m]) for m in members])
+    typed = picked.select(*keep, "_object", *mcol.values(), *[member_type(mcol[m]).alias(tcol[m]) for m in members])
     out = []
     for name, spec in specs.items():
         if spec == "is_object":
-            out.append(is_object_text(clean, text).alias(name))
+            out.append(F.col("_object").alias(name))
         elif spec == "is_json":
-            # A JSON text ends with the last character of its value, so trailing junk is refused.
-            trimmed = F.expr(f"TRIM(BOTH ' \\t\\r\\n' FROM {text})")
-            ends_like_json = trimmed.rlike(r'[\]"0-9el}]$')
-            out.append(F.when(clean, ends_like_json)
-                       .otherwise(F.coalesce(parse_json(text).isNotNull() & ends_like_json, F.lit(False)))
-                       .alias(name))
+            out.append(F.when(F.col("_object"), F.lit(True)).otherwise(is_json_text(text)).alias(name))
         elif spec == "fields":
-            out.append(top_level_fields("_doc").alias(name))
+            out.append(F.when(F.col("_object"), top_level_fields(text)).alias(name))
         else:
             args = [x for m in spec[0] for x in (mcol[m], tcol[m])]
             out.append(spec[1](*args).alias(name))

@@ -24,14 +24,19 @@ def floor_div(col: str | Column, divisor: int) -> Column:
     return F.floor(_c(col).cast("decimal(20,0)") / F.lit(divisor)).cast("bigint")
 
 
+def has_timestamp(ms: str | Column) -> Column:
+    """Whether epoch milliseconds fall in the years 1 to 9999, which a TIMESTAMP can hold and print."""
+    return _c(ms).between(-62_135_596_800_000, 253_402_300_799_999)
+
+
 def epoch_second(ms: str | Column) -> Column:
     """Epoch milliseconds cut to whole epoch seconds (BIGINT)."""
     return floor_div(ms, 1000).cast("bigint")
 
 
 def event_time_from_millis(ms: str | Column) -> Column:
-    """Epoch milliseconds to a TIMESTAMP, dropping the milliseconds."""
-    return F.timestamp_seconds(epoch_second(ms))
+    """Epoch milliseconds to a TIMESTAMP, dropping the milliseconds; null outside the years 1 to 9999."""
+    return F.timestamp_seconds(epoch_second(F.when(has_timestamp(ms), _c(ms))))
 
 
 def tumble_start(seconds: str | Column, size_seconds: int) -> Column:

@@ -14,8 +14,9 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: One CSV record of two fields: a name (double-quoted with "" for a quote, or plain) and an optional integer.
-CSV_NAME_AGE = '^(?:"((?:[^"]|"")*)"|([^",][^,]*)?),(-?[0-9]+)?$'
+#: One CSV record of two fields, each plain or double-quoted (with "" for a quote): a name and an optional integer.
+#: Possessive groups keep long names off the matcher's stack.  Written for a SQL literal, hence the doubled backslash.
+CSV_NAME_AGE = '^(?:"((?:[^"]++|"")*+)"|([^",][^,]*+)?),(?:(-?[0-9]+)?|"(-?[0-9]+)?")\\\\z'
 
 
 @dataclass
@@ -45,7 +46,7 @@ def load_definition(spark: SparkSession, catalog: str, database: str, name: str)
 
 
 #: SQL for the parts of a ``name,age`` line, shared by the DataFrame parser and the catalog view.
-_AGE_TEXT_SQL = f"regexp_extract(value, '{CSV_NAME_AGE}', 3)"
+_AGE_TEXT_SQL = f"concat(regexp_extract(value, '{CSV_NAME_AGE}', 3), regexp_extract(value, '{CSV_NAME_AGE}', 4))"
 NAME_SQL = (f"CASE WHEN value LIKE '\"%' THEN replace(regexp_extract(value, '{CSV_NAME_AGE}', 1), '\"\"', '\"') "
             f"ELSE regexp_extract(value, '{CSV_NAME_AGE}', 2) END")
 AGE_SQL = f"CASE WHEN {_AGE_TEXT_SQL} <> '' THEN try_cast({_AGE_TEXT_SQL} AS INT) END"
@@ -86,18 +87,18 @@ def register_view(spark: SparkSession, definition: TableDefinition, location: st
     return qualified
 
 
-#: Two comma-separated fields, the first plain or double-quoted, the second without a comma.
-CSV_TWO_FIELDS = '^(?:"(?:[^"]|"")*"|[^",][^,]*|),[^,]*$'
+#: Two comma-separated fields, each plain or double-quoted.
+CSV_TWO_FIELDS = r'^(?:"(?:[^"]++|"")*+"|[^",][^,]*+|),([^,"]*+|"(?:[^"]++|"")*+")\z'
 
 
 def csv_problem(value: str = "value") -> F.Column:
     """First reason a profile line is not a ``(name, age)`` record, or null when it is one."""
     line = F.col(value)
-    age_text = F.regexp_extract(line, ",([^,]*)$", 1)
+    age_text = F.regexp_replace(F.regexp_extract(line, CSV_TWO_FIELDS, 1), r'^"|"\z', "")
     return (F.when(line.isNull(), F.lit("null_value"))
             .when(line == "", F.lit("empty_line"))
             .when(~line.rlike(CSV_TWO_FIELDS), F.lit("not_two_fields"))
-            .when(~age_text.rlike("^(-?[0-9]+)?$"), F.lit("bad_age"))
+            .when(~age_text.rlike(r"^(-?[0-9]+)?\z"), F.lit("bad_age"))
             .when((age_text != "") & age_text.try_cast("int").isNull(), F.lit("age_out_of_range")))
 
 

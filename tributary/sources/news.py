@@ -32,6 +32,7 @@ NEWS_FIELDS: dict[str, J.FieldSpec | str] = {
     "impression32": (("impression",), lambda m, t: J.whole_value(m, t, "int")),
     "click32": (("click",), lambda m, t: J.whole_value(m, t, "int")),
     "ts": (("ts",), J.whole_value),
+    "ts_text": (("ts",), J.string_value),
     "event_ms": (("ts",), J.event_millis_value),
     "slots": (("slots",), lambda m, t: J.array_value(m, t, "int")),
     "tags": (("tags",), lambda m, t: J.array_value(m, t, "string")),

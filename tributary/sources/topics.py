@@ -17,20 +17,20 @@ POSITION = ["topic_partition", "topic_offset"]
 ARRIVAL_ORDER = ["broker_ts", "topic_partition", "topic_offset"]
 
 
+#: Setting: number of partitions topics are dealt to before their values are parsed.  Unset, the scan decides.
+#: Worth setting where an export is one large row group, which one task would otherwise parse alone.
+INPUT_PARTITIONS = "spark.tributary.inputPartitions"
+
+
 def read_table(spark: SparkSession, path: str, spread: bool = False) -> DataFrame:
     """Batch read of an exported topic or feed (Parquet).
 
-    With ``spread`` (for topics whose values are parsed next), a scan that
-    yields fewer partitions than the cluster's default parallelism, such as a
-    small export held in one Parquet row group, is spread round-robin first
-    so parsing uses every core.  Large inputs already split into many
-    partitions and are left as they are.
+    With ``spread`` (for topics whose values are parsed next) the rows are dealt
+    to :data:`INPUT_PARTITIONS` partitions, if the session sets it.
     """
     df = spark.read.parquet(path)
-    want = spark.sparkContext.defaultParallelism
-    if spread and df.rdd.getNumPartitions() < want:
-        df = df.repartition(want)
-    return df
+    partitions = spark.conf.get(INPUT_PARTITIONS, None) if spread else None
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def stream_table(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -67,16 +67,17 @@ def from_committed_positions(df: DataFrame, committed: dict[int, int] | None = N
     """Messages at or after each partition's committed next offset.
 
     Partitions without a committed position start at the earliest message, or
-    contribute nothing when ``start`` is ``latest``.  The positions form a
-    literal map, which is as small as the topic's partition count.
+    contribute nothing when ``start`` is ``latest``.  Plain comparisons, one for each
+    committed partition, let Parquet skip the row groups before the positions.
     """
     if start not in ("earliest", "latest"):
         raise ValueError("start must be 'earliest' or 'latest'")
-    committed = committed or {}
-    if committed:
-        pos = F.create_map(*[x for p, o in sorted(committed.items()) for x in (F.lit(int(p)), F.lit(int(o)))])
-        next_offset = F.element_at(pos, F.col("topic_partition"))
+    committed = {int(p): int(o) for p, o in (committed or {}).items()}
+    partition, offset = F.col("topic_partition"), F.col("topic_offset")
+    if start == "latest":
+        wanted = F.lit(False)
     else:
-        next_offset = F.lit(None).cast("bigint")
-    fallback = F.lit(start == "earliest")
-    return df.where(F.coalesce(F.col("topic_offset") >= next_offset, fallback))
+        wanted = ~partition.isin(list(committed)) if committed else F.lit(True)
+    for number, position in sorted(committed.items()):
+        wanted = wanted | ((partition == number) & (offset >= position))
+    return df.where(wanted)
