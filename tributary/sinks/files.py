@@ -1,15 +1,18 @@
 """File tables and time-bucketed folders.
 
 A *batch table* is a folder with one sub-folder per micro-batch
-(``_batch=<id>``).  A batch whose folder already holds Spark's ``_SUCCESS``
-marker has landed, so a replay after a failure skips it and adds no rows.  A
-crashed attempt leaves only the committer's hidden ``_temporary`` files, which
-readers ignore, so nothing ever needs deleting.  Readers see the union of all
-batches.
+(``_batch=<id>``).  Each attempt writes to a hidden folder of its own, which is
+renamed to the batch's folder once complete, so a crash at any point leaves
+either the whole batch or nothing that readers see.  A batch whose folder holds
+Spark's ``_SUCCESS`` marker has landed; a replay skips it.  Nothing is ever
+deleted: files of crashed attempts stay in ``_attempt-*`` folders, which readers
+ignore.  Readers see the union of all batches.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,23 +24,46 @@ def batch_folder(table: str, batch_id: int) -> str:
     return f"{table.rstrip('/')}/_batch={int(batch_id):012d}"
 
 
+def _path(spark: SparkSession, path: str):
+    """A Hadoop path and its file system."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def is_committed(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to ``folder`` completed (its ``_SUCCESS`` marker exists)."""
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(folder.rstrip("/") + "/_SUCCESS")
-    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+    marker, fs = _path(spark, folder.rstrip("/") + "/_SUCCESS")
+    return fs.exists(marker)
+
+
+def _publish(spark: SparkSession, attempt: str, folder: str) -> None:
+    """Give a complete attempt its final name; what an unfinished write left there is set aside, hidden."""
+    done, fs = _path(spark, attempt)
+    target, _ = _path(spark, folder)
+    if fs.exists(target):
+        aside, _ = _path(spark, f"{folder.rsplit('/', 1)[0]}/_unfinished-{uuid.uuid4().hex}")
+        if not fs.rename(target, aside):
+            raise OSError(f"cannot set aside the unfinished batch {folder}")
+    if not fs.rename(done, target):
+        raise OSError(f"cannot publish {attempt} as {folder}")
 
 
 def append_batch(df: DataFrame, table: str, batch_id: int, fmt: str = "parquet",
-                 max_records_per_file: int | None = None, **options: str) -> None:
+                 max_records_per_file: int | None = None, partition_by: list[str] | None = None,
+                 **options: str) -> None:
     """Write one micro-batch into its own folder of ``table``; a replay of a landed batch writes nothing."""
+    spark = df.sparkSession
     folder = batch_folder(table, batch_id)
-    if is_committed(df.sparkSession, folder):
+    if is_committed(spark, folder):
         return
-    writer = df.write.mode("append").format(fmt).options(**options)
+    attempt = f"{table.rstrip('/')}/_attempt-{uuid.uuid4().hex}"
+    writer = df.write.format(fmt).options(**options)
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", int(max_records_per_file))
-    writer.save(folder)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.save(attempt)
+    _publish(spark, attempt, folder)
 
 
 def read_batches(spark: SparkSession, table: str, fmt: str = "parquet", schema: str | None = None,

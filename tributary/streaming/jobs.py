@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tributary.functions.time import event_time_from_millis
+from tributary.functions.time import event_time_from_millis, has_timestamp
 from tributary.operators.windows import streaming_window_counts
 from tributary.sinks import files as FS
 from tributary.sources.changes import latest_change_per_row
@@ -52,7 +52,7 @@ def run_epoch_window_counts(spark: SparkSession, source: str, checkpoint: str, o
                             max_files_per_trigger: int | None = None) -> StreamingQuery:
     """10 s windows of whole-second event time with a 5 s watermark; closed windows appended."""
     parsed = parse_news(stream_table(spark, source, max_files_per_trigger), ["is_object", "news_entry_id", "ts"])
-    used = keep_rows(parsed, F.col("is_object") & F.col("news_entry_id").isNotNull() & F.col("ts").isNotNull(),
+    used = keep_rows(parsed, F.col("is_object") & F.col("news_entry_id").isNotNull() & has_timestamp("ts"),
                      [*POSITION, "news_entry_id", event_time_from_millis("ts").alias("ts1")])
     counts = streaming_window_counts(used, "news_entry_id", "ts1", tz=tz)
     return _start(counts, output, checkpoint, console, available_now)
@@ -64,7 +64,7 @@ def run_timestamp_window_counts(spark: SparkSession, source: str, checkpoint: st
     """The same count on millisecond event time, emitted as add-only retract rows."""
     parsed = parse_news(stream_table(spark, source, max_files_per_trigger),
                         ["is_object", "news_entry_id", "event_ms"])
-    used = keep_rows(parsed, F.col("is_object") & F.col("news_entry_id").isNotNull() & F.col("event_ms").isNotNull(),
+    used = keep_rows(parsed, F.col("is_object") & F.col("news_entry_id").isNotNull() & has_timestamp("event_ms"),
                      [*POSITION, "news_entry_id", F.timestamp_millis("event_ms").alias("ts")])
     counts = streaming_window_counts(used, "news_entry_id", "ts", tz=tz)
     return _start(counts.select(F.lit(True).alias("is_add"), "*"), output, checkpoint, console, available_now)
@@ -159,7 +159,7 @@ def run_news_minute_rollup(spark: SparkSession, source: str, checkpoint: str, se
     different batches merge by summing (:func:`tributary.plans.news_metrics.read_segments`).
     """
     from tributary.operators.rollup import acceptance, rollup
-    from tributary.plans.news_metrics import write_segments
+    from tributary.plans.news_metrics import segment_rows
 
     fields = ["is_object", "news_entry_id", "country", "language", "impression", "click"]
     parsed = parse_news(topic_stream(spark, source, max_files_per_trigger), fields)
@@ -172,9 +172,8 @@ def run_news_minute_rollup(spark: SparkSession, source: str, checkpoint: str, se
         batch = batch.persist()
         accepted, reason = acceptance(F.unix_millis("stamp"), "broker_ts", period_seconds)
         FS.append_batch(batch.where(~accepted).select(*POSITION, "stamp", reason), rejects, batch_id)
-        folder = FS.batch_folder(segments, batch_id)
-        if not FS.is_committed(spark, folder):
-            write_segments(rollup(batch.where(accepted), "stamp", "minute", out="minute"), folder, "minute")
+        partial = rollup(batch.where(accepted), "stamp", "minute", out="minute")
+        FS.append_batch(segment_rows(partial, "minute"), segments, batch_id, partition_by=["segment"])
         batch.unpersist()
 
     return run_batches(stamped, handle, checkpoint, available_now=available_now, processing_time="1 minute")

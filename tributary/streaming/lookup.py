@@ -26,7 +26,7 @@ RETRY_SCHEMA = "topic_partition int, topic_offset bigint, broker_ts timestamp, v
 
 def run_rule_lookup(spark: SparkSession, topic: str, rules: str, workdir: str,
                     seed: list[tuple[str, str]] | None = None, max_retries: int = 3,
-                    retry_delay_seconds: int = 60, max_rounds: int | None = None) -> dict[str, str]:
+                    retry_delay_seconds: int = 60) -> dict[str, str]:
     """Run the lookup until no retries are pending; returns the folders of hits, retries and dead letters.
 
     Each round is one ``availableNow`` run of the same checkpointed query, so
@@ -54,7 +54,7 @@ def run_rule_lookup(spark: SparkSession, topic: str, rules: str, workdir: str,
         looked.unpersist()
         parsed.unpersist()
 
-    for _ in range(max_rounds or max_retries + 2):
+    for _ in range(max_retries + 2):
         news = topic_stream(spark, topic).select(*POSITION, "broker_ts", "value", F.lit(0).alias("attempt"))
         retries = (spark.readStream.schema(RETRY_SCHEMA).option("recursiveFileLookup", "true")
                    .parquet(paths["retries"]))
