@@ -1,24 +1,16 @@
 """Lookup of messages in versioned key-to-value rules.
 
 Rules are a reference table: small next to the message stream, but growing
-with it.  They are broadcast only after their row count is checked; beyond
-the bound the join is a shuffle join and adaptive execution splits a hot key.
+with it.  The joins carry no hint: Spark broadcasts the rules while their
+measured bytes are under its threshold, and beyond it shuffles both sides and
+splits a hot key.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Largest rule table, in rows, that is broadcast to every executor.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows (runs one count job)."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def latest_rules(rules: DataFrame, key: str = "rule_key", version: str = "version") -> DataFrame:
     """Per key the row with the highest version; a null value is kept as the key's value."""
     best = F.max_by(F.struct(*[c for c in rules.columns if c != key]), version)
@@ -48,5 +40,26 @@ def value_at(events: DataFrame, intervals: DataFrame, event_key: str, at: str,
                           F.col("valid_to").alias("_to"), F.col("rule_value").alias("_v"))
     cond = ((F.col(event_key) == F.col("_k")) & (F.col("_from") <= F.col(at))
             & (F.col("_to").isNull() | (F.col(at) < F.col("_to"))))
-    joined = events.join(bounded_broadcast(iv), cond, "left")
+    joined = events.join(iv, cond, "left")
     return joined.withColumn(out, F.col("_v")).drop("_k", "_from", "_to", "_v")
+
+
+def first_value_of_attempts(events: DataFrame, intervals: DataFrame, event_key: str, at: str, retries: int,
+                            delay_seconds: int, key: str = "rule_key", out: str = "hit") -> DataFrame:
+    """Add ``out``: the first attempt that finds a rule value, as a struct ``k, rule_value`` (null if none does).
+
+    Attempt ``k`` looks at the rules as they stood ``k * delay_seconds`` after ``at``.  Each event
+    is joined once, with all intervals of its key; the attempts are tried inside the row.
+    """
+    states = intervals.groupBy(F.col(key).alias("_k")).agg(
+        F.collect_list(F.struct("valid_from", "valid_to", "rule_value")).alias("_states"))
+
+    def attempt(k: Column) -> Column:
+        moment = F.timestamp_micros(F.unix_micros(F.col(at)) + k * F.lit(delay_seconds * 1_000_000))
+        current = F.filter("_states", lambda s: (s["valid_from"] <= moment)
+                           & (s["valid_to"].isNull() | (moment < s["valid_to"])))
+        return F.struct(k.alias("k"), F.get(current, F.lit(0))["rule_value"].alias("rule_value"))
+
+    found = F.filter(F.transform(F.sequence(F.lit(0), F.lit(retries)), attempt), lambda a: a["rule_value"].isNotNull())
+    joined = events.join(states, F.col(event_key) == F.col("_k"), "left")
+    return joined.withColumn(out, F.get(found, F.lit(0))).drop("_k", "_states")

@@ -39,32 +39,36 @@ def _join_carry(ranged: DataFrame, carry: DataFrame, keys: list[str]) -> DataFra
     renamed = carry.select(F.col(_PART).alias("_c_part"), *[F.col(k).alias(f"_c_key{i}") for i, k in enumerate(keys)],
                            "_carry", *extra)
     cond = [F.col(_PART) == F.col("_c_part")] + [F.col(k).eqNullSafe(F.col(f"_c_key{i}")) for i, k in enumerate(keys)]
-    # Without keys the carry table has one row per partition and is always broadcast.
-    joined = ranged.join(renamed if keys else F.broadcast(renamed), cond, "left")
+    # Only a key that crosses a partition border has something to carry: at most one row per partition remains.
+    joined = ranged.join(F.broadcast(renamed.where(F.col("_carry").isNotNull())), cond, "left")
     return joined.drop("_c_part", *[f"_c_key{i}" for i in range(len(keys))])
 
 
-def prior_running_max(df: DataFrame, order: list[str], value: str, out: str,
-                      keys: list[str] | None = None, partitions: int | None = None,
+def prior_max_by_time(df: DataFrame, time: str, order: list[str], value: str, out: str,
                       total_out: str | None = None) -> DataFrame:
-    """Add ``out``: the largest ``value`` among earlier rows (same ``keys``), null for the first.
+    """Add ``out``: the largest ``value`` among the rows before a row in ``order``, null for the first.
 
-    ``keys + order`` must identify rows uniquely.  With ``total_out`` (no
-    keys), every row also gets the largest ``value`` of all rows, taken from
-    the per-partition table rather than another pass.  Runs one job to
-    checkpoint the ranged rows to ``spark.checkpoint.dir``; keep ``df`` narrow.
+    ``order`` starts with the timestamp ``time``.  Rows are shuffled once, by the second of
+    ``time``, and scanned inside it; a second holds what arrived in it, however long the history.
+    What came before is carried in from a table with one row a second, itself summed up by hour.
+    With ``total_out`` every row also gets the largest ``value`` of all rows.
     """
-    keys = list(keys or [])
-    if total_out and keys:
-        raise ValueError("total_out is only available without keys")
-    ranged = _ranged(df, keys, order, partitions)
-    per_part = ranged.groupBy(_PART, *keys).agg(F.max(value).alias("_pmax"))
-    earlier = Window.partitionBy(*keys).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    totals = [F.max("_pmax").over(Window.partitionBy()).alias(total_out)] if total_out else []
-    carry = per_part.select(_PART, *keys, F.max("_pmax").over(earlier).alias("_carry"), *totals)
-    local = Window.partitionBy(_PART, *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    scanned = _join_carry(ranged.withColumn("_local", F.max(value).over(local)), carry, keys)
-    return scanned.withColumn(out, F.greatest("_local", "_carry")).drop(_PART, "_local", "_carry")
+    before = (Window.unboundedPreceding, -1)
+    rows = df.withColumn("_second", F.unix_seconds(time))
+    hour = F.floor(F.col("_second") / 3600)
+    seconds = rows.groupBy("_second").agg(F.max(value).alias("_peak")).withColumn("_hour", hour)
+    hours = rows.groupBy(hour.alias("_hour")).agg(F.max(value).alias("_hour_peak"))
+    hours = hours.select("_hour", F.max("_hour_peak").over(Window.orderBy("_hour").rowsBetween(*before)).alias("_past"),
+                         F.max("_hour_peak").over(Window.partitionBy()).alias("_total"))
+    in_hour = F.max("_peak").over(Window.partitionBy("_hour").orderBy("_second").rowsBetween(*before))
+    carry = (seconds.withColumn("_in_hour", in_hour).join(hours, "_hour")
+             .select("_second", F.greatest("_in_hour", "_past").alias("_carry"), "_total"))
+    local = F.max(value).over(Window.partitionBy("_second").orderBy(*order).rowsBetween(*before))
+    scanned = rows.withColumn("_local", local).join(carry, "_second", "left")
+    scanned = scanned.withColumn(out, F.greatest("_local", "_carry"))
+    if total_out:
+        scanned = scanned.withColumn(total_out, F.col("_total"))
+    return scanned.drop("_second", "_local", "_carry", "_total")
 
 
 def prior_running_sum(df: DataFrame, order: list[str], value: str, out: str,

@@ -51,7 +51,7 @@ def acceptance(event_ms: str | Column, arrival: str | Column, period_seconds: fl
     """
     ev = F.col(event_ms) if isinstance(event_ms, str) else event_ms
     ar = F.col(arrival) if isinstance(arrival, str) else arrival
-    event_us = ev * F.lit(1000)
+    event_us = ev.cast("decimal(20,0)") * F.lit(1000)  # a BIGINT would overflow on far-off times
     arrival_us = F.unix_micros(ar)
     period_us = F.lit(int(period_seconds * 1_000_000))
     reason = (F.when(ev.isNull(), F.lit("no_time"))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tributary.functions.time import local_hour, tumble_start
-from tributary.operators.ordering import prior_running_max
+from tributary.operators.ordering import prior_max_by_time
 from tributary.sources.topics import ARRIVAL_ORDER
 
 
@@ -28,13 +28,12 @@ def with_windows(df: DataFrame, event_ms: str, size_ms: int) -> DataFrame:
     return df.withColumn("window_start_ms", start).withColumn("window_end_ms", start + F.lit(size_ms))
 
 
-def with_arrival_watermark(df: DataFrame, event_ms: str, delay_ms: int,
-                           order: list[str] | None = None, final: bool = False) -> DataFrame:
+def with_arrival_watermark(df: DataFrame, event_ms: str, delay_ms: int, final: bool = False) -> DataFrame:
     """Add ``watermark_ms``: largest earlier-arriving event time minus ``delay_ms`` (null first).
 
     With ``final`` also add ``final_watermark_ms``, the watermark after the last row.
     """
-    scanned = prior_running_max(df, order or ARRIVAL_ORDER, event_ms, "_prior_max",
+    scanned = prior_max_by_time(df, ARRIVAL_ORDER[0], ARRIVAL_ORDER, event_ms, "_prior_max",
                                 total_out="_total_max" if final else None)
     marked = scanned.withColumn("watermark_ms", F.col("_prior_max") - F.lit(delay_ms)).drop("_prior_max")
     if final:

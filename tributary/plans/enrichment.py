@@ -45,7 +45,7 @@ def rule_enrichment_batch(spark: SparkSession, source_dir: str, side_table: str
         F.col("rule_key").alias("_k"), F.col("rule_value").alias("_v"))
     fields = ["value"] if side_table is not None else []
     joined = _messages(spark, source_dir, [], keep_value=side_table is not None).join(
-        E.bounded_broadcast(final), F.col("news_entry_id") == F.col("_k"), "left")
+        final, F.col("news_entry_id") == F.col("_k"), "left")
     enriched = joined.select(*POSITION, "news_entry_id", F.col("_v").isNotNull().alias("hit"),
                              F.col("_v").alias("rule_value"), *fields)
     if side_table is None:
@@ -77,20 +77,13 @@ def rule_lookup_retry_job(spark: SparkSession, source_dir: str, max_retries: int
     """
     messages = _messages(spark, source_dir, [])
     intervals = E.rule_intervals(rule_feed(spark, table_path(source_dir, "lookup_rules")))
-    attempts = messages.select(*POSITION, "news_entry_id", F.explode(F.sequence(F.lit(0), F.lit(max_retries))).alias("k"),
-                               "broker_ts")
-    timed = attempts.withColumn("at", F.col("broker_ts") + F.make_dt_interval(
-        F.lit(0), F.lit(0), F.lit(0), (F.col("k") * F.lit(retry_delay_seconds)).cast("decimal(18,6)")))
-    looked = E.value_at(timed, intervals, "news_entry_id", "at")
-    first_hit = F.min_by(F.struct("k", "rule_value"), F.when(F.col("rule_value").isNotNull(), F.col("k")))
-    per_message = looked.groupBy(*POSITION, "news_entry_id").agg(first_hit.alias("_hit"),
-                                                                  F.count_if(F.col("rule_value").isNotNull()).alias("_n"))
-    hit = F.col("_n") > 0
-    return per_message.select(
-        *POSITION, "news_entry_id",
-        F.when(hit, F.lit("hit")).otherwise(F.lit("dead")).alias("status"),
-        F.when(hit, F.col("_hit.rule_value")).alias("rule_value"),
-        F.when(hit, F.col("_hit.k") + 1).otherwise(F.lit(max_retries + 1)).cast("int").alias("attempts"))
+    looked = E.first_value_of_attempts(messages, intervals, "news_entry_id", "broker_ts", max_retries,
+                                       retry_delay_seconds)
+    hit = F.col("hit").isNotNull()
+    return looked.select(
+        *POSITION, "news_entry_id", F.when(hit, F.lit("hit")).otherwise(F.lit("dead")).alias("status"),
+        F.col("hit.rule_value").alias("rule_value"),
+        F.coalesce(F.col("hit.k") + 1, F.lit(max_retries + 1)).cast("int").alias("attempts"))
 
 
 def rule_coverage_hourly(spark: SparkSession, source_dir: str) -> DataFrame:

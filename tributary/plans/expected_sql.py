@@ -369,3 +369,48 @@ DISTINCT_ENTRIES_SQL = ("WITH " + NEWS_PARSED + """
 SELECT make_timestamp((ts - ((ts % 3600000) + 3600000) % 3600000) * 1000) AS hour, country,
        CAST(count(DISTINCT news_entry_id) AS DOUBLE) AS approx_entries
 FROM parsed WHERE is_object AND news_entry_id IS NOT NULL AND ts IS NOT NULL GROUP BY 1, 2""")
+
+
+OFFSET_AUDIT_SQL = """
+WITH o AS (
+  SELECT topic, topic_partition, topic_offset, count(*) AS n FROM (
+    SELECT 'news' AS topic, topic_partition, topic_offset FROM news_topic
+    UNION ALL SELECT 'profile', topic_partition, topic_offset FROM profile_topic) GROUP BY ALL),
+g AS (SELECT *, topic_offset - row_number() OVER (PARTITION BY topic, topic_partition ORDER BY topic_offset) AS run FROM o),
+r AS (SELECT topic, topic_partition, min(topic_offset) AS first_offset, max(topic_offset) AS last_offset,
+             CAST(sum(n - 1) AS BIGINT) AS extra_rows FROM g GROUP BY topic, topic_partition, run)
+SELECT topic, topic_partition, first_offset, last_offset,
+       first_offset - lag(last_offset) OVER (PARTITION BY topic, topic_partition ORDER BY first_offset) - 1 AS missing_before,
+       extra_rows
+FROM r"""
+
+TRENDING_SQL = ("WITH " + NEWS_PARSED + f""",
+h AS (SELECT {_floor_us('epoch_us(broker_ts)', 3_600_000_000)} AS hour, news_entry_id,
+             CAST(sum(coalesce(impression, 0)) AS BIGINT) AS impressions
+      FROM parsed WHERE is_object AND news_entry_id IS NOT NULL GROUP BY ALL),
+r AS (SELECT h.hour, h.news_entry_id, h.impressions, h.impressions - coalesce(b.impressions, 0) AS rise
+      FROM h LEFT JOIN h b ON b.news_entry_id = h.news_entry_id AND b.hour = h.hour - INTERVAL 1 HOUR),
+p AS (SELECT *, row_number() OVER (PARTITION BY hour ORDER BY rise DESC, news_entry_id) AS place FROM r WHERE rise > 0)
+SELECT hour, CAST(place AS INTEGER) AS place, news_entry_id, impressions, rise FROM p WHERE place <= 10""")
+
+COUNTRY_REACH_SQL = ("WITH " + NEWS_PARSED + f""",
+v AS (SELECT {_floor_us('epoch_us(broker_ts)', 3_600_000_000)} AS hour, lower(trim(country, ' ')) AS country,
+             CAST(sum(coalesce(impression, 0)) AS BIGINT) AS impressions
+      FROM parsed WHERE is_object AND country IS NOT NULL GROUP BY ALL),
+c AS (SELECT DISTINCT log_pos, op, row_id, after, commit_ts FROM country_changes),
+s AS (SELECT hours.hour, c.row_id, max_by(CASE WHEN op <> 'd' THEN coalesce(lower(trim(after.country, ' ')), '?') ELSE '?' END,
+                                          log_pos) AS country
+      FROM (SELECT DISTINCT hour FROM v) hours JOIN c ON c.commit_ts < hours.hour + INTERVAL 1 HOUR GROUP BY ALL),
+u AS (SELECT hour, country, count(*) AS users FROM s GROUP BY ALL)
+SELECT v.hour, v.country, impressions, coalesce(users, 0) AS users,
+       CASE WHEN users > 0 THEN impressions / users END AS per_user
+FROM v LEFT JOIN u ON u.hour = v.hour AND u.country = v.country""")
+
+TIME_BY_PATTERN_SQL = ("WITH " + NEWS_PARSED + """,
+t AS (SELECT topic_partition, topic_offset, CASE
+        WHEN ts BETWEEN -62135596800000 AND 253402300799999 THEN make_timestamp(ts * 1000)
+        WHEN json_type(value, '$.ts') = 'VARCHAR' AND regexp_full_match(json_extract_string(value, '$.ts'),
+             '[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):[0-9]{2}:[0-9]{2}[.][0-9]{3}Z')
+        THEN try_strptime(json_extract_string(value, '$.ts'), '%Y-%m-%dT%H:%M:%S.%gZ') END AS event_time
+      FROM parsed WHERE is_object)
+SELECT *, strftime(event_time, '%Y-%m-%d %H:%M:%S') AS shown FROM t""")

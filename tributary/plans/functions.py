@@ -43,6 +43,7 @@ def udf_by_name_text_job(spark: SparkSession, source_dir: str, output: str | Non
     stamp = F.date_format(local_wall_clock(F.unix_seconds("ts1"), "UTC"), "yyyy-MM-dd'T'HH:mm:ss")
     line = F.concat_ws(",", *[F.coalesce(c, F.lit("null")) for c in
                               (F.col("news_entry_id"), F.col("f").cast("string"), F.col("ts").cast("string"), stamp)])
+    line = F.replace(F.replace(line, F.lit("\r"), F.lit("\\r")), F.lit("\n"), F.lit("\\n"))  # one row, one line
     path = output or fresh_dir(spark, "udf-text")
     rows.select(line.alias("line")).write.mode("errorifexists").text(path)
     return spark.read.text(path).select(F.col("value").alias("line"))
@@ -84,7 +85,9 @@ def udf_with_setup(spark: SparkSession, source_dir: str) -> DataFrame:
 def udaf_over_window(spark: SparkSession, source_dir: str) -> DataFrame:
     """The window-only aggregate over each entry's messages ordered by ts and position."""
     rows = _objects(spark, source_dir, ["news_entry_id", "ts", "click"])
-    # The value does not depend on the frame; over the whole partition Spark evaluates it once per entry.
-    window = (Window.partitionBy("news_entry_id").orderBy("ts", *POSITION)
+    # The value does not depend on the frame, so an entry's messages are dealt to 64 partitions: a busy
+    # entry is no single task, and over a whole partition Spark evaluates the aggregate once.
+    slot = F.pmod(F.xxhash64(*POSITION), F.lit(64))
+    window = (Window.partitionBy("news_entry_id", slot).orderBy("ts", *POSITION)
               .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     return rows.select(*POSITION, over_window_one.over(window, "ts", "click").alias("agg"))

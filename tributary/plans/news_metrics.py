@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.functions.time import floor_timestamp
+from tributary.functions.time import floor_timestamp, has_timestamp
 from tributary.operators import quality as Q
 from tributary.operators import rollup as R
 from tributary.operators import sketches as S
@@ -56,12 +56,15 @@ def rollup_regrain(spark: SparkSession, source_dir: str, grain: str = "hour", ou
     return read_segments(spark, output, "bucket")
 
 
+def segment_rows(rolled: DataFrame, time_col: str) -> DataFrame:
+    """A rollup with its ``segment`` (start as yyyyMMddHHmm), arranged for a write in folders by segment."""
+    return FS.spread_by_folder(rolled.withColumn("segment", F.date_format(time_col, "yyyyMMddHHmm")), ["segment"],
+                               ["news_entry_id", "country", "language"])
+
+
 def write_segments(rolled: DataFrame, path: str, time_col: str) -> None:
-    """A rollup as Parquet partitioned by segment start (``segment=yyyyMMddHHmm``)."""
-    segment = F.date_format(time_col, "yyyyMMddHHmm")
-    spread = FS.spread_by_folder(rolled.withColumn("segment", segment), ["segment"],
-                                 ["news_entry_id", "country", "language"])
-    spread.write.mode("append").partitionBy("segment").parquet(path)
+    """A rollup as a new Parquet table partitioned by segment start."""
+    segment_rows(rolled, time_col).write.mode("errorifexists").partitionBy("segment").parquet(path)
 
 
 def read_segments(spark: SparkSession, path: str, time_col: str) -> DataFrame:
@@ -124,7 +127,7 @@ def json_field_drift(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def arrival_delay_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per arrival hour: count, min, approximate p50/p95/p99 and max of arrival minus event time (ms)."""
-    events = _objects(spark, source_dir, ["event_ms"]).where(F.col("event_ms").isNotNull())
+    events = _objects(spark, source_dir, ["event_ms"]).where(has_timestamp("event_ms"))
     delays = events.select(floor_timestamp("broker_ts", HOUR).alias("hour"),
                            (F.floor(F.unix_micros("broker_ts") / 1000).cast("bigint") - F.col("event_ms")).alias("delay"))
     return S.delay_percentiles(delays, ["hour"], "delay", {"p50": 0.5, "p95": 0.95, "p99": 0.99})
@@ -133,7 +136,7 @@ def arrival_delay_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
 def approx_distinct_entries_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct entries per event-time hour and country (counted exactly, see ``distinct_estimate``)."""
     events = _objects(spark, source_dir, ["news_entry_id", "country", "ts"])
-    used = events.where(F.col("news_entry_id").isNotNull() & F.col("ts").isNotNull())
+    used = events.where(F.col("news_entry_id").isNotNull() & has_timestamp("ts"))
     hours = used.select(floor_timestamp(F.timestamp_millis("ts"), HOUR).alias("hour"), "country", "news_entry_id")
     return S.distinct_estimate(hours, ["hour", "country"], "news_entry_id")
 

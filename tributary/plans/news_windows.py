@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.functions.time import epoch_second
+from tributary.functions.time import epoch_second, floor_timestamp, has_timestamp
 from tributary.operators import windows as W
 from tributary.plans import table_path
 from tributary.sources.news import keep_rows, parse_news
@@ -18,9 +18,12 @@ def news(spark: SparkSession, source_dir: str, fields: list[str]) -> DataFrame:
 
 
 def epoch_second_events(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Messages with a string id and a whole-number ``ts``, at whole-second event time."""
+    """Messages with a string id and a whole-number ``ts``, at whole-second event time.
+
+    A ``ts`` outside the years 1 to 9999 is no event time: it would close every window at once.
+    """
     parsed = news(spark, source_dir, ["is_object", "news_entry_id", "ts"])
-    used = keep_rows(parsed, F.col("is_object") & F.col("news_entry_id").isNotNull() & F.col("ts").isNotNull(),
+    used = keep_rows(parsed, F.col("is_object") & F.col("news_entry_id").isNotNull() & has_timestamp("ts"),
                      ["topic_partition", "topic_offset", "broker_ts", "news_entry_id",
                       (epoch_second("ts") * F.lit(1000)).alias("event_ms")])
     return once_per_position(used)
@@ -29,7 +32,7 @@ def epoch_second_events(spark: SparkSession, source_dir: str) -> DataFrame:
 def millisecond_events(spark: SparkSession, source_dir: str) -> DataFrame:
     """Messages with a string id and a readable ``ts`` (epoch ms or ISO text), to the millisecond."""
     parsed = news(spark, source_dir, ["is_object", "news_entry_id", "event_ms"])
-    used = keep_rows(parsed, F.col("is_object") & F.col("news_entry_id").isNotNull() & F.col("event_ms").isNotNull(),
+    used = keep_rows(parsed, F.col("is_object") & F.col("news_entry_id").isNotNull() & has_timestamp("event_ms"),
                      ["topic_partition", "topic_offset", "broker_ts", "news_entry_id", "event_ms"])
     return once_per_position(used)
 
@@ -83,8 +86,6 @@ def running_impression_count(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def late_share_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per arrival hour: messages the window count uses, how many it drops as late, and their share."""
-    from tributary.functions.time import floor_timestamp
-
     marked = W.with_arrival_watermark(W.with_windows(epoch_second_events(spark, source_dir), "event_ms", 10_000),
                                       "event_ms", 5_000)
     late = F.coalesce(F.col("window_end_ms") <= F.col("watermark_ms"), F.lit(False))
