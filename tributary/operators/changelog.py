@@ -58,6 +58,31 @@ def with_previous_state(changes: DataFrame, order: list[str]) -> DataFrame:
             .drop("_prev"))
 
 
+def row_versions(changes: DataFrame) -> DataFrame:
+    """Every country a row has held and when: ``id, version, country, valid_from, valid_to``.
+
+    A version starts when an absent row appears or a present row changes country, and ends at the next
+    such change or at the row's removal.  Versions count up per id, also across removals.
+    """
+    state = with_previous_state(changes.select("log_pos", "row_id", "op", "after", "commit_ts"), ["log_pos"])
+    present, was = F.col("op") != "d", F.col("prev_present")
+    moved = ~F.col("after.country").eqNullSafe(F.col("prev_country"))
+    marked = state.select("log_pos", "row_id", "commit_ts", F.col("after.country").alias("country"),
+                          (present & (~was | moved)).cast("int").alias("starts"), (was & (~present | moved)).alias("ends"))
+    turns = marked.where((F.col("starts") == 1) | F.col("ends"))
+    numbered = prior_running_sum(turns, ["log_pos"], "starts", "_started", keys=["row_id"])
+    none = F.lit(None).cast("timestamp")
+    # A turn closes the version that ran until then and opens the next one.
+    sides = F.array(
+        F.struct(F.col("ends").alias("_real"), F.col("_started").alias("version"),
+                 F.lit(None).cast("string").alias("country"), none.alias("start"), F.col("commit_ts").alias("end")),
+        F.struct((F.col("starts") == 1).alias("_real"), (F.col("_started") + 1).alias("version"), F.col("country"),
+                 F.col("commit_ts").alias("start"), none.alias("end")))
+    return (numbered.select(F.col("row_id").alias("id"), F.inline(sides)).where("_real")
+            .groupBy("id", F.col("version").cast("bigint").alias("version"))
+            .agg(F.max("country").alias("country"), F.max("start").alias("valid_from"), F.max("end").alias("valid_to")))
+
+
 def integrity_problems(changes: DataFrame) -> DataFrame:
     """Changes that contradict the state before them: ``log_pos, row_id, op, problem``."""
     state = with_previous_state(changes.select("log_pos", "row_id", "op", "before", "after"), ["log_pos"])

@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from tributary.operators import changelog as C
 from tributary.plans import table_path
+from tributary.session import job_paths
+from tributary.sinks import files as FS
 from tributary.sources.changes import current_rows, once_per_change
-from tributary.sources.topics import read_table
+from tributary.sources.topics import read_table, stream_table
+from tributary.streaming.runner import run_batches
 
 
 def change_feed(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -45,6 +48,29 @@ def cdc_country_count_history(spark: SparkSession, source_dir: str) -> DataFrame
     return C.hourly_counts(change_feed(spark, source_dir))
 
 
+def cdc_row_history_job(spark: SparkSession, source_dir: str, target: str | None = None, checkpoint: str | None = None,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Every country each source row has held, with the time span, kept up to date as changes arrive.
+
+    A micro-batch adds its changes to a log and writes the history of the rows they touch anew, so
+    changes may arrive in any order and more than once.  The newest history of each row counts.
+    """
+    paths = job_paths(spark, "row-history", {"target": target, "checkpoint": checkpoint})
+    log, history = f"{paths['target']}/changes", f"{paths['target']}/history"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        FS.append_batch(batch.select("log_pos", "row_id", "op", "after", "commit_ts").distinct(), log, batch_id)
+        known = FS.read_batches(spark, log)
+        touched = spark.read.parquet(FS.batch_folder(log, batch_id)).select("row_id").distinct()
+        FS.append_batch(C.row_versions(once_per_change(known.join(touched, "row_id", "left_semi"))), history, batch_id)
+
+    run_batches(stream_table(spark, table_path(source_dir, "country_changes"), max_files_per_trigger), handle,
+                paths["checkpoint"])
+    versions = spark.read.parquet(history)
+    newest = versions.groupBy("id").agg(F.max("_batch").alias("_batch"))
+    return versions.join(newest, ["id", "_batch"], "left_semi").select("id", "version", "country", "valid_from", "valid_to")
+
+
 def cdc_feed_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Changes that contradict the rows current before them, with the first failed check."""
     return C.integrity_problems(change_feed(spark, source_dir))

@@ -9,6 +9,8 @@ from tributary.functions.time import floor_timestamp
 from tributary.operators import enrich as E
 from tributary.plans import table_path
 from tributary.plans.news_windows import news
+from tributary.session import job_paths
+from tributary.sinks import files as FS
 from tributary.sources.news import keep_rows
 from tributary.sources.rules import rule_feed
 from tributary.sources.topics import POSITION, once_per_position
@@ -86,6 +88,32 @@ def rule_lookup_retry_job(spark: SparkSession, source_dir: str, max_retries: int
         F.coalesce(F.col("hit.k") + 1, F.lit(max_retries + 1)).cast("int").alias("attempts"))
 
 
+def replay_dead_letters(dead: DataFrame, rules: DataFrame, recovered: str, unmatched: str, replay: int = 0) -> DataFrame:
+    """Look dead messages up in the rules as they stand now.
+
+    Those with a rule value are appended to ``recovered``, the others to ``unmatched``, from where the next
+    replay takes them.  ``replay`` numbers the run: running it again appends nothing.  Returns both.
+    """
+    spark = dead.sparkSession
+    current = E.latest_rules(rules).select(F.col("rule_key").alias("_k"), "rule_value")
+    looked = (dead.join(current, F.col("news_entry_id") == F.col("_k"), "left")
+              .select(*POSITION, "news_entry_id", F.col("rule_value").isNotNull().alias("recovered"), "rule_value").persist())
+    FS.append_batch(looked.where("recovered"), recovered, replay)
+    FS.append_batch(looked.where("NOT recovered"), unmatched, replay)
+    looked.unpersist()
+    return spark.read.parquet(FS.batch_folder(recovered, replay), FS.batch_folder(unmatched, replay))
+
+
+def dead_letter_replay_job(spark: SparkSession, source_dir: str, max_retries: int = 3, retry_delay_seconds: int = 60,
+                           recovered: str | None = None, unmatched: str | None = None) -> DataFrame:
+    """The messages that :func:`rule_lookup_retry_job` gave up, looked up again after the last rule update."""
+    paths = job_paths(spark, "dead-letters", {"recovered": recovered, "unmatched": unmatched})
+    looked = rule_lookup_retry_job(spark, source_dir, max_retries, retry_delay_seconds)
+    dead = looked.where(F.col("status") == "dead").select(*POSITION, "news_entry_id")
+    return replay_dead_letters(dead, rule_feed(spark, table_path(source_dir, "lookup_rules")),
+                               paths["recovered"], paths["unmatched"])
+
+
 def rule_coverage_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per arrival hour: messages with an entry id, how many had a rule value on arrival, and their share."""
     messages = _messages(spark, source_dir, [], with_id_only=True)

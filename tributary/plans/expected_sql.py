@@ -414,3 +414,47 @@ t AS (SELECT topic_partition, topic_offset, CASE
         THEN try_strptime(json_extract_string(value, '$.ts'), '%Y-%m-%dT%H:%M:%S.%gZ') END AS event_time
       FROM parsed WHERE is_object)
 SELECT *, strftime(event_time, '%Y-%m-%d %H:%M:%S') AS shown FROM t""")
+
+LATE_SEGMENTS_SQL = ("WITH " + NEWS_PARSED + f""",
+m AS (SELECT *, {_floor_us('event_ms * 1000', 60_000_000)} AS minute,
+             abs(event_ms * 1000 - epoch_us(broker_ts)) > 60000000 AS missed
+      FROM parsed WHERE is_object AND event_ms BETWEEN -62135596800000 AND 253402300799999)
+SELECT minute, news_entry_id, country, language, {_ROLLUP_SUMS}, count(*) FILTER (WHERE missed) AS added
+FROM m WHERE minute IN (SELECT minute FROM m WHERE missed) GROUP BY minute, news_entry_id, country, language""")
+
+ROW_HISTORY_SQL = ("WITH " + _CHANGES + """,
+s AS (SELECT log_pos, row_id, commit_ts, op <> 'd' AS present, CASE WHEN op <> 'd' THEN after.country END AS country FROM ch),
+p AS (SELECT *, coalesce(lag(present) OVER w, false) AS was, lag(country) OVER w AS old
+      FROM s WINDOW w AS (PARTITION BY row_id ORDER BY log_pos)),
+t AS (SELECT *, lead(commit_ts) OVER (PARTITION BY row_id ORDER BY log_pos) AS until
+      FROM p WHERE present <> was OR (present AND country IS DISTINCT FROM old))
+SELECT row_id AS id, row_number() OVER (PARTITION BY row_id ORDER BY log_pos) AS version, country,
+       make_timestamp(epoch_us(commit_ts)) AS valid_from, make_timestamp(epoch_us(until)) AS valid_to
+FROM t WHERE present""")
+
+EVENTS_ONCE_SQL = """
+WITH o AS (SELECT DISTINCT topic_partition, topic_offset, broker_ts, msg_key, value FROM news_topic
+           WHERE CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' ELSE false END),
+r AS (SELECT *, row_number() OVER (PARTITION BY msg_key, value ORDER BY broker_ts, topic_partition, topic_offset) AS rn,
+             count(*) OVER (PARTITION BY msg_key, value) AS sends FROM o)
+SELECT topic_partition, topic_offset, value, sends FROM r WHERE rn = 1"""
+
+DEAD_LETTERS_SQL = ("WITH " + _RULES + """
+SELECT t.topic_partition, t.topic_offset, t.news_entry_id, l.rule_value IS NOT NULL AS recovered, l.rule_value
+FROM (""" + RULE_RETRY_SQL + """) t LEFT JOIN latest l ON l.rule_key = t.news_entry_id
+WHERE t.status = 'dead'""")
+
+JSON_TABLE_SQL = ("WITH " + NEWS_PARSED + """
+SELECT news_entry_id, country, impression, ts,
+       CASE WHEN ts BETWEEN -62135596800000 AND 253402300799999
+            THEN make_timestamp((ts - ((ts % 1000) + 1000) % 1000) * 1000) END AS ts1
+FROM parsed WHERE is_object""")
+
+ARRIVAL_RETRACTIONS_SQL = ("WITH " + NEWS_PARSED + f""",
+n AS (SELECT {_floor_us('epoch_us(broker_ts)', 2_000_000)} AS batch_start, news_entry_id,
+             {_floor_us('epoch_us(broker_ts)', 10_000_000)} AS window_start, count(*) AS added
+      FROM parsed WHERE is_object GROUP BY ALL),
+c AS (SELECT *, CAST(sum(added) OVER (PARTITION BY news_entry_id, window_start ORDER BY batch_start) AS BIGINT) AS cnt FROM n)
+SELECT batch_start, is_add, news_entry_id, window_start, CAST(hour(window_start) AS INTEGER) AS hr,
+       CASE WHEN is_add THEN cnt ELSE cnt - added END AS cnt
+FROM c, (VALUES (true), (false)) k(is_add) WHERE is_add OR cnt > added""")

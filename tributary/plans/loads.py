@@ -7,17 +7,20 @@ from pyspark.sql import functions as F
 
 from tributary.functions.time import floor_timestamp
 from tributary.plans import table_path
-from tributary.session import fresh_dir
+from tributary.session import fresh_dir, job_paths
 from tributary.sinks import files as FS
 from tributary.sources.catalog import (TableDefinition, csv_problem, load_definition, open_table, register_view,
                                       save_definition)
+from tributary.sources.json_tables import SECONDS_OF_TS, open_json_table
 from tributary.sources.news import keep_rows, parse_news
-from tributary.sources.topics import POSITION, once_per_position, read_table
+from tributary.sources.topics import INPUT_PARTITIONS, POSITION, once_per_position, read_table, stream_table
 from tributary.streaming import buffering
-from tributary.streaming.runner import run_batches, topic_stream
+from tributary.streaming.runner import run_topic_batches, topic_stream
 
 SHARD_COLUMNS = ["news_entry_id", "country", "language", "impression", "click", "ts"]
 ADDED_STRING_COLUMNS = ["device", "channel"]
+#: Columns of the stream table ``user_behavior``.
+USER_BEHAVIOR = "news_entry_id STRING, country STRING, impression BIGINT, ts BIGINT"
 #: Matches a JSON string literal (kept as written) or a run of whitespace outside strings.
 JSON_STRING_OR_SPACE = r'("[^"\\]*+(?:\\.[^"\\]*+)*+")|\s+'
 
@@ -56,8 +59,8 @@ def sharded_olap_load_job(spark: SparkSession, source_dir: str, shards: int = 2,
             FS.append_batch(part, f"{output}/shard={shard}", batch_id, max_records_per_file=flush_rows)
         rows.unpersist()
 
-    query = run_batches(topic_stream(spark, table_path(source_dir, "news_topic")), handle, checkpoint,
-                        available_now=not continuous, processing_time="4 seconds")
+    query = run_topic_batches(stream_table(spark, table_path(source_dir, "news_topic")), handle, checkpoint,
+                              available_now=not continuous, processing_time="4 seconds")
     if continuous:
         return query
     loaded = spark.read.option("mergeSchema", "true").parquet(output)
@@ -133,6 +136,29 @@ def csv_topic_catalog_job(spark: SparkSession, source_dir: str, catalog: str | N
     return spark.newSession().table(f"{database}.mykafka")
 
 
+def stream_table_catalog_job(spark: SparkSession, source_dir: str, columns: str = USER_BEHAVIOR,
+                             computed: dict[str, str] | None = None, catalog: str | None = None,
+                             quarantine: str | None = None, database: str = "newsdb") -> DataFrame:
+    """Store the JSON stream table ``user_behavior`` in a catalog and read it by name in a new session.
+
+    ``columns`` and ``computed`` (name to SQL expression) are free to choose.  Values that are not JSON
+    objects are written to ``quarantine``.
+    """
+    paths = job_paths(spark, "stream-tables", {"catalog": catalog, "quarantine": quarantine})
+    computed = {"ts1": SECONDS_OF_TS} if computed is None else computed
+    watermark = {"column": "ts1", "delay": "5 seconds"} if "ts1" in computed else None
+    save_definition(spark, paths["catalog"], TableDefinition(
+        database=database, name="user_behavior", columns=columns, topic_path=table_path(source_dir, "news_topic"),
+        value_format="json", properties={"topic": "news_topic", "computed": computed, "watermark": watermark}))
+    session = spark.newSession()
+    for key in ("spark.sql.session.timeZone", INPUT_PARTITIONS):  # a new session starts from the cluster's settings
+        if spark.conf.get(key, None):
+            session.conf.set(key, spark.conf.get(key))
+    rows, others = open_json_table(session, load_definition(session, paths["catalog"], database, "user_behavior"))
+    others.write.mode("errorifexists").parquet(paths["quarantine"])
+    return rows
+
+
 def compact_json(value: F.Column) -> F.Column:
     """JSON text without whitespace between tokens; members, order, numbers and strings as written."""
     return F.regexp_replace(value, JSON_STRING_OR_SPACE, "$1")

@@ -10,9 +10,12 @@ from tributary.operators import quality as Q
 from tributary.operators import rollup as R
 from tributary.operators import sketches as S
 from tributary.sinks import files as FS
+from tributary.plans import table_path
 from tributary.plans.news_windows import news
+from tributary.session import fresh_dir, job_paths
 from tributary.sources.news import keep_rows
 from tributary.sources.topics import POSITION, once_per_position
+from tributary.streaming.jobs import run_news_minute_rollup
 
 HOUR = 3600
 
@@ -30,10 +33,18 @@ def minute_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.rollup(stamped, "stamp", "minute", out="minute")
 
 
-def news_minute_rollup_load_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Minute rollup of the news topic stamped with arrival time (the acceptance check always passes)."""
-    return minute_rollup(spark, source_dir).select(
-        "minute", "news_entry_id", "country", "language", "impression_cnt", "click_cnt", "count")
+def news_minute_rollup_load_job(spark: SparkSession, source_dir: str, target: str | None = None,
+                                rejects: str | None = None, checkpoint: str | None = None,
+                                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Load the minute rollup of arrival-stamped messages into a table of one-minute segments, and read it back.
+
+    Runs as a stream (:func:`tributary.streaming.jobs.run_news_minute_rollup`): a second run with the
+    same ``target`` adds only new messages.
+    """
+    paths = job_paths(spark, "minute-rollup", {"target": target, "rejects": rejects, "checkpoint": checkpoint})
+    run_news_minute_rollup(spark, table_path(source_dir, "news_topic"), paths["checkpoint"], paths["target"],
+                           paths["rejects"], max_files_per_trigger=max_files_per_trigger)
+    return read_segments(spark, paths["target"], "minute")
 
 
 def rollup_regrain(spark: SparkSession, source_dir: str, grain: str = "hour", output: str | None = None,
@@ -105,6 +116,34 @@ def event_time_minute_rollup(spark: SparkSession, source_dir: str, period_second
     return read_segments(spark, output, "minute")
 
 
+def late_segment_backfill_job(spark: SparkSession, source_dir: str, period_seconds: float = 60,
+                              corrections: str | None = None) -> DataFrame:
+    """Whole minutes of the event-time rollup again, where messages came too late or too early for it.
+
+    A minute that lost no message gives no rows.  ``added`` counts the messages of a row that the live
+    rollup had refused.  The rebuilt minutes are written to ``corrections`` (default: a new folder), a
+    table in folders by minute; :func:`corrected_segments` puts them in the place of the live ones.
+    """
+    fields = ["news_entry_id", "country", "language", "impression", "click", "event_ms"]
+    events = _objects(spark, source_dir, fields).where(has_timestamp("event_ms"))
+    accepted, _ = R.acceptance("event_ms", "broker_ts", period_seconds)
+    marked = (events.withColumn("missed", (~accepted).cast("int"))
+              .withColumn("event_time", F.timestamp_millis("event_ms")))
+    rolled = R.rollup(marked, "event_time", "minute", out="minute", metrics={**R.METRICS, "added": "missed"}).persist()
+    incomplete = rolled.where(F.col("added") > 0).select("minute").distinct()
+    path = corrections or fresh_dir(spark, "late-segments")
+    write_segments(rolled.join(incomplete, "minute", "left_semi"), path, "minute")
+    rolled.unpersist()
+    return spark.read.schema(rolled.schema).parquet(path).select(
+        "minute", "news_entry_id", "country", "language", "impression_cnt", "click_cnt", "count", "added")
+
+
+def corrected_segments(live: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Minute segments with every rebuilt minute in the place of the live one, as a whole."""
+    rebuilt = corrections.select("minute").distinct()
+    return live.join(rebuilt, "minute", "left_anti").unionByName(corrections.select(*live.columns))
+
+
 def message_quarantine(spark: SparkSession, source_dir: str, quarantine: str | None = None) -> DataFrame:
     """Every message with the first reason it cannot become an (id, ts) record, and its raw value.
 

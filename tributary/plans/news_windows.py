@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tributary.functions.time import epoch_second, floor_timestamp, has_timestamp
+from tributary.functions.time import epoch_second, floor_timestamp, has_timestamp, local_hour
 from tributary.operators import windows as W
 from tributary.plans import table_path
 from tributary.sources.news import keep_rows, parse_news
 from tributary.sources.topics import once_per_position, read_table
+from tributary.streaming.runner import print_batch
 
 
 def news(spark: SparkSession, source_dir: str, fields: list[str]) -> DataFrame:
@@ -76,6 +77,32 @@ def arrival_window_counts_job(spark: SparkSession, source_dir: str, tz: str = "U
     return counts.select(F.lit(True).alias("is_add"), "news_entry_id", "hr", "cnt")
 
 
+def arrival_window_retractions(spark: SparkSession, source_dir: str, batch_seconds: int = 2, tz: str = "UTC",
+                               console: bool = False) -> DataFrame:
+    """What the arrival-time window count prints: per micro-batch, old counts withdrawn and new ones added.
+
+    A micro-batch holds the messages of ``batch_seconds`` of arrival time.  ``console`` prints the rows in
+    order, each withdrawal before the addition that replaces it.
+    """
+    parsed = news(spark, source_dir, ["is_object", "news_entry_id"])
+    used = once_per_position(keep_rows(parsed, F.col("is_object"),
+                                       ["topic_partition", "topic_offset", "broker_ts", "news_entry_id"]))
+    added = (used.groupBy(floor_timestamp("broker_ts", batch_seconds).alias("batch_start"), "news_entry_id",
+                          floor_timestamp("broker_ts", 10).alias("window_start"))
+             .agg(F.count(F.lit(1)).alias("_new")))
+    # A window meets few batches, so a busy entry spreads over its windows.
+    so_far = Window.partitionBy("news_entry_id", "window_start").orderBy("batch_start")
+    counted = added.withColumn("_cnt", F.sum("_new").over(so_far.rowsBetween(Window.unboundedPreceding, 0)))
+    rows = F.array(F.struct(F.lit(False).alias("is_add"), (F.col("_cnt") - F.col("_new")).alias("cnt")),
+                   F.struct(F.lit(True).alias("is_add"), F.col("_cnt").alias("cnt")))
+    emitted = (counted.select("batch_start", "news_entry_id", "window_start", F.inline(rows)).where(F.col("cnt") > 0)
+               .select("batch_start", "is_add", "news_entry_id", "window_start",
+                       local_hour(F.unix_seconds("window_start"), tz).cast("int").alias("hr"), "cnt"))
+    if console:
+        print_batch(emitted.orderBy("batch_start", "window_start", "news_entry_id", "is_add"), label="windows")
+    return emitted
+
+
 def running_impression_count(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per entry (null included), how many messages carry a whole-number impression."""
     parsed = news(spark, source_dir, ["is_object", "news_entry_id", "impression"])

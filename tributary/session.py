@@ -64,3 +64,22 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder path under the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/tributary/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def job_paths(spark: SparkSession, label: str, given: dict[str, str | None]) -> dict[str, str]:
+    """The given paths, and new ones where none is given.
+
+    A checkpoint belongs to its target: it is kept inside a given target, so the next run
+    of the job goes on where the last one stopped.
+    """
+    home = given.get("target") or given.get("output") or given.get("archive")
+    root = None
+    paths = {}
+    for name, path in given.items():
+        if path is None and name == "checkpoint" and home:
+            path = f"{home.rstrip('/')}/_checkpoint"
+        elif path is None:
+            root = root or fresh_dir(spark, label)
+            path = f"{root}/{name}"
+        paths[name] = path
+    return paths

@@ -25,7 +25,7 @@ from tributary.sources.changes import latest_change_per_row
 from tributary.sources.news import keep_rows, parse_news
 from tributary.sources.topics import POSITION, stream_table
 from tributary.streaming.retract import run_change_retractions, run_retracting_count
-from tributary.streaming.runner import print_batch, run_batches, topic_stream
+from tributary.streaming.runner import print_batch, run_batches, run_topic_batches, topic_stream
 
 
 def _sink(output: str, console: bool):
@@ -162,11 +162,11 @@ def run_news_minute_rollup(spark: SparkSession, source: str, checkpoint: str, se
     from tributary.plans.news_metrics import segment_rows
 
     fields = ["is_object", "news_entry_id", "country", "language", "impression", "click"]
-    parsed = parse_news(topic_stream(spark, source, max_files_per_trigger), fields)
     clock = F.current_timestamp() if wall_clock else F.col("broker_ts")
-    stamped = keep_rows(parsed, F.col("is_object"),
-                        [*POSITION, *fields[1:], F.date_trunc("millisecond", clock).alias("stamp"),
-                         F.col("broker_ts")])
+
+    def stamped(batch: DataFrame) -> DataFrame:
+        return keep_rows(parse_news(batch, fields), F.col("is_object"),
+                         [*POSITION, *fields[1:], F.date_trunc("millisecond", clock).alias("stamp"), "broker_ts"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -176,7 +176,8 @@ def run_news_minute_rollup(spark: SparkSession, source: str, checkpoint: str, se
         FS.append_batch(segment_rows(partial, "minute"), segments, batch_id, partition_by=["segment"])
         batch.unpersist()
 
-    return run_batches(stamped, handle, checkpoint, available_now=available_now, processing_time="1 minute")
+    return run_topic_batches(stream_table(spark, source, max_files_per_trigger), handle, checkpoint, prepare=stamped,
+                             available_now=available_now, processing_time="1 minute")
 
 
 def run_change_print(spark: SparkSession, source: str, checkpoint: str, output: str, db: str = "newsdb",

@@ -1,7 +1,7 @@
 """Running streaming jobs over exported topics.
 
 Jobs read a topic folder as a file stream (a Kafka topic in production; see
-:func:`kafka_topic_stream`), keep one row per topic position, and hand each
+:func:`kafka_topic_stream`), keep one row per topic position (:func:`run_topic_batches`), and hand each
 micro-batch to a handler inside ``foreachBatch``.  Handlers write with
 :func:`tributary.sinks.files.append_batch` or an idempotent JDBC write, so a
 batch replayed after a restart changes nothing.  Progress lives in the
@@ -17,8 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tributary.operators.offsets import joined_runs, offset_runs
+from tributary.sinks import files as FS
 from tributary.sources.topics import POSITION, stream_table
 
+RUNS_SCHEMA = "topic_partition INT, first_offset BIGINT, last_offset BIGINT"
+
 
 def topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A topic export as a stream, one row per position.
@@ -63,6 +67,38 @@ def run_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None], ch
     return query
 
 
+def run_topic_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
+                      prepare: Callable[[DataFrame], DataFrame] | None = None, **options) -> StreamingQuery:
+    """As :func:`run_batches` for a topic; the handler gets every message once, however often it is delivered.
+
+    What was read is remembered as unbroken runs of offsets per topic partition, next to the checkpoint,
+    one version per micro-batch.  Offsets have few gaps, so this record stays small however many
+    messages pass.  ``prepare`` narrows a batch before copies are dropped; it keeps the position columns.
+    """
+    seen = f"{checkpoint.rstrip('/')}/positions"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        fresh = (prepare(batch) if prepare else batch).distinct()
+        positions = batch.select(*POSITION)
+        known = None
+        if batch_id > 0:
+            known = spark.read.schema(RUNS_SCHEMA).parquet(FS.batch_folder(seen, batch_id - 1))
+            fresh, positions = _outside(fresh, known), _outside(positions, known)
+        handler(fresh, batch_id)
+        runs = offset_runs(positions, ["topic_partition"]).select("topic_partition", "first_offset", "last_offset")
+        FS.append_batch(joined_runs(runs.unionByName(known), ["topic_partition"]) if known is not None else runs, seen, batch_id)
+
+    return run_batches(stream, handle, checkpoint, **options)
+
+
+def _outside(rows: DataFrame, runs: DataFrame) -> DataFrame:
+    """The rows whose position lies in none of the runs."""
+    known = runs.select(F.col("topic_partition").alias("_p"), "first_offset", "last_offset")
+    inside = (F.col("topic_partition") == F.col("_p")) & F.col("topic_offset").between(F.col("first_offset"), F.col("last_offset"))
+    return rows.join(known, inside, "left_anti")
+
+
 def with_retries(action: Callable[[], None], retries: int = 3) -> None:
     """Run a replay-safe write; after a failure, try again up to ``retries`` times."""
     for left in range(retries, -1, -1):
