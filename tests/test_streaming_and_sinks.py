@@ -194,7 +194,7 @@ def test_streaming_country_upsert_matches_batch(spark, sf_small):
         chunk.coalesce(1).write.parquet(os.path.join(base, "feed", f"c{i}"))
     SJ.run_cdc_country_count_upsert(spark, os.path.join(base, "feed", "*"), f"{base}/ckpt", f"{base}/target",
                                     f"{base}/replica", max_files_per_trigger=1)
-    assert_same_rows(SJ.latest_version(spark, f"{base}/target"), R.CDC_COUNT_SQL, sf_small)
+    assert_same_rows(SJ.current_counts(spark, f"{base}/target"), R.CDC_COUNT_SQL, sf_small)
 
 
 def _last_adds(rows, keys):
@@ -400,7 +400,6 @@ def test_reader_resumes_from_its_positions(spark, sf_small):
 
 
 def test_exact_window_stream_equals_batch_however_cut(spark, sf_small):
-    from tributary.plans import news_windows as NW
     from tributary.streaming import arrival_order as AO
 
     base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
@@ -419,7 +418,7 @@ def test_exact_window_stream_equals_batch_however_cut(spark, sf_small):
     AO.run_epoch_window_counts_exact(spark, f"{base}/topic", f"{base}/ckpt", f"{base}/out", f"{base}/state",
                                      max_files_per_trigger=1)
     streamed = FS.read_batches(spark, f"{base}/out").select("news_entry_id", "hr", "cnt")
-    assert multiset(streamed.collect()) == multiset(NW.epoch_window_counts_job(spark, sf_small).collect())
+    assert_same_rows(streamed, R.EPOCH_WINDOW_COUNTS_SQL, sf_small)
 
 
 def test_codec_and_schema_checks(spark, sf_small):

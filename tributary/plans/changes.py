@@ -11,6 +11,7 @@ from tributary.session import job_paths
 from tributary.sinks import files as FS
 from tributary.sources.changes import current_rows, once_per_change
 from tributary.sources.topics import read_table, stream_table
+from tributary.streaming.jobs import current_counts, run_cdc_country_count_upsert
 from tributary.streaming.runner import run_batches
 
 
@@ -19,9 +20,19 @@ def change_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     return once_per_change(read_table(spark, table_path(source_dir, "country_changes")))
 
 
-def cdc_country_count_upsert_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Target table ``(country, cnt)`` after applying the whole feed; emptied countries are gone."""
-    return C.count_per_value(change_feed(spark, source_dir)).select("country", "cnt")
+def cdc_country_count_upsert_job(spark: SparkSession, source_dir: str, target: str | None = None,
+                                 replica: str | None = None, checkpoint: str | None = None,
+                                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Apply the change stream to table ``(country, cnt)`` and read it back; emptied countries are gone.
+
+    A second run with the same paths goes on where the first one stopped.
+    """
+    if target and not replica:
+        replica = f"{target.rstrip('/')}/_replica"
+    paths = job_paths(spark, "country-counts", {"target": target, "replica": replica, "checkpoint": checkpoint})
+    run_cdc_country_count_upsert(spark, table_path(source_dir, "country_changes"), paths["checkpoint"], paths["target"],
+                                 paths["replica"], max_files_per_trigger=max_files_per_trigger)
+    return current_counts(spark, paths["target"])
 
 
 def cdc_database_change_print_job(spark: SparkSession, source_dir: str, db: str = "newsdb") -> DataFrame:

@@ -13,29 +13,34 @@ whole history, however the input is cut into batches or restarted.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tributary.functions.time import local_hour
+from tributary.functions.time import epoch_second, has_timestamp, local_hour
 from tributary.operators.windows import with_arrival_watermark, with_windows
 from tributary.sinks import files as FS
-from tributary.streaming.runner import print_batch, run_batches
+from tributary.sources.news import keep_rows, parse_news
+from tributary.sources.topics import POSITION, stream_table
+from tributary.streaming.runner import print_batch, run_topic_batches
 
 OPEN_SCHEMA = "news_entry_id string, window_start_ms bigint, window_end_ms bigint, cnt bigint"
 MAX_SCHEMA = "max_event_ms bigint"
 
 
-def run_exact_window_counts(used: DataFrame, output: str, state: str, checkpoint: str, tz: str = "UTC",
-                            size_ms: int = 10_000, delay_ms: int = 5_000, console: bool = False,
-                            available_now: bool = True) -> StreamingQuery:
-    """Run the count over a stream of ``topic_partition, topic_offset, broker_ts, news_entry_id, event_ms``.
+def run_exact_window_counts(topic: DataFrame, used: Callable[[DataFrame], DataFrame], output: str, state: str,
+                            checkpoint: str, tz: str = "UTC", size_ms: int = 10_000, delay_ms: int = 5_000,
+                            console: bool = False, available_now: bool = True) -> StreamingQuery:
+    """Run the count over a topic stream.
 
+    ``used`` reads ``topic_partition, topic_offset, broker_ts, news_entry_id, event_ms`` from its messages.
     Writes ``news_entry_id, window_start_ms, hr, cnt`` for each window when it
     closes.  ``state`` holds the open windows and the largest event time, one
     version per micro-batch.
     """
-    spark = used.sparkSession
+    spark = topic.sparkSession
 
     def previous(name: str, schema: str, batch_id: int) -> DataFrame:
         if batch_id == 0:
@@ -45,7 +50,7 @@ def run_exact_window_counts(used: DataFrame, output: str, state: str, checkpoint
     def handle(batch: DataFrame, batch_id: int) -> None:
         open_windows = previous("open", OPEN_SCHEMA, batch_id)
         seen_max = previous("max", MAX_SCHEMA, batch_id).select(F.max("max_event_ms")).first()[0]
-        rows = with_windows(batch.distinct(), "event_ms", size_ms)
+        rows = with_windows(batch, "event_ms", size_ms).persist()
         marked = with_arrival_watermark(rows, "event_ms", delay_ms)
         if seen_max is not None:
             marked = marked.withColumn("watermark_ms", F.greatest("watermark_ms", F.lit(seen_max - delay_ms)))
@@ -74,20 +79,19 @@ def run_exact_window_counts(used: DataFrame, output: str, state: str, checkpoint
         if console:
             print_batch(emitted, label="windows")
         merged.unpersist()
+        rows.unpersist()
 
-    return run_batches(used, handle, checkpoint, available_now=available_now)
+    return run_topic_batches(topic, handle, checkpoint, prepare=used, available_now=available_now)
 
 
 def run_epoch_window_counts_exact(spark: SparkSession, source: str, checkpoint: str, output: str, state: str,
                                   tz: str = "UTC", console: bool = False, available_now: bool = True,
                                   max_files_per_trigger: int | None = None) -> StreamingQuery:
     """The whole-second event-time window count of the news topic as an exact stream."""
-    from tributary.functions.time import epoch_second
-    from tributary.sources.news import keep_rows, parse_news
-    from tributary.sources.topics import POSITION
-    from tributary.streaming.runner import topic_stream
+    def used(messages: DataFrame) -> DataFrame:
+        parsed = parse_news(messages, ["is_object", "news_entry_id", "ts"])
+        return keep_rows(parsed, F.col("is_object") & F.col("news_entry_id").isNotNull() & has_timestamp("ts"),
+                         [*POSITION, "broker_ts", "news_entry_id", (epoch_second("ts") * F.lit(1000)).alias("event_ms")])
 
-    parsed = parse_news(topic_stream(spark, source, max_files_per_trigger), ["is_object", "news_entry_id", "ts"])
-    used = keep_rows(parsed, F.col("is_object") & F.col("news_entry_id").isNotNull() & F.col("ts").isNotNull(),
-                     [*POSITION, "broker_ts", "news_entry_id", (epoch_second("ts") * F.lit(1000)).alias("event_ms")])
-    return run_exact_window_counts(used, output, state, checkpoint, tz, console=console, available_now=available_now)
+    return run_exact_window_counts(stream_table(spark, source, max_files_per_trigger), used, output, state, checkpoint,
+                                   tz, console=console, available_now=available_now)

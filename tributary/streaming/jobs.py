@@ -75,23 +75,33 @@ def run_cdc_country_count_upsert(spark: SparkSession, source: str, checkpoint: s
                                  max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep ``(country, cnt)`` current from a change stream.
 
-    Every micro-batch merges its changes into a replica holding the last
-    change per row id, deletes included, so that replayed or late-delivered
-    older changes change nothing, and writes the recount of the rows not
-    deleted as the next target version.  Version folders are named by batch
-    id: a replayed batch rewrites its own version.
+    ``replica`` holds the last change of every row, deletes included, so changes delivered late or
+    again alter nothing.  A micro-batch adds only the rows it touches, and moves the counts by what
+    these rows held before and hold now.  Counts are written as one small version per batch.
     """
     changes = stream_table(spark, source, max_files_per_trigger)
+    countries = "country STRING, cnt BIGINT"
+
+    def held(rows: DataFrame, weight: int) -> DataFrame:
+        return rows.where(F.col("op") != "d").select(F.col("after.country").alias("country"),
+                                                     F.lit(weight).cast("bigint").alias("cnt"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.distinct().select("row_id", "op", "after", "log_pos", "commit_ts")
+        fresh = latest_change_per_row(batch.select("row_id", "op", "after", "log_pos", "commit_ts"))
+        counts = spark.createDataFrame([], countries)
         if batch_id > 0:
-            fresh = spark.read.parquet(FS.batch_folder(replica, batch_id - 1)).unionByName(fresh)
-        FS.append_batch(latest_change_per_row(fresh), replica, batch_id)
-        merged = spark.read.parquet(FS.batch_folder(replica, batch_id))
-        counts = (merged.where(F.col("op") != "d").groupBy(F.col("after.country").alias("country"))
-                  .agg(F.count(F.lit(1)).alias("cnt")))
-        FS.append_batch(counts, target, batch_id)
+            fresh = fresh.persist()
+            earlier = spark.read.parquet(replica).where(F.col("_batch") < batch_id).drop("_batch")
+            before = latest_change_per_row(earlier.join(fresh.select("row_id"), "row_id", "left_semi")).persist()
+            counts = spark.read.schema(countries).parquet(FS.batch_folder(target, batch_id - 1)).unionByName(held(before, -1))
+            FS.append_batch(latest_change_per_row(before.unionByName(fresh)), replica, batch_id)
+            before.unpersist()
+            fresh.unpersist()
+        else:
+            FS.append_batch(fresh, replica, batch_id)
+        now = held(spark.read.parquet(FS.batch_folder(replica, batch_id)), 1)
+        # A country without rows keeps a zero, so that every version has rows; readers leave it out.
+        FS.append_batch(counts.unionByName(now).groupBy("country").agg(F.sum("cnt").alias("cnt")), target, batch_id)
 
     writer = changes.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
@@ -101,8 +111,13 @@ def run_cdc_country_count_upsert(spark: SparkSession, source: str, checkpoint: s
     return query
 
 
+def current_counts(spark: SparkSession, target: str) -> DataFrame:
+    """The target of :func:`run_cdc_country_count_upsert`; a country whose rows all left has no row."""
+    return latest_version(spark, target).where(F.col("cnt") > 0)
+
+
 def latest_version(spark: SparkSession, table: str) -> DataFrame:
-    """The newest version of a versioned table written by :func:`run_cdc_country_count_upsert`."""
+    """The newest version of a table that is written as one version per micro-batch."""
     versions = spark.read.parquet(table).select(F.max("_batch")).first()[0]
     return spark.read.parquet(table).where(F.col("_batch") == versions).drop("_batch")
 
