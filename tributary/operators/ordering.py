@@ -57,7 +57,7 @@ def prior_max_by_time(df: DataFrame, time: str, order: list[str], value: str, ou
     rows = df.withColumn("_second", F.unix_seconds(time))
     hour = F.floor(F.col("_second") / 3600)
     seconds = rows.groupBy("_second").agg(F.max(value).alias("_peak")).withColumn("_hour", hour)
-    hours = rows.groupBy(hour.alias("_hour")).agg(F.max(value).alias("_hour_peak"))
+    hours = seconds.groupBy("_hour").agg(F.max("_peak").alias("_hour_peak"))
     hours = hours.select("_hour", F.max("_hour_peak").over(Window.orderBy("_hour").rowsBetween(*before)).alias("_past"),
                          F.max("_hour_peak").over(Window.partitionBy()).alias("_total"))
     in_hour = F.max("_peak").over(Window.partitionBy("_hour").orderBy("_second").rowsBetween(*before))

@@ -68,9 +68,14 @@ def rollup_regrain(spark: SparkSession, source_dir: str, grain: str = "hour", ou
 
 
 def segment_rows(rolled: DataFrame, time_col: str) -> DataFrame:
-    """A rollup with its ``segment`` (start as yyyyMMddHHmm), arranged for a write in folders by segment."""
-    return FS.spread_by_folder(rolled.withColumn("segment", F.date_format(time_col, "yyyyMMddHHmm")), ["segment"],
-                               ["news_entry_id", "country", "language"])
+    """A rollup with its ``segment`` folder, arranged for the write.
+
+    A folder holds the segments that start in one hour and is named by its start (yyyyMMddHHmm): a folder
+    for every minute would hold a few rows each, and cost more to list than to read.
+    """
+    hour = F.date_format(F.date_trunc("hour", F.col(time_col)), "yyyyMMddHHmm")
+    return FS.spread_by_folder(rolled.withColumn("segment", hour), ["segment"],
+                               [time_col, "news_entry_id", "country", "language"])
 
 
 def write_segments(rolled: DataFrame, path: str, time_col: str) -> None:

@@ -29,7 +29,12 @@ def read_table(spark: SparkSession, path: str, spread: bool = False) -> DataFram
     to :data:`INPUT_PARTITIONS` partitions, if the session sets it.
     """
     df = spark.read.parquet(path)
-    partitions = spark.conf.get(INPUT_PARTITIONS, None) if spread else None
+    return spread_rows(df) if spread else df
+
+
+def spread_rows(df: DataFrame) -> DataFrame:
+    """The rows dealt to :data:`INPUT_PARTITIONS` partitions, if the session sets it."""
+    partitions = df.sparkSession.conf.get(INPUT_PARTITIONS, None)
     return df.repartition(int(partitions)) if partitions else df
 
 

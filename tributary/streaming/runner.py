@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tributary.operators.offsets import joined_runs, offset_runs
 from tributary.sinks import files as FS
-from tributary.sources.topics import POSITION, stream_table
+from tributary.sources.topics import POSITION, spread_rows, stream_table
 
 RUNS_SCHEMA = "topic_partition INT, first_offset BIGINT, last_offset BIGINT"
 
@@ -79,7 +79,7 @@ def run_topic_batches(stream: DataFrame, handler: Callable[[DataFrame, int], Non
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        fresh = (prepare(batch) if prepare else batch).distinct()
+        fresh = (prepare(spread_rows(batch)) if prepare else batch).distinct()
         positions = batch.select(*POSITION)
         known = None
         if batch_id > 0:
