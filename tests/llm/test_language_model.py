@@ -68,3 +68,41 @@ def test_chances_after_every_word_add_up_to_one(spark, tmp_path):
         if (w, "$") in pairs and w in after and ("b", "$") in pairs:
             end = lambda x: factor[min(pairs[x, "$"], 6)] * pairs[x, "$"] / sum(n for (a, _), n in pairs.items() if a == x)
             assert score[1001 + i] - score[1000] == pytest.approx(math.log10(after[w] * end(w) / end("b")))
+
+
+def katz_scores(tokens, trained):
+    """Plain backoff scores with counts of all pairs; ``tokens`` are the texts' words, each with None at its end."""
+    ones = Counter(w for i in trained for w in tokens[i])
+    pairs = Counter(p for i in trained for p in zip(["^", *tokens[i]], tokens[i]))
+    contexts, after = Counter(), {}
+    for (a, w), n in pairs.items():
+        contexts[a] += n
+        after.setdefault(a, []).append(w)
+    factor = lm.discounts(np.array(list(pairs.values())))
+    held = lambda a, w: factor[min(pairs[a, w], lm.DISCOUNTED + 1)] * pairs[a, w] / contexts[a]
+    one = lambda w: (ones[w] + 0.1) / (ones.total() + 0.1 * (len(ones) + 1))
+    left = {a: (1 - sum(held(a, w) for w in found)) / (1 - sum(map(one, found))) for a, found in after.items()}
+    return {i: sum(math.log10(held(a, w) if pairs[a, w] else left.get(a, 1) * one(w)) for a, w in zip(["^", *t], t))
+            for i, t in tokens.items()}
+
+
+@pytest.mark.parametrize("head_bits, shard", [(18, 2_000_000), (5, 500), (2, 300)])
+def test_rare_words_have_their_own_pairs(spark, tmp_path, monkeypatch, head_bits, shard):
+    monkeypatch.setattr(lm, "HEAD_BITS", head_bits)
+    monkeypatch.setattr(lm, "SHARD_TOKENS", shard)
+    rng = random.Random(5)
+    follows = {w: rng.choices(range(150), k=4) for w in range(150)}
+    rows = []
+    for i in range(200):
+        word, text = rng.randrange(150), []
+        for _ in range(rng.choice([0, 1, 8, 60])):
+            text.append(f"w{word}" if rng.random() > 0.02 else f"new{rng.randrange(10**6)}")
+            word = rng.choice(follows[word]) if rng.random() < 0.8 else int(150 * rng.random() ** 3)
+        rows.append((i, " ".join(text)))
+    rows.append((200, "same words " * 700))
+    path = str(tmp_path / "documents.parquet")
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(3).write.parquet(path)
+    docs = spark.read.parquet(path)
+    expected = katz_scores({i: [*t.split(), None] for i, t in rows}, [i for i, _ in rows if i % 10])
+    got = {r.doc_id: r.score for r in lm.text_scores(docs, docs.doc_id % 10 != 0).collect()}
+    assert got == pytest.approx(expected)

@@ -4,11 +4,12 @@ A pair's count is discounted by Good-Turing; what that frees goes to words
 not seen after the first word, in proportion to their own frequency, so
 the chances of all words after any word add up to one.
 
-Words are counted exactly.  Those with at least a 2**-18 share of all tokens, which can
-be no more than 2**18, go to every task; all others form one class, inside
-which a word's own count decides.  Pair counts live in shards: each
-text sends its pairs to the shards, which count them, score them and send
-back one sum per text.
+All words and all pairs of words are counted exactly, as 64-bit hashes.  Words with at
+least a 2**-18 share of all tokens, which can be no more than 2**18, are known to every task by a
+short number.  Pair counts live in shards: each text sends its pairs to the shards,
+which count them, score them and send back one sum per text.  A pair with a rarer word goes to that word's
+shard, so the shard knows how often the word occurs, too.  Shards score with plain counts; the
+discounts come from the counts of counts of all shards together and are added at the end.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .tables import row_number, saved
-from .words import Words, blocks, mixed, positions, words
+from .words import FACTORS, Words, blocks, mixed, positions, words
 
 #: Share of all tokens from which a word is known to every task, as a power of two.
 HEAD_BITS = 18
@@ -34,6 +35,8 @@ DISCOUNTED = 5
 SHARD_TOKENS = 2_000_000
 #: The token that ends each text.
 END = np.uint64(0x5851F42D4C957F2D)
+#: What stands before the first token of each text.
+START = np.uint64(0x14057B7EF767814F)
 _IDS = HEAD_BITS + 1
 _TEXTS = 14
 
@@ -61,9 +64,9 @@ class Vocabulary(NamedTuple):
         return np.append(self.counts + ADDED, self.rare_total) / self.total
 
     def contexts(self) -> np.ndarray:
-        """How often each head word, any other word, and the start of a text come before a token."""
+        """How often each head word and, last, the start of a text come before a token; 1 for the class of all others."""
         before = np.where(self.keys == END, 0, self.counts)
-        return np.append(before, [self.tokens - self.counts.sum() - self.texts * (END not in self.keys), self.texts])
+        return np.maximum(np.append(before, [1, self.texts]), 1)
 
 
 def _tokens(found: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -85,14 +88,14 @@ def learn_words(training: DataFrame) -> tuple[DataFrame, Vocabulary]:
     end = int(END.view(np.int64))
     tokens, types, texts = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n"), F.coalesce(
         F.sum(F.when(F.col("word") == end, F.col("n"))), F.lit(0))).first()
-    head = counts.where(F.col("n") >= tokens / 2**HEAD_BITS).toArrow()
+    head = counts.where((F.col("n") >= tokens / 2**HEAD_BITS) | (F.col("word") == end)).toArrow()
     keys, often = head["word"].to_numpy().view(np.uint64), head["n"].to_numpy()
     order = np.argsort(keys)
     return counts, Vocabulary(keys[order], often[order].astype(np.int64), int(tokens), int(types), int(texts))
 
 
 def _pair_batches(vocabulary: Vocabulary, shards: int):
-    """Each block's word pairs for each shard: pair, training flag and text in one number."""
+    """Each block's word pairs for each shard: pair, training flag and text in one number, and the hashes of rare words."""
     rare, start = len(vocabulary.keys), len(vocabulary.keys) + 1
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,31 +103,39 @@ def _pair_batches(vocabulary: Vocabulary, shards: int):
             row, training = batch.column(0).to_numpy(), batch.column(1).to_numpy(zero_copy_only=False).astype(np.int64)
             for block in blocks(batch.column(2)):
                 numbers, bounds = _tokens(words(block, fold=True))
-                ids = np.minimum(positions(vocabulary.keys, numbers), rare)
-                before = np.empty_like(ids)
-                before[1:] = ids[:-1]
+                ids = positions(vocabulary.keys, numbers)
+                before, previous = np.roll(ids, 1), np.roll(numbers, 1)
                 before[bounds[:-1]] = start
                 pair = before << _IDS | ids
                 text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-                shard = (mixed(pair.astype(np.uint64)) % np.uint64(shards)).astype(np.int64)
+                home = np.where(ids == rare, numbers, np.where(before == rare, previous, pair.astype(np.uint64)))
+                shard = (mixed(home) % np.uint64(shards)).astype(np.int64)
                 event = (pair << 1 | training[block.first:block.last][text]) << _TEXTS | text
                 order = np.argsort(shard, kind="stable")
                 filled, at = np.unique(shard[order], return_index=True)
+                ends = np.append(at, len(order))
+
+                def hashes(values: np.ndarray, there: np.ndarray) -> pa.ListArray:
+                    places = np.append(0, np.cumsum(there[order]))[ends].astype(np.int32)
+                    return pa.ListArray.from_arrays(places, values[order][there[order]].view(np.int64))
+
                 yield pa.RecordBatch.from_arrays([
                     pa.array(filled), pa.array(np.full(len(filled), row[block.first])),
-                    pa.ListArray.from_arrays(np.append(at, len(order)).astype(np.int32), event[order])],
-                    ["shard", "first", "events"])
+                    pa.ListArray.from_arrays(ends.astype(np.int32), event[order]),
+                    hashes(numbers, ids == rare), hashes(previous, before == rare)],
+                    ["shard", "first", "events", "words", "befores"])
     return pairs
 
 
-def discounts(counts: np.ndarray) -> np.ndarray:
+def discounts(counts: np.ndarray, times: np.ndarray | None = None) -> np.ndarray:
     """Good-Turing factors for counts 0 to ``DISCOUNTED``, then 1 for all larger ones.
 
+    ``times`` says how many pairs have each of the ``counts``, one each by default.
+
     Where the counts of counts do not fall as they should, as in tiny samples, absolute
     discounting by a half takes their place, so every factor is above 0 and under 1.
     """
-    often = np.bincount(np.minimum(counts, DISCOUNTED + 1), minlength=DISCOUNTED + 2)[:DISCOUNTED + 2].astype(float)
-    often[DISCOUNTED + 1] = (counts == DISCOUNTED + 1).sum()
+    often = np.bincount(np.minimum(counts, DISCOUNTED + 2), times, DISCOUNTED + 3).astype(float)
     out = np.ones(DISCOUNTED + 2)
     rest = (DISCOUNTED + 1) * often[DISCOUNTED + 1] / max(often[1], 1)
     for r in range(1, DISCOUNTED + 1):
@@ -135,73 +146,112 @@ def discounts(counts: np.ndarray) -> np.ndarray:
 
 
 def _score_shard(vocabulary: Vocabulary):
-    """Count the training pairs of a shard and score all of its pairs.
+    """Count the training pairs of a shard and score all of its pairs, without discounts.
 
-    Rows of ``kind`` 0 carry the log probabilities of a block's texts, rows of kind 1 what the seen words after a
-    context have by pair counts (``value``) and by themselves (``other``), rows of kind 2 a text's unseen pairs.
+    Rows of ``kind`` 0 carry sums for a block's texts: log probabilities by pairs (``scores``) and of rare words by themselves
+    (``bases``), and in ``tallies`` how many pairs have each discounted count and how many rare words are known.
+    Rows of kind 1 tell of the words seen after a context: the sum of the larger pair counts (``value``), the words' own
+    chances (``other``) and how many pairs have each small count (``often``).  Rows of kind 2 are a text's unseen
+    pairs; ``other`` is 1 after a rare word.
+
+    The count of a rare context is known only in the shard of that word.  There it is taken off the text's
+    score, once for each time the word occurs; unseen pairs get it back later.
     """
-    chances, contexts = vocabulary.chances(), vocabulary.contexts()
+    rare, chances, contexts = len(vocabulary.keys), vocabulary.chances(), vocabulary.contexts()
+    named = np.append(vocabulary.keys, [np.uint64(0), START])
     schema = pa.schema([("kind", pa.int32()), ("row", pa.int64()), ("context", pa.int64()),
-                        ("value", pa.float64()), ("other", pa.float64()),
-                        ("texts", pa.list_(pa.int32())), ("scores", pa.list_(pa.float64()))])
+                        ("value", pa.float64()), ("other", pa.float64()), ("often", pa.list_(pa.int32())),
+                        ("texts", pa.list_(pa.int32())), ("scores", pa.list_(pa.float64())),
+                        ("bases", pa.list_(pa.float64())), ("tallies", pa.list_(pa.int8()))])
+
+    def hashes(ids: np.ndarray, others: pa.ChunkedArray) -> np.ndarray:
+        out = named[ids]
+        out[ids == rare] = others.combine_chunks().flatten().to_numpy().view(np.uint64)
+        return out
 
     def score(table: pa.Table) -> pa.Table:
-        lists = table["events"].combine_chunks()
-        event = lists.flatten().to_numpy()
-        row = np.repeat(table["first"].to_numpy(), lists.value_lengths().to_numpy()) + (event & ((1 << _TEXTS) - 1))
-        pair, training = event >> (_TEXTS + 1), (event >> _TEXTS & 1).astype(bool)
-        keys, counts = np.unique(pair[training], return_counts=True)
-        factor = discounts(counts)[np.minimum(counts, DISCOUNTED + 1)]
-        chance = factor * counts / contexts[keys >> _IDS]
-        at = positions(keys, pair)
-        seen = at < len(keys)
-        word = pair & ((1 << _IDS) - 1)
-        value = np.log10(np.where(seen, np.append(chance, 1)[at], chances[word]))
-        rows, where = np.unique(row, return_inverse=True)
-        firsts = np.unique(table["first"].to_numpy())
-        block = np.searchsorted(firsts, rows, "right") - 1
-        bounds = np.searchsorted(block, np.arange(len(firsts) + 1)).astype(np.int32)
-        context, inverse = np.unique(keys >> _IDS, return_inverse=True)
-        mass = np.bincount(inverse, chance, len(context))
-        own = np.bincount(inverse, chances[keys & ((1 << _IDS) - 1)], len(context))
-        lists = [pa.ListArray.from_arrays(bounds, (rows - firsts[block]).astype(np.int32)),
-                 pa.ListArray.from_arrays(bounds, np.bincount(where, value, len(rows)))]
-        parts = [(0, firsts, firsts * 0, firsts * 0.0, firsts * 0.0),
-                 (1, context * 0, context, mass, own),
-                 (2, row[~seen], pair[~seen] >> _IDS, np.ones((~seen).sum()), np.zeros((~seen).sum()))]
+        lists, firsts = table["events"].combine_chunks(), table["first"].to_numpy()
+        event, sizes = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
+        text, training = event & ((1 << _TEXTS) - 1), (event >> _TEXTS & 1).astype(bool)
+        row = np.repeat(firsts, sizes) + text
+        word, before = event >> (_TEXTS + 1) & ((1 << _IDS) - 1), event >> (_TEXTS + 1 + _IDS)
+        number, context = hashes(word, table["words"]), hashes(before, table["befores"])
+
+        other = word == rare
+        known, often = np.unique(number[other & training], return_counts=True)
+        count = np.append(often, 0)[positions(known, number[other])]
+        chance = chances[word]
+        chance[other] = (count + ADDED) / vocabulary.total
+
+        pair = mixed(number * FACTORS[0] + context * FACTORS[1])
+        keys, example, counts = np.unique(pair[training], return_index=True, return_counts=True)
+        example = np.flatnonzero(training)[example]
+        times = np.append(counts, 0)[positions(keys, pair)]
+        value = np.log10(np.where(times > 0, times / contexts[before], chance))
+        value[other] -= np.log10(np.maximum(count, 1))
+        base, found = np.zeros(len(event)), np.zeros(len(event), np.int8)
+        base[other], found[other] = np.log10(chance[other]), count > 0
+
+        opens = np.append(True, row[1:] != row[:-1])
+        opens[::127] = True  # so that a tally fits a byte
+        at = np.flatnonzero(opens)
+        bounds = np.searchsorted(at, np.append(0, np.cumsum(sizes))).astype(np.int32)
+        tallies = np.stack([np.add.reduceat(x.astype(np.int8), at, dtype=np.int8) for x in
+                            (*(times == r for r in range(1, DISCOUNTED + 1)), found)], axis=1)
+        sums = [pa.ListArray.from_arrays(bounds, text[at].astype(np.int32)),
+                pa.ListArray.from_arrays(bounds, np.add.reduceat(value, at)),
+                pa.ListArray.from_arrays(bounds, np.add.reduceat(base, at)),
+                pa.ListArray.from_arrays(bounds * tallies.shape[1], tallies.reshape(-1))]
+
+        after, inverse = np.unique(context[example], return_inverse=True)
+        large = np.bincount(inverse, np.where(counts > DISCOUNTED, counts, 0), len(after))
+        own = np.bincount(inverse, chance[example], len(after))
+        small = np.stack([np.bincount(inverse, counts == r, len(after)) for r in range(1, DISCOUNTED + 2)], axis=1)
+        small = pa.ListArray.from_arrays(np.arange(len(after) + 1, dtype=np.int32) * small.shape[1],
+                                         small.reshape(-1).astype(np.int32))
+        unseen = times == 0
+        parts = [(0, firsts, firsts * 0, firsts * 0.0, firsts * 0.0, None, sums),
+                 (1, np.zeros(len(after), np.int64), after.view(np.int64), large, own, small, None),
+                 (2, row[unseen], context[unseen].view(np.int64), np.ones(unseen.sum()), (before[unseen] == rare) * 1.0,
+                  None, None)]
         return pa.concat_tables([pa.Table.from_arrays(
             [pa.array(np.full(len(r), kind, np.int32)), pa.array(r), pa.array(c), pa.array(v), pa.array(o),
-             *(lists if kind == 0 else [pa.nulls(len(r), x.type) for x in lists])], schema=schema)
-            for kind, r, c, v, o in parts])
+             pa.nulls(len(r), schema.field("often").type) if s is None else s,
+             *(lists or [pa.nulls(len(r), schema.field(i).type) for i in range(6, 10)])], schema=schema)
+            for kind, r, c, v, o, s, lists in parts])
     return score
 
 
-def _add_shards(table: pa.Table) -> pa.Table:
-    """The log probabilities of one block's texts, summed over the shards."""
-    text = table["texts"].combine_chunks().flatten().to_numpy()
-    total = np.bincount(text, table["scores"].combine_chunks().flatten().to_numpy())
-    return pa.table({"row": pa.array(table["row"][0].as_py() + np.arange(len(total))), "value": pa.array(total)})
+def _add_shards(factors: np.ndarray):
+    """The sums of one block's texts over the shards, with the discounts of their pairs."""
+    weights = np.log10(factors[1:DISCOUNTED + 1])
+
+    def add(table: pa.Table) -> pa.Table:
+        flat = lambda name: table[name].combine_chunks().flatten().to_numpy()
+        text, tallies = flat("texts"), flat("tallies").reshape(-1, DISCOUNTED + 1)
+        total = np.bincount(text, flat("scores") + tallies[:, :-1] @ weights)
+        return pa.table({"row": pa.array(table["row"][0].as_py() + np.arange(len(total))), "value": pa.array(total),
+                         "base": pa.array(np.bincount(text, flat("bases"))),
+                         "known": pa.array(np.bincount(text, tallies[:, -1]).astype(np.int64))})
+    return add
 
 
-def _rare_batches(vocabulary: Vocabulary):
-    """Each text's size and head words, and its other words one by one for lookup."""
+def _head_batches(vocabulary: Vocabulary):
+    """Each text's size, and the number and log probability of its head words."""
     chances = np.log10(vocabulary.chances())
 
-    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def head(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch.column(1)):
                 numbers, bounds = _tokens(words(block, fold=True))
                 at = positions(vocabulary.keys, numbers)
                 known = at < len(vocabulary.keys)
-                sums = np.add.reduceat(np.where(known, chances[at], 0.0), bounds[:-1])
-                text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))[~known]
-                places = np.searchsorted(text, np.arange(len(bounds))).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(block.first, block.last - block.first), pa.array(np.diff(bounds)),
-                     pa.array(np.add.reduceat(known.astype(np.int64), bounds[:-1])), pa.array(sums),
-                     pa.ListArray.from_arrays(places, numbers[~known].view(np.int64))],
-                    ["row", "n_tokens", "n_head", "head_score", "rare"])
-    return rare
+                     pa.array(np.add.reduceat(known.astype(np.int64), bounds[:-1])),
+                     pa.array(np.add.reduceat(np.where(known, chances[at], 0.0), bounds[:-1]))],
+                    ["row", "n_tokens", "n_head", "head_score"])
+    return head
 
 
 def text_scores(docs: DataFrame, training: Column) -> DataFrame:
@@ -217,30 +267,33 @@ def text_scores(docs: DataFrame, training: Column) -> DataFrame:
     rows = docs.select(row_number().alias("row"), F.coalesce(training, F.lit(False)).alias("training"), "text")
 
     shards = vocabulary.tokens // SHARD_TOKENS + 1
-    scored = saved(rows.mapInArrow(_pair_batches(vocabulary, shards), "shard long, first long, events array<long>")
+    scored = saved(rows.mapInArrow(_pair_batches(vocabulary, shards), "shard long, first long, events array<long>, "
+                                   "words array<long>, befores array<long>")
                    .groupBy("shard").applyInArrow(
                        _score_shard(vocabulary), "kind int, row long, context long, value double, other double, "
-                       "texts array<int>, scores array<double>"), "pair-scores")
-    left = (scored.where("kind = 1").groupBy("context").agg(F.sum("value").alias("seen"), F.sum("other").alias("own"))
-            .select("context", F.log10(F.greatest(1 - F.col("seen"), F.lit(1e-12)) / F.greatest(1 - F.col("own"), F.lit(1e-12)))
+                       "often array<int>, texts array<int>, scores array<double>, bases array<double>, "
+                       "tallies array<tinyint>"), "pair-scores")
+    small = range(1, DISCOUNTED + 2)
+    after = scored.where("kind = 1").select("context", "value", "other", *(F.col("often")[r - 1].alias(f"n{r}") for r in small))
+    often = after.agg(*(F.coalesce(F.sum(f"n{r}"), F.lit(0)) for r in small)).first()
+    factors = discounts(np.array(small), np.array(often, float))
+    weighted = lambda factor: sum((F.col(f"n{r}") * float(r * factor[r]) for r in small[:-1]), F.col("value"))
+    left = (after.groupBy("context").agg(F.sum(weighted(np.ones(DISCOUNTED + 2))).alias("n"),
+                                         F.sum(weighted(factors)).alias("seen"), F.sum("other").alias("own"))
+            .select("context", F.log10("n").alias("size"), F.log10(
+                F.greatest(1 - F.col("seen") / F.col("n"), F.lit(1e-12)) / F.greatest(1 - F.col("own"), F.lit(1e-12)))
                     .alias("backoff")))
-    unseen = (scored.where("kind = 2").groupBy("row", "context").agg(F.sum("value").alias("n")).join(left, "context")
-              .select("row", (F.col("n") * F.col("backoff")).alias("value")))
-    seen = scored.where("kind = 0").select("row", "texts", "scores").groupBy("row").applyInArrow(
-        _add_shards, "row long, value double")
-    pairs = (seen.unionByName(unseen)
-             .groupBy("row").agg(F.sum("value").alias("pair_score")))
-
-    sizes = saved(rows.select("row", "text").mapInArrow(
-        _rare_batches(vocabulary), "row long, n_tokens long, n_head long, head_score double, rare array<long>"), "rare-words")
-    looked_up = (sizes.select("row", F.explode("rare").alias("word")).join(counts, "word", "left").groupBy("row").agg(
-        F.sum(F.log10(F.coalesce("n", F.lit(0)) + ADDED)).alias("rare_score"), F.count("n").alias("n_rare_known"),
-        F.count(F.lit(1)).alias("n_rare")))
-    whole, part = float(np.log10(vocabulary.total)), float(np.log10(vocabulary.rare_total))
-    number = lambda name: F.coalesce(name, F.lit(0))
-    return (docs.select("doc_id", row_number().alias("row")).join(sizes.drop("rare"), "row").join(pairs, "row")
-            .join(looked_up, "row", "left")
-            .select("doc_id", "row", "n_tokens", (F.col("n_head") + number("n_rare_known")).alias("n_known"),
+    unseen = (scored.where("kind = 2").groupBy("row", "context").agg(F.sum("value").alias("n"), F.sum("other").alias("n_rare"))
+              .join(left, "context")
+              .select("row", (F.col("n") * F.col("backoff") + F.col("n_rare") * F.col("size")).alias("value"),
+                      F.lit(0.0).alias("base"), F.lit(0).cast("long").alias("known")))
+    seen = scored.where("kind = 0").select("row", "texts", "scores", "bases", "tallies").groupBy("row").applyInArrow(
+        _add_shards(factors), "row long, value double, base double, known long")
+    pairs = seen.unionByName(unseen).groupBy("row").agg(
+        F.sum("value").alias("score"), F.sum("base").alias("rare_score"), F.sum("known").alias("n_rare_known"))
+    sizes = rows.select("row", "text").mapInArrow(
+        _head_batches(vocabulary), "row long, n_tokens long, n_head long, head_score double")
+    return (docs.select("doc_id", row_number().alias("row")).join(sizes, "row").join(pairs, "row")
+            .select("doc_id", "row", "n_tokens", (F.col("n_head") + F.col("n_rare_known")).alias("n_known"),
                     F.lit(vocabulary.tokens).cast("long").alias("train_tokens"),
-                    (F.col("head_score") + number("rare_score") - number("n_rare") * whole).alias("base_score"),
-                    (F.col("pair_score") + number("rare_score") - number("n_rare") * part).alias("score")))
+                    (F.col("head_score") + F.col("rare_score")).alias("base_score"), "score"))
