@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tributary.llm import language_model as lm
@@ -106,3 +107,14 @@ def test_rare_words_have_their_own_pairs(spark, tmp_path, monkeypatch, head_bits
     expected = katz_scores({i: [*t.split(), None] for i, t in rows}, [i for i, _ in rows if i % 10])
     got = {r.doc_id: r.score for r in lm.text_scores(docs, docs.doc_id % 10 != 0).collect()}
     assert got == pytest.approx(expected)
+
+
+def test_a_very_common_pair_stays_out_of_the_shards(spark):
+    docs = spark.createDataFrame([(i, "same words " * 50 + f"end{i}") for i in range(100)], "doc_id long, text string")
+    _, vocabulary = lm.learn_words(docs)
+    hot, counts = lm.hot_pairs(docs, vocabulary)
+    assert sorted(counts) == [100, 4900, 5000]  # start and same, words and same, same and words
+    column = pa.array([r.text for r in docs.collect()])
+    batch = pa.RecordBatch.from_arrays([pa.array(range(100)), pa.array([True] * 100), column], ["row", "training", "text"])
+    sent = sum(len(events) for b in lm._pair_batches(vocabulary, hot, 1)([batch]) for events in b["events"])
+    assert sent == 200

@@ -10,6 +10,8 @@ short number.  Pair counts live in shards: each text sends its pairs to the shar
 which count them, score them and send back one sum per text.  A pair with a rarer word goes to that word's
 shard, so the shard knows how often the word occurs, too.  Shards score with plain counts; the
 discounts come from the counts of counts of all shards together and are added at the end.
+Pairs with at least a 2**-14 share of all tokens would crowd one shard.  They are counted first, block by
+block, and the tasks that hold the texts score them.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ from .words import FACTORS, Words, blocks, mixed, positions, words
 
 #: Share of all tokens from which a word is known to every task, as a power of two.
 HEAD_BITS = 18
+#: Share of all tokens from which a pair is known to every task, as a power of two.
+HOT_BITS = 14
 #: Added to each count of a single word; the same goes to all unknown words together.
 ADDED = 0.1
 #: Pairs up to this count are discounted.
@@ -94,20 +98,54 @@ def learn_words(training: DataFrame) -> tuple[DataFrame, Vocabulary]:
     return counts, Vocabulary(keys[order], often[order].astype(np.int64), int(tokens), int(types), int(texts))
 
 
-def _pair_batches(vocabulary: Vocabulary, shards: int):
-    """Each block's word pairs for each shard: pair, training flag and text in one number, and the hashes of rare words."""
-    rare, start = len(vocabulary.keys), len(vocabulary.keys) + 1
+def _pairs(vocabulary: Vocabulary, numbers: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of each token its own short number, that of the token before it, and both in one."""
+    ids = positions(vocabulary.keys, numbers)
+    before = np.roll(ids, 1)
+    before[bounds[:-1]] = len(vocabulary.keys) + 1
+    return ids, before, before << _IDS | ids
+
+
+def _count_pairs(vocabulary: Vocabulary, least: float):
+    """Counts of the pairs in each batch whose two words each occur ``least`` times or more."""
+    often = np.append(vocabulary.counts, [0, vocabulary.texts]) >= least
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = [np.zeros(0, np.int64)]
+            for block in blocks(batch.column(0)):
+                ids, before, pair = _pairs(vocabulary, *_tokens(words(block, fold=True)))
+                parts.append(pair[often[ids] & often[before]])
+            pair, n = np.unique(np.concatenate(parts), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(n)], ["pair", "n"])
+    return count
+
+
+def hot_pairs(training: DataFrame, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs with a large share of all tokens, in order, and their counts, all too large for a discount."""
+    least = max(vocabulary.tokens / 2**HOT_BITS, DISCOUNTED + 2)
+    found = (training.select("text").mapInArrow(_count_pairs(vocabulary, least), "pair long, n long")
+             .groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= least).toArrow())
+    order = np.argsort(found["pair"].to_numpy())
+    return found["pair"].to_numpy()[order], found["n"].to_numpy()[order]
+
+
+def _pair_batches(vocabulary: Vocabulary, hot: np.ndarray, shards: int):
+    """Each block's word pairs for each shard: pair, training flag and text in one number, and the hashes of rare words.
+
+    The ``hot`` pairs stay out.
+    """
+    rare = len(vocabulary.keys)
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             row, training = batch.column(0).to_numpy(), batch.column(1).to_numpy(zero_copy_only=False).astype(np.int64)
             for block in blocks(batch.column(2)):
                 numbers, bounds = _tokens(words(block, fold=True))
-                ids = positions(vocabulary.keys, numbers)
-                before, previous = np.roll(ids, 1), np.roll(numbers, 1)
-                before[bounds[:-1]] = start
-                pair = before << _IDS | ids
-                text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+                ids, before, pair = _pairs(vocabulary, numbers, bounds)
+                text, previous = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds)), np.roll(numbers, 1)
+                sent = positions(hot, pair) == len(hot)
+                ids, before, pair, text, numbers, previous = (x[sent] for x in (ids, before, pair, text, numbers, previous))
                 home = np.where(ids == rare, numbers, np.where(before == rare, previous, pair.astype(np.uint64)))
                 shard = (mixed(home) % np.uint64(shards)).astype(np.int64)
                 event = (pair << 1 | training[block.first:block.last][text]) << _TEXTS | text
@@ -236,21 +274,23 @@ def _add_shards(factors: np.ndarray):
     return add
 
 
-def _head_batches(vocabulary: Vocabulary):
-    """Each text's size, and the number and log probability of its head words."""
+def _head_batches(vocabulary: Vocabulary, hot: np.ndarray, counts: np.ndarray):
+    """Each text's size, the number and log probability of its head words, and the log probability by its hot pairs."""
     chances = np.log10(vocabulary.chances())
+    values = np.append(np.log10(counts / vocabulary.contexts()[hot >> _IDS]), 0.0)
 
     def head(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch.column(1)):
                 numbers, bounds = _tokens(words(block, fold=True))
-                at = positions(vocabulary.keys, numbers)
+                at, _, pair = _pairs(vocabulary, numbers, bounds)
                 known = at < len(vocabulary.keys)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(block.first, block.last - block.first), pa.array(np.diff(bounds)),
                      pa.array(np.add.reduceat(known.astype(np.int64), bounds[:-1])),
-                     pa.array(np.add.reduceat(np.where(known, chances[at], 0.0), bounds[:-1]))],
-                    ["row", "n_tokens", "n_head", "head_score"])
+                     pa.array(np.add.reduceat(np.where(known, chances[at], 0.0), bounds[:-1])),
+                     pa.array(np.add.reduceat(values[positions(hot, pair)], bounds[:-1]))],
+                    ["row", "n_tokens", "n_head", "head_score", "hot_score"])
     return head
 
 
@@ -264,10 +304,11 @@ def text_scores(docs: DataFrame, training: Column) -> DataFrame:
     unknown and score alike.  Other columns are ignored.
     """
     counts, vocabulary = learn_words(docs.where(training))
+    hot, often = hot_pairs(docs.where(training), vocabulary)
     rows = docs.select(row_number().alias("row"), F.coalesce(training, F.lit(False)).alias("training"), "text")
 
     shards = vocabulary.tokens // SHARD_TOKENS + 1
-    scored = saved(rows.mapInArrow(_pair_batches(vocabulary, shards), "shard long, first long, events array<long>, "
+    scored = saved(rows.mapInArrow(_pair_batches(vocabulary, hot, shards), "shard long, first long, events array<long>, "
                                    "words array<long>, befores array<long>")
                    .groupBy("shard").applyInArrow(
                        _score_shard(vocabulary), "kind int, row long, context long, value double, other double, "
@@ -275,8 +316,13 @@ def text_scores(docs: DataFrame, training: Column) -> DataFrame:
                        "tallies array<tinyint>"), "pair-scores")
     small = range(1, DISCOUNTED + 2)
     after = scored.where("kind = 1").select("context", "value", "other", *(F.col("often")[r - 1].alias(f"n{r}") for r in small))
-    often = after.agg(*(F.coalesce(F.sum(f"n{r}"), F.lit(0)) for r in small)).first()
-    factors = discounts(np.array(small), np.array(often, float))
+    times = after.agg(*(F.coalesce(F.sum(f"n{r}"), F.lit(0)) for r in small)).first()
+    factors = discounts(np.array(small), np.array(times, float))
+    named = np.append(vocabulary.keys, [np.uint64(0), START]).view(np.int64)
+    known = pa.table({"context": named[hot >> _IDS], "value": often.astype(float),
+                      "other": vocabulary.chances()[hot & ((1 << _IDS) - 1)],
+                      **{f"n{r}": np.zeros(len(hot), np.int64) for r in small}})
+    after = after.unionByName(docs.sparkSession.createDataFrame(known))
     weighted = lambda factor: sum((F.col(f"n{r}") * float(r * factor[r]) for r in small[:-1]), F.col("value"))
     left = (after.groupBy("context").agg(F.sum(weighted(np.ones(DISCOUNTED + 2))).alias("n"),
                                          F.sum(weighted(factors)).alias("seen"), F.sum("other").alias("own"))
@@ -292,8 +338,10 @@ def text_scores(docs: DataFrame, training: Column) -> DataFrame:
     pairs = seen.unionByName(unseen).groupBy("row").agg(
         F.sum("value").alias("score"), F.sum("base").alias("rare_score"), F.sum("known").alias("n_rare_known"))
     sizes = rows.select("row", "text").mapInArrow(
-        _head_batches(vocabulary), "row long, n_tokens long, n_head long, head_score double")
-    return (docs.select("doc_id", row_number().alias("row")).join(sizes, "row").join(pairs, "row")
-            .select("doc_id", "row", "n_tokens", (F.col("n_head") + F.col("n_rare_known")).alias("n_known"),
+        _head_batches(vocabulary, hot, often), "row long, n_tokens long, n_head long, head_score double, hot_score double")
+    number = lambda name: F.coalesce(name, F.lit(0))
+    return (docs.select("doc_id", row_number().alias("row")).join(sizes, "row").join(pairs, "row", "left")
+            .select("doc_id", "row", "n_tokens", (F.col("n_head") + number("n_rare_known")).alias("n_known"),
                     F.lit(vocabulary.tokens).cast("long").alias("train_tokens"),
-                    (F.col("head_score") + F.col("rare_score")).alias("base_score"), "score"))
+                    (F.col("head_score") + number("rare_score")).alias("base_score"),
+                    (F.col("hot_score") + number("score")).alias("score")))
