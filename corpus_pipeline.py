@@ -19,8 +19,8 @@ def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    return near_dedup.drop_near_copies(docs)
+    """Keep one document of each group that shares at least 80 hundredths of its shingles."""
+    return near_dedup.drop_near_copies(docs, 80)
 
 
 def without_benchmark_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from tributary.llm import near_dedup
 from tributary.llm.components import components
 
@@ -67,6 +68,18 @@ def test_near_copies(spark, tmp_path, monkeypatch, block):
     assert near_dedup.near_copies(docs.limit(0)).count() == 0
 
 
+def test_the_share_of_common_shingles_can_be_lower(spark, tmp_path):
+    text = lambda first, last: " ".join(f"word{i}" for i in range(first, last))
+    rows = [(1, text(0, 104)), (2, text(10, 114)), (3, text(500, 604)), (4, text(512, 616))]  # 90 of 110 and 88 of 112 in common
+    path = str(tmp_path / "documents.parquet")
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(path)
+    docs = spark.read.parquet(path)
+    kept = lambda found: sorted(r.doc_id for r in found.collect())
+    assert kept(near_dedup.drop_near_copies(docs, 80)) == [1, 3, 4]
+    assert kept(corpus_pipeline.without_near_copies(spark, docs, "")) == [1, 3, 4]
+    assert kept(near_dedup.drop_near_copies(docs, 85)) == [1, 2, 3, 4]
+
+
 def test_sketches_agree_as_often_as_sets_do():
     rng = np.random.default_rng(1)
     everything = rng.integers(0, 2**64, 3000, dtype=np.uint64)

@@ -23,10 +23,9 @@ from .tables import keep_rows, row_number, saved
 from .words import FACTORS, blocks, mixed, runs, words
 
 SHINGLE = 5
-#: Documents are linked from this share of common shingles on, in hundredths.
-PERCENT = 85
-#: With 48 bands of 8 bins, two documents at 85 hundredths share no band once in four million pairs.
-BANDS, BAND_BINS = 48, 8
+#: Number of bands and bins in each, by the share of common shingles, in hundredths, from which documents are linked.
+#: Two documents right at that share have no band in common once in three million pairs or less.
+BANDS = {80: (64, 7), 85: (48, 8)}
 #: Classes of a cluster that are compared in one block.
 BLOCK_CLASSES = 1000
 
@@ -63,23 +62,25 @@ def _shingle_sets(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarra
         yield block.first, np.concatenate(sets), np.concatenate([[0], np.cumsum([len(s) for s in sets])])
 
 
-def _print_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Size, 128-bit hash and band keys of each text's shingle set."""
-    for batch in batches:
-        for first, sets, bounds in _shingle_sets(batch.column(2)):
-            size = np.diff(bounds)
-            filled = np.flatnonzero(size)
-            hashes = np.zeros((2, len(size)), np.uint64)
-            for i in range(2 if sets.size else 0):
-                hashes[i, filled] = np.add.reduceat(mixed(sets, 1000 + i), bounds[:-1][filled])
-            bins = sketch(sets, bounds, BANDS * BAND_BINS).reshape(len(size), BANDS, BAND_BINS)
-            keys = mixed((bins * FACTORS[:BAND_BINS]).sum(axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
-            taken = batch.slice(first, len(size))
-            yield pa.RecordBatch.from_arrays([
-                taken.column(0), taken.column(1), pa.array(size.astype(np.int64)),
-                pa.array(hashes[0].view(np.int64)), pa.array(hashes[1].view(np.int64)),
-                pa.ListArray.from_arrays(np.arange(len(size) + 1, dtype=np.int32) * BANDS, keys.reshape(-1).view(np.int64)),
-            ], ["doc_id", "row", "n_shingles", "set_a", "set_b", "bands"])
+def _print_batches(count: int, width: int):
+    """Size, 128-bit hash and the keys of ``count`` bands of each text's shingle set."""
+    def prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, sets, bounds in _shingle_sets(batch.column(2)):
+                size = np.diff(bounds)
+                filled = np.flatnonzero(size)
+                hashes = np.zeros((2, len(size)), np.uint64)
+                for i in range(2 if sets.size else 0):
+                    hashes[i, filled] = np.add.reduceat(mixed(sets, 1000 + i), bounds[:-1][filled])
+                bins = sketch(sets, bounds, count * width).reshape(len(size), count, width)
+                keys = mixed((bins * FACTORS[:width]).sum(axis=2, dtype=np.uint64) + np.arange(count, dtype=np.uint64))
+                taken = batch.slice(first, len(size))
+                yield pa.RecordBatch.from_arrays([
+                    taken.column(0), taken.column(1), pa.array(size.astype(np.int64)),
+                    pa.array(hashes[0].view(np.int64)), pa.array(hashes[1].view(np.int64)),
+                    pa.ListArray.from_arrays(np.arange(len(size) + 1, dtype=np.int32) * count, keys.reshape(-1).view(np.int64)),
+                ], ["doc_id", "row", "n_shingles", "set_a", "set_b", "bands"])
+    return prints
 
 
 def _set_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,7 +93,7 @@ def _set_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["class", "blocks", "shingles"])
 
 
-def linked(sets: np.ndarray, bounds: np.ndarray, percent: int = PERCENT) -> np.ndarray:
+def linked(sets: np.ndarray, bounds: np.ndarray, percent: int) -> np.ndarray:
     """For each set, the first set that it is linked to directly or through others.
 
     Common elements are counted by multiplying the sets' membership matrix with itself, a few
@@ -123,27 +124,29 @@ def linked(sets: np.ndarray, bounds: np.ndarray, percent: int = PERCENT) -> np.n
     return root
 
 
-def _link_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _link_batches(percent: int):
     """Links inside each group of rows with the same ``part``; the rows come ordered by it."""
-    def links(rows: pa.Table) -> pa.RecordBatch:
-        numbers, lists = rows["class"].to_numpy(), rows["shingles"].combine_chunks()
-        root = linked(lists.flatten().to_numpy().view(np.uint64),
-                      np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())]))
-        found = root != np.arange(len(root))
-        return pa.RecordBatch.from_arrays([pa.array(numbers[found]), pa.array(numbers[root[found]])], ["a", "b"])
-
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        part = batch.column(0).to_numpy()
-        cuts = [0, *(np.flatnonzero(part[1:] != part[:-1]) + 1), len(part)]
-        for a, b in zip(cuts[:-1], cuts[1:]):
-            if held and held[0].column(0)[0].as_py() != part[a]:
-                yield links(pa.Table.from_batches(held))
-                held = []
-            if b > a:
-                held.append(batch.slice(a, b - a))
-    if held:
-        yield links(pa.Table.from_batches(held))
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def links(rows: pa.Table) -> pa.RecordBatch:
+            numbers, lists = rows["class"].to_numpy(), rows["shingles"].combine_chunks()
+            root = linked(lists.flatten().to_numpy().view(np.uint64),
+                          np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())]), percent)
+            joined = root != np.arange(len(root))
+            return pa.RecordBatch.from_arrays([pa.array(numbers[joined]), pa.array(numbers[root[joined]])], ["a", "b"])
+
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            part = batch.column(0).to_numpy()
+            cuts = [0, *(np.flatnonzero(part[1:] != part[:-1]) + 1), len(part)]
+            for a, b in zip(cuts[:-1], cuts[1:]):
+                if held and held[0].column(0)[0].as_py() != part[a]:
+                    yield links(pa.Table.from_batches(held))
+                    held = []
+                if b > a:
+                    held.append(batch.slice(a, b - a))
+        if held:
+            yield links(pa.Table.from_batches(held))
+    return found
 
 
 def _clusters(classes: DataFrame) -> DataFrame:
@@ -157,7 +160,7 @@ def _clusters(classes: DataFrame) -> DataFrame:
         found.select(F.col("root").alias("class"), "root").distinct()), "clusters")
 
 
-def _links(docs: DataFrame, clusters: DataFrame) -> DataFrame:
+def _links(docs: DataFrame, clusters: DataFrame, percent: int) -> DataFrame:
     """Pairs of classes ``a``, ``b`` that join the groups found on the full shingle sets."""
     size = saved(clusters.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / BLOCK_CLASSES).alias("blocks")), "blocks")
     members = clusters.join(size, "root").select(
@@ -170,27 +173,27 @@ def _links(docs: DataFrame, clusters: DataFrame) -> DataFrame:
              .where((F.col("blocks.blocks") == 1) | (F.col("own") != other))
              .select(F.xxhash64("blocks.root", F.least("own", other), F.greatest("own", other)).alias("part"),
                      "class", "shingles"))
-    return parts.repartition("part").sortWithinPartitions("part").mapInArrow(_link_batches, "a long, b long")
+    return parts.repartition("part").sortWithinPartitions("part").mapInArrow(_link_batches(percent), "a long, b long")
 
 
-def near_copies(docs: DataFrame) -> DataFrame:
+def near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
     """One row per document: the size of its shingle set and the group of near copies it is in.
 
     Words are split at ASCII white space after lower-casing A-Z.  The shingles are the
     distinct runs of five words; a text of fewer words is one shingle.
-    Documents are linked when they share at least 85 hundredths of their
-    shingles, and a group holds all that are linked directly or through others.
+    Documents are linked when they share at least ``percent`` hundredths of their
+    shingles, 80 or 85, and a group holds all that are linked directly or through others.
     ``component_id`` is the smallest id of the group.  Null and empty texts are
     linked with nothing.  ``first`` marks one row of each group, also where
     rows repeat an id.  An empty table gives an empty result; other columns are ignored.
     """
     prints = saved(docs.select("doc_id", row_number().alias("row"), "text").mapInArrow(
-        _print_batches, "doc_id long, row long, n_shingles long, set_a long, set_b long, bands array<long>"), "sketches")
+        _print_batches(*BANDS[percent]), "doc_id long, row long, n_shingles long, set_a long, set_b long, bands array<long>"), "sketches")
     filled = prints.where("n_shingles > 0")
     lead = F.struct(F.col("doc_id").isNull().alias("without"), "doc_id", "row")
     classes = saved(filled.groupBy("set_a", "set_b").agg(
         F.min("row").alias("class"), F.first("bands").alias("bands"), F.min(lead).alias("lead")), "classes")
-    roots = components(_links(docs, _clusters(classes)))
+    roots = components(_links(docs, _clusters(classes), percent))
     named = (classes.select("set_a", "set_b", "class", "lead").join(roots, F.col("class") == F.col("node"), "left")
              .withColumn("root", F.coalesce("root", "class")).drop("node"))
     named = saved(named, "named-classes")
@@ -203,6 +206,6 @@ def near_copies(docs: DataFrame) -> DataFrame:
         "doc_id", "n_shingles", F.col("doc_id").alias("component_id"), F.lit(True).alias("first"), "row"))
 
 
-def drop_near_copies(docs: DataFrame) -> DataFrame:
+def drop_near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
     """``docs`` with one document of each group of near copies, see :func:`near_copies`."""
-    return keep_rows(docs, near_copies(docs).where("first"))
+    return keep_rows(docs, near_copies(docs, percent).where("first"))

@@ -41,7 +41,7 @@ def _remainder(parts: int) -> Column:
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its group of near copies; the smallest id of a group is kept."""
-    found = near_dedup.near_copies(_table(spark, folder, "documents"))
+    found = near_dedup.near_copies(_table(spark, folder, "documents"), 85)
     return found.select("doc_id", "n_shingles", "component_id",
                         F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
 
