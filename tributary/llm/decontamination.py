@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .tables import keep_rows, lower_ascii, row_number, saved
+from .tables import keep_rows, lower_ascii, numbered, saved, stored
 
 WINDOW = 10
 SHINGLE = 5
@@ -66,13 +66,14 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
     all tasks only while they are under its broadcast threshold; beyond that, it
     joins by a shuffle of narrow rows.
     """
+    docs = stored(docs)
     windows = saved(_windows(benchmark, window), "benchmark-windows")
     parts = saved(_window_shingles(windows.select("id", "window").dropDuplicates(["id", "window"]), shingle),
                   "benchmark-shingles")
     wanted = saved(parts.select("shingle").distinct().coalesce(1), "wanted-shingles")
     sizes = [r["size"] for r in parts.select("size").distinct().collect()] or [shingle]
 
-    tokens = docs.select(row_number().alias("row"), words(F.col("text")).alias("w"))
+    tokens = numbered(docs, words(F.col("text")).alias("w"))
     places = (tokens.select("row", "w", F.posexplode("w").alias("at", "word"))
               .select("row", "at", F.explode(F.array(*[_shingle(F.col("w"), F.col("at"), s) for s in sorted(sizes)]))
                       .alias("shingle"))
@@ -91,7 +92,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
              .groupBy("row").agg(F.collect_set("place").alias("places")))
 
     same = lambda p: F.slice(F.col("w"), p["start"] + 1, F.size(p["window"])) == p["window"]
-    checked = (docs.select("doc_id", row_number().alias("row"), words(F.col("text")).alias("w"))
+    checked = (numbered(docs, "doc_id", words(F.col("text")).alias("w"))
                .join(found, "row", "left")
                .select("doc_id", "row", F.size("w").cast("long").alias("n_words"),
                        F.filter("places", same).alias("places")))
@@ -109,4 +110,5 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without those that hold a benchmark window, see :func:`benchmark_hits`."""
+    docs = stored(docs)
     return keep_rows(docs, benchmark_hits(docs, benchmark).where("n_hit = 0"))

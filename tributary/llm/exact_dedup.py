@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .tables import keep_rows, lower_ascii, row_number, saved
+from .tables import keep_rows, lower_ascii, numbered, saved, stored
 
 #: Parts into which the rows of one hash are split while their bytes are compared.
 SALTS = 64
@@ -35,7 +35,7 @@ def copy_groups(docs: DataFrame) -> DataFrame:
     """
     body = lower_ascii(F.col("text"))
     prints = saved(
-        docs.select(F.col("doc_id"), row_number().alias("row"), body.alias("body"))
+        numbered(docs, "doc_id", body.alias("body"))
         .select("doc_id", "row", F.md5("body").alias("hash"), F.sha2("body", 256).alias("text_sha256")),
         "text-hashes")
     repeated = prints.groupBy("hash").count().where("count > 1").select("hash")
@@ -51,4 +51,5 @@ def copy_groups(docs: DataFrame) -> DataFrame:
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """``docs`` without the rows whose text another row repeats, see :func:`copy_groups`."""
+    docs = stored(docs)
     return keep_rows(docs, copy_groups(docs).where("kept"))

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .tables import row_number
+from .tables import numbered
 from .words import PUNCTUATION, blocks
 
 BUCKETS = 1 << 15
@@ -144,5 +144,5 @@ def languages(docs: DataFrame, model: Classifier) -> DataFrame:
                  pa.array(letters & (score >= model.least))], ["doc_id", "row", "lang_pred", "score", "accepted"])
 
     letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    return docs.select("doc_id", row_number().alias("row"), letter.alias("letter"), "text").mapInArrow(
+    return numbered(docs, "doc_id", letter.alias("letter"), "text").select("doc_id", "row", "letter", "text").mapInArrow(
         predict, "doc_id long, row long, lang_pred string, score double, accepted boolean")

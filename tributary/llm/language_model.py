@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .tables import row_number, saved
+from .tables import numbered, saved, stored
 from .words import FACTORS, Words, blocks, mixed, positions, words
 
 #: Share of all tokens from which a word is known to every task, as a power of two.
@@ -303,9 +303,10 @@ def text_scores(docs: DataFrame, training: Column) -> DataFrame:
     an id count and are scored each on their own.  Without training texts all words are
     unknown and score alike.  Other columns are ignored.
     """
-    counts, vocabulary = learn_words(docs.where(training))
-    hot, often = hot_pairs(docs.where(training), vocabulary)
-    rows = docs.select(row_number().alias("row"), F.coalesce(training, F.lit(False)).alias("training"), "text")
+    docs = stored(docs.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("training")))
+    counts, vocabulary = learn_words(docs.where("training"))
+    hot, often = hot_pairs(docs.where("training"), vocabulary)
+    rows = numbered(docs, "training", "text")
 
     shards = vocabulary.tokens // SHARD_TOKENS + 1
     scored = saved(rows.mapInArrow(_pair_batches(vocabulary, hot, shards), "shard long, first long, events array<long>, "
@@ -340,7 +341,7 @@ def text_scores(docs: DataFrame, training: Column) -> DataFrame:
     sizes = rows.select("row", "text").mapInArrow(
         _head_batches(vocabulary, hot, often), "row long, n_tokens long, n_head long, head_score double, hot_score double")
     number = lambda name: F.coalesce(name, F.lit(0))
-    return (docs.select("doc_id", row_number().alias("row")).join(sizes, "row").join(pairs, "row", "left")
+    return (numbered(docs, "doc_id").join(sizes, "row").join(pairs, "row", "left")
             .select("doc_id", "row", "n_tokens", (F.col("n_head") + number("n_rare_known")).alias("n_known"),
                     F.lit(vocabulary.tokens).cast("long").alias("train_tokens"),
                     (F.col("head_score") + number("rare_score")).alias("base_score"),

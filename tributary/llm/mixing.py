@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .tables import WORD, row_number, saved, whole_rows
+from .tables import WORD, numbered, saved, stored
 
 #: Weights given to the sources in code point order, repeating.
 WEIGHTS = (5, 2, 1)
@@ -48,8 +48,8 @@ def source_targets(sizes: DataFrame, weights=WEIGHTS, most_copies: int = MOST_CO
 
 def _queue(docs: DataFrame, weights, most_copies: int) -> DataFrame:
     """Each document with its source's target and the words its queue has served after it."""
-    sized = saved(docs.select(
-        "doc_id", "source", row_number().alias("row"), F.xxhash64(F.lit(17), "doc_id").alias("turn"),
+    sized = saved(numbered(
+        docs, "doc_id", "source", F.xxhash64(F.lit(17), "doc_id").alias("turn"),
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")), "sizes")
     sized = sized.withColumn("part", F.shiftrightunsigned("turn", 52))
     targets = saved(source_targets(sized, weights, most_copies), "source-targets")
@@ -105,6 +105,7 @@ def allotments(docs: DataFrame, weights=WEIGHTS, most_copies: int = MOST_COPIES)
 
 def mixed(docs: DataFrame, weights=WEIGHTS, most_copies: int = MOST_COPIES) -> DataFrame:
     """The mixed corpus: each document once per copy taken, in order of virtual finish time."""
+    docs = stored(docs)
     queue = saved(_queue(docs, weights, most_copies), "queue")
     taken = _taken_copies(queue, most_copies).select("row", "finish")
-    return (whole_rows(docs).join(taken, "row").orderBy("finish", "row").select("doc.*"))
+    return (numbered(docs, F.struct("*").alias("doc")).join(taken, "row").orderBy("finish", "row").select("doc.*"))

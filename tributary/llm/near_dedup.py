@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .components import components
-from .tables import keep_rows, row_number, saved
+from .tables import keep_rows, numbered, saved, stored
 from .words import FACTORS, blocks, mixed, runs, words
 
 SHINGLE = 5
@@ -165,7 +165,7 @@ def _links(docs: DataFrame, clusters: DataFrame, percent: int) -> DataFrame:
     size = saved(clusters.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / BLOCK_CLASSES).alias("blocks")), "blocks")
     members = clusters.join(size, "root").select(
         F.col("class").alias("row"), F.struct("root", "blocks").alias("blocks"))
-    texts = (docs.select(row_number().alias("row"), "text").join(members, "row")
+    texts = (numbered(docs, "text").join(members, "row")
              .select(F.col("row").alias("class"), "blocks", "text"))
     sets = texts.mapInArrow(_set_batches, "class long, blocks struct<root: long, blocks: long>, shingles array<long>")
     own, other = F.pmod(F.xxhash64("class"), F.col("blocks.blocks")), F.col("other")
@@ -187,7 +187,8 @@ def near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
     linked with nothing.  ``first`` marks one row of each group, also where
     rows repeat an id.  An empty table gives an empty result; other columns are ignored.
     """
-    prints = saved(docs.select("doc_id", row_number().alias("row"), "text").mapInArrow(
+    docs = stored(docs)
+    prints = saved(numbered(docs, "doc_id", "text").select("doc_id", "row", "text").mapInArrow(
         _print_batches(*BANDS[percent]), "doc_id long, row long, n_shingles long, set_a long, set_b long, bands array<long>"), "sketches")
     filled = prints.where("n_shingles > 0")
     lead = F.struct(F.col("doc_id").isNull().alias("without"), "doc_id", "row")
@@ -208,4 +209,5 @@ def near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
 
 def drop_near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
     """``docs`` with one document of each group of near copies, see :func:`near_copies`."""
+    docs = stored(docs)
     return keep_rows(docs, near_copies(docs, percent).where("first"))

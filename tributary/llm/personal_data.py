@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .tables import row_number
+from .tables import numbered
 
 KINDS = ("email", "ip", "card", "phone")
 LONGEST = 4
@@ -228,6 +228,6 @@ def personal_data(docs: DataFrame, weights: np.ndarray) -> DataFrame:
                 frame[name] = [[{"kind": k, "start": a, "end": b} for k, a, b in f[i]] for f in found]
             yield frame
 
-    return docs.select(F.col("doc_id").cast("string").alias("doc_id"), row_number().alias("row"),
-                       F.when(F.col("text").rlike("[0-9@]"), F.col("text")).alias("text")).mapInPandas(
+    return numbered(docs, F.col("doc_id").cast("string").alias("doc_id"),
+                    F.when(F.col("text").rlike("[0-9@]"), F.col("text")).alias("text")).select("doc_id", "row", "text").mapInPandas(
         find, f"doc_id string, row long, base {span}, spans {span}").withColumn("doc_id", F.col("doc_id").cast("long"))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .fm_index import Index
-from .tables import row_number, saved
+from .tables import numbered, saved, stored
 from .words import FACTORS, blocks, mixed, words
 
 WINDOW = 35
@@ -159,8 +159,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     anywhere else, in the same document too.  Null and empty texts have no words.  Rows that repeat a
     text lose all of it from 35 words on.  Other columns are ignored; an empty table gives an empty result.
     """
-    numbered = docs.select("doc_id", row_number().alias("row"), "text")
-    stretches = saved(numbered.select("row", "text").mapInArrow(
+    texts = numbered(stored(docs), "doc_id", "text")
+    stretches = saved(texts.select("row", "text").mapInArrow(
         _stretch_batches, "row long, name long, body long, start int, size int"), "stretches")
     kinds = saved(stretches.groupBy("name", "body").agg(
         F.count(F.lit(1)).alias("copies"), F.min(F.struct("row", "start", "size")).alias("at")), "distinct-stretches")
@@ -168,7 +168,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     kinds = saved(kinds.join(again, "name", "left_semi"), "repeated-names")
     wanted = kinds.groupBy("at.row").agg(F.collect_list(F.struct(
         "name", "body", "at.start", "at.size", F.least("copies", F.lit(2)).cast("int").alias("copies"))).alias("wanted"))
-    sequences = numbered.join(wanted, "row").select("wanted", "text").mapInArrow(
+    sequences = texts.join(wanted, "row").select("wanted", "text").mapInArrow(
         _word_batches, "name long, body long, copies int, words array<int>")
     size = kinds.agg(F.sum(F.col("at.size") + WINDOW - 1)).first()[0] or 0
     runs = saved(sequences.groupBy(F.pmod(F.xxhash64("name"), F.lit(size // SHARD_WORDS + 1)).alias("shard"))
@@ -176,5 +176,5 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     covered = (stretches.join(runs, ["name", "body"])
                .groupBy("row").agg(F.collect_list(F.struct(
                    (F.col("start") + F.col("low")).alias("low"), (F.col("start") + F.col("high")).alias("high"))).alias("runs")))
-    return (numbered.join(covered, "row", "left").select("doc_id", "row", "text", "runs")
+    return (texts.join(covered, "row", "left").select("doc_id", "row", "text", "runs")
             .mapInArrow(_keep_batches, "doc_id long, row long, n_words long, n_removed long, text string"))

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .tables import keep_rows, row_number
+from .tables import keep_rows, numbered, stored
 from .words import PUNCTUATION, blocks, positions, words
 
 WIDTHS = (1, 2, 3)
@@ -224,10 +224,11 @@ def scores(docs: DataFrame, model: Classifier) -> DataFrame:
                 [*batch.columns[:3], pa.array(score), pa.array(score >= np.array(least, float))],
                 ["doc_id", "row", "lang", "score", "rejected"])
 
-    return docs.select("doc_id", row_number().alias("row"), "lang", "text").mapInArrow(
+    return numbered(docs, "doc_id", "lang", "text").select("doc_id", "row", "lang", "text").mapInArrow(
         score, "doc_id long, row long, lang string, score double, rejected boolean")
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without the texts that a classifier fitted on ``labels`` rejects."""
+    docs = stored(docs)
     return keep_rows(docs, scores(docs, learn(docs, labels)).where("not rejected"))
