@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import (
-    decontamination, exact_dedup, html_text, language_id, language_model, mixing, near_dedup, personal_data, substring_dedup,
-    toxicity)
+    decontamination, exact_dedup, html_text, language_id, language_model, mixing, near_dedup, packing, personal_data,
+    substring_dedup, toxicity)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -93,3 +95,9 @@ def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """How many words every document loses as repeated passages, and a hash of what is left."""
     found = substring_dedup.without_repeats(_table(spark, folder, "documents"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in training sequences of 2048 tokens; the tokenizer is in the folder ``TOKENIZER_DIR`` names."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return packing.packed_documents(_table(spark, folder, "documents"), tokenizer)
