@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from . import (
     decontamination, exact_dedup, html_text, language_id, language_model, mixing, near_dedup, packing, personal_data,
-    substring_dedup, toxicity)
+    substring_dedup, toxicity, whitening)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -101,3 +101,8 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place in training sequences of 2048 tokens; the tokenizer is in the folder ``TOKENIZER_DIR`` names."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return packing.packed_documents(_table(spark, folder, "documents"), tokenizer)
+
+
+def white_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the 32 axes with the most variance, scaled to unit variance."""
+    return whitening.whitened(_table(spark, folder, "embeddings"))
