@@ -1,5 +1,6 @@
 """Tokenised documents packed into sequences: every id in place once, and close to the fewest sequences possible."""
 
+import base64
 import itertools
 import os
 import random
@@ -7,11 +8,21 @@ import zlib
 
 import numpy as np
 import pytest
+import tiktoken
 from tokenizers import Tokenizer
 
 from tributary.llm import packing
 
-FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+FOLDER = os.environ["TOKENIZER_DIR"]
+RANKS = os.path.join(FOLDER, "byte_bpe_50k.tiktoken")
+
+
+@pytest.fixture(scope="module")
+def tokenizer():
+    """Another library's tokenizer with the same vocabulary."""
+    found = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
+    found.encode_special_tokens = True
+    return found
 
 
 def made_up_texts(n=400):
@@ -20,20 +31,17 @@ def made_up_texts(n=400):
     words = ["the", "École", "naïve", "it's", "'s", "x1", "汉字", " ", "　", "😀", "<|endoftext|>", "a\x1cb", "é", "\t", "..."]
     texts = ["".join(rng.choice(words) + rng.choice([" ", " ", " ", "  ", "\n", " \n "]) for _ in range(rng.choice([0, 3, 50, 400])))
              for _ in range(n)]
-    return [None, "", " ", "a" * 3000, "long text " * 5000, *texts]
+    return [None, "", " ", "a" * 3000, "long text " * 5000, " " * 200_000, "x" + "\n " * 100_000 + "y", " \x1c" * 2000 + "z", *texts]
 
 
-def test_packed_documents(spark, tmp_path, monkeypatch):
+def test_packed_documents(spark, tmp_path, monkeypatch, tokenizer):
     monkeypatch.setattr(packing, "PARTITION_PIECES", 60)
-    monkeypatch.setattr(packing, "REMEMBERED", 500)
     texts = made_up_texts()
     rows = [(i, t, "clash") for i, t in enumerate(texts)] + [(None, "no id", ""), (7, "again", "")]
     path = str(tmp_path / "documents")
     spark.createDataFrame(rows, "doc_id long, text string, piece string").repartition(3).write.parquet(path)
-    got = packing.packed_documents(spark.read.parquet(path), FILE, 256).collect()
+    got = packing.packed_documents(spark.read.parquet(path), RANKS, 256).collect()
 
-    tokenizer = Tokenizer.from_file(FILE)
-    tokenizer.encode_special_tokens = True
     expected = []
     for doc, text, _ in rows:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
@@ -52,7 +60,7 @@ def test_packed_documents(spark, tmp_path, monkeypatch):
         total += 1
     counts = np.bincount([r.length for r in got], minlength=257)
     assert packing.least_sequences(counts) <= total <= packing.least_sequences(counts) + 2
-    assert packing.packed_documents(spark.read.parquet(path).limit(0), FILE).count() == 0
+    assert packing.packed_documents(spark.read.parquet(path).limit(0), RANKS).count() == 0
 
 
 def test_bound_is_never_above_the_best_packing():
@@ -77,3 +85,13 @@ def test_bound_is_never_above_the_best_packing():
 @pytest.mark.parametrize("sizes, least", [([7] * 5, 5), ([6] * 5, 3), ([5] * 6, 3), ([12], 1)])
 def test_bound_sees_pieces_that_cannot_share(sizes, least):
     assert np.ceil(packing.least_sequences(np.bincount(sizes, minlength=13)) - 1e-6) == least
+
+
+def test_ids_of_all_characters(tokenizer):
+    ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, open(RANKS, "rb"))}
+    encoding = tiktoken.Encoding("all", pat_str=packing.SPLIT, mergeable_ranks=ranks, special_tokens={})
+    characters = [chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    for i in range(0, len(characters), 50_000):
+        texts = [f"a{c} {c}1{c}-{c}  b{c}" for c in characters[i:i + 50_000]]
+        for text, found in zip(texts, tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+            assert np.frombuffer(packing.token_ids(encoding, text), "<u4").tolist() == found.ids

@@ -10,6 +10,7 @@
 
 from __future__ import annotations
 
+import base64
 import re
 import zlib
 from array import array
@@ -30,46 +31,32 @@ END = 0
 PARTITION_PIECES = 20_000
 #: Share of a partition's pieces that may be exchanged.
 EXCHANGED = 1 / 8
-#: Characters of distinct words whose ids a task remembers.
-REMEMBERED = 4_000_000
 
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long, turn long"
 
-#: A single space between two visible characters always parts tokens, so words can be tokenised on their own.
-_BETWEEN = re.compile(r"(?<=\S) (?=\S)")
+#: How the tokenizer's vocabulary expects texts to be split before pairs are merged.
+SPLIT = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
+_WHITE = "[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+#: Cuts texts inside very long white space, where tokens part anyway; matching that in one go takes too much memory.
+_LONG_WHITE = re.compile(f"(?<={_WHITE}{{1000}})(?={_WHITE}(?!{_WHITE}|$))")
 
 
-class WordIds:
-    """Ids of whole texts, with those of single words remembered from one text to the next."""
+def token_ids(encoding, text: str) -> bytes:
+    """The ids of a text as little-endian 32-bit numbers."""
+    return b"".join(array("I", encoding.encode_ordinary(part)).tobytes() for part in _LONG_WHITE.split(text))
 
-    def __init__(self, tokenizer):
-        self.tokenizer, self.known, self.held = tokenizer, {}, 0
 
-    def of(self, text: str) -> bytes:
-        """The ids of a text as little-endian 32-bit numbers."""
-        first, *others = _BETWEEN.split(text)
-        words = [first, *(" " + word for word in others)]
-        new = list({word for word in words if word not in self.known})
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = array("I", found.ids).tobytes()
-            self.held += len(word)
-        ids = b"".join([self.known[word] for word in words])
-        if self.held > REMEMBERED:
-            self.known, self.held = {}, 0
-        return ids
-
-
-def _piece_batches(tokenizer_json: str, length: int):
+def _piece_batches(ranks: bytes, length: int):
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
+        import tiktoken
 
-        tokenizer = Tokenizer.from_str(tokenizer_json)
-        tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        words, end = WordIds(tokenizer), array("I", [END]).tobytes()
+        encoding = tiktoken.Encoding("documents", pat_str=SPLIT, special_tokens={}, mergeable_ranks={
+            base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())})
+        end = array("I", [END]).tobytes()
         for batch in batches:
             rows = []
             for doc, row, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
-                ids = words.of(text.as_py() or "") + end
+                ids = token_ids(encoding, text.as_py() or "") + end
                 size = len(ids) // 4
                 cuts = [0, *range(size % length or length, size + 1, length)]
                 rows += [(doc, i, a, b - a, zlib.crc32(ids[4 * a:4 * b]), row) for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
@@ -80,15 +67,16 @@ def _piece_batches(tokenizer_json: str, length: int):
     return pieces
 
 
-def document_pieces(docs: DataFrame, tokenizer_file: str, length: int = SEQUENCE) -> DataFrame:
+def document_pieces(docs: DataFrame, ranks_file: str, length: int = SEQUENCE) -> DataFrame:
     """The pieces of every document's ids: place, length and CRC-32, and ``turn``, a random number.
 
-    All pieces of a document but the first have the full length.
+    All pieces of a document but the first have the full length.  ``ranks_file`` holds the tokens of a byte-pair
+    vocabulary with their ids; the tasks get its content, so it need not be shared.
     """
-    with open(tokenizer_file, encoding="utf-8") as file:
-        tokenizer_json = file.read()
+    with open(ranks_file, "rb") as file:
+        ranks = file.read()
     pieces = numbered(docs, "doc_id", "text").select("doc_id", "row", "text").mapInArrow(
-        _piece_batches(tokenizer_json, length), PIECE)
+        _piece_batches(ranks, length), PIECE)
     return pieces.withColumn("turn", F.xxhash64("turn", "piece"))
 
 
@@ -174,11 +162,11 @@ def packed(pieces: DataFrame, length: int = SEQUENCE) -> DataFrame:
     return reduce(DataFrame.unionByName, settled, now).drop("open")
 
 
-def packed_documents(docs: DataFrame, tokenizer_file: str, length: int = SEQUENCE) -> DataFrame:
+def packed_documents(docs: DataFrame, ranks_file: str, length: int = SEQUENCE) -> DataFrame:
     """All documents in as few sequences of ``length`` ids as best-fit packing finds; one row per piece.
 
     A document is its text's ids and an end id; null and empty texts are the end id alone.  Only documents longer
     than a sequence are cut.  Rows that repeat an id are packed each on their own.  An
     empty table gives an empty result; columns other than ``doc_id`` and ``text`` are ignored.
     """
-    return packed(saved(document_pieces(docs, tokenizer_file, length), "pieces"), length).drop("turn")
+    return packed(saved(document_pieces(docs, ranks_file, length), "pieces"), length).drop("turn")

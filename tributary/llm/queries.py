@@ -99,8 +99,8 @@ def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place in training sequences of 2048 tokens; the tokenizer is in the folder ``TOKENIZER_DIR`` names."""
-    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return packing.packed_documents(_table(spark, folder, "documents"), tokenizer)
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return packing.packed_documents(_table(spark, folder, "documents"), ranks)
 
 
 def white_vectors(spark: SparkSession, folder: str) -> DataFrame:
