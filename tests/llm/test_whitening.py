@@ -12,16 +12,14 @@ def test_whitened(spark, tmp_path, monkeypatch, joined):
     monkeypatch.setattr(whitening, "JOINED", joined)
     monkeypatch.setattr(whitening, "BLOCK", 50)
     rng = np.random.default_rng(1)
-    good = (rng.normal(size=(700, 12)) * np.linspace(3, 0.5, 12) + 5).astype(np.float32)
+    good = np.floor(rng.normal(size=(700, 12)) * np.linspace(200, 30, 12)).astype(int) + 1_000_000
     rows = [(i, v.tolist(), "clash") for i, v in enumerate(good)]
-    nan, short = [float("nan"), *[0.0] * 11], [1.0] * 5
-    odd = [(1000, None, ""), (1001, [None, *[0.0] * 11], ""), (1002, nan, ""), (1003, [float("inf")] * 12, ""),
-           (1004, [], ""), (1005, short, "")]
+    odd = [(1000, None, ""), (1001, [None, *[0] * 11], ""), (1002, [2**40] * 12, ""), (1003, [], ""), (1004, [1] * 5, "")]
     path = str(tmp_path / "vectors")
-    spark.createDataFrame(rows + odd + rows[:3], "vec_id long, embedding array<float>, n string").repartition(9).write.parquet(path)
+    spark.createDataFrame(rows + odd + rows[:3], "vec_id long, embedding array<long>, n string").repartition(9).write.parquet(path)
     got = whitening.whitened(spark.read.parquet(path), 8).toPandas()
 
-    whole = np.floor(64 * np.vstack([good, good[:3]]).astype(float)).astype(int) + 1_000_000
+    whole = np.vstack([good, good[:3]])
     n, total = len(whole), whole.sum(axis=0)
     values, axes = np.linalg.eigh(np.cov(whole.T, bias=True))
     values, axes = values[::-1][:8], axes[:, ::-1][:, :8]
@@ -37,9 +35,9 @@ def test_whitened(spark, tmp_path, monkeypatch, joined):
 
 
 def test_few_or_no_vectors(spark):
-    kind = "vec_id long, embedding array<double>"
+    kind = "vec_id long, embedding array<int>"
     assert whitening.whitened(spark.createDataFrame([], kind)).count() == 0
-    alone = whitening.whitened(spark.createDataFrame([(1, [1.0, 2.0]), (2, [1.0, 2.0])], kind)).collect()
+    alone = whitening.whitened(spark.createDataFrame([(1, [1, 2]), (2, [1, 2])], kind)).collect()
     assert [(r.vec_id, r.component, r.deviation, r.whitened) for r in alone] == [
         (1, 1, 0, 0.0), (1, 2, 0, 0.0), (2, 1, 0, 0.0), (2, 2, 0, 0.0)]
 

@@ -1,6 +1,6 @@
 """Whitens embeddings: blockwise QR on the vectors, and singular values and directions from one small triangle.
 
-1. Entries become whole numbers, so counts and sums are exact.
+1. Entries are whole numbers, such as quantised embeddings have, so counts and sums are exact.
 2. Each task reduces its centred vectors to a triangle by QR, block by block; triangles are joined by QR again until few
    are left.  The last one has the singular values of the whole table, and squares are never summed.
 3. Its principal axes (see :mod:`.bidiagonal`) whiten the vectors in one pass.
@@ -19,10 +19,8 @@ from pyspark.sql import functions as F
 from .bidiagonal import principal_axes
 from .tables import saved
 
-#: An entry c becomes the whole number floor(SCALE * c) + OFFSET.
-SCALE, OFFSET = 64, 1_000_000
-#: Entries of this size or more are left out like infinite ones; exact sums would not fit.
-LARGEST = 2.0**30
+#: Vectors with entries of this size or more are left out; exact sums would not fit.
+LARGEST = 2**30
 #: Most components that are returned.
 COMPONENTS = 32
 #: Vectors factorised at a time, and triangles joined in one group.
@@ -30,13 +28,13 @@ BLOCK, JOINED = 4096, 64
 
 
 def _whole(column: pa.Array, size: int | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Rows with finite vectors of ``size`` entries (of each size if none is given), and their whole numbers."""
+    """Rows with complete vectors of ``size`` entries (of each size if none is given), and their entries."""
     sizes = pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False)
     for one in [size] if size else np.unique(sizes[sizes > 0]).tolist():
         rows = np.flatnonzero(sizes == one)
-        values = column.take(pa.array(rows)).flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(rows), one)
-        good = (np.abs(values) < LARGEST).all(axis=1)  # false for what is null or not a number
-        yield rows[good], np.floor(SCALE * values[good]).astype(np.int64) + OFFSET
+        values = pc.fill_null(column.take(pa.array(rows)).flatten(), LARGEST).to_numpy().reshape(len(rows), one)
+        good = (np.abs(values) < LARGEST).all(axis=1)
+        yield rows[good], values[good]
 
 
 def _sum_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,13 +102,14 @@ def _white_batches(n: int, total: np.ndarray, axes: np.ndarray, explained: np.nd
 def whitened(vectors: DataFrame, components: int = COMPONENTS) -> DataFrame:
     """Each vector along the principal axes of all vectors, scaled to unit variance; one row per vector and axis.
 
-    ``vectors`` has ``vec_id`` and ``embedding``.  Vectors that are null or hold null, infinite or undefined entries are
-    left out, and so are those of another length than most.  ``deviation`` is the exact sum of (n * x - S)² over
+    ``vectors`` has ``vec_id`` and ``embedding``, an array of whole numbers; scale and round fractions first.  Vectors
+    that are null or hold a null are left out, and so are those of another length than most.  ``deviation`` is the exact sum of (n * x - S)² over
     the entries x with their sums S, null where a long can't hold it.  ``explained`` is an axis' share of the whole
     variance and ``identity_error`` the largest entry by which the covariance of the whitened vectors differs from the
     identity.  Along an axis without variance all values are 0.  Rows that repeat an id count on their own; an empty
     table gives an empty result, other columns are ignored.
     """
+    vectors = vectors.select("vec_id", F.col("embedding").cast("array<long>").alias("embedding"))
     sums = saved(vectors.select("embedding").mapInArrow(_sum_batches, "size long, place long, n long, total long")
                  .groupBy("size", "place").agg(F.sum("n").alias("n"), F.sum("total").alias("total")), "vector-sums")
     most = sums.where("place = 0").orderBy(F.desc("n"), F.desc("size")).first()
@@ -134,6 +133,6 @@ def whitened(vectors: DataFrame, components: int = COMPONENTS) -> DataFrame:
     scaled = np.divide(axes[:, kept], spread, out=np.zeros((size, len(spread))), where=real)
     error = float(np.abs((r @ scaled).T @ (r @ scaled) / n - np.eye(len(spread))).max())
     explained = values[kept] / (values.sum() or 1)
-    return vectors.select("vec_id", "embedding").mapInArrow(
+    return vectors.mapInArrow(
         _white_batches(n, total, scaled, explained, error), "vec_id long, component int, n long, deviation long, "
         "whitened double, explained double, identity_error double")
