@@ -412,11 +412,11 @@ def test_exact_window_stream_equals_batch_however_cut(spark, sf_small):
     for i, f in enumerate(files[:2]):
         os.link(f, f"{base}/topic/part-{i}.parquet")
     AO.run_epoch_window_counts_exact(spark, f"{base}/topic", f"{base}/ckpt", f"{base}/out", f"{base}/state",
-                                     max_files_per_trigger=1)
+                                     messages_per_batch=400)
     for i, f in enumerate(files[2:], start=2):  # a restart, then two more arrival-ordered batches
         os.link(f, f"{base}/topic/part-{i}.parquet")
     AO.run_epoch_window_counts_exact(spark, f"{base}/topic", f"{base}/ckpt", f"{base}/out", f"{base}/state",
-                                     max_files_per_trigger=1)
+                                     messages_per_batch=400)
     streamed = FS.read_batches(spark, f"{base}/out").select("news_entry_id", "hr", "cnt")
     assert_same_rows(streamed, R.EPOCH_WINDOW_COUNTS_SQL, sf_small)
 

@@ -31,15 +31,17 @@ def _closed(text: str) -> Column:
     """The text as the first of two array elements.
 
     The parser stops after the first complete value.  Only when the text is exactly one
-    JSON value does the array hold two elements, the second being the end mark.
+    JSON value does the array hold two elements, the second being the end mark.  The mark
+    is a hash of the text, which the text itself can't hold.
     """
-    return F.concat(F.lit("["), F.col(text), F.lit(',{"_end":1}]'))
+    return F.concat(F.lit("["), F.col(text), F.lit(',{"_end":'), F.xxhash64(text).cast("string"), F.lit("}]"))
 
 
 def is_json_text(text: str) -> Column:
     """Whether the text is exactly one JSON value, of any kind."""
     parts = F.from_json(_closed(text), "array<string>", STRICT)
-    return F.coalesce((F.size(parts) == 2) & (F.get(parts, F.lit(1)) == '{"_end":1}'), F.lit(False))
+    mark = F.concat(F.lit('{"_end":'), F.xxhash64(text).cast("string"), F.lit("}"))
+    return F.coalesce((F.size(parts) == 2) & (F.get(parts, F.lit(1)) == mark), F.lit(False))
 
 
 def member_type(m: str) -> Column:
@@ -107,10 +109,10 @@ def typed_fields(df: DataFrame, text: str, specs: dict[str, FieldSpec | str]) ->
     members = sorted({m for s in specs.values() if not isinstance(s, str) for m in s[0]})
     mcol = {m: f"_m_{i}" for i, m in enumerate(members)}
     tcol = {m: f"_t_{i}" for i, m in enumerate(members)}
-    schema = ", ".join([f"`{m.replace('`', '``')}`: VARIANT" for m in members] + ["_end: INT"])
+    schema = ", ".join([f"`{m.replace('`', '``')}`: VARIANT" for m in members] + ["_end: BIGINT"])
     docs = df.select(*keep, F.from_json(_closed(text), f"array<struct<{schema}>>", STRICT).alias("_a"))
     first, end = F.get("_a", F.lit(0)), F.get("_a", F.lit(1))
-    is_object = F.coalesce((F.size("_a") == 2) & (end["_end"] == 1) & first.isNotNull(), F.lit(False))
+    is_object = F.coalesce((F.size("_a") == 2) & (end["_end"] == F.xxhash64(text)) & first.isNotNull(), F.lit(False))
     picked = docs.select(*keep, is_object.alias("_object"), *[first.getField(m).alias(mcol[m]) for m in members])
     typed = picked.select(*keep, "_object", *mcol.values(), *[member_type(mcol[m]).alias(tcol[m]) for m in members])
     out = []

@@ -11,6 +11,7 @@ from tributary.plans import table_path
 from tributary.session import job_paths
 from tributary.sinks import files as FS
 from tributary.sources.news import keep_rows, parse_news
+from tributary.sources.topic_reader import BATCH_MESSAGES
 from tributary.sources.topics import once_per_position, read_table
 from tributary.streaming.arrival_order import run_epoch_window_counts_exact
 from tributary.streaming.runner import print_batch
@@ -43,18 +44,17 @@ def millisecond_events(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def epoch_window_counts_job(spark: SparkSession, source_dir: str, tz: str = "UTC", target: str | None = None,
                             state: str | None = None, checkpoint: str | None = None, console: bool = False,
-                            max_files_per_trigger: int | None = None) -> DataFrame:
+                            messages_per_batch: int = BATCH_MESSAGES) -> DataFrame:
     """Per entry, 10 s windows of whole-second event time with a 5 s watermark: closed windows only.
 
-    Runs as a stream and returns the rows it appended to ``target``: ``news_entry_id, hr, cnt``, ``hr``
-    being the hour of the window start in ``tz``.  All files present are read as one micro-batch, since
-    the files of an export are not in arrival order; set ``max_files_per_trigger`` only where they are.
+    Runs as a stream in arrival order and returns the rows it appended to ``target``: ``news_entry_id, hr, cnt``,
+    ``hr`` being the hour of the window start in ``tz``.  The result does not depend on ``messages_per_batch``.
     """
     if target and not state:
         state = f"{target.rstrip('/')}/_open"
     paths = job_paths(spark, "epoch-windows", {"target": target, "state": state, "checkpoint": checkpoint})
     run_epoch_window_counts_exact(spark, table_path(source_dir, "news_topic"), paths["checkpoint"], paths["target"],
-                                  paths["state"], tz, console=console, max_files_per_trigger=max_files_per_trigger)
+                                  paths["state"], tz, console=console, messages_per_batch=messages_per_batch)
     return FS.read_batches(spark, paths["target"]).select("news_entry_id", "hr", "cnt")
 
 

@@ -6,7 +6,7 @@ the counts of windows still open.  Each micro-batch computes every row's
 watermark from that state and the rows that arrived before it in the batch
 (the skew-safe scan of :mod:`tributary.operators.ordering`), drops the late
 rows, adds the rest to the open windows and emits the windows the new
-watermark closes.  When micro-batches follow arrival order, the emitted rows
+watermark closes.  Micro-batches follow arrival order, so the emitted rows
 equal :func:`tributary.operators.windows.closed_window_counts` over the
 whole history, however the input is cut into batches or restarted.
 """
@@ -23,17 +23,18 @@ from tributary.functions.time import epoch_second, has_timestamp, local_hour
 from tributary.operators.windows import with_arrival_watermark, with_windows
 from tributary.sinks import files as FS
 from tributary.sources.news import keep_rows, parse_news
-from tributary.sources.topics import POSITION, stream_table
-from tributary.streaming.runner import print_batch, run_topic_batches
+from tributary.sources.topic_reader import BATCH_MESSAGES, ordered_topic
+from tributary.sources.topics import POSITION
+from tributary.streaming.runner import print_batch, run_batches
 
-OPEN_SCHEMA = "news_entry_id string, window_start_ms bigint, window_end_ms bigint, cnt bigint"
-MAX_SCHEMA = "max_event_ms bigint"
+#: Open windows; the row without a window carries the largest event time seen so far as its end.
+STATE_SCHEMA = "news_entry_id string, window_start_ms bigint, window_end_ms bigint, cnt bigint"
 
 
 def run_exact_window_counts(topic: DataFrame, used: Callable[[DataFrame], DataFrame], output: str, state: str,
                             checkpoint: str, tz: str = "UTC", size_ms: int = 10_000, delay_ms: int = 5_000,
                             console: bool = False, available_now: bool = True) -> StreamingQuery:
-    """Run the count over a topic stream.
+    """Run the count over a topic stream in arrival order, see :func:`tributary.sources.topic_reader.ordered_topic`.
 
     ``used`` reads ``topic_partition, topic_offset, broker_ts, news_entry_id, event_ms`` from its messages.
     Writes ``news_entry_id, window_start_ms, hr, cnt`` for each window when it
@@ -41,57 +42,47 @@ def run_exact_window_counts(topic: DataFrame, used: Callable[[DataFrame], DataFr
     version per micro-batch.
     """
     spark = topic.sparkSession
-
-    def previous(name: str, schema: str, batch_id: int) -> DataFrame:
-        if batch_id == 0:
-            return spark.createDataFrame([], schema)
-        return spark.read.schema(schema).parquet(FS.batch_folder(f"{state}/{name}", batch_id - 1))
+    window = ["news_entry_id", "window_start_ms", "window_end_ms"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        open_windows = previous("open", OPEN_SCHEMA, batch_id)
-        seen_max = previous("max", MAX_SCHEMA, batch_id).select(F.max("max_event_ms")).first()[0]
-        rows = with_windows(batch, "event_ms", size_ms).persist()
+        rows = with_windows(used(batch), "event_ms", size_ms).persist()
         marked = with_arrival_watermark(rows, "event_ms", delay_ms)
-        if seen_max is not None:
-            marked = marked.withColumn("watermark_ms", F.greatest("watermark_ms", F.lit(seen_max - delay_ms)))
+        latest, held = rows.select(F.max("event_ms")).first()[0], None
+        if batch_id > 0:
+            held = spark.read.schema(STATE_SCHEMA).parquet(FS.batch_folder(state, batch_id - 1))
+            seen = held.where("window_start_ms is null").first()["window_end_ms"]
+            if seen is not None:
+                marked = marked.withColumn("watermark_ms", F.greatest("watermark_ms", F.lit(seen - delay_ms)))
+                latest = max(seen, latest) if latest is not None else seen
         kept = marked.where(F.col("watermark_ms").isNull() | (F.col("window_end_ms") > F.col("watermark_ms")))
-        counts = (kept.groupBy("news_entry_id", "window_start_ms", "window_end_ms")
-                  .agg(F.count(F.lit(1)).alias("cnt")))
-        merged = (open_windows.unionByName(counts)
-                  .groupBy("news_entry_id", "window_start_ms", "window_end_ms").agg(F.sum("cnt").alias("cnt"))
-                  .persist())
-        batch_max = rows.select(F.max("event_ms")).first()[0]
-        known = [v for v in (seen_max, batch_max) if v is not None]
-        new_max = max(known) if known else None
-        if new_max is None:
-            closed, still_open = merged.limit(0), merged
-        else:
-            final = F.lit(new_max - delay_ms)
-            closed = merged.where(F.col("window_end_ms") <= final)
-            still_open = merged.where(F.col("window_end_ms") > final)
-        emitted = closed.select("news_entry_id", "window_start_ms",
-                                local_hour(F.floor(F.col("window_start_ms") / 1000), tz).alias("hr"),
-                                F.col("cnt").cast("bigint").alias("cnt"))
+        counts = kept.groupBy(*window).agg(F.count(F.lit(1)).alias("cnt"))
+        if held is not None:
+            counts = (held.where("window_start_ms is not null").unionByName(counts)
+                      .groupBy(*window).agg(F.sum("cnt").alias("cnt")))
+        counts = counts.persist()
+        closed = F.col("window_end_ms") <= F.lit(latest - delay_ms if latest is not None else None)
+        emitted = counts.where(closed).select(
+            "news_entry_id", "window_start_ms", local_hour(F.floor(F.col("window_start_ms") / 1000), tz).alias("hr"), "cnt")
         FS.append_batch(emitted, output, batch_id)
-        FS.append_batch(still_open.select("news_entry_id", "window_start_ms", "window_end_ms",
-                                          F.col("cnt").cast("bigint").alias("cnt")), f"{state}/open", batch_id)
-        FS.append_batch(spark.createDataFrame([(new_max,)], MAX_SCHEMA), f"{state}/max", batch_id)
+        mark = spark.range(1).select(F.lit(None).cast("string").alias(window[0]), F.lit(None).cast("bigint").alias(window[1]),
+                                     F.lit(latest).cast("bigint").alias(window[2]), F.lit(0).cast("bigint").alias("cnt"))
+        FS.append_batch(counts.where(~closed).unionByName(mark), state, batch_id)
         if console:
             print_batch(emitted, label="windows")
-        merged.unpersist()
+        counts.unpersist()
         rows.unpersist()
 
-    return run_topic_batches(topic, handle, checkpoint, prepare=used, available_now=available_now)
+    return run_batches(topic, handle, checkpoint, available_now=available_now, in_order=True)
 
 
 def run_epoch_window_counts_exact(spark: SparkSession, source: str, checkpoint: str, output: str, state: str,
                                   tz: str = "UTC", console: bool = False, available_now: bool = True,
-                                  max_files_per_trigger: int | None = None) -> StreamingQuery:
+                                  messages_per_batch: int = BATCH_MESSAGES) -> StreamingQuery:
     """The whole-second event-time window count of the news topic as an exact stream."""
     def used(messages: DataFrame) -> DataFrame:
         parsed = parse_news(messages, ["is_object", "news_entry_id", "ts"])
         return keep_rows(parsed, F.col("is_object") & F.col("news_entry_id").isNotNull() & has_timestamp("ts"),
                          [*POSITION, "broker_ts", "news_entry_id", (epoch_second("ts") * F.lit(1000)).alias("event_ms")])
 
-    return run_exact_window_counts(stream_table(spark, source, max_files_per_trigger), used, output, state, checkpoint,
+    return run_exact_window_counts(ordered_topic(spark, source, messages_per_batch), used, output, state, checkpoint,
                                    tz, console=console, available_now=available_now)

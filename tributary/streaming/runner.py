@@ -15,7 +15,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tributary.operators.offsets import joined_runs, offset_runs
 from tributary.sinks import files as FS
@@ -54,9 +54,15 @@ def kafka_topic_stream(spark: SparkSession, servers: str, topic: str,
 
 
 def run_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
-                available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-    """Run ``handler(batch, batch_id)`` for every micro-batch; waits when ``available_now``."""
+                available_now: bool = True, processing_time: str | None = None, in_order: bool = False) -> StreamingQuery:
+    """Run ``handler(batch, batch_id)`` for every micro-batch; waits when ``available_now``.
+
+    ``in_order`` is for :func:`tributary.sources.topic_reader.ordered_topic`, which cuts what is available into
+    several micro-batches, where the ``availableNow`` trigger would stop after the first.
+    """
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    if available_now and in_order:
+        return run_to_end(writer)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
@@ -67,6 +73,16 @@ def run_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None], ch
     return query
 
 
+def run_to_end(writer: DataStreamWriter) -> StreamingQuery:
+    """Run a query over an ordered topic until all that is there has been read, then stop it."""
+    query = writer.start()
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    return query
+
+
 def run_topic_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
                       prepare: Callable[[DataFrame], DataFrame] | None = None, **options) -> StreamingQuery:
     """As :func:`run_batches` for a topic; the handler gets every message once, however often it is delivered.
