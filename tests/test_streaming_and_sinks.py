@@ -209,15 +209,15 @@ def test_streaming_running_count_retracts(spark, sf_small):
     for i, f in enumerate(chunk_files):
         os.link(f, os.path.join(topic_dir, f"part-{i}.parquet"))
     base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    SJ.run_running_impression_count(spark, topic_dir, f"{base}/ckpt", f"{base}/out", f"{base}/state",
-                                    max_files_per_trigger=1)
+    SJ.run_running_impression_count(spark, topic_dir, f"{base}/ckpt", f"{base}/out", messages_per_batch=500)
     out = spark.read.parquet(f"{base}/out").orderBy("_batch").collect()
     finals = {}
-    for r in out:
+    assert len({r["_batch"] for r in out}) > 1
+    for r in sorted(out, key=lambda r: (r["_batch"], r.is_add)):
         if r.is_add:
-            finals[r.news_entry_id] = r.cnt
+            finals[r.key] = r.cnt
         else:
-            assert finals.get(r.news_entry_id) == r.cnt  # a withdrawal names the count last added
+            assert finals.get(r.key) == r.cnt  # a withdrawal names the count last added
     _, expected = duckdb_rows(R.RUNNING_IMPRESSION_COUNT_SQL, sf_small)
     assert finals == {k: v for k, v in expected}
 
@@ -376,12 +376,13 @@ def test_streaming_timestamp_and_arrival_counts(spark, sf_small):
     SJ.run_timestamp_window_counts(spark, topic_dir, f"{base}/c1", f"{base}/ts")
     rows = FS.read_batches(spark, f"{base}/ts").collect()
     assert rows and all(r.is_add for r in rows)
-    SJ.run_arrival_window_counts(spark, topic_dir, f"{base}/c2", f"{base}/arr", f"{base}/state")
-    arrivals = FS.read_batches(spark, f"{base}/arr")
+    SJ.run_arrival_window_counts(spark, topic_dir, f"{base}/c2", f"{base}/arr")
+    arrivals = FS.read_batches(spark, f"{base}/arr").select(
+        "is_add", F.col("key").alias("news_entry_id"), F.timestamp_seconds("window").alias("window_start"), "cnt")
     # One micro-batch: every (entry, window) is added once with its full count.
     sql = ("WITH " + R.NEWS_PARSED + """
     SELECT true AS is_add, news_entry_id, make_timestamp(epoch_us(broker_ts) - epoch_us(broker_ts) % 10000000)
-           AS window_start, CAST(hour(make_timestamp(epoch_us(broker_ts))) AS INTEGER) AS hr, count(*) AS cnt
+           AS window_start, count(*) AS cnt
     FROM parsed WHERE is_object GROUP BY ALL""")
     assert_same_rows(arrivals, sql, sf_small)
 
@@ -412,7 +413,7 @@ def test_exact_window_stream_equals_batch_however_cut(spark, sf_small):
     for i, f in enumerate(files[:2]):
         os.link(f, f"{base}/topic/part-{i}.parquet")
     AO.run_epoch_window_counts_exact(spark, f"{base}/topic", f"{base}/ckpt", f"{base}/out", f"{base}/state",
-                                     messages_per_batch=400)
+                                     messages_per_batch=700)
     for i, f in enumerate(files[2:], start=2):  # a restart, then two more arrival-ordered batches
         os.link(f, f"{base}/topic/part-{i}.parquet")
     AO.run_epoch_window_counts_exact(spark, f"{base}/topic", f"{base}/ckpt", f"{base}/out", f"{base}/state",

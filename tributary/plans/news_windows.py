@@ -14,6 +14,8 @@ from tributary.sources.news import keep_rows, parse_news
 from tributary.sources.topic_reader import BATCH_MESSAGES
 from tributary.sources.topics import once_per_position, read_table
 from tributary.streaming.arrival_order import run_epoch_window_counts_exact
+from tributary.streaming.jobs import run_arrival_window_counts, run_running_impression_count
+from tributary.streaming.keyed_counts import standing_counts
 from tributary.streaming.runner import print_batch
 
 
@@ -34,14 +36,6 @@ def epoch_second_events(spark: SparkSession, source_dir: str) -> DataFrame:
     return once_per_position(used)
 
 
-def millisecond_events(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Messages with a string id and a readable ``ts`` (epoch ms or ISO text), to the millisecond."""
-    parsed = news(spark, source_dir, ["is_object", "news_entry_id", "event_ms"])
-    used = keep_rows(parsed, F.col("is_object") & F.col("news_entry_id").isNotNull() & has_timestamp("event_ms"),
-                     ["topic_partition", "topic_offset", "broker_ts", "news_entry_id", "event_ms"])
-    return once_per_position(used)
-
-
 def epoch_window_counts_job(spark: SparkSession, source_dir: str, tz: str = "UTC", target: str | None = None,
                             state: str | None = None, checkpoint: str | None = None, console: bool = False,
                             messages_per_batch: int = BATCH_MESSAGES) -> DataFrame:
@@ -58,10 +52,16 @@ def epoch_window_counts_job(spark: SparkSession, source_dir: str, tz: str = "UTC
     return FS.read_batches(spark, paths["target"]).select("news_entry_id", "hr", "cnt")
 
 
-def timestamp_window_counts_job(spark: SparkSession, source_dir: str, tz: str = "UTC") -> DataFrame:
+def timestamp_window_counts_job(spark: SparkSession, source_dir: str, tz: str = "UTC", target: str | None = None,
+                                state: str | None = None, checkpoint: str | None = None, console: bool = False,
+                                messages_per_batch: int = BATCH_MESSAGES) -> DataFrame:
     """As :func:`epoch_window_counts_job` on millisecond event time, as an add-only retract stream."""
-    counts = W.closed_window_counts(millisecond_events(spark, source_dir), tz=tz)
-    return counts.select(F.lit(True).alias("is_add"), "news_entry_id", "hr", "cnt")
+    if target and not state:
+        state = f"{target.rstrip('/')}/_open"
+    paths = job_paths(spark, "timestamp-windows", {"target": target, "state": state, "checkpoint": checkpoint})
+    run_epoch_window_counts_exact(spark, table_path(source_dir, "news_topic"), paths["checkpoint"], paths["target"], paths["state"],
+                                  tz, console=console, messages_per_batch=messages_per_batch, milliseconds=True)
+    return FS.read_batches(spark, paths["target"]).select(F.lit(True).alias("is_add"), "news_entry_id", "hr", "cnt")
 
 
 def late_rows_dropped(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -78,14 +78,20 @@ def window_counts_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
     return counts.select("news_entry_id", F.timestamp_millis("window_start_ms").alias("window_start"), "cnt")
 
 
-def arrival_window_counts_job(spark: SparkSession, source_dir: str, tz: str = "UTC") -> DataFrame:
-    """Per entry (null included), 10 s windows of arrival time, as the final add-only retract stream."""
-    parsed = news(spark, source_dir, ["is_object", "news_entry_id"])
-    used = once_per_position(keep_rows(parsed, F.col("is_object"),
-                                       ["topic_partition", "topic_offset", "broker_ts", "news_entry_id"]))
-    clock = parsed.select("broker_ts")
-    counts = W.arrival_window_counts(used, tz=tz, clock=clock)
-    return counts.select(F.lit(True).alias("is_add"), "news_entry_id", "hr", "cnt")
+def arrival_window_counts_job(spark: SparkSession, source_dir: str, tz: str = "UTC", target: str | None = None,
+                              checkpoint: str | None = None, console: bool = False,
+                              messages_per_batch: int = BATCH_MESSAGES) -> DataFrame:
+    """Per entry (null included), 10 s windows of arrival time: the counts that stand once a window has ended.
+
+    Runs as a retract stream into ``target``; ``console`` prints every withdrawal and addition.
+    """
+    paths = job_paths(spark, "arrival-windows", {"target": target, "checkpoint": checkpoint})
+    source = table_path(source_dir, "news_topic")
+    run_arrival_window_counts(spark, source, paths["checkpoint"], paths["target"], console=console,
+                              messages_per_batch=messages_per_batch)
+    latest = read_table(spark, source).agg(F.unix_seconds(F.max("broker_ts")).alias("latest"))
+    ended = standing_counts(spark, paths["target"]).join(F.broadcast(latest), F.col("window") + 10 <= F.col("latest"))
+    return ended.select(F.lit(True).alias("is_add"), F.col("key").alias("news_entry_id"), local_hour(F.col("window"), tz).alias("hr"), "cnt")
 
 
 def arrival_window_retractions(spark: SparkSession, source_dir: str, batch_seconds: int = 2, tz: str = "UTC",
@@ -114,12 +120,16 @@ def arrival_window_retractions(spark: SparkSession, source_dir: str, batch_secon
     return emitted
 
 
-def running_impression_count(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per entry (null included), how many messages carry a whole-number impression."""
-    parsed = news(spark, source_dir, ["is_object", "news_entry_id", "impression"])
-    used = once_per_position(keep_rows(parsed, F.col("is_object"),
-                                       ["topic_partition", "topic_offset", "news_entry_id", "impression"]))
-    return used.groupBy("news_entry_id").agg(F.count("impression").alias("cnt"))
+def running_impression_count(spark: SparkSession, source_dir: str, target: str | None = None, checkpoint: str | None = None,
+                             console: bool = False, messages_per_batch: int = BATCH_MESSAGES) -> DataFrame:
+    """Per entry (null included), how many messages carry a whole-number impression.
+
+    Runs as a retract stream into ``target`` and returns the counts that stand.
+    """
+    paths = job_paths(spark, "running-count", {"target": target, "checkpoint": checkpoint})
+    run_running_impression_count(spark, table_path(source_dir, "news_topic"), paths["checkpoint"], paths["target"],
+                                 console=console, messages_per_batch=messages_per_batch)
+    return standing_counts(spark, paths["target"]).select(F.col("key").alias("news_entry_id"), "cnt")
 
 
 def late_share_hourly(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -79,11 +79,17 @@ class TopicReader(DataSourceStreamReader):
         self.files, self.path = FileSystem.from_uri(uri)
         self.limit = int(options.get("messagesPerBatch", BATCH_MESSAGES))
         self.start = json.loads(options.get("startingOffsets", "{}"))
+        self.newest = options.get("startingAt") == "latest"
         self.at: dict | None = None
         self.known: dict[str, list[RowGroup]] = {}
 
     def initialOffset(self) -> dict:
-        return {"next": self.start, "first": {}, "until": -2**62}
+        following = self.start
+        if self.newest:
+            table = self._table()
+            until = max((g.arrival[1] + 1 for g in self._row_groups(table)), default=0)
+            following = self._read_ahead(table, {}, until)[0] | self.start
+        return {"next": following, "first": {}, "until": -2**62}
 
     def _table(self) -> ds.Dataset:
         return ds.dataset(self.path, format="parquet", filesystem=self.files)
@@ -102,35 +108,41 @@ class TopicReader(DataSourceStreamReader):
         come = np.array([(rows * np.clip((t - low) / (high - low), 0, 1)).sum() for t in times])
         return int(max(np.interp(come[0] + self.limit, come, times), since + 1))
 
+    @staticmethod
+    def _read_ahead(table: ds.Dataset, positions: dict, until: int) -> tuple[dict, dict]:
+        """The next offsets once everything that arrived before ``until`` is read, and where new topic partitions begin."""
+        kind = table.schema.field("broker_ts").type
+        fresh = ~ds.field("topic_partition").isin([int(p) for p in positions])
+        for partition, position in positions.items():
+            fresh |= (ds.field("topic_partition") == int(partition)) & (ds.field("topic_offset") >= position)
+        fresh &= ds.field("broker_ts") < pa.scalar(until, pa.timestamp("us", kind.tz)).cast(kind)
+        following, first = dict(positions), {}
+        for batch in table.scanner(columns=_POSITION[:2], filter=fresh).to_batches():
+            ranges = pa.Table.from_batches([batch]).group_by("topic_partition").aggregate(
+                [("topic_offset", "min"), ("topic_offset", "max")])
+            for r in ranges.to_pylist():
+                name = str(r["topic_partition"])
+                following[name] = max(following.get(name, 0), r["topic_offset_max"] + 1)
+                if name not in positions:
+                    first[name] = min(first.get(name, r["topic_offset_min"]), r["topic_offset_min"])
+        return following, first
+
     def latestOffset(self) -> dict:
         self.at = self.at or self.initialOffset()
         table = self._table()
         groups = self._row_groups(table)
-        end = max((g.arrival[1] + 1 for g in groups), default=self.at["until"])
-        until = max(self.at["until"], min((g.arrival[0] for g in groups), default=0))
-        kind = table.schema.field("broker_ts").type if groups else None
-        while groups:
+        if not groups:
+            return self.at
+        end = max(g.arrival[1] + 1 for g in groups)
+        until = max(self.at["until"], min(g.arrival[0] for g in groups))
+        while True:  # ends with the first messages found, or at the end of the topic
             until = min(self._cut(groups, until), end) if until < end else until
-            fresh = ~ds.field("topic_partition").isin([int(p) for p in self.at["next"]])
-            for partition, position in self.at["next"].items():
-                fresh |= (ds.field("topic_partition") == int(partition)) & (ds.field("topic_offset") >= position)
-            found = table.scanner(columns=_POSITION[:2], filter=fresh & (
-                ds.field("broker_ts") < pa.scalar(until, pa.timestamp("us", kind.tz)).cast(kind)))
-            following, first = dict(self.at["next"]), {}
-            for batch in found.to_batches():
-                ranges = pa.Table.from_batches([batch]).group_by("topic_partition").aggregate(
-                    [("topic_offset", "min"), ("topic_offset", "max")]).to_pylist()
-                for r in ranges:
-                    name = str(r["topic_partition"])
-                    following[name] = max(following.get(name, 0), r["topic_offset_max"] + 1)
-                    if name not in self.at["next"]:
-                        first[name] = min(first.get(name, r["topic_offset_min"]), r["topic_offset_min"])
+            following, first = self._read_ahead(table, self.at["next"], until)
             if following != self.at["next"]:
                 self.at = {"next": following, "first": first, "until": until}
-                break
+                return self.at
             if until >= end:
-                break
-        return self.at
+                return self.at
 
     def partitions(self, start: dict, end: dict) -> list[Slice]:
         self.at = self.at or end  # after a restart, Spark asks for the last planned batch first
@@ -173,14 +185,17 @@ class TopicExport(DataSource):
 
 
 def ordered_topic(spark: SparkSession, path: str, messages_per_batch: int = BATCH_MESSAGES,
-                  committed: dict[int, int] | None = None) -> DataFrame:
+                  committed: dict[int, int] | None = None, start: str = "earliest") -> DataFrame:
     """An exported topic as a stream in arrival order, one row per position.
 
     ``path`` is a Parquet file or folder on a file system Arrow knows (local, HDFS, S3, GCS); files may be added
     while the stream runs, as long as each topic partition's offsets only grow.  Topic partitions in ``committed``
-    start at that offset.  Run it with :func:`tributary.streaming.runner.run_batches` and ``every_batch``.
+    start at that offset, others at their ``earliest`` message or after the ``latest``.  Run it with
+    :func:`tributary.streaming.runner.run_to_end`, or with a processing-time trigger.
     """
     spark.dataSource.register(TopicExport)
-    options = {"path": path, "messagesPerBatch": str(messages_per_batch),
+    if start not in ("earliest", "latest"):
+        raise ValueError("start must be 'earliest' or 'latest'")
+    options = {"path": path, "startingAt": start, "messagesPerBatch": str(messages_per_batch),
                "startingOffsets": json.dumps({str(p): int(o) for p, o in (committed or {}).items()})}
     return spark.readStream.format("topic_export").schema(spark.read.parquet(path).schema).options(**options).load()

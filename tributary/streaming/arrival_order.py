@@ -77,12 +77,18 @@ def run_exact_window_counts(topic: DataFrame, used: Callable[[DataFrame], DataFr
 
 def run_epoch_window_counts_exact(spark: SparkSession, source: str, checkpoint: str, output: str, state: str,
                                   tz: str = "UTC", console: bool = False, available_now: bool = True,
-                                  messages_per_batch: int = BATCH_MESSAGES) -> StreamingQuery:
-    """The whole-second event-time window count of the news topic as an exact stream."""
+                                  messages_per_batch: int = BATCH_MESSAGES, milliseconds: bool = False) -> StreamingQuery:
+    """The event-time window count of the news topic as an exact stream.
+
+    Event time is a whole number ``ts`` cut to the second, or with ``milliseconds`` any readable ``ts`` as it is.
+    """
+    field = "event_ms" if milliseconds else "ts"
+    event_ms = F.col(field) if milliseconds else epoch_second(field) * F.lit(1000)
+
     def used(messages: DataFrame) -> DataFrame:
-        parsed = parse_news(messages, ["is_object", "news_entry_id", "ts"])
-        return keep_rows(parsed, F.col("is_object") & F.col("news_entry_id").isNotNull() & has_timestamp("ts"),
-                         [*POSITION, "broker_ts", "news_entry_id", (epoch_second("ts") * F.lit(1000)).alias("event_ms")])
+        parsed = parse_news(messages, ["is_object", "news_entry_id", field])
+        return keep_rows(parsed, F.col("is_object") & F.col("news_entry_id").isNotNull() & has_timestamp(field),
+                         [*POSITION, "broker_ts", "news_entry_id", event_ms.alias("event_ms")])
 
     return run_exact_window_counts(ordered_topic(spark, source, messages_per_batch), used, output, state, checkpoint,
                                    tz, console=console, available_now=available_now)

@@ -23,8 +23,10 @@ from tributary.operators.windows import streaming_window_counts
 from tributary.sinks import files as FS
 from tributary.sources.changes import latest_change_per_row
 from tributary.sources.news import keep_rows, parse_news
+from tributary.sources.topic_reader import BATCH_MESSAGES, ordered_topic
 from tributary.sources.topics import POSITION, stream_table
-from tributary.streaming.retract import run_change_retractions, run_retracting_count
+from tributary.streaming.keyed_counts import run_retracting_counts
+from tributary.streaming.retract import run_change_retractions
 from tributary.streaming.runner import print_batch, run_batches, run_topic_batches, topic_stream
 
 
@@ -122,38 +124,28 @@ def latest_version(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(table).where(F.col("_batch") == versions).drop("_batch")
 
 
-def run_running_impression_count(spark: SparkSession, source: str, checkpoint: str, output: str, state: str,
-                                 console: bool = False, available_now: bool = True,
-                                 max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Per entry, messages with a whole-number impression, as a retract stream of count changes."""
-    parsed = parse_news(topic_stream(spark, source, max_files_per_trigger),
-                        ["is_object", "news_entry_id", "impression"])
-    used = keep_rows(parsed, F.col("is_object"), ["news_entry_id", "impression"])
-    return run_retracting_count(used, ["news_entry_id"], F.col("impression").isNotNull().cast("int"),
-                                "news_entry_id string", output, state, checkpoint, console, available_now)
+def run_running_impression_count(spark: SparkSession, source: str, checkpoint: str, output: str, console: bool = False,
+                                 available_now: bool = True, messages_per_batch: int = BATCH_MESSAGES) -> StreamingQuery:
+    """Per entry (``key``), messages with a whole-number impression, as a retract stream of count changes."""
+    parsed = parse_news(ordered_topic(spark, source, messages_per_batch), ["is_object", "news_entry_id", "impression"])
+    used = keep_rows(parsed, F.col("is_object"), [F.col("news_entry_id").alias("key"), F.lit(0).alias("window"),
+                                                  F.col("impression").isNotNull().cast("int").alias("added")])
+    return run_retracting_counts(used, checkpoint, output, console, available_now)
 
 
-def run_arrival_window_counts(spark: SparkSession, source: str, checkpoint: str, output: str, state: str,
-                              tz: str = "UTC", wall_clock: bool = False, console: bool = False,
-                              available_now: bool = True,
-                              max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Per entry, 10 s windows of processing time, with every count change shown as a retraction and an addition.
+def run_arrival_window_counts(spark: SparkSession, source: str, checkpoint: str, output: str, wall_clock: bool = False,
+                              console: bool = False, available_now: bool = True,
+                              messages_per_batch: int = BATCH_MESSAGES) -> StreamingQuery:
+    """Per entry (``key``), 10 s windows of processing time, with every count change shown as a retraction and an addition.
 
-    The processing time is the broker's arrival time, or the wall clock of
+    ``window`` is the second a window starts at.  The processing time is the broker's arrival time, or the wall clock of
     each micro-batch when ``wall_clock`` is set.
     """
-    from tributary.functions.time import local_hour
-
-    parsed = parse_news(topic_stream(spark, source, max_files_per_trigger), ["is_object", "news_entry_id"])
-    clock = F.current_timestamp() if wall_clock else F.col("broker_ts")
-    micros = F.unix_micros(clock)
-    start = micros - F.pmod(micros, F.lit(10_000_000))
-    used = keep_rows(parsed, F.col("is_object"),
-                     ["news_entry_id", F.timestamp_micros(start).alias("window_start"),
-                      local_hour(F.floor(start / 1_000_000), tz).alias("hr")])
-    return run_retracting_count(used, ["news_entry_id", "window_start", "hr"], F.lit(1),
-                                "news_entry_id string, window_start timestamp, hr int",
-                                output, state, checkpoint, console, available_now)
+    parsed = parse_news(ordered_topic(spark, source, messages_per_batch), ["is_object", "news_entry_id"])
+    second = F.unix_seconds(F.current_timestamp() if wall_clock else F.col("broker_ts"))
+    used = keep_rows(parsed, F.col("is_object"), [F.col("news_entry_id").alias("key"), F.lit(1).alias("added"),
+                                                  (second - F.pmod(second, F.lit(10))).alias("window")])
+    return run_retracting_counts(used, checkpoint, output, console, available_now)
 
 
 def run_cdc_retract_changelog(spark: SparkSession, source: str, checkpoint: str, output: str, state: str,

@@ -54,13 +54,14 @@ def kafka_topic_stream(spark: SparkSession, servers: str, topic: str,
 
 
 def run_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
-                available_now: bool = True, processing_time: str | None = None, in_order: bool = False) -> StreamingQuery:
+                available_now: bool = True, processing_time: str | None = None, in_order: bool = False,
+                mode: str = "append") -> StreamingQuery:
     """Run ``handler(batch, batch_id)`` for every micro-batch; waits when ``available_now``.
 
     ``in_order`` is for :func:`tributary.sources.topic_reader.ordered_topic`, which cuts what is available into
     several micro-batches, where the ``availableNow`` trigger would stop after the first.
     """
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.outputMode(mode).foreachBatch(handler).option("checkpointLocation", checkpoint)
     if available_now and in_order:
         return run_to_end(writer)
     if available_now:
