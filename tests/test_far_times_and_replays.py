@@ -7,7 +7,10 @@ import tempfile
 
 import pytest
 
+from tributary.operators import offsets as OF
 from tributary.plans import audits as AU
+from tributary.plans import enrichment as EN
+from tributary.plans import loads as LD
 from tributary.plans import functions as FN
 from tributary.plans import news_metrics as NM
 from tributary.plans import news_windows as NW
@@ -78,9 +81,9 @@ def test_second_run_with_only_a_target_adds_new_rows(spark):
 
 
 def test_offset_runs_join_across_blocks(spark, monkeypatch):
-    monkeypatch.setattr(AU, "OFFSET_BLOCK", 4)
+    monkeypatch.setattr(OF, "OFFSET_BLOCK", 4)
     offsets = [1, 2, 3, 4, 4, 5, 6, 7, 8, 9, 12, 13, 20]
-    runs = AU.offset_runs(spark.createDataFrame([(0, o) for o in offsets], "topic_partition int, topic_offset bigint"),
+    runs = OF.offset_runs(spark.createDataFrame([(0, o) for o in offsets], "topic_partition int, topic_offset bigint"),
                           ["topic_partition"])
     assert sorted((r.first_offset, r.last_offset, r.missing_before, r.extra_rows) for r in runs.collect()) == [
         (1, 9, None, 1), (12, 13, 2, 0), (20, 20, 6, 0)]
@@ -106,3 +109,39 @@ def test_committed_positions_reach_the_scan(spark, far_dir):
     finally:
         spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert "GreaterThanOrEqual(topic_offset,3)" in plan.split("PushedFilters:")[1]
+
+
+def test_sums_beyond_64_bits_are_null(spark, tmp_path):
+    """Made-up messages whose impressions add up to more than a number column holds."""
+    values = [json.dumps({"news_entry_id": "e", "ts": 1772409600000, "impression": n, "click": 1}) for n in (2**63 - 1, 1)]
+    (spark.createDataFrame([(0, i, ARRIVAL, None, v) for i, v in enumerate(values)], TOPIC)
+     .write.parquet(str(tmp_path / "news_topic.parquet")))
+    rolled = NM.news_minute_rollup_load_job(spark, str(tmp_path)).collect()
+    assert [(r.impression_cnt, r.click_cnt, r["count"]) for r in rolled] == [(None, 2, 2)]
+    assert AU.trending_entries_hourly(spark, str(tmp_path)).collect() == []
+
+
+def test_whole_sums(spark):
+    from tributary.functions.numbers import whole_sum
+
+    for numbers in ([2**63 - 1, -5, 4], [-2**63, 2**63 - 1, 7], [-2**63, 0], [None, 3], [2**63 - 1, 2**63 - 1, -2**63 + 1], [-2**63, -1]):
+        exact = sum(n or 0 for n in numbers)
+        got = spark.createDataFrame([(n,) for n in numbers], "n bigint").agg(whole_sum("n")).first()[0]
+        assert got == (exact if -2**63 <= exact < 2**63 else None)
+
+
+def test_a_later_replay_recovers_what_a_new_rule_matches(spark, tmp_path):
+    dead = spark.createDataFrame([(0, 1, "a"), (0, 2, "b"), (0, 3, None)], "topic_partition int, topic_offset bigint, news_entry_id string")
+    rule = lambda key: (key, "v", 1, ARRIVAL)
+    kind = "rule_key string, rule_value string, version bigint, updated_at timestamp"
+    tables = str(tmp_path / "recovered"), str(tmp_path / "unmatched")
+    for rules, matched in (([rule("a")], {1}), ([rule("a"), rule("b")], {1, 2}), ([rule("b")], {1, 2})):
+        got = EN.replay_dead_letters(dead, spark.createDataFrame(rules, kind), *tables).collect()
+        assert len(got) == 3 and {r.topic_offset for r in got if r.recovered} == matched
+
+
+def test_compact_json_writes_characters(spark):
+    lines = {r'{"a" : "\u00e9\/\ud83d\ude00", "b":[1.50 , "\"\\u00e9\n"]}': '{"a":"é/😀","b":[1.50,"\\"\\\\u00e9\\n"]}',
+             r'{"half":"\ud83d"}': r'{"half":"\ud83d"}', '{"é": " "}': '{"é":" "}'}
+    df = spark.createDataFrame([(line,) for line in lines], "v string")
+    assert {r.v: r.c for r in df.select("v", LD.compact_json(df.v).alias("c")).collect()} == lines

@@ -115,3 +115,11 @@ def test_write_is_retried_three_times():
 
     with_retries(fails_three_times)
     assert len(calls) == 4
+
+
+def test_text_that_imitates_the_end_mark_is_no_object(spark):
+    """Corrupted on purpose: an object followed by what once passed for the end of the text."""
+    from tributary.sources.news import parse_news
+
+    df = spark.createDataFrame([('{"x":1},{"_end":1}] junk',), ('{"x":1}',)], "value string")
+    assert [(r.is_object, r.is_json) for r in parse_news(df, ["is_object", "is_json"]).collect()] == [(False, False), (True, True)]

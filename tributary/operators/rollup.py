@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tributary.functions.numbers import whole_sum
 from tributary.functions.time import GRAIN_SECONDS, floor_timestamp
 
 DIMENSIONS = ["news_entry_id", "country", "language"]
@@ -28,17 +29,17 @@ def grain_seconds(grain: str | int) -> int:
 
 def rollup(events: DataFrame, time_col: str, grain: str | int = "minute", out: str = "minute",
            dimensions: list[str] = DIMENSIONS, metrics: dict[str, str] = METRICS) -> DataFrame:
-    """Sum metrics (missing counts as 0) and count messages per time bucket and dimensions."""
+    """Sum metrics (missing counts as 0, null beyond 64 bits) and count messages per time bucket and dimensions."""
     bucket = floor_timestamp(time_col, grain_seconds(grain)).alias(out)
-    sums = [F.sum(F.coalesce(F.col(src), F.lit(0))).cast("bigint").alias(name) for name, src in metrics.items()]
+    sums = [whole_sum(src).alias(name) for name, src in metrics.items()]
     return events.groupBy(bucket, *dimensions).agg(*sums, F.count(F.lit(1)).alias("count"))
 
 
 def regrain(rolled: DataFrame, time_col: str, grain: str | int, out: str = "bucket",
             dimensions: list[str] = DIMENSIONS, metrics: list[str] = list(METRICS)) -> DataFrame:
-    """Merge rollup rows into a coarser grain by summing every metric and the count."""
+    """Merge rollup rows into a coarser grain by summing every metric and the count; one that is null stays null."""
     bucket = floor_timestamp(time_col, grain_seconds(grain)).alias(out)
-    sums = [F.sum(m).cast("bigint").alias(m) for m in metrics + ["count"]]
+    sums = [F.when(F.count(m) == F.count(F.lit(1)), whole_sum(m)).alias(m) for m in metrics + ["count"]]
     return rolled.groupBy(bucket, *dimensions).agg(*sums)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tributary.functions.numbers import whole_sum
 from tributary.functions.time import floor_timestamp
 from tributary.operators import enrich as E
 from tributary.plans import table_path
@@ -64,8 +65,8 @@ def category_hourly_impressions(spark: SparkSession, source_dir: str) -> DataFra
     intervals = E.rule_intervals(rule_feed(spark, table_path(source_dir, "lookup_rules")))
     valued = E.value_at(messages, intervals, "news_entry_id", "broker_ts")
     return (valued.groupBy(floor_timestamp("broker_ts", 3600).alias("hour"), "rule_value")
-            .agg(F.sum(F.coalesce("impression", F.lit(0))).cast("bigint").alias("impressions"),
-                 F.sum(F.coalesce("click", F.lit(0))).cast("bigint").alias("clicks"),
+            .agg(whole_sum("impression").alias("impressions"),
+                 whole_sum("click").alias("clicks"),
                  F.count(F.lit(1)).alias("messages")))
 
 
@@ -88,20 +89,24 @@ def rule_lookup_retry_job(spark: SparkSession, source_dir: str, max_retries: int
         F.coalesce(F.col("hit.k") + 1, F.lit(max_retries + 1)).cast("int").alias("attempts"))
 
 
-def replay_dead_letters(dead: DataFrame, rules: DataFrame, recovered: str, unmatched: str, replay: int = 0) -> DataFrame:
-    """Look dead messages up in the rules as they stand now.
+def replay_dead_letters(dead: DataFrame, rules: DataFrame, recovered: str, unmatched: str, replay: int | None = None) -> DataFrame:
+    """Look dead messages up in the rules as they stand now, but for those that an earlier replay has recovered.
 
-    Those with a rule value are appended to ``recovered``, the others to ``unmatched``, from where the next
-    replay takes them.  ``replay`` numbers the run: running it again appends nothing.  Returns both.
+    Those with a rule value are appended to ``recovered``; the others become the newest batch of ``unmatched``.  ``replay``
+    numbers the run, by default the next one; running a number again changes nothing.  Returns every dead message once.
     """
     spark = dead.sparkSession
+    replay = FS.next_batch(spark, unmatched) if replay is None else replay
+    if replay > 0:
+        earlier = spark.read.parquet(*(FS.batch_folder(recovered, n) for n in range(replay)))
+        dead = dead.join(earlier.select(*POSITION), POSITION, "left_anti")
     current = E.latest_rules(rules).select(F.col("rule_key").alias("_k"), "rule_value")
     looked = (dead.join(current, F.col("news_entry_id") == F.col("_k"), "left")
               .select(*POSITION, "news_entry_id", F.col("rule_value").isNotNull().alias("recovered"), "rule_value").persist())
     FS.append_batch(looked.where("recovered"), recovered, replay)
     FS.append_batch(looked.where("NOT recovered"), unmatched, replay)
     looked.unpersist()
-    return spark.read.parquet(FS.batch_folder(recovered, replay), FS.batch_folder(unmatched, replay))
+    return spark.read.parquet(*(FS.batch_folder(recovered, n) for n in range(replay + 1)), FS.batch_folder(unmatched, replay))
 
 
 def dead_letter_replay_job(spark: SparkSession, source_dir: str, max_retries: int = 3, retry_delay_seconds: int = 60,

@@ -21,8 +21,11 @@ SHARD_COLUMNS = ["news_entry_id", "country", "language", "impression", "click",
 ADDED_STRING_COLUMNS = ["device", "channel"]
 #: Columns of the stream table ``user_behavior``.
 USER_BEHAVIOR = "news_entry_id STRING, country STRING, impression BIGINT, ts BIGINT"
+#: A JSON string literal, and a character written as two escapes.
+JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+SURROGATES = r"\\u[dD][89abAB][0-9a-fA-F]{2}\\u[dD][c-fC-F][0-9a-fA-F]{2}"
 #: Matches a JSON string literal (kept as written) or a run of whitespace outside strings.
-JSON_STRING_OR_SPACE = r'("[^"\\]*+(?:\\.[^"\\]*+)*+")|\s+'
+JSON_STRING_OR_SPACE = rf"({JSON_STRING})|\s+"
 
 
 def shard_of(key: str, shards: int) -> F.Column:
@@ -74,7 +77,8 @@ def evolving_parquet_events(spark: SparkSession, source_dir: str, output: str |
     """Typed records appended to one Parquet table per arrival hour, adding string columns as they appear.
 
     The records are first written once to a staging table partitioned by
-    arrival hour, so each hourly append reads only its own folder.  Earlier
+    arrival hour, so each hourly append reads only its own folder.  An hour that ``output``
+    has already is not appended again.  Earlier
     files keep their schema; reading merges the schemas of all files.
     """
     root = fresh_dir(spark, "evolving")
@@ -94,8 +98,8 @@ def evolving_parquet_events(spark: SparkSession, source_dir: str, output: str |
     columns = list(SHARD_COLUMNS)
     for batch in plan:
         columns += [c for c in ADDED_STRING_COLUMNS if batch[c] and c not in columns]
-        staged.where(F.col("_hour") == batch["_hour"]).select(*columns).write.mode("append").parquet(path)
-    table = spark.read.option("mergeSchema", "true").parquet(path)
+        FS.append_batch(staged.where(F.col("_hour") == batch["_hour"]).select(*columns), path, int(batch["_hour"]))
+    table = FS.read_batches(spark, path, merge_schema=True)
     for column in ADDED_STRING_COLUMNS:
         if column not in table.columns:
             table = table.withColumn(column, F.lit(None).cast("string"))
@@ -160,8 +164,23 @@ def stream_table_catalog_job(spark: SparkSession, source_dir: str, columns: str
 
 
 def compact_json(value: F.Column) -> F.Column:
-    """JSON text without whitespace between tokens; members, order, numbers and strings as written."""
-    return F.regexp_replace(value, JSON_STRING_OR_SPACE, "$1")
+    """JSON text without whitespace between tokens; members, order and numbers as written, characters not escaped.
+
+    Only quotes, backslashes and control characters keep an escape.
+    """
+    text = F.regexp_replace(value, JSON_STRING_OR_SPACE, "$1")
+    return F.when(~F.contains(text, F.lit("\\")), text).otherwise(_plain_characters(text))
+
+
+def _plain_characters(text: F.Column) -> F.Column:
+    """JSON text with each string read and written again; one with half a surrogate pair stays as it is."""
+    def plain(literal: F.Column) -> F.Column:
+        read = F.from_json(F.concat(F.lit("["), literal, F.lit("]")), "array<string>")
+        return F.when(F.regexp_replace(literal, SURROGATES, "").rlike(r"\\u[dD][89a-fA-F]"), literal).otherwise(
+            F.regexp_replace(F.to_json(read), r"^\[|\]\z", ""))
+
+    strings = F.concat(F.transform(F.regexp_extract_all(text, F.lit(JSON_STRING), F.lit(0)), plain), F.array(F.lit("")))
+    return F.array_join(F.zip_with(F.split(text, JSON_STRING, -1), strings, lambda between, string: F.concat(between, string)), "")
 
 
 def topic_replay_backfill(spark: SparkSession, source_dir: str, copies: int = 100_001,

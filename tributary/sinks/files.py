@@ -36,6 +36,13 @@ def is_committed(spark: SparkSession, folder: str) -> bool:
     return fs.exists(marker)
 
 
+def next_batch(spark: SparkSession, table: str) -> int:
+    """The number after the newest complete batch of a table; 0 where there is none."""
+    pattern, fs = _path(spark, f"{table.rstrip('/')}/_batch=*/_SUCCESS")
+    found = fs.globStatus(pattern) or []
+    return max((int(f.getPath().getParent().getName().split("=")[1]) + 1 for f in found), default=0)
+
+
 def _publish(spark: SparkSession, attempt: str, folder: str) -> None:
     """Give a complete attempt its final name; what an unfinished write left there is set aside, hidden."""
     done, fs = _path(spark, attempt)
