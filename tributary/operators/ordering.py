@@ -34,6 +34,11 @@ def _ranged(df: DataFrame, keys: list[str], order: list[str], partitions: int |
             .checkpoint(eager=True))
 
 
+def in_ranges(df: DataFrame, keys: list[str], order: list[str], partitions: int | None = None) -> DataFrame:
+    """The rows in even ranges of keys and order, numbered in that order by ``_part``; a busy key spans several."""
+    return _ranged(df, keys, order, partitions)
+
+
 def _join_carry(ranged: DataFrame, carry: DataFrame, keys: list[str]) -> DataFrame:
     extra = [c for c in carry.columns if c not in (_PART, "_carry", *keys)]
     renamed = carry.select(F.col(_PART).alias("_c_part"), *[F.col(k).alias(f"_c_key{i}") for i, k in enumerate(keys)],

@@ -9,7 +9,8 @@ from tributary.operators import changelog as C
 from tributary.plans import table_path
 from tributary.session import job_paths
 from tributary.sinks import files as FS
-from tributary.sources.changes import current_rows, once_per_change
+from tributary.sinks.mysql import delete_statement, upsert_statement
+from tributary.sources.changes import current_rows, latest_change_per_row, once_per_change
 from tributary.sources.topics import read_table, stream_table
 from tributary.streaming.jobs import current_counts, run_cdc_country_count_upsert
 from tributary.streaming.runner import run_batches
@@ -94,3 +95,19 @@ def cdc_change_rate_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
     return (change_feed(spark, source_dir)
             .groupBy(floor_timestamp("commit_ts", 3600).alias("hour"), "op")
             .agg(F.count(F.lit(1)).alias("changes")))
+
+
+def mysql_sync_script_job(spark: SparkSession, source_dir: str, after_pos: int | None = None, target: str = "user_country",
+                          script: str | None = None) -> DataFrame:
+    """One MySQL statement for each source row changed after ``after_pos``, to bring a copy of the table up to date.
+
+    The statements may run in any order and more than once.  ``script`` gets them as text files, each ended by a semicolon.
+    """
+    feed = change_feed(spark, source_dir).select("row_id", "op", "after", "log_pos", "commit_ts")
+    last = latest_change_per_row(feed if after_pos is None else feed.where(F.col("log_pos") > after_pos))
+    path = job_paths(spark, "sync-script", {"script": script})["script"]
+    statement = F.when(F.col("op") == "d", delete_statement(target, "id", F.col("row_id"))).otherwise(
+        upsert_statement(target, "id", F.col("row_id"), {"country": F.col("after.country")}))
+    statements = last.select("row_id", statement.alias("statement"))
+    statements.select(F.concat("statement", F.lit(";"))).write.mode("errorifexists").text(path)
+    return statements

@@ -458,3 +458,50 @@ c AS (SELECT *, CAST(sum(added) OVER (PARTITION BY news_entry_id, window_start O
 SELECT batch_start, is_add, news_entry_id, window_start, CAST(hour(window_start) AS INTEGER) AS hr,
        CASE WHEN is_add THEN cnt ELSE cnt - added END AS cnt
 FROM c, (VALUES (true), (false)) k(is_add) WHERE is_add OR cnt > added""")
+
+_LOWER = "'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'"
+
+DAILY_AUDIENCE_SQL = "WITH " + NEWS_PARSED + f""",
+m AS (SELECT CAST(make_timestamp(epoch_us(broker_ts)) AS DATE) AS day, translate(trim(country), {_LOWER}) AS country,
+             translate(trim(language), {_LOWER}) AS language, news_entry_id, impression, click
+      FROM parsed WHERE is_object AND news_entry_id IS NOT NULL)
+SELECT day, CASE grouping(country, language) WHEN 0 THEN 'detail' WHEN 1 THEN 'country' WHEN 2 THEN 'language' ELSE 'day' END AS level,
+       country, language, TRY_CAST(sum(coalesce(impression, 0)) AS BIGINT) AS impressions,
+       TRY_CAST(sum(coalesce(click, 0)) AS BIGINT) AS clicks, count(DISTINCT news_entry_id) AS entries
+FROM m GROUP BY GROUPING SETS ((day, country, language), (day, country), (day, language), (day))"""
+
+IMPLAUSIBLE_SQL = "WITH " + NEWS_PARSED + """,
+m AS (SELECT *, row_number() OVER (PARTITION BY news_entry_id ORDER BY impression) AS place, count(*) OVER (PARTITION BY news_entry_id) AS n
+      FROM parsed WHERE is_object AND news_entry_id IS NOT NULL AND impression IS NOT NULL),
+u AS (SELECT news_entry_id, impression AS usual FROM m WHERE place = (n + 1) // 2)
+SELECT topic_partition, topic_offset, news_entry_id, impression, usual FROM m JOIN u USING (news_entry_id)
+WHERE CAST(impression AS HUGEINT) > 100 * CAST(greatest(usual, 1) AS HUGEINT)"""
+
+SESSIONS_SQL = "WITH " + NEWS_PARSED + """,
+m AS (SELECT *, event_ms - lag(event_ms) OVER (PARTITION BY news_entry_id ORDER BY event_ms) AS quiet FROM parsed
+      WHERE is_object AND news_entry_id IS NOT NULL AND event_ms BETWEEN -62135596800000 AND 253402300799999),
+s AS (SELECT *, sum(CASE WHEN quiet <= 1800000 THEN 0 ELSE 1 END) OVER (
+        PARTITION BY news_entry_id ORDER BY event_ms RANGE UNBOUNDED PRECEDING) AS session FROM m)
+SELECT news_entry_id, make_timestamp(min(event_ms) * 1000) AS session_start, make_timestamp(max(event_ms) * 1000) AS session_end,
+       count(*) AS messages, TRY_CAST(sum(coalesce(impression, 0)) AS BIGINT) AS impressions
+FROM s GROUP BY news_entry_id, session"""
+
+CLICK_RATE_SQL = "WITH " + NEWS_PARSED + """
+SELECT topic_partition, topic_offset, news_entry_id,
+       CAST(sum(coalesce(click, 0)) OVER w AS DOUBLE) / nullif(CAST(sum(coalesce(impression, 0)) OVER w AS DOUBLE), 0) AS click_rate
+FROM parsed WHERE is_object AND news_entry_id IS NOT NULL
+WINDOW w AS (PARTITION BY news_entry_id ORDER BY broker_ts, topic_partition, topic_offset ROWS UNBOUNDED PRECEDING)"""
+
+SYNC_SCRIPT_SQL = """
+WITH last AS (SELECT row_id, arg_max(op, log_pos) AS op, arg_max({'c': after.country}, log_pos).c AS country FROM country_changes GROUP BY row_id),
+q AS (SELECT *, coalesce(chr(39) || replace(replace(replace(replace(country, chr(92), chr(92) || chr(92)), chr(39), chr(92) || chr(39)),
+                chr(10), chr(92) || 'n'), chr(13), chr(92) || 'r') || chr(39), 'NULL') AS text FROM last)
+SELECT row_id, CASE WHEN op = 'd' THEN 'DELETE FROM user_country WHERE id = ' || row_id
+                    ELSE 'INSERT INTO user_country (id, country) VALUES (' || row_id || ', ' || text || ') ON DUPLICATE KEY UPDATE country = ' || text
+               END AS statement FROM q"""
+
+PURGE_SQL = "WITH " + NEWS_PARSED + f""",
+lines AS (SELECT make_timestamp(ts * 1000) AS t, coalesce(translate(trim(news_entry_id), {_LOWER}) = 'nw0000005', false) AS gone
+          FROM parsed WHERE is_object AND ts BETWEEN -62135596800000 AND 253402300799999 AND NOT contains(value, chr(10)))
+SELECT strftime(t, '%Y%m%d') AS dt, strftime(t, '%H') AS hr, count(*) FILTER (WHERE gone) AS removed, count(*) FILTER (WHERE NOT gone) AS kept
+FROM lines GROUP BY ALL HAVING removed > 0"""

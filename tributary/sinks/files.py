@@ -24,7 +24,7 @@ def batch_folder(table: str, batch_id: int) -> str:
     return f"{table.rstrip('/')}/_batch={int(batch_id):012d}"
 
 
-def _path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
     """A Hadoop path and its file system."""
     found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -32,23 +32,23 @@ def _path(spark: SparkSession, path: str):
 
 def is_committed(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to ``folder`` completed (its ``_SUCCESS`` marker exists)."""
-    marker, fs = _path(spark, folder.rstrip("/") + "/_SUCCESS")
+    marker, fs = hadoop_path(spark, folder.rstrip("/") + "/_SUCCESS")
     return fs.exists(marker)
 
 
 def next_batch(spark: SparkSession, table: str) -> int:
     """The number after the newest complete batch of a table; 0 where there is none."""
-    pattern, fs = _path(spark, f"{table.rstrip('/')}/_batch=*/_SUCCESS")
+    pattern, fs = hadoop_path(spark, f"{table.rstrip('/')}/_batch=*/_SUCCESS")
     found = fs.globStatus(pattern) or []
     return max((int(f.getPath().getParent().getName().split("=")[1]) + 1 for f in found), default=0)
 
 
 def _publish(spark: SparkSession, attempt: str, folder: str) -> None:
     """Give a complete attempt its final name; what an unfinished write left there is set aside, hidden."""
-    done, fs = _path(spark, attempt)
-    target, _ = _path(spark, folder)
+    done, fs = hadoop_path(spark, attempt)
+    target, _ = hadoop_path(spark, folder)
     if fs.exists(target):
-        aside, _ = _path(spark, f"{folder.rsplit('/', 1)[0]}/_unfinished-{uuid.uuid4().hex}")
+        aside, _ = hadoop_path(spark, f"{folder.rsplit('/', 1)[0]}/_unfinished-{uuid.uuid4().hex}")
         if not fs.rename(target, aside):
             raise OSError(f"cannot set aside the unfinished batch {folder}")
     if not fs.rename(done, target):
@@ -139,7 +139,11 @@ def compact_hourly_text(spark: SparkSession, source: str, target: str,
     task.  The source is left as it is; readers switch once the target is
     complete, so no reader ever sees a half-written folder.
     """
-    lines = read_hourly_text(spark, source)
+    write_compact_hours(read_hourly_text(spark, source), target, target_file_bytes)
+
+
+def write_compact_hours(lines: DataFrame, target: str, target_file_bytes: int) -> None:
+    """Write ``dt, hr, line`` as a new hourly text archive with few files per folder."""
     sizes = (lines.groupBy("dt", "hr")
              .agg(F.sum(F.octet_length("line") + F.lit(1)).alias("_bytes"))
              .select("dt", "hr", F.greatest(F.lit(1), F.ceil(F.col("_bytes") / F.lit(target_file_bytes)))
