@@ -20,7 +20,10 @@ from pyspark.sql import functions as F
 from .tables import numbered
 
 KINDS = ("email", "ip", "card", "phone")
-LONGEST = 4
+#: Words in a span: numbers are written in up to eight groups.
+LONGEST = 8
+#: No mail address is longer.
+LONGEST_WORD = 254
 FEATURES = 4096
 #: Texts with a digit or an at sign that the field is trained on, at most.
 SAMPLE = 1500
@@ -85,7 +88,7 @@ def _stretches(text: str) -> Iterator[list[tuple[int, int]]]:
         if words and start > words[-1][1] + 2:
             yield words
             words = []
-        if low < high and high - low <= 80:
+        if low < high and high - low <= LONGEST_WORD:
             words.append((low, high))
         end = stop
     if words:
@@ -147,11 +150,13 @@ def _expectations(weights: np.ndarray, count: int, segments: list) -> tuple[list
     return [np.exp(ahead[i] + v + behind[j] - ahead[count]) for (i, j, _), v in zip(segments, scores)], ahead[count]
 
 
-def _respelled(text: str, kind: str) -> str:
-    """Another common notation of a span."""
+def _respelled(text: str, kind: str) -> list[str]:
+    """Other common notations of a span: without a country code, in groups parted by spaces."""
     if kind == "phone":
-        return re.sub(r"^\+[0-9]+[ -]?", "", text)
-    return text.replace("-", " ") if kind == "card" else text
+        national = re.sub(r"^\+[0-9]+[ -]?", "", text)
+        pairs = "0" + _digits(national)[-9:]
+        return [national, *([" ".join(re.findall("..", pairs))] if len(pairs) == 10 else [])]
+    return [text.replace("-", " ")] if kind == "card" else []
 
 
 def train(texts: list[str]) -> np.ndarray:
@@ -166,10 +171,10 @@ def train(texts: list[str]) -> np.ndarray:
                              {(i, j): KINDS.index(known[words[i][0], words[j - 1][1]]) for i in range(len(words))
                               for j in range(i + 1, len(words) + 1) if (words[i][0], words[j - 1][1]) in known}))
         for (a, b), kind in known.items():
-            other = _respelled(text[a:b], kind)
-            words = [m.span() for m in re.finditer(r"[^ ]+", other)]
-            if other != text[a:b] and 0 < len(words) <= LONGEST:
-                examples.append((len(words), _segments(other, words), {(0, len(words)): KINDS.index(kind)}))
+            for other in _respelled(text[a:b], kind):
+                words = [m.span() for m in re.finditer(r"[^ ]+", other)]
+                if other != text[a:b] and 0 < len(words) <= LONGEST:
+                    examples.append((len(words), _segments(other, words), {(0, len(words)): KINDS.index(kind)}))
     weights, rng = np.zeros((len(KINDS), FEATURES)), np.random.default_rng(5)
     weights[:, features("")[0]] = -1
     for epoch in range(EPOCHS):
