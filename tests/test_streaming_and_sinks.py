@@ -150,8 +150,10 @@ def test_evolving_table_keeps_early_files(spark, sf_small):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     table = LD.evolving_parquet_events(spark, sf_small, output=f"{root}/t")
     assert table.columns[-2:] == ["device", "channel"]
-    widths = {len(spark.read.parquet(p).columns) for p in glob.glob(f"{root}/t/*.parquet")}
+    widths = {len(spark.read.parquet(p).columns) for p in glob.glob(f"{root}/t/*/*.parquet")}
     assert min(widths) == 6 and max(widths) == 8
+    rows = table.count()
+    assert LD.evolving_parquet_events(spark, sf_small, output=f"{root}/t").count() == rows  # a second run adds nothing
 
 
 def test_catalog_definition_reopens_by_name(spark, sf_small):
