@@ -9,6 +9,7 @@ from tributary.operators import changelog as C
 from tributary.plans import table_path
 from tributary.session import job_paths
 from tributary.sinks import files as FS
+from tributary.sinks.keyed_buckets import bucket
 from tributary.sinks.mysql import delete_statement, upsert_statement
 from tributary.sources.changes import current_rows, latest_change_per_row, once_per_change
 from tributary.sources.topics import read_table, stream_table
@@ -65,16 +66,19 @@ def cdc_row_history_job(spark: SparkSession, source_dir: str, target: str | None
     """Every country each source row has held, with the time span, kept up to date as changes arrive.
 
     A micro-batch adds its changes to a log and writes the history of the rows they touch anew, so
-    changes may arrive in any order and more than once.  The newest history of each row counts.
+    changes may arrive in any order and more than once.  The newest history of each row counts.  The log is
+    kept in buckets of row ids, and only the buckets touched are read again.
     """
     paths = job_paths(spark, "row-history", {"target": target, "checkpoint": checkpoint})
     log, history = f"{paths['target']}/changes", f"{paths['target']}/history"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        FS.append_batch(batch.select("log_pos", "row_id", "op", "after", "commit_ts").distinct(), log, batch_id)
-        known = FS.read_batches(spark, log)
-        touched = spark.read.parquet(FS.batch_folder(log, batch_id)).select("row_id").distinct()
-        FS.append_batch(C.row_versions(once_per_change(known.join(touched, "row_id", "left_semi"))), history, batch_id)
+        changes = batch.select("log_pos", "row_id", "op", "after", "commit_ts", bucket("row_id").alias("bucket"))
+        FS.append_batch(changes.distinct().repartition("bucket"), log, batch_id, partition_by=["bucket"])
+        touched = spark.read.parquet(FS.batch_folder(log, batch_id)).select("row_id", "bucket").distinct()
+        buckets = [r.bucket for r in touched.select("bucket").distinct().collect()]
+        known = FS.read_batches(spark, log).where(F.col("bucket").isin(buckets)).drop("bucket")
+        FS.append_batch(C.row_versions(once_per_change(known.join(touched, "row_id", "left_semi").drop("bucket"))), history, batch_id)
 
     run_batches(stream_table(spark, table_path(source_dir, "country_changes"), max_files_per_trigger), handle,
                 paths["checkpoint"])

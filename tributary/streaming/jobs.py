@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tributary.functions.time import event_time_from_millis, has_timestamp
 from tributary.operators.windows import streaming_window_counts
 from tributary.sinks import files as FS
+from tributary.sinks.keyed_buckets import merge_rows, read_buckets, touched_buckets
 from tributary.sources.changes import latest_change_per_row
 from tributary.sources.news import keep_rows, parse_news
 from tributary.sources.topic_reader import BATCH_MESSAGES, ordered_topic
@@ -78,8 +79,9 @@ def run_cdc_country_count_upsert(spark: SparkSession, source: str, checkpoint: s
     """Keep ``(country, cnt)`` current from a change stream.
 
     ``replica`` holds the last change of every row, deletes included, so changes delivered late or
-    again alter nothing.  A micro-batch adds only the rows it touches, and moves the counts by what
-    these rows held before and hold now.  Counts are written as one small version per batch.
+    again alter nothing.  It is kept in buckets, and a micro-batch reads and writes only those it touches.  The counts
+    move by what the touched rows held before and hold now, and are written as one small version per batch, before
+    the replica: a batch that is replayed after a crash between the two finds them there.
     """
     changes = stream_table(spark, source, max_files_per_trigger)
     countries = "country STRING, cnt BIGINT"
@@ -89,21 +91,17 @@ def run_cdc_country_count_upsert(spark: SparkSession, source: str, checkpoint: s
                                                      F.lit(weight).cast("bigint").alias("cnt"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        fresh = latest_change_per_row(batch.select("row_id", "op", "after", "log_pos", "commit_ts"))
-        counts = spark.createDataFrame([], countries)
+        fresh = latest_change_per_row(batch.select("row_id", "op", "after", "log_pos", "commit_ts")).persist()
+        touched = touched_buckets(fresh, "row_id")
+        now, counts = fresh, spark.createDataFrame([], countries)
         if batch_id > 0:
-            fresh = fresh.persist()
-            earlier = spark.read.parquet(replica).where(F.col("_batch") < batch_id).drop("_batch")
-            before = latest_change_per_row(earlier.join(fresh.select("row_id"), "row_id", "left_semi")).persist()
+            before = read_buckets(spark, replica, fresh.schema, touched).join(fresh.select("row_id"), "row_id", "left_semi")
+            now = latest_change_per_row(before.unionByName(fresh))
             counts = spark.read.schema(countries).parquet(FS.batch_folder(target, batch_id - 1)).unionByName(held(before, -1))
-            FS.append_batch(latest_change_per_row(before.unionByName(fresh)), replica, batch_id)
-            before.unpersist()
-            fresh.unpersist()
-        else:
-            FS.append_batch(fresh, replica, batch_id)
-        now = held(spark.read.parquet(FS.batch_folder(replica, batch_id)), 1)
         # A country without rows keeps a zero, so that every version has rows; readers leave it out.
-        FS.append_batch(counts.unionByName(now).groupBy("country").agg(F.sum("cnt").alias("cnt")), target, batch_id)
+        FS.append_batch(counts.unionByName(held(now, 1)).groupBy("country").agg(F.sum("cnt").alias("cnt")), target, batch_id)
+        merge_rows(fresh, replica, "row_id", "log_pos", touched=touched)
+        fresh.unpersist()
 
     writer = changes.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
