@@ -5,6 +5,9 @@ inside it, the one with the least hash; equal windows get equal names.
 Neighbouring windows with one name form a stretch.  Only stretches whose name occurs
 again are looked at: they are dealt to shards by name, each shard is indexed, and all
 windows of its stretches are searched in the index.
+
+Where many texts share a passage, the windows across its ends hold each text's own words but share one name.  The windows
+of a name with more words than a shard takes are told apart by a hash of all their words, and counted by it.
 """
 
 from __future__ import annotations
@@ -68,8 +71,8 @@ def _stretch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                 ["row", "name", "body", "start", "size"])
 
 
-def _word_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The words of the wanted stretches of each text."""
+def _wanted_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[pa.Array], np.ndarray, np.ndarray]]:
+    """For each text: name, body and copies of its wanted stretches, the numbers of their words, and their bounds."""
     for batch in batches:
         wanted = batch.column(0)
         for block in blocks(batch.column(1)):
@@ -81,10 +84,31 @@ def _word_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 length = size.astype(np.int64) + WINDOW - 1
                 at = np.concatenate([[0], np.cumsum(length)])
                 picked = np.arange(at[-1]) + np.repeat(begin - at[:-1], length)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(name), pa.array(body), pa.array(copies),
-                     pa.ListArray.from_arrays(at.astype(np.int32), (found.number[picked] >> np.uint64(32)).astype(np.uint32).view(np.int32))],
-                    ["name", "body", "copies", "words"])
+                yield [pa.array(name), pa.array(body), pa.array(copies)], found.number[picked], at
+
+
+def _word_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The words of the wanted stretches of each text."""
+    for head, numbers, at in _wanted_words(batches):
+        short = (numbers >> np.uint64(32)).astype(np.uint32).view(np.int32)
+        yield pa.RecordBatch.from_arrays([*head, pa.ListArray.from_arrays(at.astype(np.int32), short)],
+                                         ["name", "body", "copies", "words"])
+
+
+def _window_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every window of the wanted stretches of each text, with a 128-bit hash of its words."""
+    for head, numbers, at in _wanted_words(batches):
+        size = np.diff(at) - WINDOW + 1
+        owner = np.repeat(np.arange(len(size)), size)
+        low = np.arange(len(owner)) - np.repeat(np.cumsum(size) - size, size)
+        first, hashes = at[:-1][owner] + low, []
+        for half in range(2):
+            values, total = mixed(numbers, half), np.zeros(len(owner), np.uint64)
+            for i in range(WINDOW):
+                total = total * np.uint64(_FACTOR) + values[first + i]
+            hashes.append(pa.array(mixed(total).view(np.int64)))
+        yield pa.RecordBatch.from_arrays([*(column.take(pa.array(owner)) for column in head), pa.array(low.astype(np.int32)), *hashes],
+                                         ["name", "body", "copies", "low", "window_a", "window_b"])
 
 
 def repeated_windows(sequences: np.ndarray, bounds: np.ndarray, copies: np.ndarray) -> np.ndarray:
@@ -164,15 +188,25 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         _stretch_batches, "row long, name long, body long, start int, size int"), "stretches")
     kinds = saved(stretches.groupBy("name", "body").agg(
         F.count(F.lit(1)).alias("copies"), F.min(F.struct("row", "start", "size")).alias("at")), "distinct-stretches")
-    again = kinds.groupBy("name").agg(F.sum("copies").alias("n")).where("n > 1").select("name")
-    kinds = saved(kinds.join(again, "name", "left_semi"), "repeated-names")
-    wanted = kinds.groupBy("at.row").agg(F.collect_list(F.struct(
-        "name", "body", "at.start", "at.size", F.least("copies", F.lit(2)).cast("int").alias("copies"))).alias("wanted"))
-    sequences = texts.join(wanted, "row").select("wanted", "text").mapInArrow(
-        _word_batches, "name long, body long, copies int, words array<int>")
-    size = kinds.agg(F.sum(F.col("at.size") + WINDOW - 1)).first()[0] or 0
-    runs = saved(sequences.groupBy(F.pmod(F.xxhash64("name"), F.lit(size // SHARD_WORDS + 1)).alias("shard"))
+    length = F.col("at.size") + WINDOW - 1
+    again = kinds.groupBy("name").agg(F.sum("copies").alias("n"), F.sum(length).alias("words")).where("n > 1")
+    kinds = saved(kinds.join(again.select("name", (F.col("words") > SHARD_WORDS).alias("common")), "name"), "repeated-names")
+
+    def wanted(which: DataFrame) -> DataFrame:
+        listed = which.groupBy("at.row").agg(F.collect_list(F.struct(
+            "name", "body", "at.start", "at.size", F.least("copies", F.lit(2)).cast("int").alias("copies"))).alias("wanted"))
+        return texts.join(listed, "row").select("wanted", "text")
+
+    size = kinds.where("NOT common").agg(F.sum(length)).first()[0] or 0
+    runs = saved(wanted(kinds.where("NOT common")).mapInArrow(_word_batches, "name long, body long, copies int, words array<int>")
+                 .groupBy(F.pmod(F.xxhash64("name"), F.lit(size // SHARD_WORDS + 1)).alias("shard"))
                  .applyInArrow(_search_shard, "name long, body long, low int, high int"), "repeated-windows")
+    if not kinds.where("common").isEmpty():
+        windows = saved(wanted(kinds.where("common")).mapInArrow(
+            _window_batches, "name long, body long, copies int, low int, window_a long, window_b long"), "common-names")
+        repeated = windows.groupBy("window_a", "window_b").agg(F.sum("copies").alias("n")).where("n > 1").drop("n")
+        runs = runs.unionByName(windows.join(repeated, ["window_a", "window_b"])
+                                .select("name", "body", "low", F.col("low").alias("high")))
     covered = (stretches.join(runs, ["name", "body"])
                .groupBy("row").agg(F.collect_list(F.struct(
                    (F.col("start") + F.col("low")).alias("low"), (F.col("start") + F.col("high")).alias("high"))).alias("runs")))
