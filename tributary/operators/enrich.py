@@ -3,14 +3,23 @@
 Rules are a reference table: small next to the message stream, but growing
 with it.  The joins carry no hint: Spark broadcasts the rules while their
 measured bytes are under its threshold, and beyond it shuffles both sides and
-splits a hot key.
+splits a hot key.  A join compares an event with every state its key ever had, so where a key
+has very many, events and states are put in one order of key and time instead, and each event takes the state before it.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tributary.operators.ordering import latest_so_far
+
+#: States of one key up to which events are joined with them.
+JOINED_STATES = 1000
+
+
 def latest_rules(rules: DataFrame, key: str = "rule_key", version: str = "version") -> DataFrame:
     """Per key the row with the highest version; a null value is kept as the key's value."""
     best = F.max_by(F.struct(*[c for c in rules.columns if c != key]), version)
@@ -33,9 +42,27 @@ def rule_intervals(rules: DataFrame, key: str = "rule_key") -> DataFrame:
                            best["rule_value"].alias("rule_value"))
 
 
+def _often_changed(intervals: DataFrame, key: str) -> bool:
+    """Whether any key has more states than events should be joined with."""
+    return not intervals.groupBy(key).count().where(F.col("count") > JOINED_STATES).isEmpty()
+
+
+def _value_before(events: DataFrame, intervals: DataFrame, event_key: str, at: str, key: str, out: str) -> DataFrame:
+    """:func:`value_at` by one scan over events and states in order, in which a busy key spans many tasks."""
+    states = intervals.select(F.col(key).alias("_key"), F.col("valid_from").alias("_at"), F.lit(0).alias("_turn"),
+                              F.struct("rule_value").alias("_state"))
+    timed = events.select(F.col(event_key).alias("_key"), F.col(at).alias("_at"), F.lit(1).alias("_turn"),
+                          F.struct("*").alias("_event"))
+    scanned = latest_so_far(timed.unionByName(states, allowMissingColumns=True), ["_key"], ["_at", "_turn"], "_state", "_now")
+    known = F.when(F.col("_key").isNotNull() & F.col("_at").isNotNull(), F.col("_now.rule_value"))
+    return scanned.where("_turn = 1").select("_event.*", known.alias(out))
+
+
 def value_at(events: DataFrame, intervals: DataFrame, event_key: str, at: str,
              key: str = "rule_key", out: str = "rule_value") -> DataFrame:
     """Add ``out``: the rule value for ``event_key`` as it stood at time ``at`` (null if none)."""
+    if _often_changed(intervals, key):
+        return _value_before(events, intervals, event_key, at, key, out)
     iv = intervals.select(F.col(key).alias("_k"), F.col("valid_from").alias("_from"),
                           F.col("valid_to").alias("_to"), F.col("rule_value").alias("_v"))
     cond = ((F.col(event_key) == F.col("_k")) & (F.col("_from") <= F.col(at))
@@ -49,8 +76,19 @@ def first_value_of_attempts(events: DataFrame, intervals: DataFrame, event_key:
     """Add ``out``: the first attempt that finds a rule value, as a struct ``k, rule_value`` (null if none does).
 
     Attempt ``k`` looks at the rules as they stood ``k * delay_seconds`` after ``at``.  Each event
-    is joined once, with all intervals of its key; the attempts are tried inside the row.
+    is joined once, with all intervals of its key; the attempts are tried inside the row.  Where a key has very many
+    intervals, each attempt is a scan of its own over the events still without a value.
     """
+    if _often_changed(intervals, key):
+        found, left = [], events
+        for k in range(retries + 1):
+            moment = F.timestamp_micros(F.unix_micros(F.col(at)) + F.lit(k * delay_seconds * 1_000_000))
+            looked = _value_before(left.withColumn("_moment", moment), intervals, event_key, "_moment", key, "_v").drop("_moment")
+            hit = F.struct(F.lit(k).alias("k"), F.col("_v").alias("rule_value"))
+            found.append(looked.withColumn(out, F.when(F.col("_v").isNotNull(), hit)).drop("_v"))
+            left = looked.where(F.col("_v").isNull()).drop("_v")
+        return reduce(DataFrame.unionByName, [*(f.where(F.col(out).isNotNull()) for f in found[:-1]), found[-1]])
+
     states = intervals.groupBy(F.col(key).alias("_k")).agg(
         F.collect_list(F.struct("valid_from", "valid_to", "rule_value")).alias("_states"))
 

@@ -106,3 +106,16 @@ def previous_row(df: DataFrame, keys: list[str], order: list[str], columns: list
     local = Window.partitionBy(_PART, *keys).orderBy(*order)
     scanned = _join_carry(ranged.withColumn("_local", F.lag(packed, 1).over(local)), carry, keys)
     return scanned.withColumn(out, F.coalesce("_local", "_carry")).drop(_PART, "_local", "_carry")
+
+
+def latest_so_far(df: DataFrame, keys: list[str], order: list[str], value: str, out: str,
+                  partitions: int | None = None) -> DataFrame:
+    """Add ``out``: the last ``value`` that is not null among the rows with the same ``keys`` up to each row."""
+    ranged = _ranged(df, keys, order, partitions)
+    place = F.when(F.col(value).isNotNull(), F.struct(*order))
+    per_part = ranged.groupBy(_PART, *keys).agg(F.max_by(value, place).alias("_plast"))
+    earlier = Window.partitionBy(*keys).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_part.select(_PART, *keys, F.last("_plast", ignorenulls=True).over(earlier).alias("_carry"))
+    local = Window.partitionBy(_PART, *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    scanned = _join_carry(ranged.withColumn("_local", F.last(value, ignorenulls=True).over(local)), carry, keys)
+    return scanned.withColumn(out, F.coalesce("_local", "_carry")).drop(_PART, "_local", "_carry")
