@@ -68,6 +68,23 @@ def test_near_copies(spark, tmp_path, monkeypatch, block):
     assert near_dedup.near_copies(docs.limit(0)).count() == 0
 
 
+def test_a_long_chain_costs_in_proportion_to_its_length(spark, monkeypatch):
+    """Classes that meet only their neighbours are compared band by band; copies that meet in all bands, as one group."""
+    monkeypatch.setattr(near_dedup, "BLOCK_CLASSES", 10)
+    chain = [(i, [i, i + 1, -i - 1]) for i in range(400)]  # made-up bands: each class shares one with the next
+    crowd = [(1000 + i, [5000 + b for b in range(48)] + [-5000 - i]) for i in range(25)]
+    crowd[0] = (1000, crowd[0][1][:40])  # bands with two different sets of members
+    classes = spark.createDataFrame(chain + crowd + [(9000, [1, 2]), (9001, [1])], "class long, bands array<long>")
+    clusters = spark.createDataFrame([(i, 0) for i in range(400)] + [(1000 + i, 1000) for i in range(25)]
+                                     + [(9000, 9000), (9001, 9000)], "class long, root long")
+    found = {r["class"]: r.groups for r in near_dedup._comparisons(classes, clusters).collect()}
+    assert len(found) == 427
+    assert all(len(found[i]) <= 2 and all(g.blocks == 1 for g in found[i]) for i in range(400))
+    assert all({g.group for g in found[i]} & {g.group for g in found[i + 1]} for i in range(399))
+    assert {(g.group, g.blocks) for i in range(25) for g in found[1000 + i]} == {(found[1000][0].group, 3)}
+    assert found[9000] == found[9001]
+
+
 def test_the_share_of_common_shingles_can_be_lower(spark, tmp_path):
     text = lambda first, last: " ".join(f"word{i}" for i in range(first, last))
     rows = [(1, text(0, 104)), (2, text(10, 114)), (3, text(500, 604)), (4, text(512, 616))]  # 90 of 110 and 88 of 112 in common

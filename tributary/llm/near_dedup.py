@@ -5,8 +5,10 @@
    chance equal to their similarity.
 2. Documents with equal shingle sets form one class.  Classes that agree in all
    bins of a band are gathered into clusters.
-3. Inside a cluster, every pair is compared on the full sets.  Large clusters are cut into
-   blocks, so a task holds two blocks at most and only the links that join its groups leave it.
+3. Inside a cluster, every pair is compared on the full sets.  A large cluster, such as a long chain of
+   texts that resemble only their neighbours, is compared band by band instead where that moves fewer sets.
+   What is still large is cut into blocks, so a task holds two blocks at most and only the links that
+   join its groups leave it.
 """
 
 from __future__ import annotations
@@ -90,7 +92,7 @@ def _set_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(
                 [taken.column(0), taken.column(1),
                  pa.ListArray.from_arrays(bounds.astype(np.int32), sets.view(np.int64))],
-                ["class", "blocks", "shingles"])
+                ["class", "groups", "shingles"])
 
 
 def linked(sets: np.ndarray, bounds: np.ndarray, percent: int) -> np.ndarray:
@@ -160,19 +162,44 @@ def _clusters(classes: DataFrame) -> DataFrame:
         found.select(F.col("root").alias("class"), "root").distinct()), "clusters")
 
 
-def _links(docs: DataFrame, clusters: DataFrame, percent: int) -> DataFrame:
+def _comparisons(classes: DataFrame, clusters: DataFrame) -> DataFrame:
+    """For each class in a cluster, the ``groups`` whose members it is compared with, and their numbers of blocks.
+
+    A cluster is one group if it fits in a block.  The members of a larger one need only be compared inside the bands
+    they share.  Bands with the same members count once.  The cluster stays one group if its bands would
+    ship more sets, as with thousands of near copies that meet in every band.
+    """
+    blocks = F.ceil(F.col("n") / BLOCK_CLASSES)
+    sized = saved(clusters.join(clusters.groupBy("root").agg(F.count(F.lit(1)).alias("n")), "root")
+                  .select("class", "root", blocks.alias("blocks"), (F.col("n") * blocks).alias("shipped")), "cluster-sizes")
+    large = sized.where("blocks > 1")
+    keys = saved(large.join(classes.select("class", "bands"), "class").select("class", "root", F.explode("bands").alias("key")),
+                 "large-clusters")
+    bands = (keys.groupBy("root", "key")
+             .agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("class")).alias("a"),
+                  F.bit_xor(F.xxhash64("class", F.lit(1))).alias("b")).where("n > 1")
+             .groupBy("root", "n", "a", "b").agg(F.min("key").alias("key"))
+             .select("root", "key", blocks.alias("blocks"), (F.col("n") * blocks).alias("shipped")))
+    bands = saved(bands, "bands-of-clusters")
+    by_band = saved(bands.groupBy("root").agg(F.sum("shipped").alias("banded"))
+                    .join(large.select("root", "shipped").distinct(), "root").where("banded < shipped").select("root"), "banded")
+    group = lambda *key: F.struct(F.xxhash64(*key).alias("group"), "blocks")
+    return (sized.join(by_band, "root", "left_anti").select("class", F.array(group("root")).alias("groups"))
+            .unionByName(keys.join(bands.join(by_band, "root").select("root", "key", "blocks"), ["root", "key"])
+                         .groupBy("class").agg(F.collect_list(group("root", "key")).alias("groups"))))
+
+
+def _links(docs: DataFrame, comparisons: DataFrame, percent: int) -> DataFrame:
     """Pairs of classes ``a``, ``b`` that join the groups found on the full shingle sets."""
-    size = saved(clusters.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / BLOCK_CLASSES).alias("blocks")), "blocks")
-    members = clusters.join(size, "root").select(
-        F.col("class").alias("row"), F.struct("root", "blocks").alias("blocks"))
-    texts = (numbered(docs, "text").join(members, "row")
-             .select(F.col("row").alias("class"), "blocks", "text"))
-    sets = texts.mapInArrow(_set_batches, "class long, blocks struct<root: long, blocks: long>, shingles array<long>")
-    own, other = F.pmod(F.xxhash64("class"), F.col("blocks.blocks")), F.col("other")
-    parts = (sets.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks.blocks") - 1)))
-             .where((F.col("blocks.blocks") == 1) | (F.col("own") != other))
-             .select(F.xxhash64("blocks.root", F.least("own", other), F.greatest("own", other)).alias("part"),
-                     "class", "shingles"))
+    texts = (numbered(docs, "text").join(comparisons.withColumnRenamed("class", "row"), "row")
+             .select(F.col("row").alias("class"), "groups", "text"))
+    sets = texts.mapInArrow(_set_batches, "class long, groups array<struct<group: long, blocks: long>>, shingles array<long>")
+    own, other = F.col("own"), F.col("other")
+    parts = (sets.select("class", "shingles", F.inline("groups"))
+             .withColumn("own", F.pmod(F.xxhash64("class"), "blocks"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .where((F.col("blocks") == 1) | (own != other))
+             .select(F.xxhash64("group", F.least(own, other), F.greatest(own, other)).alias("part"), "class", "shingles"))
     return parts.repartition("part").sortWithinPartitions("part").mapInArrow(_link_batches(percent), "a long, b long")
 
 
@@ -194,7 +221,7 @@ def near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
     lead = F.struct(F.col("doc_id").isNull().alias("without"), "doc_id", "row")
     classes = saved(filled.groupBy("set_a", "set_b").agg(
         F.min("row").alias("class"), F.first("bands").alias("bands"), F.min(lead).alias("lead")), "classes")
-    roots = components(_links(docs, _clusters(classes), percent))
+    roots = components(_links(docs, _comparisons(classes, _clusters(classes)), percent))
     named = (classes.select("set_a", "set_b", "class", "lead").join(roots, F.col("class") == F.col("node"), "left")
              .withColumn("root", F.coalesce("root", "class")).drop("node"))
     named = saved(named, "named-classes")
