@@ -64,7 +64,7 @@ def append_batch(df: DataFrame, table: str, batch_id: int, fmt: str = "parquet",
     if is_committed(spark, folder):
         return
     attempt = f"{table.rstrip('/')}/_attempt-{uuid.uuid4().hex}"
-    writer = df.write.format(fmt).options(**options)
+    writer = df.write.format(fmt).mode("append").options(**options)
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", int(max_records_per_file))
     if partition_by:
@@ -110,11 +110,6 @@ def spread_by_folder(df: DataFrame, folders: list[str], tiebreak: list[str],
     return df.repartitionByRange(n, *folders, *tiebreak)
 
 
-def rows_per_file(byte_limit: int, average_row_bytes: float) -> int:
-    """Records per part file that keep a file near ``byte_limit`` bytes."""
-    return max(1, int(byte_limit // max(1.0, average_row_bytes)))
-
-
 def read_hourly_text(spark: SparkSession, path: str, first: tuple[str, str] | None = None,
                      last: tuple[str, str] | None = None) -> DataFrame:
     """An hourly text archive as ``dt, hr, line``, reading only folders within [first, last].
