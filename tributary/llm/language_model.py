@@ -10,8 +10,8 @@ short number.  Pair counts live in shards: each text sends its pairs to the shar
 which count them, score them and send back one sum per text.  A pair with a rarer word goes to that word's
 shard, so the shard knows how often the word occurs, too.  Shards score with plain counts; the
 discounts come from the counts of counts of all shards together and are added at the end.
-Pairs with at least a 2**-14 share of all tokens would crowd one shard.  They are counted first, block by
-block, and the tasks that hold the texts score them.
+Pairs with at least a 2**-14 share of all tokens, or enough of them to fill an eighth of a shard, would crowd one
+shard.  They are counted first, block by block, and the tasks that hold the texts score them.
 """
 
 from __future__ import annotations
@@ -122,8 +122,11 @@ def _count_pairs(vocabulary: Vocabulary, least: float):
 
 
 def hot_pairs(training: DataFrame, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs with a large share of all tokens, in order, and their counts, all too large for a discount."""
-    least = max(vocabulary.tokens / 2**HOT_BITS, DISCOUNTED + 2)
+    """Pairs that would crowd a shard, in order, and their counts, all too large for a discount.
+
+    Each has at least a 2**-18 share of all tokens, so both of its words are head words and there are no more than 2**18.
+    """
+    least = max(vocabulary.tokens / 2**HEAD_BITS, min(vocabulary.tokens / 2**HOT_BITS, SHARD_TOKENS / 8), DISCOUNTED + 2)
     found = (training.select("text").mapInArrow(_count_pairs(vocabulary, least), "pair long, n long")
              .groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= least).toArrow())
     order = np.argsort(found["pair"].to_numpy())
