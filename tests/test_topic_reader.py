@@ -49,3 +49,14 @@ def test_start_positions(spark, sf_small, tmp_path):
     read = lambda **options: {r.topic_partition for r in RC.topic_read_from_offsets(spark, sf_small, **options).collect()}
     assert 3 not in read(committed={3: 10**12})
     assert read(committed={2: 0}, start="latest") == {2}
+
+
+@pytest.mark.parametrize("job,sql", JOBS[1:2], ids=[j[0].__name__ for j in JOBS[1:2]])
+def test_counts_run_with_sparks_default_state_store(spark, sf_small, tmp_path, job, sql):
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    chosen = spark.conf.get(setting)
+    spark.conf.set(setting, "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider")
+    try:
+        assert_same_rows(job(spark, sf_small, messages_per_batch=500), sql, sf_small)
+    finally:
+        spark.conf.set(setting, chosen)

@@ -1,69 +1,69 @@
-"""Counts kept in Spark's keyed state, with every change shown as a withdrawal and an addition.
+"""Counts kept by Spark's streaming aggregation, with every change shown as a withdrawal and an addition.
 
-Each task first sums its own messages, so a busy key sends one row per task and micro-batch.  The state
-store holds one count per key, for its latest window, and a micro-batch touches only the keys it brings.
+A micro-batch is first summed to one row per key and window.  The state holds the count of each together with
+what the latest micro-batch added, from which follows the count that stood before.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from tributary.sinks import files as FS
 from tributary.streaming.runner import print_batch, run_batches
 
+#: Rows that a task collects before it sums them.
+_SUM_ROWS = 200_000
 
-def _sum_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        summed = pa.Table.from_batches([batch]).group_by(["key", "window"]).aggregate([("added", "sum")])
-        yield from summed.rename_columns(batch.schema.names).cast(batch.schema).to_batches()
-
-
-class _LatestWindow(StatefulProcessor):
-    """Emits ``is_add, key, window, cnt`` for one key whose windows follow each other."""
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.held = handle.getValueState("latest", "window bigint, cnt bigint")
+def _sum_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per key and window of a task; it holds the sums and about as many rows that wait for theirs."""
+    parts, waiting, most, schema = [], 0, _SUM_ROWS, None
 
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        new = pd.concat(list(rows)).groupby("window", sort=True)["added"].sum()
-        adds = pd.DataFrame({"is_add": True, "key": key[0], "window": new.index, "cnt": new.to_numpy()})
-        if self.held.exists():
-            window, count = self.held.get()
-            if adds["window"].iloc[0] == window:
-                old = adds.iloc[:1].assign(is_add=False, cnt=count)
-                adds["cnt"] += np.where(adds["window"] == window, count, 0)
-                adds = adds.iloc[1:] if new.iloc[0] == 0 else pd.concat([old, adds])
-        if len(adds):
-            last = adds.iloc[-1]
-            self.held.update((int(last["window"]), int(last["cnt"])))
-        yield adds
+    def summed() -> list[pa.RecordBatch]:
+        table = pa.Table.from_batches(parts).group_by(["key", "window"]).aggregate([("added", "sum")])
+        return table.rename_columns(schema.names).cast(schema).to_batches(max_chunksize=10_000)
 
-    def close(self) -> None:
-        pass
-
-
-def retracting_counts(rows: DataFrame) -> DataFrame:
+    for batch in batches:
+        schema = batch.schema
+        parts.append(batch)
+        waiting += batch.num_rows
+        if waiting > most:
+            parts = summed()
+            waiting = sum(part.num_rows for part in parts)
+            most = max(_SUM_ROWS, 2 * waiting)
+    if parts:
+        yield from summed()
+
+
+def retracting_counts(rows: DataFrame, windows: bool = True) -> DataFrame:
     """A stream of ``is_add, key, window, cnt``: what each micro-batch changes in the counts of a key's windows.
 
-    ``rows`` is a stream of ``key`` (text or null), ``window`` (a number) and ``added``.  The windows of a key must not
-    go back from one micro-batch to the next; a count without windows uses a constant.  A count is
-    added on its first row, even if it is 0, and shown again only when it changes.
+    ``rows`` is a stream of ``key`` (text or null), ``window`` (the second it starts at) and ``added``.  Windows must not
+    go back from one micro-batch to the next, so only the latest ones stay in the state; without ``windows``, ``window``
+    is a constant and every key stays.  A count is added on its first row, even if it is 0, and shown again only when it changes.
     """
+    kinds = "key string, window bigint, added bigint"
     parts = rows.select("key", F.col("window").cast("bigint").alias("window"), F.col("added").cast("bigint").alias("added"))
-    return (parts.mapInArrow(_sum_batches, "key string, window bigint, added bigint").groupBy("key")
-            .transformWithStateInPandas(_LatestWindow(), "is_add boolean, key string, window bigint, cnt bigint", "Update", "None"))
+    once = parts.mapInArrow(_sum_parts, kinds).repartition("key", "window").mapInArrow(_sum_parts, kinds)
+    once = once.select("key", F.timestamp_seconds("window").alias("start"), "added", F.current_timestamp().alias("batch"))
+    if windows:
+        once = once.withWatermark("start", "1 second")
+    counts = once.groupBy("key", "start").agg(F.sum("added").alias("cnt"), F.max_by("added", "batch").alias("new"),
+                                              F.count(F.lit(1)).alias("batches"))
+    changes = F.array(F.when(F.col("batches") > 1, F.struct(F.lit(False).alias("is_add"), (F.col("cnt") - F.col("new")).alias("cnt"))),
+                      F.struct(F.lit(True).alias("is_add"), F.col("cnt")))
+    changed = (F.col("batches") == 1) | (F.col("new") != 0)
+    return (counts.where(changed).select("key", F.unix_seconds("start").alias("window"), F.explode(changes).alias("_c"))
+            .where(F.col("_c").isNotNull()).select("_c.is_add", "key", "window", "_c.cnt"))
 
 
 def run_retracting_counts(rows: DataFrame, checkpoint: str, output: str, console: bool = False,
-                          available_now: bool = True) -> StreamingQuery:
+                          available_now: bool = True, windows: bool = True) -> StreamingQuery:
     """Append what :func:`retracting_counts` emits to ``output``, and print it if ``console`` is set."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         FS.append_batch(batch, output, batch_id)
@@ -71,7 +71,7 @@ def run_retracting_counts(rows: DataFrame, checkpoint: str, output: str, console
             print_batch(spark.read.parquet(FS.batch_folder(output, batch_id)).orderBy("window", "key", "is_add"), label="counts")
 
     spark = rows.sparkSession
-    return run_batches(retracting_counts(rows), handle, checkpoint, available_now, in_order=True, mode="update")
+    return run_batches(retracting_counts(rows, windows), handle, checkpoint, available_now, in_order=True, mode="update")
 
 
 def standing_counts(spark: SparkSession, output: str) -> DataFrame:
