@@ -51,7 +51,7 @@ def test_start_positions(spark, sf_small, tmp_path):
     assert read(committed={2: 0}, start="latest") == {2}
 
 
-@pytest.mark.parametrize("job,sql", JOBS[1:2], ids=[j[0].__name__ for j in JOBS[1:2]])
+@pytest.mark.parametrize("job,sql", JOBS[1:], ids=[j[0].__name__ for j in JOBS[1:]])
 def test_counts_run_with_sparks_default_state_store(spark, sf_small, tmp_path, job, sql):
     setting = "spark.sql.streaming.stateStore.providerClass"
     chosen = spark.conf.get(setting)

@@ -128,7 +128,7 @@ def run_running_impression_count(spark: SparkSession, source: str, checkpoint: s
     parsed = parse_news(ordered_topic(spark, source, messages_per_batch), ["is_object", "news_entry_id", "impression"])
     used = keep_rows(parsed, F.col("is_object"), [F.col("news_entry_id").alias("key"), F.lit(0).alias("window"),
                                                   F.col("impression").isNotNull().cast("int").alias("added")])
-    return run_retracting_counts(used, checkpoint, output, console, available_now)
+    return run_retracting_counts(used, checkpoint, output, console, available_now, windows=False)
 
 
 def run_arrival_window_counts(spark: SparkSession, source: str, checkpoint: str, output: str, wall_clock: bool = False,
