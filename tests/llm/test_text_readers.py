@@ -110,3 +110,13 @@ def test_odd_pages_keep_their_text_and_end(spark):
     got = html_text.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert [r["text"] for r in sorted(got, key=lambda r: r.page_id)] == list(pages.values())
     assert time.time() - start < 60
+
+
+def test_siblings_keep_their_order_in_lists_of_any_length():
+    """An added first item shifts all others by one, in a short list and in a long one."""
+    for length in (4, 400):
+        items = [["div.item" if i % 2 else "section.item", "", [["b.", "", []]] * (i % 3 + 1)] for i in range(length)]
+        added = ["div.item", "", []]
+        size, pairs = html_text.matched(["", "", items], ["", "", [added, *map(list, items)]])
+        assert size == 1 + sum(1 + len(item[2]) for item in items)
+        assert not any(two is added for _, two in pairs)

@@ -14,7 +14,9 @@ import re
 from collections import Counter
 from collections.abc import Callable, Iterator
 from hashlib import blake2b
+from math import isqrt
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,8 +25,6 @@ from .tables import saved
 
 #: Elements nested deeper hang from their ancestor at this depth.
 DEEPEST = 60
-#: Pairs of siblings that are compared one by one; the siblings of larger lists are aligned by counting each kind.
-MOST_PAIRS = 10_000
 #: A slot is template when this share of the host's other pages, and this many, repeat the reference.
 TEMPLATE_SHARE, TEMPLATE_PAGES = 0.8, 4
 
@@ -143,48 +143,85 @@ def hash_text(text: str) -> str:
 
 
 def matched(one: list, two: list) -> tuple[int, list]:
-    """Simple tree matching: the most nodes that two trees share in order, and the pairs of nodes."""
-    a, b = one[2], two[2]
-    if not a or not b:
-        return 1, []
-    if len(a) * len(b) > MOST_PAIRS:
-        return _counted(a, b)
-    best = [[(0, None)] * (len(b) + 1) for _ in range(len(a) + 1)]
-    for i, x in enumerate(a):
-        for j, y in enumerate(b):
-            cell = max((best[i][j + 1][0], 1), (best[i + 1][j][0], 2))
-            if x[0] == y[0]:
-                size, pairs = matched(x, y)
-                if best[i][j][0] + size >= cell[0]:
-                    cell = (best[i][j][0] + size, pairs)
-            best[i + 1][j + 1] = cell
-    i, j, pairs = len(a), len(b), []
+    """Simple tree matching: the most nodes that two trees share in order, and the pairs of nodes.
+
+    Subtrees of one shape count as one: each pair of shapes is aligned once, however often it comes.
+    """
+    numbers: dict[tuple, int] = {}
+    shapes: list[tuple[str, tuple[int, ...]]] = []
+    aligned: dict[tuple[int, int], tuple[int, list[tuple[int, int]]]] = {}
+    pairs: list = []
+
+    def shape(node: list) -> int:
+        known = (node[0], tuple(map(shape, node[2])))
+        if known not in numbers:
+            numbers[known] = len(shapes)
+            shapes.append(known)
+        return numbers[known]
+
+    def align(s: int, t: int) -> tuple[int, list[tuple[int, int]]]:
+        if (s, t) not in aligned:
+            a, b = shapes[s][1], shapes[t][1]
+            i, j, size, places = len(a), len(b), 1, []
+            while i and j and a[i - 1] == b[j - 1]:  # equal ends always belong together
+                i, j = i - 1, j - 1
+                places.append((i, j))
+            if i and j:
+                places += _heaviest(a[:i], b[:j], lambda x, y: align(x, y)[0] if shapes[x][0] == shapes[y][0] else 0)
+            aligned[s, t] = size + sum(align(a[i], b[j])[0] for i, j in places), places
+        return aligned[s, t]
+
+    def collect(x: list, s: int, y: list, t: int) -> None:
+        for i, j in align(s, t)[1]:
+            pairs.append((x[2][i], y[2][j]))
+            collect(x[2][i], shapes[s][1][i], y[2][j], shapes[t][1][j])
+
+    top = shape(one), shape(two)
+    collect(one, top[0], two, top[1])
+    return align(*top)[0], pairs
+
+
+def _heaviest(a: tuple[int, ...], b: tuple[int, ...], weight: Callable[[int, int], int]) -> list[tuple[int, int]]:
+    """The places of the common subsequence with the largest total weight, last first.
+
+    Of the table of best totals, only every so many rows are kept; the rows between are computed again on the
+    way back, so memory grows with the length of the lists and not with its square.
+    """
+    of_a, of_b = ({s: k for k, s in enumerate(dict.fromkeys(x))} for x in (a, b))
+    weights = np.array([[weight(x, y) for y in of_b] for x in of_a])
+    if not weights.any():
+        return []
+    rows, columns = [of_a[s] for s in a], np.array([of_b[s] for s in b])
+
+    def following(best: np.ndarray, i: int) -> np.ndarray:
+        below = best.copy()
+        np.maximum(best[1:], best[:-1] + weights[rows[i]][columns], out=below[1:])
+        return np.maximum.accumulate(below)
+
+    step = isqrt(len(a)) + 1
+    best = np.zeros(len(b) + 1, dtype=np.int64)
+    kept = [best]
+    for i in range(len(a) - 1):
+        best = following(best, i)
+        if (i + 1) % step == 0:
+            kept.append(best)
+    i, j, places, part, table = len(a), len(b), [], -1, []
     while i and j:
-        step = best[i][j][1]
-        if step == 1:
-            i -= 1
-        elif step == 2:
+        if (i - 1) // step != part:
+            part = (i - 1) // step
+            table = [kept[part]]
+            for row in range(part * step, i):
+                table.append(following(table[-1], row))
+        above, here = table[i - 1 - part * step], table[i - part * step]
+        size = weights[rows[i - 1], columns[j - 1]]
+        if size and above[j - 1] + size >= here[j]:
+            i, j = i - 1, j - 1
+            places.append((i, j))
+        elif here[j - 1] >= above[j]:
             j -= 1
         else:
-            i, j = i - 1, j - 1
-            pairs += [(a[i], b[j]), *step]
-    return best[-1][-1][0] + 1, pairs
-
-
-def _counted(a: list, b: list) -> tuple[int, list]:
-    """Long lists of siblings aligned in one pass: the first of a kind with the first of that kind, and so on."""
-    places, turn, size, pairs = {}, Counter(), 1, []
-    for x in a:
-        places.setdefault(x[0], []).append(x)
-    for y in b:
-        same = places.get(y[0], ())
-        if turn[y[0]] < len(same):
-            x = same[turn[y[0]]]
-            turn[y[0]] += 1
-            inner = matched(x, y)
-            size += inner[0]
-            pairs += [(x, y), *inner[1]]
-    return size, pairs
+            i -= 1
+    return places
 
 
 def carriers(outline: list, size: Callable[[list], int]) -> list:
