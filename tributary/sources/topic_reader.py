@@ -7,7 +7,10 @@ has been read is kept in the query's checkpoint as the next offset of each topic
 Every position comes once, so nothing about single messages has to be remembered.
 
 Files are found and planned by their footers alone.  Only the three position columns of a
-micro-batch are looked at before it is handed out to tasks, in slices of bounded size.
+micro-batch are looked at before it is handed out to tasks, in slices about as long as a row group.
+
+A row group holds one topic partition over a long time, so every micro-batch reads most row groups
+again.  Unless a size is given, what waits is therefore cut into few micro-batches, however long the topic is.
 """
 
 from __future__ import annotations
@@ -21,12 +24,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.dataset as ds
+import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
-#: Messages in a micro-batch, about, and offsets that one task reads.
-BATCH_MESSAGES, TASK_OFFSETS = 1_000_000, 50_000
+#: Where no size is given, a micro-batch holds about this many messages, or this share of a topic if that is more.
+BATCH_MESSAGES, BATCH_SHARE = 1_000_000, 1 / 3
+#: Offsets that one task reads at least, where there are as many, and what it holds at a time: rows, and bytes of a column.
+TASK_OFFSETS, READ_ROWS, READ_BYTES = 50_000, 10_000, 1 << 20
 
 _POSITION = ["topic_partition", "topic_offset", "broker_ts"]
 
@@ -45,8 +51,8 @@ class RowGroup(NamedTuple):
 class Slice(InputPartition):
     """Offsets ``first`` to ``end`` (exclusive) of a topic partition, and the row groups that may hold them."""
 
-    def __init__(self, partition: int, first: int, end: int, groups: dict[str, list[int]]):
-        self.partition, self.first, self.end, self.groups = partition, first, end, groups
+    def __init__(self, partition: int, first: int, end: int, groups: dict[str, list[int]], schema: pa.Schema):
+        self.partition, self.first, self.end, self.groups, self.schema = partition, first, end, groups, schema
 
 
 def _micros(value: pa.Scalar) -> int:
@@ -77,7 +83,7 @@ class TopicReader(DataSourceStreamReader):
     def __init__(self, options: dict[str, str]):
         uri = re.sub(r"^file:/+", "/", options["path"])
         self.files, self.path = FileSystem.from_uri(uri)
-        self.limit = int(options.get("messagesPerBatch", BATCH_MESSAGES))
+        self.limit = int(options["messagesPerBatch"]) if "messagesPerBatch" in options else None
         self.start = json.loads(options.get("startingOffsets", "{}"))
         self.newest = options.get("startingAt") == "latest"
         self.at: dict | None = None
@@ -106,7 +112,8 @@ class TopicReader(DataSourceStreamReader):
         low, high = (np.array([g.arrival[i] + i for g in groups], float) for i in (0, 1))
         rows = np.array([g.rows for g in groups])
         come = np.array([(rows * np.clip((t - low) / (high - low), 0, 1)).sum() for t in times])
-        return int(max(np.interp(come[0] + self.limit, come, times), since + 1))
+        limit = self.limit or max(BATCH_MESSAGES, rows.sum() * BATCH_SHARE)
+        return int(max(np.interp(come[0] + limit, come, times), since + 1))
 
     @staticmethod
     def _read_ahead(table: ds.Dataset, positions: dict, until: int) -> tuple[dict, dict]:
@@ -146,31 +153,43 @@ class TopicReader(DataSourceStreamReader):
 
     def partitions(self, start: dict, end: dict) -> list[Slice]:
         self.at = self.at or end  # after a restart, Spark asks for the last planned batch first
-        groups, slices = self._row_groups(self._table()), []
+        table = self._table()
+        groups, slices = self._row_groups(table), []
         for name, last in end["next"].items():
             partition, first = int(name), start["next"].get(name, end["first"].get(name, last))
-            for low in range(first, last, TASK_OFFSETS):
-                high, holding = min(low + TASK_OFFSETS, last), {}
-                for g in groups:
-                    if g.partitions[0] <= partition <= g.partitions[1] and g.offsets[0] < high and g.offsets[1] >= low:
+            near = [g for g in groups if g.partitions[0] <= partition <= g.partitions[1]
+                    and g.offsets[0] < last and g.offsets[1] >= first]
+            size = max([TASK_OFFSETS, *(g.rows for g in near)])
+            for low in range(first, last, size):
+                high, holding = min(low + size, last), {}
+                for g in near:
+                    if g.offsets[0] < high and g.offsets[1] >= low:
                         holding.setdefault(g.file, []).append(g.number)
-                slices.append(Slice(partition, low, high, holding))
+                slices.append(Slice(partition, low, high, holding, table.schema))
         return slices
 
     def read(self, partition: Slice) -> Iterator[pa.RecordBatch]:
-        wanted = ((ds.field("topic_partition") == partition.partition) & (ds.field("topic_offset") >= partition.first)
-                  & (ds.field("topic_offset") < partition.end))
-        form = ds.ParquetFileFormat()
-        parts = [form.make_fragment(file, self.files, row_groups=numbers).to_table(filter=wanted)
-                 for file, numbers in partition.groups.items()]
-        if not parts:
-            return
-        rows = pa.concat_tables(parts, promote_options="default").sort_by("topic_offset")
-        offsets = rows["topic_offset"].to_numpy()
-        rows = rows.filter(pa.array(np.append(True, offsets[1:] != offsets[:-1])[:len(offsets)]))  # copies of a delivery
-        rows = rows.set_column(rows.schema.get_field_index("broker_ts"), "broker_ts",
-                               pc.cast(rows["broker_ts"], pa.timestamp("us", "UTC")))
-        yield from rows.to_batches(max_chunksize=10_000)
+        read = np.zeros(partition.end - partition.first, dtype=bool)
+        for file, numbers in partition.groups.items():
+            with self.files.open_input_file(file) as source:
+                rows = pq.ParquetFile(source, buffer_size=READ_BYTES, pre_buffer=False)
+                for batch in rows.iter_batches(READ_ROWS, row_groups=numbers, use_threads=False):
+                    places = batch["topic_offset"].to_numpy() - partition.first
+                    wanted = np.flatnonzero((batch["topic_partition"].to_numpy() == partition.partition)
+                                            & (places >= 0) & (places < len(read)))
+                    wanted = wanted[np.unique(places[wanted], return_index=True)[1]]  # copies of a delivery come once
+                    wanted = wanted[~read[places[wanted]]]
+                    read[places[wanted]] = True
+                    if len(wanted):
+                        yield _as_planned(batch.take(pa.array(wanted)), partition.schema)
+
+
+def _as_planned(batch: pa.RecordBatch, schema: pa.Schema) -> pa.RecordBatch:
+    """The columns of the topic's schema, null where a file lacks one, with arrival times as Spark keeps them."""
+    kinds = {field.name: field.type for field in schema} | {"broker_ts": pa.timestamp("us", "UTC")}
+    present = set(batch.schema.names)
+    return pa.RecordBatch.from_arrays([pc.cast(batch[name], kind) if name in present else pa.nulls(batch.num_rows, kind)
+                                       for name, kind in kinds.items()], names=list(kinds))
 
 
 class TopicExport(DataSource):
@@ -184,7 +203,7 @@ class TopicExport(DataSource):
         return TopicReader(self.options)
 
 
-def ordered_topic(spark: SparkSession, path: str, messages_per_batch: int = BATCH_MESSAGES,
+def ordered_topic(spark: SparkSession, path: str, messages_per_batch: int | None = None,
                   committed: dict[int, int] | None = None, start: str = "earliest") -> DataFrame:
     """An exported topic as a stream in arrival order, one row per position.
 
@@ -196,6 +215,7 @@ def ordered_topic(spark: SparkSession, path: str, messages_per_batch: int = BATC
     spark.dataSource.register(TopicExport)
     if start not in ("earliest", "latest"):
         raise ValueError("start must be 'earliest' or 'latest'")
-    options = {"path": path, "startingAt": start, "messagesPerBatch": str(messages_per_batch),
-               "startingOffsets": json.dumps({str(p): int(o) for p, o in (committed or {}).items()})}
+    options = {"path": path, "startingAt": start, "startingOffsets": json.dumps({str(p): int(o) for p, o in (committed or {}).items()})}
+    if messages_per_batch:
+        options["messagesPerBatch"] = str(messages_per_batch)
     return spark.readStream.format("topic_export").schema(spark.read.parquet(path).schema).options(**options).load()

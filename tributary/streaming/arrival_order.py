@@ -23,7 +23,7 @@ from tributary.functions.time import epoch_second, has_timestamp, local_hour
 from tributary.operators.windows import with_arrival_watermark, with_windows
 from tributary.sinks import files as FS
 from tributary.sources.news import keep_rows, parse_news
-from tributary.sources.topic_reader import BATCH_MESSAGES, ordered_topic
+from tributary.sources.topic_reader import ordered_topic
 from tributary.sources.topics import POSITION
 from tributary.streaming.runner import print_batch, run_batches
 
@@ -77,7 +77,7 @@ def run_exact_window_counts(topic: DataFrame, used: Callable[[DataFrame], DataFr
 
 def run_epoch_window_counts_exact(spark: SparkSession, source: str, checkpoint: str, output: str, state: str,
                                   tz: str = "UTC", console: bool = False, available_now: bool = True,
-                                  messages_per_batch: int = BATCH_MESSAGES, milliseconds: bool = False) -> StreamingQuery:
+                                  messages_per_batch: int | None = None, milliseconds: bool = False) -> StreamingQuery:
     """The event-time window count of the news topic as an exact stream.
 
     Event time is a whole number ``ts`` cut to the second, or with ``milliseconds`` any readable ``ts`` as it is.

@@ -24,7 +24,7 @@ from tributary.sinks import files as FS
 from tributary.sinks.keyed_buckets import merge_rows, read_buckets, touched_buckets
 from tributary.sources.changes import latest_change_per_row
 from tributary.sources.news import keep_rows, parse_news
-from tributary.sources.topic_reader import BATCH_MESSAGES, ordered_topic
+from tributary.sources.topic_reader import ordered_topic
 from tributary.sources.topics import POSITION, stream_table
 from tributary.streaming.keyed_counts import run_retracting_counts
 from tributary.streaming.retract import run_change_retractions
@@ -123,7 +123,7 @@ def latest_version(spark: SparkSession, table: str) -> DataFrame:
 
 
 def run_running_impression_count(spark: SparkSession, source: str, checkpoint: str, output: str, console: bool = False,
-                                 available_now: bool = True, messages_per_batch: int = BATCH_MESSAGES) -> StreamingQuery:
+                                 available_now: bool = True, messages_per_batch: int | None = None) -> StreamingQuery:
     """Per entry (``key``), messages with a whole-number impression, as a retract stream of count changes."""
     parsed = parse_news(ordered_topic(spark, source, messages_per_batch), ["is_object", "news_entry_id", "impression"])
     used = keep_rows(parsed, F.col("is_object"), [F.col("news_entry_id").alias("key"), F.lit(0).alias("window"),
@@ -133,7 +133,7 @@ def run_running_impression_count(spark: SparkSession, source: str, checkpoint: s
 
 def run_arrival_window_counts(spark: SparkSession, source: str, checkpoint: str, output: str, wall_clock: bool = False,
                               console: bool = False, available_now: bool = True,
-                              messages_per_batch: int = BATCH_MESSAGES) -> StreamingQuery:
+                              messages_per_batch: int | None = None) -> StreamingQuery:
     """Per entry (``key``), 10 s windows of processing time, with every count change shown as a retraction and an addition.
 
     ``window`` is the second a window starts at.  The processing time is the broker's arrival time, or the wall clock of
