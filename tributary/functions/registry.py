@@ -12,6 +12,7 @@ import importlib
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -66,8 +67,8 @@ def dollar_prefix(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         yield function.eval(batch)
 
 
-@F.pandas_udf(T.LongType())
-def _constant_one(*columns: pd.Series) -> int:
+@F.arrow_udf(T.LongType())
+def _constant_one(*columns: pa.Array) -> int:
     return 1
 
 

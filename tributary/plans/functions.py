@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tributary.functions import library as L
 from tributary.functions.registry import dollar_prefix, over_window_one, register_by_name, register_instance
 from tributary.functions.time import event_time_from_millis, local_wall_clock
+from tributary.operators.ordering import in_ranges
 from tributary.plans.news_windows import news
 from tributary.session import fresh_dir
 from tributary.sources.news import keep_rows
@@ -85,9 +86,9 @@ def udf_with_setup(spark: SparkSession, source_dir: str) -> DataFrame:
 def udaf_over_window(spark: SparkSession, source_dir: str) -> DataFrame:
     """The window-only aggregate over each entry's messages ordered by ts and position."""
     rows = _objects(spark, source_dir, ["news_entry_id", "ts", "click"])
-    # The value does not depend on the frame, so an entry's messages are dealt to 64 partitions: a busy
-    # entry is no single task, and over a whole partition Spark evaluates the aggregate once.
-    slot = F.pmod(F.xxhash64(*POSITION), F.lit(64))
-    window = (Window.partitionBy("news_entry_id", slot).orderBy("ts", *POSITION)
+    # The value does not depend on the frame, so a busy entry may be cut into ranges of its order.  Other entries
+    # stay whole: over a whole partition Spark evaluates the aggregate once, which costs a Python call each time.
+    ranges = in_ranges(rows, ["news_entry_id"], ["ts", *POSITION])
+    window = (Window.partitionBy("news_entry_id", "_part").orderBy("ts", *POSITION)
               .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    return rows.select(*POSITION, over_window_one.over(window, "ts", "click").alias("agg"))
+    return ranges.select(*POSITION, over_window_one.over(window, "ts", "click").alias("agg"))
