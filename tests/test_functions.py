@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tributary.functions import library as L
 from tributary.functions.registry import (DollarPrefix, dollar_prefix, over_window_one, register_by_name,
                                           register_instance)
+from tributary.plans import functions as FN
 
 
 def test_hash_code_vectors(spark):
@@ -75,3 +76,16 @@ def test_window_only_aggregate(spark):
     df = spark.createDataFrame([("k", 1, 5), ("k", 2, 6), ("j", 3, None)], "k string, ts bigint, click bigint")
     w = Window.partitionBy("k").orderBy("ts").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     assert [r[0] for r in df.select(over_window_one.over(w, "ts", "click")).collect()] == [1, 1, 1]
+
+
+def test_window_only_aggregate_gets_whole_entries(spark, sf_small, monkeypatch):
+    """Only entries that cross a border between ranges are cut; the others are one call each."""
+    class Counting:
+        def over(self, window, *columns):
+            return F.count(F.lit(1)).over(window)
+
+    monkeypatch.setattr(FN, "over_window_one", Counting())
+    sizes = [r.agg for r in FN.udaf_over_window(spark, sf_small).collect()]
+    calls = round(sum(1 / size for size in sizes))
+    entries = FN._objects(spark, sf_small, ["news_entry_id"]).select("news_entry_id").distinct().count()
+    assert calls <= entries + int(spark.conf.get("spark.sql.shuffle.partitions"))
