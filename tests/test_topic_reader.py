@@ -8,6 +8,7 @@ from compare import assert_same_rows
 from tributary.plans import expected_sql as R
 from tributary.plans import news_windows as NW
 from tributary.plans import records as RC
+from tributary.sources import topic_reader
 from tributary.sources.topic_reader import TopicReader
 
 JOBS = [(NW.timestamp_window_counts_job, R.TIMESTAMP_WINDOW_COUNTS_SQL), (NW.arrival_window_counts_job, R.ARRIVAL_WINDOW_COUNTS_SQL),
@@ -60,3 +61,22 @@ def test_counts_run_with_sparks_default_state_store(spark, sf_small, tmp_path, j
         assert_same_rows(job(spark, sf_small, messages_per_batch=500), sql, sf_small)
     finally:
         spark.conf.set(setting, chosen)
+
+
+def _long_topic(spark, path, rows):
+    start = dt.datetime(2026, 3, 2)
+    messages = spark.range(rows).selectExpr("cast(id % 2 as int) AS topic_partition", "id div 2 AS topic_offset",
+                                            f"timestamp '{start}' + make_interval(0, 0, 0, 0, 0, 0, id) AS broker_ts", "'x' AS value")
+    messages.coalesce(1).sortWithinPartitions("topic_partition", "topic_offset").write.parquet(path)
+
+
+def test_long_topics_are_read_in_few_batches(spark, tmp_path, monkeypatch):
+    """Every micro-batch opens most row groups again, so their number must not grow with the topic."""
+    monkeypatch.setattr(topic_reader, "BATCH_MESSAGES", 50)
+    _long_topic(spark, str(tmp_path / "topic"), 4000)
+    reader, ends = TopicReader({"path": str(tmp_path / "topic")}), []
+    while not ends or ends[-1] != reader.at:
+        ends.append(reader.at)
+        reader.latestOffset()
+    assert 2 < len(ends) <= 6
+    assert ends[-1]["next"] == {"0": 2000, "1": 2000}
