@@ -80,3 +80,14 @@ def test_long_topics_are_read_in_few_batches(spark, tmp_path, monkeypatch):
         reader.latestOffset()
     assert 2 < len(ends) <= 6
     assert ends[-1]["next"] == {"0": 2000, "1": 2000}
+
+
+def test_row_groups_are_read_by_few_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(topic_reader, "TASK_OFFSETS", 10)
+    monkeypatch.setattr(topic_reader, "READ_ROWS", 100)
+    _long_topic(spark, str(tmp_path / "topic"), 4000)
+    reader = TopicReader({"path": str(tmp_path / "topic"), "messagesPerBatch": "10000"})
+    slices = reader.partitions(reader.initialOffset(), reader.latestOffset())
+    assert len(slices) == 2
+    sizes = [batch.num_rows for part in slices for batch in reader.read(part)]
+    assert sum(sizes) == 4000 and max(sizes) <= 100
