@@ -63,6 +63,14 @@ def test_counts_run_with_sparks_default_state_store(spark, sf_small, tmp_path, j
         spark.conf.set(setting, chosen)
 
 
+@pytest.mark.parametrize("job,sql", [*JOBS[1:], (RC.topic_read_from_offsets, R.TOPIC_FROM_START_SQL)],
+                         ids=["arrival", "running", "offsets"])
+def test_topics_in_stores_that_only_spark_reads(spark, sf_small, job, sql):
+    """Arrow can't open a mount table of Hadoop's without Hadoop's native library."""
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.topics.link./in", f"file://{sf_small}")
+    assert_same_rows(job(spark, "viewfs://topics/in"), sql, sf_small)
+
+
 def _long_topic(spark, path, rows):
     start = dt.datetime(2026, 3, 2)
     messages = spark.range(rows).selectExpr("cast(id % 2 as int) AS topic_partition", "id div 2 AS topic_offset",

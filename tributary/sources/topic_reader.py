@@ -29,6 +29,8 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
+from tributary.session import fresh_dir
+
 #: Where no size is given, a micro-batch holds about this many messages, or this share of a topic if that is more.
 BATCH_MESSAGES, BATCH_SHARE = 1_000_000, 1 / 3
 #: Offsets that one task reads at least, where there are as many, and what it holds at a time: rows, and bytes of a column.
@@ -55,6 +57,10 @@ class Slice(InputPartition):
         self.partition, self.first, self.end, self.groups, self.schema = partition, first, end, groups, schema
 
 
+def _opened(path: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(re.sub(r"^file:/+", "/", path))
+
+
 def _micros(value: pa.Scalar) -> int:
     return value.cast(pa.timestamp("us", value.type.tz)).value
 
@@ -81,8 +87,7 @@ class TopicReader(DataSourceStreamReader):
     """
 
     def __init__(self, options: dict[str, str]):
-        uri = re.sub(r"^file:/+", "/", options["path"])
-        self.files, self.path = FileSystem.from_uri(uri)
+        self.files, self.path = _opened(options["path"])
         self.limit = int(options["messagesPerBatch"]) if "messagesPerBatch" in options else None
         self.start = json.loads(options.get("startingOffsets", "{}"))
         self.newest = options.get("startingAt") == "latest"
@@ -203,18 +208,31 @@ class TopicExport(DataSource):
         return TopicReader(self.options)
 
 
+def _within_reach(spark: SparkSession, path: str) -> str:
+    """The path, or where Spark knows its file system and Arrow doesn't, a copy in the shared checkpoint folder."""
+    try:
+        _opened(path)
+        return path
+    except (pa.ArrowInvalid, OSError):
+        copy = fresh_dir(spark, "topic-copy")
+        spark.read.parquet(path).write.parquet(copy)
+        return copy
+
+
 def ordered_topic(spark: SparkSession, path: str, messages_per_batch: int | None = None,
                   committed: dict[int, int] | None = None, start: str = "earliest") -> DataFrame:
     """An exported topic as a stream in arrival order, one row per position.
 
-    ``path`` is a Parquet file or folder on a file system Arrow knows (local, HDFS, S3, GCS); files may be added
-    while the stream runs, as long as each topic partition's offsets only grow.  Topic partitions in ``committed``
+    ``path`` is a Parquet file or folder.  On a file system Arrow knows (local, HDFS, S3, GCS) files may be added
+    while the stream runs, as long as each topic partition's offsets only grow.  From any other the topic is copied
+    when the stream starts, and files added later are read by the next run.  Topic partitions in ``committed``
     start at that offset, others at their ``earliest`` message or after the ``latest``.  Run it with
     :func:`tributary.streaming.runner.run_to_end`, or with a processing-time trigger.
     """
     spark.dataSource.register(TopicExport)
     if start not in ("earliest", "latest"):
         raise ValueError("start must be 'earliest' or 'latest'")
+    path = _within_reach(spark, path)
     options = {"path": path, "startingAt": start, "startingOffsets": json.dumps({str(p): int(o) for p, o in (committed or {}).items()})}
     if messages_per_batch:
         options["messagesPerBatch"] = str(messages_per_batch)
